@@ -1,0 +1,115 @@
+"""PageRank and hubs-and-authorities on weighted, directed links."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meritline.operators.relational import add_up, lookup
+from meritline.sources.scratch import materialize, materialize_and_measure
+
+# Longer plans share the shuffle of the links between more steps, but take longer to optimize.
+_STEPS_PER_PLAN = 5
+# Each step multiplies scores by the total weight at most, so up to a weight of 1e15 they fit
+# a double for this many iterations of two steps.
+_ITERATIONS_PER_RESCALING = 10
+# Stands for all nodes without outgoing links together. No real node may have this id.
+_SINKS = -(2**63)
+
+
+def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The ``rank`` and ``incoming`` weight of each ``node`` of ``(source, target, weight)``.
+
+    Nodes without outgoing links share their rank among all nodes. Until the last iteration they
+    are lumped into one node (Ipsen and Selee, 2007), which changes no result. That makes every
+    iteration the same join and sum, with no global total to fetch in between.
+    """
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    links = materialize(links)
+    ends = links.selectExpr(
+        "stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)"
+    )
+    nodes, seen = materialize_and_measure(add_up(ends, ["node"]), n="count(*)")
+    even = f"(1D / {max(seen['n'], 1)})"
+
+    # A step passes ``weight * value + bonus`` along each link; the bonus is the random jump.
+    followed = lookup(links, nodes.selectExpr("node AS source", "outgoing"), ["source"]).selectExpr(
+        "source", "target", f"{damping}D * weight / outgoing AS weight", "0D AS bonus"
+    )
+    spread = nodes.selectExpr(
+        f"{_SINKS}L AS source",
+        "node AS target",
+        f"{damping}D * {even} AS weight",
+        f"(1 - {damping}D) * {even} AS bonus",
+    )
+    moves = followed.unionByName(spread)
+    lumps = nodes.selectExpr("node AS target", f"if(outgoing = 0, {_SINKS}L, node) AS lump")
+    # The lump of sinks carries the bonus, so it must stay present even if it has no members.
+    stay = links.sparkSession.sql(f"SELECT {_SINKS}L, {_SINKS}L, 0D, 0D")
+    lumped = lookup(moves, lumps, ["target"]).selectExpr("source", "lump AS target", "weight", "bonus")
+    lumped = materialize(add_up(lumped.union(stay), ["source", "target"]))
+
+    start = lumped.where(f"source = {_SINKS}L").selectExpr("target AS node", "weight + bonus AS value")
+    ranks = _propagate(start, [lumped] * (iterations - 1) + [moves], "weight * value + bonus")
+    return nodes.join(ranks, "node").selectExpr("node", "incoming", "value AS rank")
+
+
+def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:
+    """The ``authority`` and ``hub`` of each ``node`` in each ``graph``; both sum to 1 per graph.
+
+    ``links`` has ``(graph, source, target, weight)``, and all graphs are scored in the same joins.
+    Scaling commutes with the steps, so it is put off for as long as the scores surely fit.
+    """
+    if iterations < 1:
+        raise ValueError("at least one iteration is needed")
+    links = materialize(links)
+    # One number per node and graph keeps the twenty or so joins narrow.
+    nodes = materialize(
+        links.selectExpr("graph", "explode(array(source, target)) AS member")
+        .distinct()
+        .selectExpr("*", "monotonically_increasing_id() AS node")
+    )
+    numbered = links
+    for end in ("source", "target"):
+        numbers = nodes.selectExpr("graph", f"member AS {end}", f"node AS {end}_node")
+        numbered = lookup(numbered, numbers, [end, "graph"])
+    forward = materialize(numbered.selectExpr("source_node AS source", "target_node AS target", "weight"))
+    backward = forward.selectExpr("target AS source", "source AS target", "weight")
+
+    hub = nodes.selectExpr("node", "1D AS value")
+    for done in range(0, iterations, _ITERATIONS_PER_RESCALING):
+        steps = [forward, backward] * min(_ITERATIONS_PER_RESCALING, iterations - done)
+        authority = materialize(_propagate(hub, steps[:-1]))
+        scores = _rescale(nodes, authority, _propagate(authority, [backward]))
+        hub = scores.selectExpr("node", "hub AS value")
+    return scores.selectExpr("graph", "member AS node", "authority", "hub")
+
+
+def _propagate(
+    values: DataFrame, steps: Iterable[DataFrame], passed: str = "weight * value"
+) -> DataFrame:
+    """Send each node's ``value`` along one table of links after another, summing at the targets."""
+    for done, links in enumerate(steps):
+        if done and done % _STEPS_PER_PLAN == 0:
+            values = materialize(values)
+        values = (
+            lookup(links, values.withColumnRenamed("node", "source"), ["source"])
+            .groupBy(F.expr("target AS node"))
+            .agg(F.expr(f"sum({passed}) AS value"))
+        )
+    return values
+
+
+def _rescale(nodes: DataFrame, authority: DataFrame, hub: DataFrame) -> DataFrame:
+    raw = materialize(
+        nodes.join(authority.withColumnRenamed("value", "authority"), "node", "left")
+        .join(hub.withColumnRenamed("value", "hub"), "node", "left")
+        .fillna(0, ["authority", "hub"])
+    )
+    totals = add_up(raw.selectExpr("graph", "authority AS authorities", "hub AS hubs"), ["graph"])
+    return lookup(raw, totals, ["graph"]).selectExpr(
+        "graph", "member", "node", "authority / authorities AS authority", "hub / hubs AS hub"
+    )
