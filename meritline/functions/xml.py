@@ -3,6 +3,9 @@
 Spark's XML source loses the rest of a file after one broken row, and ``from_xml`` ignores the
 element's name, the case of attribute names and anything after the element. So lines are matched
 with patterns, and only the rare line of an unusual shape is put to ``from_xml`` for a verdict.
+
+``line`` is the name of a text column. Values come back unescaped and untrimmed, and the result is
+null unless the line is exactly one well-formed element named ``row``.
 """
 
 from __future__ import annotations
@@ -12,69 +15,111 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# XML's predefined entities.
-_ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&apos;": "'", "&amp;": "&"}
-
-# What dump writers produce, which is well-formed for certain: ASCII names, double quotes, and
-# no numeric escapes but those of white space and of printable characters below U+2710.
-_PLAIN_ESCAPE = (
-    r"&(?:lt|gt|quot|apos|amp|#x(?:[9AD]|[2-9A-F][0-9A-F]{1,2})|#[1-9][0-9]{2,3});"
+# XML's escaped white space and predefined entities. The ampersand must be resolved last.
+_COMMON_ESCAPES = {
+    "&#x9;": "\t",
+    "&#xA;": "\n",
+    "&#xD;": "\r",
+    "&lt;": "<",
+    "&gt;": ">",
+    "&quot;": '"',
+    "&apos;": "'",
+    "&amp;": "&",
+}
+
+# The patterns end up inside SQL strings, so they spell the apostrophe as \x27.
+
+# Printable ASCII that needs no escape. Java tests characters that are listed one by one in a
+# bitmap; a class made of several ranges was measured to be ten times slower.
+_PLAIN_TEXT = (
+    r"[ !#$%\x27()*+,\-./0123456789:;=>?@ABCDEFGHIJKLMNOPQRSTUVWXYZ\[\\\]^_`"
+    r"abcdefghijklmnopqrstuvwxyz{|}~]*"
+)
+# Escapes and other characters that are legal for certain.
+_SPECIAL = (
+    r"&(?:lt|gt|quot|amp|apos|#x[23456789ABCDEF]\p{XDigit}|#x[9AD]|#[1-9]\d{2,3});"
+    r"|[\x80-\x{FFFD}]|[\x{10000}-\x{10FFFF}]"
 )
-_PLAIN_VALUE = rf'"(?:[^"<&\x00-\x1F\uFFFE\uFFFF]++|{_PLAIN_ESCAPE})*+"'
-_PLAIN_ROW = rf"\A[ \t]*+<row(?: [A-Za-z]++={_PLAIN_VALUE})*+ ?/>[ \t]*+\z"
+_SAFE_VALUE = rf'(?>{_PLAIN_TEXT}(?:(?!")(?:{_SPECIAL}){_PLAIN_TEXT})*+)'
+_ROW_START, _ROW_END = r"\A[ \t]*+<row", r" ?/>[ \t]*+\z"
+
+# What dump writers produce, which is well-formed unless a name is repeated.
+_PLAIN_ROW = rf'{_ROW_START}(?: \p{{Alpha}}++="{_SAFE_VALUE}")*+{_ROW_END}'
 
 # Everything else that may be a single row element.
-_ANY_ATTRIBUTE = r"""\s++[^\s=<>]++\s*+=\s*+(?:"[^"<]*+"|'[^'<]*+')"""
-_POSSIBLE_ROW = rf"(?s)\A\uFEFF?\s*+<row(?:{_ANY_ATTRIBUTE})*+\s*+(?:/>|>.*</row\s*+>)\s*+\z"
+_ANY_ATTRIBUTE = r'\s++[^ \t\r\n=<>]++\s*+=\s*+(?:"[^"<]*+"|\x27[^\x27<]*+\x27)'
+_POSSIBLE_ROW = (
+    r"(?s)\A(?!.*[\x{FFFE}\x{FFFF}])\x{FEFF}?"
+    rf"\s*+<row(?:{_ANY_ATTRIBUTE})*+\s*+(?:/>|>.*</row\s*+>)\s*+\z"
+)
 
 # One name and value. Each match starts where the last one ended, so text inside a value or
 # after the start tag is never taken for an attribute.
 _NEXT_ATTRIBUTE = (
-    r"""\G(?:\A[^<]*+<row)?\s++([^\s=<>]++)\s*+=\s*+["']((?<=")[^"]*+|[^']*+)["']"""
+    r'\G(?:\A[^<]*+<row)?\s++([^ \t\r\n=<>]++)\s*+=\s*+["\x27]((?<=")[^"]*|[^\x27]*)["\x27]'
 )
 
 
-def xml_attributes(line: Column | str, names: Sequence[str] | None = None) -> Column:
-    """Map each attribute's name to its unescaped, untrimmed value.
-
-    The result is null unless the line is exactly one well-formed element named ``row``. With
-    ``names``, other attributes are checked but left out, which spares unescaping long bodies.
-    """
-    found = F.regexp_extract_all(line, F.lit(_NEXT_ATTRIBUTE), 1)
-    values = F.regexp_extract_all(line, F.lit(_NEXT_ATTRIBUTE), 2)
-
-    def as_map(keys: Column) -> Column:
-        unique = F.size(F.array_distinct(keys)) == F.size(keys)
-        return F.when(unique, F.map_from_arrays(keys, values))
-
-    # Going through a one-element array extracts the names once, however often they are used.
-    attributes = F.get(F.transform(F.array(found), as_map), 0)
-    if names is not None:
-        attributes = F.map_filter(attributes, lambda name, _: name.isin(list(names)))
-    return F.when(_is_row(line), F.transform_values(attributes, lambda _, raw: _unescape(raw)))
+def xml_attributes(line: str) -> Column:
+    """A map of all attributes of the line."""
+    values = f"transform(r.texts, raw -> {_unescape('raw')})"
+    return F.expr(_from_attributes(line, f"map_from_arrays(r.names, {values})"))
 
 
-def _is_row(line: Column | str) -> Column:
-    document = F.concat(F.lit("<dump-line>"), line, F.lit("</dump-line>"))
-    parses_as_one_row = F.size(F.from_xml(document, "row array<string>")["row"]) == 1
-    unusual_row = F.rlike(line, F.lit(_POSSIBLE_ROW)) & parses_as_one_row
-    return F.rlike(line, F.lit(_PLAIN_ROW)) | unusual_row
+def xml_values(line: str, names: Sequence[str], usual_order: Sequence[str] = ()) -> Column:
+    """An array of the values of the named attributes, with null for an absent one.
 
+    ``usual_order`` lists all attributes, the named ones among them, as they are normally written.
+    It never changes the result, but lets a single pattern both check and read such a line.
+    """
+    listed = ", ".join(f"'{name}'" for name in names)
+    picked = f"transform(array({listed}), n -> get(r.texts, int(array_position(r.names, n)) - 1))"
+    usual = _read_in_order(line, names, usual_order or names)
+    texts = f"coalesce({usual}, {_from_attributes(line, picked)})"
+    return F.expr(f"transform({texts}, raw -> {_unescape('raw')})")
 
-def _unescape(raw: Column) -> Column:
-    """Turn literal tabs and line ends into spaces, as XML demands, then resolve escapes once."""
-    spaced = F.regexp_replace(raw, r"\r\n?|[\t\n]", " ")
-    pieces = F.regexp_extract_all(spaced, F.lit("&[^;]++;|[^&]++"), 0)
-    resolved = F.array_join(F.transform(pieces, _resolve), "")
-    return F.when(F.rlike(raw, F.lit(r"[&\t\n\r]")), resolved).otherwise(raw)
 
+def _read_in_order(line: str, names: Sequence[str], order: Sequence[str]) -> str:
+    """SQL for the raw values of a line in the usual form, and for null otherwise.
 
-def _resolve(piece: Column) -> Column:
-    digits = F.btrim(piece, F.lit("&#x;"))
-    code_point = F.when(piece.startswith("&#x"), digits).otherwise(F.conv(digits, 10, 16))
+    The line is rewritten to its values, parted by ``<``. Each keeps its opening quote, which tells
+    an empty value from none. Any other line takes the pattern's second branch and fills no group.
+    """
+    attributes = "".join(
+        f'(?: {name}=("{_SAFE_VALUE})")?' if name in names else f'(?: {name}="{_SAFE_VALUE}")?'
+        for name in order
+    )
+    captured = [name for name in order if name in names]
+    groups = "<".join(f"${captured.index(name) + 1}" for name in names)
+    pattern = rf"{_ROW_START}{attributes}{_ROW_END}|(?s)\A.*"
+    values = f"nullif(regexp_replace({line}, r'{pattern}', '{groups}'), '{'<' * (len(names) - 1)}')"
+    return f"transform(split({values}, '<'), quoted -> if(quoted = '', NULL, substr(quoted, 2)))"
+
+
+def _from_attributes(line: str, result: str) -> str:
+    """SQL for ``result``, which may use the arrays ``r.names`` and ``r.texts``, on a valid line."""
+    document = f"concat('<dump-line>', {line}, '</dump-line>')"
+    parses = f"size(from_xml({document}, 'row array<string>').row) = 1"
+    is_row = f"{line} RLIKE r'{_PLAIN_ROW}' OR ({line} RLIKE r'{_POSSIBLE_ROW}' AND {parses})"
+    names, texts = (f"regexp_extract_all({line}, r'{_NEXT_ATTRIBUTE}', {i})" for i in (1, 2))
+    checked = f"if(size(array_distinct(r.names)) = size(r.names), {result}, NULL)"
+    # Going through a one-element array extracts the attributes once, however often they are used.
+    found = f"array(struct({names} AS names, {texts} AS texts))"
+    return f"if({is_row}, transform({found}, r -> {checked})[0], NULL)"
+
+
+def _unescape(raw: str) -> str:
+    """SQL that turns literal tabs and line ends into spaces, as XML demands, and resolves escapes.
+
+    The text is cut before each uncommon numeric escape, so every later piece starts with a number.
+    """
+    pieces = rf"split(regexp_replace({raw}, r'\r\n?|[\t\n]', ' '), '&#(?!x[9AD];)')"
+    number = "substring_index(piece, ';', 1)"
+    in_hex = f"if(piece LIKE 'x%', conv(substr({number}, 2), 16, 16), conv({number}, 10, 16))"
     # An explicit byte order mark keeps an escaped U+FEFF from being read as one.
-    encoded = F.unhex(F.concat(F.lit("0000FEFF"), F.lpad(F.conv(code_point, 16, 16), 8, "0")))
-    resolved = F.when(piece.startswith("&#"), F.decode(encoded, "UTF-32"))
-    for entity, character in _ENTITIES.items():
-        resolved = resolved.when(piece == entity, character)
-    return resolved.otherwise(piece)
+    character = f"decode(unhex(concat('0000FEFF', lpad({in_hex}, 8, '0'))), 'UTF-32')"
+    rest = "substr(piece, if(i = 0, 1, instr(piece, ';') + 1))"
+    for escape, meaning in _COMMON_ESCAPES.items():
+        rest = f"regexp_replace({rest}, '{escape}', chr({ord(meaning)}))"
+    resolved = f"transform({pieces}, (piece, i) -> concat(if(i = 0, '', {character}), {rest}))"
+    return rf"if({raw} RLIKE r'\A[^&\t\n\r]*+\z', {raw}, array_join({resolved}, ''))"

@@ -12,8 +12,9 @@ to the stored counts. Nothing outside the context is computed or written again.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from meritline.operators import attribution, audits, rollups
 from meritline.operators.relational import negate, select_by_key, union_all
 from meritline.session import concurrently
 from meritline.sources import catalog
-from meritline.sources.store import Table, Transaction
+from meritline.sources.store import Snapshot, Table, Transaction
 
 Change = tuple[Table, DataFrame]
 
@@ -45,25 +46,48 @@ _DEPENDANTS: dict[Table, dict[Table, Callable[[DataFrame], DataFrame]]] = {
 }
 
 
+class _Posts(NamedTuple):
+    """Some deliveries of posts, and the index that they give."""
+
+    rows: DataFrame
+    index: DataFrame
+
+
+class _PostBatch(NamedTuple):
+    new: DataFrame
+    # The context without the new rows, which a store's first batch lacks, and with them.
+    before: _Posts | None
+    after: _Posts
+    # The index entries that are new or changed.
+    entered: DataFrame
+
+
 def record_activity(
     tx: Transaction,
     posts: DataFrame | None = None,
     votes: DataFrame | None = None,
     tables: Collection[Table] = catalog.ROLLUPS,
 ) -> None:
-    """Take a batch of versioned posts, of votes, or of both into the store.
+    """Take a batch of versioned posts, of votes, or of both into the store, once per transaction.
 
     ``tables`` are the rollups to maintain, and must be the same for every batch of a store. The
     post index and the unresolved links are always maintained.
     """
     _check_choice(tx, tables)
-    changes: dict[Table, list[DataFrame]] = defaultdict(list)
-    for table, rows in (
-        *(_post_changes(tx, posts, tables) if posts is not None else ()),
-        *(_vote_changes(tx, votes, tables) if votes is not None else ()),
-    ):
-        changes[table].append(rows)
-    _add_all(tx, {table: union_all(parts) for table, parts in changes.items()}, tables)
+    earlier = tx.store.snapshot()
+    batch, new_votes = concurrently(
+        tx.store.spark,
+        [
+            lambda: None if posts is None else _index_posts(tx, earlier, posts),
+            lambda: None if votes is None else tx.add(catalog.VOTE_DELIVERIES, votes),
+        ],
+    )
+    changes: list[Change] = []
+    if batch is not None:
+        changes += [*_post_credit(batch, earlier, tables), *_post_links(batch, earlier)]
+    if new_votes is not None:
+        changes += _vote_changes(tx, new_votes, tables)
+    _apply(tx, changes, tables)
 
 
 def _check_choice(tx: Transaction, tables: Collection[Table]) -> None:
@@ -76,69 +100,79 @@ def _check_choice(tx: Transaction, tables: Collection[Table]) -> None:
         raise ValueError(f"this store maintains the rollups {maintained}, not {names}")
 
 
-def _add_all(tx: Transaction, changes: dict[Table, DataFrame], tables: Collection[Table]) -> None:
-    def add(table: Table, rows: DataFrame) -> None:
-        written = tx.add(table, rows)
-        dependants = _DEPENDANTS.get(table, {})
-        _add_all(tx, {t: derive(written) for t, derive in dependants.items() if t in tables}, tables)
+def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostBatch:
+    """Store the deliveries and bring the index up to date."""
+    new = tx.add(catalog.POST_DELIVERIES, posts)
+    if not earlier.has(catalog.POST_DELIVERIES):
+        index = _upsert_entries(tx, attribution.post_index(new))
+        return _PostBatch(new, None, _Posts(new, index), index)
 
-    concurrently(tx.store.spark, [partial(add, *change) for change in changes.items()])
+    def indexed(rows: DataFrame) -> _Posts:
+        return _Posts(rows, tx.keep(attribution.post_index(rows)))
 
+    context = _context(tx, earlier.read(catalog.POST_DELIVERIES), new)
+    before, after = concurrently(
+        tx.store.spark, [partial(indexed, context), partial(indexed, context.unionByName(new))]
+    )
+    same = " AND ".join(f"old.{column} <=> now.{column}" for column in after.index.columns)
+    changed = after.index.alias("now").join(before.index.alias("old"), F.expr(same), "left_anti")
+    return _PostBatch(new, before, after, _upsert_entries(tx, changed))
 
-def _post_changes(tx: Transaction, posts: DataFrame, tables: Collection[Table]) -> Iterator[Change]:
-    """Store the posts and their index entries, and yield what they change in the other tables."""
-    earlier = tx.read(catalog.POST_DELIVERIES) if tx.has(catalog.POST_DELIVERIES) else None
-    new = tx.add(catalog.POST_DELIVERIES, posts)
-    if earlier is None:
-        before, after = None, new
-        index_after = entered = _upsert_entries(tx, attribution.post_index(new))
-        index_before = entered.limit(0)
-    else:
-        before = _context(tx, earlier, new)
-        after = before.unionByName(new)
-        index_before, index_after = concurrently(
-            tx.store.spark,
-            [partial(tx.keep, attribution.post_index(rows)) for rows in (before, after)],
-        )
-        entered = _upsert_entries(tx, index_after.subtract(index_before))
 
+def _post_credit(batch: _PostBatch, earlier: Snapshot, tables: Collection[Table]) -> Iterator[Change]:
+    """What the posts earn, and the credit that they move, that of earlier votes included."""
+    new, before, after, entered = batch
     if catalog.DAILY_QUESTION_VIEWS in tables:
         yield catalog.DAILY_QUESTION_VIEWS, rollups.daily_question_views(new)
-    for table, roll_up in (
-        (catalog.DAILY_TAG_POSTS, lambda rows, _: rollups.daily_tag_posts(rows)),
-        (catalog.DAILY_TAG_ACCEPTED, rollups.daily_tag_accepted),
-    ):
-        if table in tables:
-            yield table, roll_up(after, index_after)
-        if table in tables and before is not None:
-            yield table, negate(roll_up(before, index_before), "cnt")
-
-    if catalog.DAILY_VOTES_BY_USER in tables and tx.has(catalog.VOTE_DELIVERIES):
-        moved = tx.read(catalog.VOTE_DELIVERIES, _ids(entered))
-        withdrawn = negate(rollups.daily_tag_votes(moved, index_before), "cnt")
-        yield catalog.DAILY_VOTES_BY_USER, rollups.daily_tag_votes(moved, entered)
-        yield catalog.DAILY_VOTES_BY_USER, withdrawn
-
-    links = audits.post_links(new, "1 AS cnt")
-    if tx.has(catalog.UNRESOLVED_LINKS):
-        arrived = _ids(new).union(_ids(entered)).toDF("target_id")
-        retried = tx.read(catalog.UNRESOLVED_LINKS, arrived)
+
+    recounts: dict[Table, Callable[[_Posts], DataFrame]] = {
+        catalog.DAILY_TAG_POSTS: lambda posts: rollups.daily_tag_posts(posts.rows),
+        catalog.DAILY_TAG_ACCEPTED: lambda posts: rollups.daily_tag_accepted(*posts),
+    }
+    if earlier.has(catalog.VOTE_DELIVERIES):
+        moved = earlier.read(catalog.VOTE_DELIVERIES, _ids(entered))
+        recounts[catalog.DAILY_VOTES_BY_USER] = lambda p: rollups.daily_tag_votes(moved, p.index)
+    for table in recounts.keys() & tables:
+        yield table, recounts[table](after)
+        if before is not None:
+            yield table, negate(recounts[table](before), "cnt")
+
+
+def _post_links(batch: _PostBatch, earlier: Snapshot) -> Iterator[Change]:
+    """Note the links of the posts that fail, and try waiting links to these posts again."""
+    links = audits.post_links(batch.new, "1 AS cnt")
+    if earlier.has(catalog.UNRESOLVED_LINKS):
+        arrived = _ids(batch.new).union(_ids(batch.entered)).toDF("target_id")
+        retried = earlier.read(catalog.UNRESOLVED_LINKS, arrived)
         links = links.unionByName(retried.drop("reason"))
         yield catalog.UNRESOLVED_LINKS, negate(retried, "cnt")
-    yield catalog.UNRESOLVED_LINKS, audits.unresolved_links(links, after, index_after)
+    yield catalog.UNRESOLVED_LINKS, audits.unresolved_links(links, *batch.after)
 
 
 def _vote_changes(tx: Transaction, votes: DataFrame, tables: Collection[Table]) -> Iterator[Change]:
-    """Store the votes, and yield their credit by the stored index, or why they must wait."""
-    new = tx.add(catalog.VOTE_DELIVERIES, votes)
-    index = tx.keep(tx.read(catalog.POST_INDEX, _ids(new)))
+    """The credit of new votes by the stored index, or the reason why they must wait."""
+    index = tx.read(catalog.POST_INDEX, _ids(votes))
     if catalog.DAILY_VOTES_BY_USER in tables:
-        yield catalog.DAILY_VOTES_BY_USER, rollups.daily_tag_votes(new, index)
-    targets = tx.read(catalog.POST_DELIVERIES, _ids(new))
-    links = audits.vote_links(new, "1 AS cnt")
+        yield catalog.DAILY_VOTES_BY_USER, rollups.daily_tag_votes(votes, index)
+    targets = tx.read(catalog.POST_DELIVERIES, _ids(votes))
+    links = audits.vote_links(votes, "1 AS cnt")
     yield catalog.UNRESOLVED_LINKS, audits.unresolved_links(links, targets, index)
 
 
+def _apply(tx: Transaction, changes: Iterable[Change], tables: Collection[Table]) -> None:
+    """Add all changes of a table as one part, and pass them on to the tables derived from it."""
+    by_table: dict[Table, list[DataFrame]] = defaultdict(list)
+    for table, rows in changes:
+        by_table[table].append(rows)
+
+    def add(table: Table) -> None:
+        written = tx.add(table, union_all(by_table[table]))
+        dependants = _DEPENDANTS.get(table, {})
+        _apply(tx, [(t, derive(written)) for t, derive in dependants.items() if t in tables], tables)
+
+    concurrently(tx.store.spark, [partial(add, table) for table in by_table])
+
+
 def _context(tx: Transaction, earlier: DataFrame, new: DataFrame) -> DataFrame:
     """All earlier deliveries of the posts that the new ones touch, and of their neighbours.
 

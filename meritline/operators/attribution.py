@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.codes import ANSWER, QUESTION, SYSTEM_USER
-from meritline.operators.relational import latest, lookup
+from meritline.operators.relational import latest, lookup, never_broadcast
 
 INDEX_COLUMNS = (
     "post_id",
@@ -58,7 +58,7 @@ def post_index(posts: DataFrame) -> DataFrame:
     questions = current_questions(posts)
     heirs = lookup(
         untagged_answers(posts).drop("tags"),
-        questions.selectExpr("post_id AS parent_id", "tags"),
+        never_broadcast(questions.selectExpr("post_id AS parent_id", "tags")),
         ["parent_id"],
     )
     candidates = questions.unionByName(heirs.selectExpr(*INDEX_COLUMNS, "version"))
@@ -68,7 +68,7 @@ def post_index(posts: DataFrame) -> DataFrame:
 def inherit_answer_tags(posts: DataFrame) -> DataFrame:
     """Owned answers with their own tags, or else their question's; ``inherited`` tells which."""
     parents = current_questions(posts).selectExpr("post_id AS parent_id", "tags AS parent_tags")
-    answers = lookup(owned_answers(posts), parents, ["parent_id"], "left")
+    answers = lookup(owned_answers(posts), never_broadcast(parents), ["parent_id"], "left")
     tagged = answers.withColumns(
         {
             "inherited": F.expr("size(tags) = 0"),
@@ -96,12 +96,12 @@ def resolve_accepted_answers(posts: DataFrame, index: DataFrame) -> DataFrame:
         "post_id AS question_id", "accepted_answer_id AS answer_id", "created_on AS day", "tags"
     )
     owners = index.where("user_id > 0").selectExpr("post_id AS answer_id", "user_id")
-    return lookup(questions, owners, ["answer_id"])
+    return lookup(questions, never_broadcast(owners), ["answer_id"])
 
 
 def vote_targets(index: DataFrame) -> DataFrame:
-    """The index entries whose votes are credited: all but the system's own posts."""
-    return index.where(f"user_id <> {SYSTEM_USER}").selectExpr(
+    """The index entries whose votes are credited: all but the system's own. For use in a join."""
+    return never_broadcast(index.where(f"user_id <> {SYSTEM_USER}")).selectExpr(
         "post_id", "user_id", "post_type", "created_on AS posted_on", "tags"
     )
 
@@ -164,7 +164,7 @@ def answers_with_questions(index: DataFrame) -> DataFrame:
         "post_id", "user_id", "created_on", "parent_id"
     )
     return (
-        lookup(answers, questions, ["parent_id"])
+        lookup(answers, never_broadcast(questions), ["parent_id"])
         .withColumn("accepted", F.expr("post_id <=> accepted_answer_id"))
         .drop("accepted_answer_id")
     )

@@ -11,7 +11,7 @@ from meritline.codes import ANSWER, QUESTION
 from meritline.functions.text import BLANK, ascii_label, is_integer
 from meritline.functions.xml import xml_attributes
 from meritline.operators import attribution
-from meritline.operators.relational import lookup, union_all
+from meritline.operators.relational import lookup, never_broadcast, union_all
 
 
 def file_manifest(lines_by_kind: Mapping[str, DataFrame]) -> DataFrame:
@@ -94,7 +94,7 @@ def unresolved_links(links: DataFrame, posts: DataFrame, index: DataFrame) -> Da
                      WHEN NOT owned THEN 'ownerless'
                      ELSE 'not_eligible' END AS reason"""
     return (
-        lookup(links, targets, ["target_id"], "left")
+        lookup(links, never_broadcast(targets), ["target_id"], "left")
         .where("if(kind = 'answer', is_question, indexed) IS NOT TRUE")
         .selectExpr(*links.columns, reason)
     )
@@ -111,7 +111,7 @@ def acceptance_audit(index: DataFrame) -> DataFrame:
     targets = index.selectExpr(
         "post_id AS answer_id", "user_id AS answerer_id", "post_type", "parent_id", "created_on"
     )
-    return lookup(questions, targets, ["answer_id"], "left").selectExpr(
+    return lookup(questions, never_broadcast(targets), ["answer_id"], "left").selectExpr(
         "question_id",
         "asker_id",
         "answer_id",
@@ -161,11 +161,13 @@ def merge_outcomes(
     a row that they do not mention is kept rather than unchanged.
     """
     row = f"struct({', '.join(after.columns)})"
-    compared = after.join(before.selectExpr(*key, f"{row} AS old"), list(key), "left")
+    old = never_broadcast(before.selectExpr(*key, f"{row} AS old"))
+    compared = after.join(old, list(key), "left")
     if incoming is None:
         compared = compared.selectExpr("*", "true AS mentioned")
     else:
-        compared = compared.join(incoming.selectExpr(*key, "true AS mentioned"), list(key), "left")
+        mentions = never_broadcast(incoming.selectExpr(*key, "true AS mentioned"))
+        compared = compared.join(mentions, list(key), "left")
     outcome = f"""CASE WHEN old IS NULL THEN 'inserted'
                        WHEN mentioned IS NULL THEN 'kept'
                        WHEN old = {row} THEN 'unchanged'

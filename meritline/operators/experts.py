@@ -12,7 +12,7 @@ from meritline.codes import ANSWER, DOWNVOTE, QUESTION, UPVOTE
 from meritline.functions.text import ascii_lower, trim_blanks
 from meritline.operators import attribution
 from meritline.operators.ranking import top_k
-from meritline.operators.relational import add_up, lookup, union_all
+from meritline.operators.relational import add_up, lookup, never_broadcast, union_all
 
 
 def find_topic_experts(accounts: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
@@ -68,7 +68,7 @@ def route_open_questions(
     answered = posts.where(f"post_type = {ANSWER}").selectExpr("parent_id AS post_id").distinct()
     wanted = (
         index.where(f"post_type = {QUESTION}")
-        .join(answered, "post_id", "left_anti")
+        .join(never_broadcast(answered), "post_id", "left_anti")
         .selectExpr(
             "post_id AS question_id", "user_id AS asker_id", "explode(array_distinct(tags)) AS tag"
         )
@@ -93,7 +93,7 @@ def user_post_totals(index: DataFrame, votes: DataFrame) -> DataFrame:
             F.expr(f"count_if(vote_type = {DOWNVOTE}) AS downvotes"),
         )
     )
-    written = index.join(tallies, "post_id", "left").selectExpr(
+    written = index.join(never_broadcast(tallies), "post_id", "left").selectExpr(
         "user_id",
         f"int(post_type = {QUESTION}) AS questions",
         f"int(post_type = {ANSWER}) AS answers",

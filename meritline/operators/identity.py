@@ -40,8 +40,8 @@ def distinct_memberships(committers: DataFrame) -> DataFrame:
 
 
 def with_projects(accounts: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Add ``n_projects`` and ``projects``, a display string. Memberships must be distinct."""
-    per_committer = memberships.groupBy("committer_id").agg(
+    """Add ``n_projects`` and ``projects``, a display string. Each project counts once."""
+    per_committer = memberships.distinct().groupBy("committer_id").agg(
         F.expr("count(*) AS n_projects"),
         F.expr("array_join(sort_array(collect_list(project)), ', ') AS projects"),
     )

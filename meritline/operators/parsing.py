@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meritline.codes import UNTYPED_VOTE
 from meritline.functions.text import BLANK, split_tags, to_day, to_integer, trim_blanks
-from meritline.functions.xml import xml_attributes
+from meritline.functions.xml import xml_values
 
 
 @dataclass(frozen=True)
@@ -35,11 +35,6 @@ class Field:
     def spellings(self) -> list[str]:
         return [name for name in (self.attribute, self.other_spelling) if name]
 
-    @property
-    def text(self) -> str:
-        """SQL for the attribute's text in the ``attributes`` map."""
-        return "coalesce({})".format(", ".join(f"attributes['{s}']" for s in self.spellings))
-
 
 # The attributes of the forum's XML dumps that are loaded.
 XML_FIELDS = {
@@ -72,11 +67,24 @@ XML_FIELDS = {
         Field("email_hash", "EmailHash", "string"),
     ),
 }
+# All attributes of each dump in the order in which the forum writes them. Only speed depends on it.
+USUAL_ORDER = {
+    "posts": (
+        "Id PostTypeId AcceptedAnswerId ParentId CreationDate Score ViewCount Body OwnerUserId"
+        " OwnerDisplayName LastEditorUserId LastEditorDisplayName LastEditDate LastActivityDate"
+        " Title Tags AnswerCount CommentCount FavoriteCount ClosedDate CommunityOwnedDate"
+    ).split(),
+    "votes": "Id PostId VoteTypeId UserId CreationDate BountyAmount".split(),
+    "users": (
+        "Id Reputation CreationDate DisplayName LastAccessDate Location location Views UpVotes"
+        " DownVotes EmailHash Age AccountId AboutMe"
+    ).split(),
+}
 POST_TEXT_FIELDS = (Field("title", "Title", "string"), Field("body", "Body", "string"))
 
 # Lines that carry no data: blanks, the XML prolog and the root tags.
 _WRAPPER_LINE = (
-    rf"\A{BLANK}*+\uFEFF?{BLANK}*+(?:<\?xml|(?:</?(?:posts|votes|users)>)?{BLANK}*+\z)"
+    rf"\A{BLANK}*+\x{{FEFF}}?{BLANK}*+(?:<\?xml|(?:</?(?:posts|votes|users)>)?{BLANK}*+\z)"
 )
 
 
@@ -84,7 +92,7 @@ def check_lines(lines: DataFrame, kind: str) -> DataFrame:
     """Add the typed columns of a ``kind`` of dump, and a ``verdict``, to every line."""
     if kind == "committers":
         return _check_committer_lines(lines)
-    return _check_xml_lines(lines, XML_FIELDS[kind])
+    return _check_xml_lines(lines, kind)
 
 
 def accepted_rows(checked: DataFrame) -> DataFrame:
@@ -106,8 +114,8 @@ def with_tags(posts: DataFrame) -> DataFrame:
 
 def ingest_posts(lines: DataFrame, with_text: bool = False) -> DataFrame:
     """One typed row per valid post line; ``with_text`` adds the whole title and body."""
-    fields = XML_FIELDS["posts"] + (POST_TEXT_FIELDS if with_text else ())
-    return with_tags(accepted_rows(_check_xml_lines(lines, fields)))
+    checked = _check_xml_lines(lines, "posts", POST_TEXT_FIELDS if with_text else ())
+    return with_tags(accepted_rows(checked))
 
 
 def ingest_votes(lines: DataFrame) -> DataFrame:
@@ -125,33 +133,38 @@ def ingest_committers(lines: DataFrame) -> DataFrame:
     return accepted_rows(check_lines(lines, "committers"))
 
 
-def _check_xml_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def _check_xml_lines(lines: DataFrame, kind: str, extra: Sequence[Field] = ()) -> DataFrame:
+    fields = (*XML_FIELDS[kind], *extra)
     names = [name for field in fields for name in field.spellings]
-    typed = _with_column_computed_once(lines, "attributes", xml_attributes("line_text", names))
-    typed = typed.withColumns({field.column: _typed_value(field) for field in fields})
+    text = {
+        field: f"coalesce({', '.join(f'texts[{names.index(name)}]' for name in field.spellings)})"
+        for field in fields
+    }
 
     def unreadable(*data_types: str) -> str:
         checked = [f for f in fields if f.data_type in data_types and not f.lenient]
-        tests = [f"({f.column} IS NULL AND {f.text} IS NOT NULL)" for f in checked]
+        tests = [f"({f.column} IS NULL AND {text[f]} IS NOT NULL)" for f in checked]
         return " OR ".join(tests) or "false"
 
-    missing = " OR ".join(f"coalesce({f.text}, '') = ''" for f in fields if f.required)
+    missing = " OR ".join(f"coalesce({text[f]}, '') = ''" for f in fields if f.required)
     verdict = F.expr(f"""
-        CASE WHEN attributes IS NULL THEN {_ignored_or('malformed')}
+        CASE WHEN texts IS NULL THEN {_ignored_or("malformed")}
              WHEN {missing} THEN 'missing_field'
-             WHEN {unreadable('int', 'bigint')} THEN 'bad_number'
-             WHEN {unreadable('date')} THEN 'bad_date'
+             WHEN {unreadable("int", "bigint")} THEN 'bad_number'
+             WHEN {unreadable("date")} THEN 'bad_date'
              ELSE 'accepted' END""")
-    return _with_column_computed_once(typed, "verdict", verdict).drop("attributes")
+    values = xml_values("line_text", names, USUAL_ORDER[kind])
+    typed = _with_column_computed_once(lines, "texts", values).withColumns(
+        {field.column: _typed_value(field, text[field]) for field in fields}
+    )
+    return _with_column_computed_once(typed, "verdict", verdict).drop("texts")
 
 
-def _typed_value(field: Field) -> Column:
-    text = F.expr(field.text)
-    if field.default is not None:
-        text = F.expr(f"coalesce({field.text}, '{field.default}')")
+def _typed_value(field: Field, text: str) -> Column:
+    value = F.expr(text if field.default is None else f"coalesce({text}, '{field.default}')")
     if field.data_type == "string":
-        return text
-    return to_day(text) if field.data_type == "date" else to_integer(text, field.data_type)
+        return value
+    return to_day(value) if field.data_type == "date" else to_integer(value, field.data_type)
 
 
 def _check_committer_lines(lines: DataFrame) -> DataFrame:
@@ -177,4 +190,4 @@ def _ignored_or(reason: str) -> str:
 
 def _with_column_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a generator, so Catalyst cannot copy it into later filters."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))

@@ -18,7 +18,7 @@ def lookup(
     straight from a shuffle and nothing after it relies on its partitioning. A table that was just
     aggregated by the key fails that test, and so does a join that is grouped by the key next.
     Also joining on a hash of the key gives the join shuffles of its own, so it can always be
-    split. There is no hint: Spark broadcasts a side only if its size is under the threshold.
+    split. No broadcast is forced: Spark chooses one only for a side under its size limit.
 
     ``where`` is a further SQL condition that a match must meet.
     """
@@ -30,6 +30,14 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Make the next join a sort-merge join, for two sides that both grow with the data.
+
+    Spark judges an unwritten side by its compressed input, which can be thirty times too little.
+    """
+    return side.hint("merge")
+
+
 def select_by_key(table: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``table`` that match a row of ``keys`` on all the columns of ``keys``."""
     return lookup(table, keys.distinct(), keys.columns, "left_semi")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from meritline.codes import ANSWER, QUESTION, UPVOTE
 from meritline.operators import attribution
 from meritline.operators.ranking import cumulate, number_rows
-from meritline.operators.relational import add_up, lookup
+from meritline.operators.relational import add_up, lookup, never_broadcast
 
 
 def tag_monthly_trend(posts: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def tag_answer_health(index: DataFrame) -> DataFrame:
     )
     waits = (
         index.where(f"post_type = {QUESTION}")
-        .join(answered, "post_id", "left")
+        .join(never_broadcast(answered), "post_id", "left")
         .selectExpr("explode(array_distinct(tags)) AS tag", "wait", "settled")
         .groupBy("tag", "wait")
         .agg(

@@ -20,7 +20,8 @@ CONTRIBUTOR_SCORE = f"""
           FROM ({RESOLVE_ACCOUNTS}) a LEFT JOIN ({CURRENT_USERS}) u USING (user_id))"""
 
 ACCOUNT_PROJECT_LIST = f"""
-    SELECT account_id, coalesce(string_agg(project, ', ' ORDER BY project), '') AS projects
+    SELECT account_id,
+           coalesce(string_agg(DISTINCT project, ', ' ORDER BY project), '') AS projects
     FROM ({RESOLVE_ACCOUNTS}) LEFT JOIN project_members USING (committer_id)
     GROUP BY account_id"""
 

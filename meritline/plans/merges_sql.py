@@ -34,7 +34,7 @@ UPSERT_USERS = f"""
 MERGE_MEMBERSHIPS = f"""
     SELECT committer_id, project, if(count(*) = 2, 'unchanged', min(alone)) AS outcome,
            count(*) OVER (PARTITION BY committer_id) AS n_projects
-    FROM (SELECT committer_id, project, 'kept' AS alone FROM project_members
+    FROM (SELECT DISTINCT committer_id, project, 'kept' AS alone FROM project_members
           UNION ALL SELECT *, 'inserted' FROM ({DUMPED_MEMBERSHIPS}))
     GROUP BY committer_id, project"""
 

@@ -6,7 +6,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True, order=True)
@@ -86,6 +86,12 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
+def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """Write a new folder. It needs no marker file, since its path is passed on only on success."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.parquet(path, partitionBy=partition_by or None)
+
+
 def escape_glob(path: str) -> str:
     """Quote the characters that Spark's readers would take for wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from meritline.sources.files import Location, escape_glob
+from meritline.sources.files import Location, escape_glob, write_parquet
 
 Materialize = Callable[[DataFrame], DataFrame]
 
@@ -53,7 +53,7 @@ def materialize_and_measure(
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from meritline.operators.ranking import sort_columns
 from meritline.operators.relational import select_by_key
-from meritline.sources.files import FileInfo, Location, escape_glob
+from meritline.sources.files import FileInfo, Location, escape_glob, write_parquet
 from meritline.sources.scratch import Materialize, temporary_tables
 
 
@@ -136,7 +136,7 @@ class Transaction(Snapshot):
             rows = rows.orderBy(*sort_columns([*slicing, *table.layout]))
         part = f"{table.name}/{self.manifest.revision:08d}-{uuid.uuid4().hex[:12]}"
         folder = Location(self.store.spark, f"{self.store.root}/{part}")
-        rows.write.partitionBy(*slicing).parquet(folder.path)
+        write_parquet(rows, folder.path, *slicing)
         return [f"{part}/{name}" for name in folder.folders()] if slicing else [part]
 
 
@@ -192,7 +192,8 @@ class Store:
             for part in parts
         }
         root = Location(self.spark, self.root)
-        tables = [name for name in root.folders() if not name.startswith("_")]
+        folders = root.folders() if root.exists() else []
+        tables = [name for name in folders if not name.startswith("_")]
         found = [f"{table}/{part}" for table in tables for part in (root / table).folders()]
         return [f"{self.root}/{part}" for part in found if part not in used]
 

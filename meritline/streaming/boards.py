@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meritline.codes import UPVOTE
 from meritline.operators import attribution, rollups
 from meritline.operators.ranking import top_k
-from meritline.operators.relational import add_up
+from meritline.operators.relational import add_up, select_by_key
 from meritline.sources import catalog
 from meritline.sources.store import Store, Table, Transaction
 from meritline.streaming.runner import follow
@@ -24,7 +24,7 @@ def follow_tag_leaderboard(
     """Publish each tag's ``k`` most upvoted answerers after every batch."""
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        gains = rollups.tag_user_votes(batch, index, "answer_up")
+        gains = rollups.tag_user_votes(batch, _entries_for(batch, index), "answer_up")
         _advance_board(tx, catalog.ANSWERER_UPVOTES, catalog.TAG_LEADERBOARD, gains, k)
 
     return follow(store, "tag_leaderboard", votes, apply_batch, every)
@@ -44,7 +44,9 @@ def follow_trending_tags(
     """
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        upvotes = attribution.attribute_daily_tallies(batch.where(f"vote_type = {UPVOTE}"), index)
+        upvotes = attribution.attribute_daily_tallies(
+            batch.where(f"vote_type = {UPVOTE}"), _entries_for(batch, index)
+        )
         weekly = add_up(
             upvotes.selectExpr("trunc(day, 'week') AS week", "explode(tags) AS tag", "cnt"),
             ["week", "tag"],
@@ -58,6 +60,11 @@ def follow_trending_tags(
     return follow(store, "trending_tags", votes, apply_batch, every)
 
 
+def _entries_for(votes: DataFrame, index: DataFrame) -> DataFrame:
+    """Narrow the index first, so that a small batch does not cause all of it to be shuffled."""
+    return select_by_key(index, votes.select("post_id"))
+
+
 def _advance_board(tx: Transaction, totals: Table, board: Table, gains: DataFrame, k: int) -> None:
     """Add ``gains`` to ``totals``, a table of group, member and count, and renew the board.
 
