@@ -9,13 +9,13 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from meritline.jobs import loads, maintenance, publishing
+from meritline.jobs import loads, maintenance, publishing, readback
 from meritline.plans.registry import REPORTS
 from meritline.session import build_session
 from meritline.sources import catalog
 from meritline.sources.store import Store
 from meritline.sources.tables import read_table
-from meritline.streaming.ingest import ingest_incrementally
+from meritline.streaming.ingest import follow_all_dumps
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the dumps named in a configuration file, and print control totals."""
     store = loads.run_full_load(spark, loads.LoadConfig.from_file(spark, args.config))
-    loads.control_totals(store).orderBy("table_name").show(truncate=False)
+    readback.control_totals(store.snapshot()).orderBy("table_name").show(truncate=False)
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -43,15 +43,10 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream dump files of one kind into a store as they land."""
-    ingest_incrementally(
-        Store(spark, args.store),
-        args.kind,
-        args.inbox,
-        archive=args.kind in loads.ACTIVITY_KINDS,
-        files_per_batch=args.files_per_batch,
-        every=args.every,
-    ).awaitTermination()
+    """Stream the dumps named in a configuration file into the store as they land."""
+    running = follow_all_dumps(spark, loads.LoadConfig.from_file(spark, args.config), args.every)
+    while running:
+        running = [query for query in running if not query.awaitTermination(1)]
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,10 +99,8 @@ def _parser() -> argparse.ArgumentParser:
     command("load", _load, on_store=False).add_argument("config", help="TOML file")
     command("import", _import).add_argument("--data", required=True, help="folder of input tables")
 
-    follow = command("follow", _follow)
-    follow.add_argument("kind", choices=loads.KINDS)
-    follow.add_argument("inbox")
-    follow.add_argument("--files-per-batch", type=int)
+    follow = command("follow", _follow, on_store=False)
+    follow.add_argument("config", help="TOML file")
     follow.add_argument("--every", help='such as "5 minutes"; without it, stop when caught up')
 
     backfill = command("backfill", _backfill)

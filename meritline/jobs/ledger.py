@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meritline.codes import ANSWER, QUESTION
 from meritline.operators import attribution, audits, rollups
-from meritline.operators.relational import negate, select_by_key, union_all
+from meritline.operators.relational import lookup, negate, select_by_key, union_all
 from meritline.session import concurrently
 from meritline.sources import catalog
 from meritline.sources.store import Snapshot, Table, Transaction
@@ -125,17 +125,21 @@ def _post_credit(batch: _PostBatch, earlier: Snapshot, tables: Collection[Table]
     if catalog.DAILY_QUESTION_VIEWS in tables:
         yield catalog.DAILY_QUESTION_VIEWS, rollups.daily_question_views(new)
 
-    recounts: dict[Table, Callable[[_Posts], DataFrame]] = {
-        catalog.DAILY_TAG_POSTS: lambda posts: rollups.daily_tag_posts(posts.rows),
-        catalog.DAILY_TAG_ACCEPTED: lambda posts: rollups.daily_tag_accepted(*posts),
-    }
-    if earlier.has(catalog.VOTE_DELIVERIES):
-        moved = earlier.read(catalog.VOTE_DELIVERIES, _ids(entered))
-        recounts[catalog.DAILY_VOTES_BY_USER] = lambda p: rollups.daily_tag_votes(moved, p.index)
-    for table in recounts.keys() & tables:
-        yield table, recounts[table](after)
-        if before is not None:
-            yield table, negate(recounts[table](before), "cnt")
+    moved_votes = earlier.read(catalog.VOTE_DELIVERIES, _ids(entered))
+
+    def credit(state: _Posts) -> Iterator[Change]:
+        once = ("*", "1 AS cnt")
+        if catalog.DAILY_TAG_POSTS in tables:
+            yield catalog.DAILY_TAG_POSTS, attribution.post_tag_facts(state.rows).selectExpr(*once)
+        if catalog.DAILY_TAG_ACCEPTED in tables:
+            accepted = attribution.accepted_tag_facts(state.rows, state.index)
+            yield catalog.DAILY_TAG_ACCEPTED, accepted.selectExpr(*once)
+        if catalog.DAILY_VOTES_BY_USER in tables and earlier.has(catalog.VOTE_DELIVERIES):
+            yield catalog.DAILY_VOTES_BY_USER, attribution.vote_tag_tallies(moved_votes, state.index)
+
+    yield from credit(after)
+    if before is not None:
+        yield from ((table, negate(rows, "cnt")) for table, rows in credit(before))
 
 
 def _post_links(batch: _PostBatch, earlier: Snapshot) -> Iterator[Change]:
@@ -146,14 +150,14 @@ def _post_links(batch: _PostBatch, earlier: Snapshot) -> Iterator[Change]:
         retried = earlier.read(catalog.UNRESOLVED_LINKS, arrived)
         links = links.unionByName(retried.drop("reason"))
         yield catalog.UNRESOLVED_LINKS, negate(retried, "cnt")
-    yield catalog.UNRESOLVED_LINKS, audits.unresolved_links(links, *batch.after)
+    yield catalog.UNRESOLVED_LINKS, audits.unresolved_links(links, *batch.after, join=lookup)
 
 
 def _vote_changes(tx: Transaction, votes: DataFrame, tables: Collection[Table]) -> Iterator[Change]:
     """The credit of new votes by the stored index, or the reason why they must wait."""
     index = tx.read(catalog.POST_INDEX, _ids(votes))
     if catalog.DAILY_VOTES_BY_USER in tables:
-        yield catalog.DAILY_VOTES_BY_USER, rollups.daily_tag_votes(votes, index)
+        yield catalog.DAILY_VOTES_BY_USER, attribution.vote_tag_tallies(votes, index)
     targets = tx.read(catalog.POST_DELIVERIES, _ids(votes))
     links = audits.vote_links(votes, "1 AS cnt")
     yield catalog.UNRESOLVED_LINKS, audits.unresolved_links(links, targets, index)
@@ -167,8 +171,12 @@ def _apply(tx: Transaction, changes: Iterable[Change], tables: Collection[Table]
 
     def add(table: Table) -> None:
         written = tx.add(table, union_all(by_table[table]))
-        dependants = _DEPENDANTS.get(table, {})
-        _apply(tx, [(t, derive(written)) for t, derive in dependants.items() if t in tables], tables)
+        derived = [
+            partial(tx.add, dependant, derive(written), merged=True)
+            for dependant, derive in _DEPENDANTS.get(table, {}).items()
+            if dependant in tables
+        ]
+        concurrently(tx.store.spark, derived)
 
     concurrently(tx.store.spark, [partial(add, table) for table in by_table])
 
@@ -186,13 +194,16 @@ def _context(tx: Transaction, earlier: DataFrame, new: DataFrame) -> DataFrame:
     answers = select_by_key(earlier, _ids(attribution.owned_questions(new)).toDF("parent_id"))
     touched = tx.keep(_ids(new).union(_ids(answers)).distinct())
     needing_entry = touched.union(_ids(new, "accepted_answer_id"))
+    accepted = touched.toDF("accepted_answer_id")
+    acceptors = lookup(earlier, accepted, accepted.columns, "left_semi")
     wanted = [
         needing_entry,
         _ids(new, "parent_id"),
         _ids(select_by_key(earlier, needing_entry), "parent_id"),
-        _ids(select_by_key(earlier, touched.toDF("accepted_answer_id"))),
+        _ids(acceptors),
     ]
-    return tx.keep(select_by_key(earlier, tx.keep(union_all(wanted).distinct())))
+    wanted_ids = tx.keep(union_all(wanted).distinct())
+    return tx.keep(lookup(earlier, wanted_ids, ["post_id"], "left_semi"))
 
 
 def _upsert_entries(tx: Transaction, entries: DataFrame) -> DataFrame:

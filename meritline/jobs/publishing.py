@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritline.operators import identity, profiles, topics
+from meritline.jobs import readback
+from meritline.operators import identity, profiles
 from meritline.sources import catalog
 from meritline.sources.files import escape_glob
-from meritline.sources.store import Snapshot, Store
+from meritline.sources.store import Store
 
 CHART_SCHEMA = (
     "account_id string, labels array<string>, question_votes array<bigint>,"
@@ -16,15 +17,6 @@ CHART_SCHEMA = (
 )
 
 
-def stored_topic_counts(snapshot: Snapshot) -> DataFrame:
-    """All-time counts per user and topic, from a store's daily tables."""
-    return topics.topic_counts_from_daily(
-        snapshot.read(catalog.DAILY_TAG_POSTS),
-        snapshot.read(catalog.DAILY_TAG_ACCEPTED),
-        snapshot.read(catalog.DAILY_VOTES_BY_USER),
-    )
-
-
 def publish_profiles(store: Store, registrations: DataFrame, ascii_labels: bool = False) -> None:
     """Rebuild the store's profile table from its own users, memberships and daily tables."""
     with store.transaction() as tx:
@@ -33,7 +25,7 @@ def publish_profiles(store: Store, registrations: DataFrame, ascii_labels: bool
             tx.read(catalog.USERS),
             tx.read(catalog.MEMBERSHIPS),
         )
-        counts = tx.keep(stored_topic_counts(tx))
+        counts = tx.keep(readback.topic_counts(tx))
         built = profiles.user_profiles(identity.contributor_score(linked), counts, ascii_labels)
         tx.replace(catalog.PROFILES, built)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.operators.ranking import number_rows, top_k
-from meritline.operators.relational import add_up, lookup
+from meritline.operators.relational import add_up, lookup, never_broadcast, spread
 from meritline.sources.scratch import materialize
 
 # Added to a main topic's weight, so that one backed by a single casual user says little.
@@ -36,11 +36,12 @@ def recommend_topics(
         )
     )
     mains = known.where(f"place <= {main_topics}").selectExpr("user_id", "tag AS main", "share")
-    related = lookup(mains, _neighbours(known, mains, neighbours), ["main"]).selectExpr(
+    nearest = _neighbours(known, mains, neighbours)
+    related = lookup(spread(mains, "user_id"), materialize(nearest), ["main"]).selectExpr(
         "user_id", "tag", "share * closeness AS affinity"
     )
     scored = add_up(related.unionByName(_popular(known, k)), ["user_id", "tag"])
-    fresh = scored.join(known, ["user_id", "tag"], "left_anti")
+    fresh = scored.join(never_broadcast(known), ["user_id", "tag"], "left_anti")
     return top_k(fresh, ["user_id"], ["affinity DESC", "tag"], k).selectExpr(
         "user_id", "int(pos) AS pos", "tag", "affinity"
     )

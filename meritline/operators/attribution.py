@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.codes import ANSWER, QUESTION, SYSTEM_USER
-from meritline.operators.relational import latest, lookup, never_broadcast
+from meritline.operators.relational import latest, lookup, never_broadcast, salted_lookup
 
 INDEX_COLUMNS = (
     "post_id",
@@ -108,7 +108,8 @@ def vote_targets(index: DataFrame) -> DataFrame:
 
 def attribute_votes(votes: DataFrame, index: DataFrame) -> DataFrame:
     """Each vote with the owner, type and tags of its post. Votes on other posts drop out."""
-    return lookup(votes.withColumnRenamed("created_on", "day"), vote_targets(index), ["post_id"])
+    cast = votes.selectExpr("vote_id", "post_id", "created_on AS day", "vote_type")
+    return salted_lookup(cast, vote_targets(index), ["post_id"])
 
 
 def attribute_daily_tallies(votes: DataFrame, index: DataFrame) -> DataFrame:
@@ -148,6 +149,13 @@ def vote_tag_facts(votes: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
+def vote_tag_tallies(votes: DataFrame, index: DataFrame) -> DataFrame:
+    """Like ``vote_tag_facts``, with the votes of a post, day and type folded into ``cnt``."""
+    return attribute_daily_tallies(votes, index).selectExpr(
+        "day", "user_id", "explode(tags) AS tag", "post_type", "vote_type", "cnt"
+    )
+
+
 def answers_with_questions(index: DataFrame) -> DataFrame:
     """Indexed answers with their question's ``asker_id``, ``asked_on`` and ``tags``.
 

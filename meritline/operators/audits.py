@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from meritline.codes import ANSWER, QUESTION
 from meritline.functions.text import BLANK, ascii_label, is_integer
 from meritline.functions.xml import xml_attributes
 from meritline.operators import attribution
-from meritline.operators.relational import lookup, never_broadcast, union_all
+from meritline.operators.relational import lookup, never_broadcast, salted_lookup, union_all
 
 
 def file_manifest(lines_by_kind: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,8 +74,13 @@ def vote_links(votes: DataFrame, *carried: str) -> DataFrame:
     )
 
 
-def unresolved_links(links: DataFrame, posts: DataFrame, index: DataFrame) -> DataFrame:
-    """The links that lead to no usable post, each with a ``reason``."""
+def unresolved_links(
+    links: DataFrame, posts: DataFrame, index: DataFrame, join: Callable = salted_lookup
+) -> DataFrame:
+    """The links that lead to no usable post, each with a ``reason``.
+
+    The default ``join`` suits votes. A plain ``lookup`` saves a job where no target stands out.
+    """
     evidence = [
         posts.selectExpr(
             "post_id AS target_id",
@@ -94,7 +99,7 @@ def unresolved_links(links: DataFrame, posts: DataFrame, index: DataFrame) -> Da
                      WHEN NOT owned THEN 'ownerless'
                      ELSE 'not_eligible' END AS reason"""
     return (
-        lookup(links, never_broadcast(targets), ["target_id"], "left")
+        join(links, never_broadcast(targets), ["target_id"], "left")
         .where("if(kind = 'answer', is_question, indexed) IS NOT TRUE")
         .selectExpr(*links.columns, reason)
     )

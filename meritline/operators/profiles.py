@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from meritline.functions.text import ascii_label
 from meritline.operators import topics
-from meritline.operators.relational import lookup
+from meritline.operators.relational import lookup, never_broadcast
 
 # The expressions below see one of a user's topics as ``t``.
 _TOTALS = {
@@ -55,7 +55,8 @@ def user_profiles(accounts: DataFrame, counts: DataFrame, ascii_labels: bool = F
     """
     placed = topics.place_among_answerers(counts, counts, "a_up + a_down")
     fields = "questions, answers, accepted, q_up, q_down, a_up, a_down, percentile"
-    gathered = _with_topics(accounts, placed, fields)
+    # Profiles are stored in account order. Shuffling now moves a third of the bytes.
+    gathered = _with_topics(accounts, placed, fields).repartitionByRange("account_id")
     if ascii_labels:
         relabelled = F.transform("topics", lambda t: t.withField("tag", ascii_label(t["tag"])))
         gathered = gathered.withColumn("topics", relabelled)
@@ -108,5 +109,5 @@ def _with_topics(accounts: DataFrame, per_topic: DataFrame, fields: str) -> Data
     per_user = per_topic.groupBy("user_id").agg(
         F.expr(f"sort_array(collect_list(struct(tag, {fields}))) AS topics")
     )
-    linked = lookup(accounts, per_user, ["user_id"], "left")
+    linked = lookup(accounts, never_broadcast(per_user), ["user_id"], "left")
     return linked.withColumn("topics", F.expr("coalesce(topics, array())"))

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SAMPLED_SHARE = 0.01
+_HOT_SHARE = 0.01
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", where: str = "true"
@@ -30,6 +33,36 @@ def lookup(
     return joined.drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A ``lookup`` for rows that are known to have hot keys, which spreads those over all tasks.
+
+    A quick job first finds the frequent values of the first key, a hundred at most, in a sample of
+    ``rows``. Their rows get a salt, and their few rows in ``table`` are repeated for every salt.
+    The sample decides only where a row is joined, never whether.
+    """
+    key = on[0]
+    frequent = rows.select(key).sample(_SAMPLED_SHARE, seed=1).freqItems([key], _HOT_SHARE)
+    hot = frequent.first()[0]
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
+    salts = _shuffle_partitions(rows)
+    # The task's number is part of the salt so that identical rows are spread as well.
+    salt = F.expr(f"pmod(hash(*) + bigint(spark_partition_id()), {salts})")
+    every_salt = F.expr(f"sequence(0L, {salts - 1})")
+    return lookup(
+        rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0)),
+        table.withColumn("_salt", F.explode(F.when(is_hot, every_salt).otherwise(F.lit([0])))),
+        [*on, "_salt"],
+        how,
+    ).drop("_salt")
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Use all tasks for rows that are few now, so that Spark would merge them, but will fan out."""
+    return rows.repartition(_shuffle_partitions(rows), key)
+
+
 def never_broadcast(side: DataFrame) -> DataFrame:
     """Make the next join a sort-merge join, for two sides that both grow with the data.
 
@@ -69,3 +102,7 @@ def negate(rows: DataFrame, *measures: str) -> DataFrame:
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

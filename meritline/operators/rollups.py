@@ -42,10 +42,7 @@ def daily_tag_accepted(posts: DataFrame, index: DataFrame) -> DataFrame:
 
 def daily_tag_votes(votes: DataFrame, index: DataFrame) -> DataFrame:
     """Votes received per day, post owner, tag, post type and vote type."""
-    per_tag = attribution.attribute_daily_tallies(votes, index).selectExpr(
-        "day", "user_id", "explode(tags) AS tag", "post_type", "vote_type", "cnt"
-    )
-    return add_up(per_tag, DAILY_VOTE_KEY)
+    return add_up(attribution.vote_tag_tallies(votes, index), DAILY_VOTE_KEY)
 
 
 def tag_user_posts(posts: DataFrame, post_type: int) -> DataFrame:
@@ -84,7 +81,7 @@ def all_time(daily: DataFrame, post_type: int, vote_type: int | None = None) ->
     series = daily.where(f"post_type = {post_type}")
     if vote_type is not None:
         series = series.where(f"vote_type = {vote_type}")
-    return series.groupBy("tag", "user_id").agg(F.expr("sum(cnt) AS cnt"))
+    return series.groupBy("tag", "user_id").agg(F.expr("sum(cnt) AS cnt")).where("cnt <> 0")
 
 
 def tag_leaderboard(counts: DataFrame, k: int | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.operators.ranking import top_k
-from meritline.operators.relational import lookup, select_by_key, union_all, with_group_size
+from meritline.operators.relational import lookup, select_by_key, spread, union_all, with_group_size
 from meritline.sources.scratch import materialize, materialize_and_measure
 
 _HASHES_PER_BAND = 4
@@ -74,10 +74,9 @@ def similar_users(
 
 def _buckets(sets: DataFrame, bands: int) -> DataFrame:
     """One bucket per set and band, with the set's size and a 64-bit fingerprint of its tags."""
-    parallelism = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     minima = ", ".join(f"min(xxhash64({i}, band, token))" for i in range(_HASHES_PER_BAND))
     return materialize(
-        sets.repartition(parallelism, "set_id")
+        spread(sets, "set_id")
         .selectExpr("set_id", "explode(tags) AS tag")
         .selectExpr("set_id", "xxhash64(tag) AS token")
         .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
@@ -117,8 +116,8 @@ def _verify(candidates: DataFrame, sets: DataFrame, threshold: float, k: int) ->
     paired = lookup(lookup(candidates.distinct(), sets.drop("owners"), ["set_id"]), others, ["other_set"])
     similar = (
         paired.selectExpr("*", "bigint(size(array_intersect(tags, other_tags))) AS n_shared")
+        .where(f"n_shared * (1 + {threshold}) >= {threshold} * (size(tags) + size(other_tags))")
         .selectExpr("*", "n_shared / (size(tags) + size(other_tags) - n_shared) AS jaccard")
-        .where(f"jaccard >= {threshold}D")
         .selectExpr("set_id", "explode(owners) AS other_id", "n_shared", "jaccard")
     )
     return top_k(similar, ["set_id"], ["jaccard DESC", "other_id"], k + 1).drop("pos")

@@ -84,23 +84,24 @@ def per_user(*credits: DataFrame) -> DataFrame:
     return add_up(weighted, ["user_id"])
 
 
-def topic_counts_from_daily(posts: DataFrame, accepted: DataFrame, votes: DataFrame) -> DataFrame:
-    """Topic counts of all kinds from the three daily tables, instead of from raw activity."""
+def widen_daily_posts(daily: DataFrame) -> DataFrame:
+    """Turn the ``cnt`` of a daily post table into ``questions`` and ``answers``."""
+    return daily.selectExpr(
+        "day",
+        "user_id",
+        "tag",
+        f"if(post_type = {QUESTION}, cnt, 0) AS questions",
+        f"if(post_type = {ANSWER}, cnt, 0) AS answers",
+    )
+
+
+def widen_daily_votes(daily: DataFrame) -> DataFrame:
+    """Turn the ``cnt`` of a daily vote table into the ``VOTE_CELLS``."""
     cells = [
         f"if(post_type = {post_type} AND {_VOTE_DIRECTIONS[direction]}, cnt, 0) AS {cell}"
         for cell, (post_type, direction) in VOTE_CELLS.items()
     ]
-    parts = [
-        posts.selectExpr(
-            "user_id",
-            "tag",
-            f"if(post_type = {QUESTION}, cnt, 0) AS questions",
-            f"if(post_type = {ANSWER}, cnt, 0) AS answers",
-        ),
-        accepted.selectExpr("user_id", "tag", "cnt AS accepted"),
-        votes.selectExpr("user_id", "tag", *cells),
-    ]
-    return add_up(union_all(parts), ["user_id", "tag"])
+    return daily.selectExpr("day", "user_id", "tag", *cells)
 
 
 def user_totals(per_user_counts: DataFrame) -> DataFrame:

@@ -43,9 +43,7 @@ def resolve_accepted_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribute_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every credited vote with the owner, type and tags of its post."""
     forum = Forum(spark, data_dir)
-    return attribution.attribute_votes(forum.votes, forum.index).selectExpr(
-        "vote_id", "post_id", "day", "vote_type", "user_id", "post_type", "tags"
-    )
+    return attribution.attribute_votes(forum.votes, forum.index).drop("posted_on")
 
 
 def post_tag_facts(spark: SparkSession, data_dir: str) -> DataFrame:

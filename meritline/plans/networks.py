@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meritline.graph.centrality import hubs_and_authorities, page_rank
 from meritline.graph.communities import find_communities
 from meritline.graph.components import connected_components
 from meritline.graph.distance import nearest_sources
+from meritline.graph.hits import hubs_and_authorities
+from meritline.graph.pagerank import page_rank
 from meritline.operators import identity, networks
 from meritline.operators.relational import lookup, select_by_key, with_group_size
 from meritline.plans.forum import Forum

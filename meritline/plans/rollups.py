@@ -113,7 +113,8 @@ def requested_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store everyone's daily votes by user, and fetch those of users whose profile was asked for."""
     forum = Forum(spark, data_dir)
     store = forum.new_store()
-    store.add(catalog.DAILY_VOTES_BY_USER, rollups.daily_tag_votes(forum.votes, forum.index))
+    daily = rollups.daily_tag_votes(forum.votes, forum.index)
+    store.add(catalog.DAILY_VOTES_BY_USER, daily, merged=True)
     requested = select_by_key(forum.accounts, forum.table("profile_requests").select("account_id"))
     return store.read(catalog.DAILY_VOTES_BY_USER, requested.select("user_id")).selectExpr(
         "user_id", "tag", "post_type", "vote_type", "day", "cnt"

@@ -4,7 +4,9 @@ A table is a list of *parts*: folders that Spark wrote once and nobody changes a
 rows writes a new part, so its cost follows the batch and not the table, and rows with the same key
 are merged when the table is read. A transaction ends by publishing one small JSON manifest that
 names every table's parts and the input already taken in. Until then readers see the earlier
-tables, and the parts of a failed attempt are never read. One writer at a time is assumed.
+tables, and the parts of a failed attempt are never read.
+
+Threads that share a ``Store`` take turns. Of two applications that write at once, the slower fails.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, astuple, dataclass, field
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,11 +92,14 @@ class Transaction(Snapshot):
         # Writes an intermediate result that lasts as long as the transaction.
         self.keep = keep
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Upsert, accumulate or append the rows, as the table declares; return them as written."""
+    def add(self, table: Table, rows: DataFrame, merged: bool = False) -> DataFrame:
+        """Upsert, accumulate or append the rows, as the table declares; return them as written.
+
+        ``merged`` vouches that the table's merge rule would not change them, which saves a shuffle.
+        """
         if table.slice_by:
             raise ValueError(f"{table.name} is written by replacing whole slices")
-        written = self._write(table, rows)
+        written = self._write(table, rows, merged)
         parts = self.manifest.parts.setdefault(table.name, [])
         parts.extend(written)
         if len(parts) > self.store.max_parts:
@@ -122,12 +128,12 @@ class Transaction(Snapshot):
             first += 1
         parts[first:] = self._write(table, self._scan(table, parts[first:]))
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, merged: bool = False) -> list[str]:
         fields = StructType.fromDDL(table.schema)
         rows = rows.selectExpr(
             *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
         )
-        if table.merge:
+        if table.merge and not merged:
             rows = table.merge(rows)
         slicing = ["slice"] if table.slice_by else []
         if slicing:
@@ -149,6 +155,7 @@ class Store:
         self.max_parts = max_parts
         self._manifests = Location(spark, f"{self.root}/_manifests")
         self._revision = 0
+        self._writing = Lock()
 
     def snapshot(self) -> Snapshot:
         """The latest published state. It stays readable whatever is published later."""
@@ -158,10 +165,10 @@ class Store:
         """Read a table from the latest published state."""
         return self.snapshot().read(table, keys)
 
-    def add(self, table: Table, rows: DataFrame) -> DataFrame:
+    def add(self, table: Table, rows: DataFrame, merged: bool = False) -> DataFrame:
         """``Transaction.add`` as a transaction of its own."""
         with self.transaction() as transaction:
-            return transaction.add(table, rows)
+            return transaction.add(table, rows, merged)
 
     def replace(self, table: Table, rows: DataFrame, slices: Collection[str] | None = None) -> None:
         """``Transaction.replace`` as a transaction of its own."""
@@ -170,12 +177,12 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Publish the block's changes at its end, unless it raises."""
-        manifest = self._latest_manifest()
-        manifest.revision += 1
-        with temporary_tables(self.spark) as keep:
+        """Publish the block's changes at its end, unless it raises. Transactions do not nest."""
+        with self._writing, temporary_tables(self.spark) as keep:
+            manifest = self._latest_manifest()
+            manifest.revision += 1
             yield Transaction(self, manifest, keep)
-        self.publish(manifest)
+            self.publish(manifest)
 
     def publish(self, manifest: Manifest) -> None:
         """Make a revision visible. Raises ``FileExistsError`` if another writer was faster."""
@@ -202,13 +209,14 @@ class Store:
 
     def _latest_manifest(self) -> Manifest:
         """Revisions have no gaps, so the latest is found by striding on from the last one seen."""
-        stride = 1
+        revision, stride = self._revision, 1
         while stride:
-            if self._manifest_file(self._revision + stride).exists():
-                self._revision += stride
+            if self._manifest_file(revision + stride).exists():
+                revision += stride
                 stride *= 2
             else:
                 stride //= 2
-        if not self._revision:
+        self._revision = revision
+        if not revision:
             return Manifest()
-        return Manifest(**json.loads(self._manifest_file(self._revision).read_text()))
+        return Manifest(**json.loads(self._manifest_file(revision).read_text()))

@@ -5,18 +5,17 @@ import json
 import pytest
 
 from meritline import cli
-from meritline.jobs import loads, publishing
+from meritline.jobs import loads, readback
 from meritline.operators import profiles, topics
 from meritline.plans.registry import REPORTS
 from meritline.sources import catalog
 from meritline.sources.store import Store
 from tests.sample_forum import ACCOUNTS, write_inboxes
-from tests.support import day, rows, write_tables
+from tests.support import day, rows, write_dump, write_tables
 
 
-@pytest.fixture(scope="module")
-def root(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("forum")
+def configure(folder):
+    """Write the sample forum and a configuration that names a folder, a single file and a URI."""
     tables = write_tables(folder / "tables", accounts=ACCOUNTS)
     paths = write_inboxes(folder) | {
         "store": folder / "store",
@@ -24,8 +23,15 @@ def root(spark, tmp_path_factory):
         "committers": folder / "committers" / "committers.txt",
         "votes": (folder / "votes").as_uri(),
     }
+    write_dump(folder / "committers", "committers.txt.old", ["dee\tDee D\tignored"])
     (folder / "load.toml").write_text("".join(f'{key} = "{path}"\n' for key, path in paths.items()))
-    cli.main(["load", str(folder / "load.toml")], spark)
+    return str(folder / "load.toml")
+
+
+@pytest.fixture(scope="module")
+def root(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("forum")
+    cli.main(["load", configure(folder)], spark)
     return folder
 
 
@@ -78,7 +84,7 @@ def test_what_earns_nothing_is_kept_with_its_reason(loaded):
 
 
 def test_control_totals(loaded):
-    totals = {name: rest for name, *rest in rows(loads.control_totals(loaded))}
+    totals = {name: rest for name, *rest in rows(readback.control_totals(loaded.snapshot()))}
     assert len(totals) == 13
     assert totals["users"] == [3, 3, 1260]
     assert totals["memberships"] == [3, 2, 3]
@@ -97,7 +103,7 @@ def test_summary_cards(loaded):
 
 
 def test_percentile_by_answers_and_strict_downvotes(loaded):
-    counts = publishing.stored_topic_counts(loaded.snapshot())
+    counts = readback.topic_counts(loaded.snapshot())
     placed = topics.topic_percentile(counts, basis="answers").where("percentile > 0")
     assert rows(placed, "user_id", "tag", "n_below", "n_users") == [(9, "java", 2, 3)]
     strict = topics.user_topic_votes(counts, strict=True).where("direction = 'down'")
@@ -117,10 +123,18 @@ def test_files_are_moved_and_a_second_load_finds_nothing(loaded, root):
     assert [path.name for path in (root / "posts_done").iterdir()] == ["posts.txt"]
     assert list((root / "votes").iterdir()) == []
     revision = loaded.snapshot().manifest.revision
-    assert loads.load_dumps(loaded, {kind: root / kind for kind in loads.KINDS}) == 0
+    config = loads.LoadConfig.from_file(loaded.spark, root / "load.toml")
+    assert loads.load_dumps(loaded, config.inputs(loaded.spark)) == 0
     assert loaded.snapshot().manifest.revision == revision
 
 
+def test_following_the_dumps_gives_the_same_tables_as_loading_them(spark, loaded, tmp_path):
+    cli.main(["follow", configure(tmp_path)], spark)
+    streamed = Store(spark, tmp_path / "store")
+    for table in (*catalog.PUBLISHED, catalog.UNRESOLVED_LINKS, catalog.REJECTED_LINES):
+        assert rows(streamed.read(table)) == rows(loaded.read(table)), table.name
+
+
 def test_backfill_command_recounts_from_the_stored_votes(spark, loaded):
     cli.main(["backfill", "--store", loaded.root, "2015-01-07", "2015-01-31"], spark)
     expected = [row for row in rows(loaded.read(catalog.DAILY_VOTES_BY_USER)) if row[0] == day(7)]

@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from meritline.graph import distance
-from meritline.graph.centrality import hubs_and_authorities, page_rank
 from meritline.graph.communities import find_communities
 from meritline.graph.components import connected_components
+from meritline.graph.hits import hubs_and_authorities
+from meritline.graph.pagerank import page_rank
 from meritline.plans import networks, networks_sql
 from tests.support import frame, rows, run_sql
 
@@ -79,14 +80,16 @@ def test_page_rank_equals_the_power_method(spark, links):
     assert found == pytest.approx(np.column_stack([range(n), incoming, expected]), rel=1e-12)
 
 
-def test_hubs_and_authorities_survive_weights_that_would_overflow(spark):
+@pytest.mark.parametrize("max_links_per_task", [1, 100], ids=["by joins", "in tasks"])
+def test_hubs_and_authorities_survive_weights_that_would_overflow(spark, max_links_per_task):
     links = [(0, 1, 3 * 10**14), (0, 2, 10**14), (1, 2, 2 * 10**14), (3, 1, 1)]
     weights, hub = matrix(links), np.ones(4)
     for _ in range(11):
         authority = hub @ weights / (hub @ weights).sum()
         hub = weights @ authority / (weights @ authority).sum()
     graphs = [("big", *link) for link in links] + [("small", 1, 0, 1)]
-    found = rows(hubs_and_authorities(frame(spark, f"graph string, {LINKS}", graphs), iterations=11))
+    table = frame(spark, f"graph string, {LINKS}", graphs)
+    found = rows(hubs_and_authorities(table, 11, max_links_per_task))
     scores = np.array([row[2:] for row in found[:4]])
     assert scores == pytest.approx(np.column_stack([authority, hub]), rel=1e-12, abs=0)
     assert found[4:] == [("small", 0, 1.0, 0.0), ("small", 1, 0.0, 1.0)]

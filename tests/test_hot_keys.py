@@ -5,7 +5,7 @@ import random
 import pytest
 
 from meritline.operators import identity, ranking
-from meritline.operators.relational import latest, lookup
+from meritline.operators.relational import latest, lookup, never_broadcast, salted_lookup
 from tests.support import frame, rows, settings
 
 # Scaled down so that a few megabytes count as skew.
@@ -56,6 +56,17 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, ho
         assert split.collect() == plain.collect()
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+def test_salted_lookup_spreads_even_identical_rows_and_changes_no_result(spark, hot_key):
+    facts = spark.range(0, 60_000, 1, 16).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS k")
+    table = spark.range(40_000).selectExpr("id AS k", "id * 2 AS v")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+        joined = salted_lookup(facts, never_broadcast(table), ["k"], "left")
+        assert rows(joined) == rows(facts.join(table, "k", "left"))
+        tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        assert max(rows(tasks, "count")) < (60_000 / 8,)
+
+
 def test_number_rows_is_exact_when_groups_span_tasks(spark, counts):
     table = frame(spark, "tag string, user_id bigint, cnt bigint", counts).repartition(5)
     with settings(spark, MANY_TASKS):

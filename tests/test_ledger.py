@@ -8,16 +8,8 @@ from meritline.jobs.ledger import record_activity
 from meritline.operators import parsing
 from meritline.plans import audits_sql, credits_sql, rollups_sql
 from meritline.sources import catalog
-from tests.support import (
-    answer,
-    assert_matches_sql,
-    frame,
-    post,
-    question,
-    rows,
-    vote,
-    write_tables,
-)
+from tests.support import answer, assert_matches_sql, frame, question, rows, vote, write_tables
+from tests.tangled import tangled_activity
 
 EXPECTED = {
     catalog.POST_INDEX: credits_sql.POST_INDEX,
@@ -43,31 +35,9 @@ def record(store, posts=None, votes=None, tables=catalog.ROLLUPS):
         record_activity(tx, posts, votes, tables)
 
 
-def tangled_forums(chance, count):
-    """Many separate forums of five ids, whose versions change type, owner, tags and links freely."""
-    posts, votes = [], []
-    for base in range(0, 10 * count, 10):
-        ids = range(base, base + 5)
-        for load in range(chance.randint(3, 10)):
-            delivery = post(
-                chance.choice(ids),
-                chance.choice([1, 1, 2, 2, 2, 5]),
-                chance.choice([None, -1, 0, base + 1, base + 2, base + 3]),
-                chance.choice([None, None, None, "", "<a>", "<b><a>", "<c><c>"]),
-                on=chance.randint(1, 2),
-                load=load,
-                parent_id=chance.choice([None, *ids]),
-                accepted_answer_id=chance.choice([None, *ids]),
-                view_count=chance.choice([None, 3]),
-            )
-            posts += [delivery] * chance.choice([1, 1, 1, 2])
-        votes += [vote(base + n, chance.choice(ids), chance.choice([2, 3, 5])) for n in range(6)]
-    return posts, votes
-
-
 def test_any_order_of_arrival_gives_the_tables_of_a_single_run(store, tmp_path):
     chance = random.Random(11)
-    posts, votes = tangled_forums(chance, 1500)
+    posts, votes = tangled_activity(chance, 1500)
     everything = write_tables(tmp_path / "all", forum_posts=posts, forum_votes=votes)
     chance.shuffle(posts)
     chance.shuffle(votes)
