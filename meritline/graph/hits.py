@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meritline.graph.propagation import propagate
-from meritline.operators.relational import add_up, lookup, spread
+from meritline.operators.relational import add_up, lookup
 from meritline.sources.scratch import materialize, materialize_and_measure
 
 # Each step multiplies scores by the total weight at most, so up to a weight of 1e15 they fit
@@ -53,7 +53,7 @@ def _iterate_in_tasks(links: DataFrame, iterations: int) -> DataFrame:
         return pa.table({"graph": name, "node": nodes, "authority": authority, "hub": hub})
 
     schema = "graph string, node bigint, authority double, hub double"
-    return spread(links, "graph").groupBy("graph").applyInArrow(score, schema)
+    return links.groupBy("graph").applyInArrow(score, schema)
 
 
 def _iterate_by_joins(links: DataFrame, iterations: int) -> DataFrame:

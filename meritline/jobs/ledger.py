@@ -11,8 +11,7 @@ to the stored counts. Nothing outside the context is computed or written again.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -20,47 +19,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.codes import ANSWER, QUESTION
-from meritline.operators import attribution, audits, rollups
+from meritline.operators import attribution, links, rollups
 from meritline.operators.relational import lookup, negate, select_by_key, union_all
 from meritline.session import concurrently
 from meritline.sources import catalog
 from meritline.sources.store import Snapshot, Table, Transaction
 
-Change = tuple[Table, DataFrame]
 
-# Tables that are sums over a daily table, so that they follow from its changes alone.
-_DEPENDANTS: dict[Table, dict[Table, Callable[[DataFrame], DataFrame]]] = {
-    catalog.DAILY_TAG_POSTS: {
-        catalog.TAG_USER_QUESTIONS: partial(rollups.all_time, post_type=QUESTION),
-        catalog.TAG_USER_ANSWERS: partial(rollups.all_time, post_type=ANSWER),
-    },
-    catalog.DAILY_VOTES_BY_USER: {
-        catalog.DAILY_VOTES_BY_TAG: lambda daily: daily,
-        **{
-            catalog.VOTE_BOARD_TABLES[board]: partial(
-                rollups.all_time, post_type=post_type, vote_type=vote_type
-            )
-            for board, (post_type, vote_type) in rollups.VOTE_BOARDS.items()
-        },
-    },
-}
-
-
-class _Posts(NamedTuple):
+class _Indexed(NamedTuple):
     """Some deliveries of posts, and the index that they give."""
 
     rows: DataFrame
     index: DataFrame
 
 
-class _PostBatch(NamedTuple):
+class _PostUpdate(NamedTuple):
     new: DataFrame
-    # The context without the new rows, which a store's first batch lacks, and with them.
-    before: _Posts | None
-    after: _Posts
+    # The context without the new rows, which a store's first posts lack, and with them.
+    before: _Indexed | None
+    after: _Indexed
     # The index entries that are new or changed.
     entered: DataFrame
 
+    def difference(self, count: Callable[[_Indexed], DataFrame]) -> Iterator[DataFrame]:
+        """Rows whose ``cnt`` sums to what the new posts change in the result of ``count``."""
+        yield count(self.after)
+        if self.before is not None:
+            yield negate(count(self.before), "cnt")
+
+
+class _Batch(NamedTuple):
+    # The store without this batch, and with its deliveries and index entries.
+    earlier: Snapshot
+    current: Snapshot
+    posts: _PostUpdate | None
+    votes: DataFrame | None
+
 
 def record_activity(
     tx: Transaction,
@@ -74,20 +68,28 @@ def record_activity(
     post index and the unresolved links are always maintained.
     """
     _check_choice(tx, tables)
-    earlier = tx.store.snapshot()
-    batch, new_votes = concurrently(
-        tx.store.spark,
+    spark, earlier = tx.store.spark, tx.store.snapshot()
+    stored_posts, stored_votes = concurrently(
+        spark,
         [
             lambda: None if posts is None else _index_posts(tx, earlier, posts),
             lambda: None if votes is None else tx.add(catalog.VOTE_DELIVERIES, votes),
         ],
     )
-    changes: list[Change] = []
-    if batch is not None:
-        changes += [*_post_credit(batch, earlier, tables), *_post_links(batch, earlier)]
-    if new_votes is not None:
-        changes += _vote_changes(tx, new_votes, tables)
-    _apply(tx, changes, tables)
+    batch = _Batch(earlier, tx, stored_posts, stored_votes)
+
+    def update(table: Table) -> None:
+        if changes := list(_CHANGES[table](batch)):
+            written = tx.add(table, union_all(changes))
+            derived = [
+                partial(tx.add, dependant, derive(written), merged=True)
+                for dependant, derive in _DEPENDANTS.get(table, {}).items()
+                if dependant in tables
+            ]
+            concurrently(spark, derived)
+
+    maintained = _CHANGES.keys() & {catalog.UNRESOLVED_LINKS, *tables}
+    concurrently(spark, [partial(update, table) for table in maintained])
 
 
 def _check_choice(tx: Transaction, tables: Collection[Table]) -> None:
@@ -100,15 +102,20 @@ def _check_choice(tx: Transaction, tables: Collection[Table]) -> None:
         raise ValueError(f"this store maintains the rollups {maintained}, not {names}")
 
 
-def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostBatch:
+def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostUpdate:
     """Store the deliveries and bring the index up to date."""
+
+    def upsert(entries: DataFrame) -> DataFrame:
+        stamped = entries.withColumn("revision", F.lit(tx.manifest.revision))
+        return tx.add(catalog.POST_INDEX, stamped, merged=True).drop("revision")
+
+    def indexed(rows: DataFrame) -> _Indexed:
+        return _Indexed(rows, tx.keep(attribution.post_index(rows)))
+
     new = tx.add(catalog.POST_DELIVERIES, posts)
     if not earlier.has(catalog.POST_DELIVERIES):
-        index = _upsert_entries(tx, attribution.post_index(new))
-        return _PostBatch(new, None, _Posts(new, index), index)
-
-    def indexed(rows: DataFrame) -> _Posts:
-        return _Posts(rows, tx.keep(attribution.post_index(rows)))
+        index = upsert(attribution.post_index(new))
+        return _PostUpdate(new, None, _Indexed(new, index), index)
 
     context = _context(tx, earlier.read(catalog.POST_DELIVERIES), new)
     before, after = concurrently(
@@ -116,69 +123,7 @@ def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostB
     )
     same = " AND ".join(f"old.{column} <=> now.{column}" for column in after.index.columns)
     changed = after.index.alias("now").join(before.index.alias("old"), F.expr(same), "left_anti")
-    return _PostBatch(new, before, after, _upsert_entries(tx, changed))
-
-
-def _post_credit(batch: _PostBatch, earlier: Snapshot, tables: Collection[Table]) -> Iterator[Change]:
-    """What the posts earn, and the credit that they move, that of earlier votes included."""
-    new, before, after, entered = batch
-    if catalog.DAILY_QUESTION_VIEWS in tables:
-        yield catalog.DAILY_QUESTION_VIEWS, rollups.daily_question_views(new)
-
-    moved_votes = earlier.read(catalog.VOTE_DELIVERIES, _ids(entered))
-
-    def credit(state: _Posts) -> Iterator[Change]:
-        once = ("*", "1 AS cnt")
-        if catalog.DAILY_TAG_POSTS in tables:
-            yield catalog.DAILY_TAG_POSTS, attribution.post_tag_facts(state.rows).selectExpr(*once)
-        if catalog.DAILY_TAG_ACCEPTED in tables:
-            accepted = attribution.accepted_tag_facts(state.rows, state.index)
-            yield catalog.DAILY_TAG_ACCEPTED, accepted.selectExpr(*once)
-        if catalog.DAILY_VOTES_BY_USER in tables and earlier.has(catalog.VOTE_DELIVERIES):
-            yield catalog.DAILY_VOTES_BY_USER, attribution.vote_tag_tallies(moved_votes, state.index)
-
-    yield from credit(after)
-    if before is not None:
-        yield from ((table, negate(rows, "cnt")) for table, rows in credit(before))
-
-
-def _post_links(batch: _PostBatch, earlier: Snapshot) -> Iterator[Change]:
-    """Note the links of the posts that fail, and try waiting links to these posts again."""
-    links = audits.post_links(batch.new, "1 AS cnt")
-    if earlier.has(catalog.UNRESOLVED_LINKS):
-        arrived = _ids(batch.new).union(_ids(batch.entered)).toDF("target_id")
-        retried = earlier.read(catalog.UNRESOLVED_LINKS, arrived)
-        links = links.unionByName(retried.drop("reason"))
-        yield catalog.UNRESOLVED_LINKS, negate(retried, "cnt")
-    yield catalog.UNRESOLVED_LINKS, audits.unresolved_links(links, *batch.after, join=lookup)
-
-
-def _vote_changes(tx: Transaction, votes: DataFrame, tables: Collection[Table]) -> Iterator[Change]:
-    """The credit of new votes by the stored index, or the reason why they must wait."""
-    index = tx.read(catalog.POST_INDEX, _ids(votes))
-    if catalog.DAILY_VOTES_BY_USER in tables:
-        yield catalog.DAILY_VOTES_BY_USER, attribution.vote_tag_tallies(votes, index)
-    targets = tx.read(catalog.POST_DELIVERIES, _ids(votes))
-    links = audits.vote_links(votes, "1 AS cnt")
-    yield catalog.UNRESOLVED_LINKS, audits.unresolved_links(links, targets, index)
-
-
-def _apply(tx: Transaction, changes: Iterable[Change], tables: Collection[Table]) -> None:
-    """Add all changes of a table as one part, and pass them on to the tables derived from it."""
-    by_table: dict[Table, list[DataFrame]] = defaultdict(list)
-    for table, rows in changes:
-        by_table[table].append(rows)
-
-    def add(table: Table) -> None:
-        written = tx.add(table, union_all(by_table[table]))
-        derived = [
-            partial(tx.add, dependant, derive(written), merged=True)
-            for dependant, derive in _DEPENDANTS.get(table, {}).items()
-            if dependant in tables
-        ]
-        concurrently(tx.store.spark, derived)
-
-    concurrently(tx.store.spark, [partial(add, table) for table in by_table])
+    return _PostUpdate(new, before, after, upsert(changed))
 
 
 def _context(tx: Transaction, earlier: DataFrame, new: DataFrame) -> DataFrame:
@@ -191,25 +136,95 @@ def _context(tx: Transaction, earlier: DataFrame, new: DataFrame) -> DataFrame:
     Each set of ids is written before it is used. Spark then knows its size and, if it is small,
     filters the stored deliveries where they lie instead of shuffling them.
     """
+
+    def having(column: str, distinct_ids: DataFrame) -> DataFrame:
+        return lookup(earlier, distinct_ids.toDF(column), [column], "left_semi")
+
     answers = select_by_key(earlier, _ids(attribution.owned_questions(new)).toDF("parent_id"))
-    touched = tx.keep(_ids(new).union(_ids(answers)).distinct())
-    needing_entry = touched.union(_ids(new, "accepted_answer_id"))
-    accepted = touched.toDF("accepted_answer_id")
-    acceptors = lookup(earlier, accepted, accepted.columns, "left_semi")
-    wanted = [
-        needing_entry,
+    # The answers that new questions accept need right entries too, so they count as touched.
+    touched = [_ids(new), _ids(answers), _ids(new, "accepted_answer_id")]
+    touched_ids = tx.keep(union_all(touched).distinct())
+    neighbours = [
         _ids(new, "parent_id"),
-        _ids(select_by_key(earlier, needing_entry), "parent_id"),
-        _ids(acceptors),
+        _ids(having("post_id", touched_ids), "parent_id"),
+        _ids(having("accepted_answer_id", touched_ids)),
     ]
-    wanted_ids = tx.keep(union_all(wanted).distinct())
-    return tx.keep(lookup(earlier, wanted_ids, ["post_id"], "left_semi"))
+    return tx.keep(having("post_id", tx.keep(union_all([touched_ids, *neighbours]).distinct())))
+
 
+def _view_changes(batch: _Batch) -> Iterator[DataFrame]:
+    if batch.posts:
+        yield rollups.daily_question_views(batch.posts.new)
 
-def _upsert_entries(tx: Transaction, entries: DataFrame) -> DataFrame:
-    stamped = entries.withColumn("revision", F.lit(tx.manifest.revision))
-    return tx.add(catalog.POST_INDEX, stamped).drop("revision")
+
+def _post_changes(batch: _Batch) -> Iterator[DataFrame]:
+    if batch.posts:
+        yield from batch.posts.difference(lambda p: _once(attribution.post_tag_facts(p.rows)))
+
+
+def _acceptance_changes(batch: _Batch) -> Iterator[DataFrame]:
+    if batch.posts:
+        yield from batch.posts.difference(lambda p: _once(attribution.accepted_tag_facts(*p)))
+
+
+def _vote_changes(batch: _Batch) -> Iterator[DataFrame]:
+    """Earlier votes move with their post's entry, and new ones go by the updated index."""
+    if batch.posts and batch.earlier.has(catalog.VOTE_DELIVERIES):
+        moved = batch.earlier.read(catalog.VOTE_DELIVERIES, _ids(batch.posts.entered))
+        yield from batch.posts.difference(lambda p: attribution.vote_tag_tallies(moved, p.index))
+    if batch.votes is not None:
+        index = batch.current.read(catalog.POST_INDEX, _ids(batch.votes))
+        yield attribution.vote_tag_tallies(batch.votes, index)
+
+
+def _link_changes(batch: _Batch) -> Iterator[DataFrame]:
+    """New links that fail start to wait. Those that waited for the new posts are tried again."""
+    if batch.posts:
+        tried = _once(links.post_links(batch.posts.new))
+        if batch.earlier.has(catalog.UNRESOLVED_LINKS):
+            arrived = _ids(batch.posts.new).union(_ids(batch.posts.entered)).toDF("target_id")
+            waiting = batch.earlier.read(catalog.UNRESOLVED_LINKS, arrived, merge=False)
+            tried = union_all([tried, waiting])
+            yield negate(waiting, "cnt")
+        yield links.missing_targets(tried, *batch.posts.after)
+    if batch.votes is not None:
+        voted = _ids(batch.votes)
+        yield links.missing_targets(
+            _once(links.vote_links(batch.votes)),
+            batch.current.read(catalog.POST_DELIVERIES, voted),
+            batch.current.read(catalog.POST_INDEX, voted, merge=False),
+        )
 
 
 def _ids(rows: DataFrame, column: str = "post_id") -> DataFrame:
     return rows.selectExpr(f"{column} AS post_id")
+
+
+def _once(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "1 AS cnt")
+
+
+_CHANGES: dict[Table, Callable[[_Batch], Iterator[DataFrame]]] = {
+    catalog.DAILY_QUESTION_VIEWS: _view_changes,
+    catalog.DAILY_TAG_POSTS: _post_changes,
+    catalog.DAILY_TAG_ACCEPTED: _acceptance_changes,
+    catalog.DAILY_VOTES_BY_USER: _vote_changes,
+    catalog.UNRESOLVED_LINKS: _link_changes,
+}
+
+# Tables that are sums over a daily table, so that they follow from its changes alone.
+_DEPENDANTS: dict[Table, dict[Table, Callable[[DataFrame], DataFrame]]] = {
+    catalog.DAILY_TAG_POSTS: {
+        catalog.TAG_USER_QUESTIONS: partial(rollups.all_time, post_type=QUESTION),
+        catalog.TAG_USER_ANSWERS: partial(rollups.all_time, post_type=ANSWER),
+    },
+    catalog.DAILY_VOTES_BY_USER: {
+        catalog.DAILY_VOTES_BY_TAG: lambda daily: daily,
+        **{
+            catalog.VOTE_BOARD_TABLES[board]: partial(
+                rollups.all_time, post_type=post_type, vote_type=vote_type
+            )
+            for board, (post_type, vote_type) in rollups.VOTE_BOARDS.items()
+        },
+    },
+}

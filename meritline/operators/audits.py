@@ -1,8 +1,8 @@
-"""Data quality: what the inbox holds, what earns no credit, and what is delivered twice."""
+"""Data quality: what the inbox holds, which acceptances are odd, and what comes twice."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from meritline.codes import ANSWER, QUESTION
 from meritline.functions.text import BLANK, ascii_label, is_integer
 from meritline.functions.xml import xml_attributes
-from meritline.operators import attribution
-from meritline.operators.relational import lookup, never_broadcast, salted_lookup, union_all
+from meritline.operators.relational import lookup, never_broadcast, union_all
 
 
 def file_manifest(lines_by_kind: Mapping[str, DataFrame]) -> DataFrame:
@@ -56,55 +55,6 @@ def attribute_census(lines_by_kind: Mapping[str, DataFrame]) -> DataFrame:
     ).where("attribute_name IS NOT NULL")
 
 
-def post_links(posts: DataFrame, *carried: str) -> DataFrame:
-    """The links that posts need for their credit: answer to question, and question to answer."""
-    answers = attribution.untagged_answers(posts).selectExpr(
-        "'answer' AS kind", "post_id AS source_id", *carried, "parent_id AS target_id"
-    )
-    acceptances = attribution.owned_questions(posts).selectExpr(
-        "'acceptance' AS kind", "post_id AS source_id", *carried, "accepted_answer_id AS target_id"
-    )
-    return answers.unionByName(acceptances.where("target_id IS NOT NULL"))
-
-
-def vote_links(votes: DataFrame, *carried: str) -> DataFrame:
-    """The link from each vote to its post."""
-    return votes.selectExpr(
-        "'vote' AS kind", "vote_id AS source_id", *carried, "post_id AS target_id"
-    )
-
-
-def unresolved_links(
-    links: DataFrame, posts: DataFrame, index: DataFrame, join: Callable = salted_lookup
-) -> DataFrame:
-    """The links that lead to no usable post, each with a ``reason``.
-
-    The default ``join`` suits votes. A plain ``lookup`` saves a job where no target stands out.
-    """
-    evidence = [
-        posts.selectExpr(
-            "post_id AS target_id",
-            "user_id IS NOT NULL AS owned",
-            f"user_id IS NOT NULL AND post_type = {QUESTION} AS is_question",
-        ),
-        index.selectExpr("post_id AS target_id", "true AS indexed"),
-    ]
-    targets = (
-        union_all(evidence)
-        .groupBy("target_id")
-        .agg(*[F.expr(f"any({flag}) AS {flag}") for flag in ("owned", "is_question", "indexed")])
-    )
-    reason = """CASE WHEN target_id IS NULL THEN 'no_target'
-                     WHEN owned IS NULL THEN 'unknown_post'
-                     WHEN NOT owned THEN 'ownerless'
-                     ELSE 'not_eligible' END AS reason"""
-    return (
-        join(links, never_broadcast(targets), ["target_id"], "left")
-        .where("if(kind = 'answer', is_question, indexed) IS NOT TRUE")
-        .selectExpr(*links.columns, reason)
-    )
-
-
 def acceptance_audit(index: DataFrame) -> DataFrame:
     """Judge each question's accepted answer: is it an answer, to this question, by someone else?"""
     questions = index.where(f"post_type = {QUESTION} AND accepted_answer_id IS NOT NULL").selectExpr(

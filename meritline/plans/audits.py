@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meritline.operators import audits
+from meritline.operators import audits, links
 from meritline.operators.relational import union_all
 from meritline.plans.forum import Forum
 
@@ -12,10 +12,10 @@ from meritline.plans.forum import Forum
 def unresolved_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers, acceptances and votes that earn nothing because their link fails, and why."""
     forum = Forum(spark, data_dir)
-    links = audits.post_links(forum.posts, "loaded_at").unionByName(
-        audits.vote_links(forum.votes, "loaded_at")
+    all_links = links.post_links(forum.posts, "loaded_at").unionByName(
+        links.vote_links(forum.votes, "loaded_at")
     )
-    return audits.unresolved_links(links, forum.posts, forum.index)
+    return links.unresolved_links(all_links, forum.posts, forum.index)
 
 
 def acceptance_audit(spark: SparkSession, data_dir: str) -> DataFrame:

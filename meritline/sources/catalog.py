@@ -82,10 +82,11 @@ VOTE_DELIVERIES = Table(
 POST_INDEX = Table(
     "post_index", f"{_ENTRY}, revision bigint", newest_wins("post_id", version="revision")
 )
+# How many stored deliveries wait for which post, and why.
 UNRESOLVED_LINKS = Table(
     "unresolved_links",
-    "kind string, source_id bigint, target_id bigint, reason string, cnt bigint",
-    counts_add_up("kind", "source_id", "target_id", "reason"),
+    "kind string, target_id bigint, reason string, cnt bigint",
+    counts_add_up("kind", "target_id", "reason"),
 )
 REJECTED_LINES = Table(
     "rejected_lines", "kind string, file_name string, line_no bigint, line_text string, reason string"

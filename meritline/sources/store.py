@@ -65,13 +65,16 @@ class Snapshot:
         """Whether anything, even no rows, was ever written to the table."""
         return table.name in self.manifest.parts
 
-    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
-        """The table's rows. ``keys`` restricts them on some key columns before they are merged."""
+    def read(self, table: Table, keys: DataFrame | None = None, merge: bool = True) -> DataFrame:
+        """The table's rows. ``keys`` restricts them on some key columns before they are merged.
+
+        A reader that sums a counter table anyway can save a shuffle by turning ``merge`` off.
+        """
         parts = self.manifest.parts.get(table.name, [])
         rows = self._scan(table, parts)
         if keys is not None:
             rows = select_by_key(rows, keys)
-        return table.merge(rows) if table.merge and len(parts) > 1 else rows
+        return table.merge(rows) if merge and table.merge and len(parts) > 1 else rows
 
     def done_files(self, kind: str) -> set[FileInfo]:
         """The dump files of a kind whose rows are in the tables."""
@@ -99,8 +102,9 @@ class Transaction(Snapshot):
         """
         if table.slice_by:
             raise ValueError(f"{table.name} is written by replacing whole slices")
-        written = self._write(table, rows, merged)
         parts = self.manifest.parts.setdefault(table.name, [])
+        # Later parts are sorted file by file only, until compaction puts them in order.
+        written = self._write(table, rows, merged, across_files=not parts)
         parts.extend(written)
         if len(parts) > self.store.max_parts:
             self.compact(table)
@@ -128,7 +132,9 @@ class Transaction(Snapshot):
             first += 1
         parts[first:] = self._write(table, self._scan(table, parts[first:]))
 
-    def _write(self, table: Table, rows: DataFrame, merged: bool = False) -> list[str]:
+    def _write(
+        self, table: Table, rows: DataFrame, merged: bool = False, across_files: bool = True
+    ) -> list[str]:
         fields = StructType.fromDDL(table.schema)
         rows = rows.selectExpr(
             *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
@@ -139,7 +145,8 @@ class Transaction(Snapshot):
         if slicing:
             rows = rows.withColumn("slice", F.expr(table.slice_by))
         if table.layout:
-            rows = rows.orderBy(*sort_columns([*slicing, *table.layout]))
+            sort = rows.orderBy if across_files else rows.sortWithinPartitions
+            rows = sort(*sort_columns([*slicing, *table.layout]))
         part = f"{table.name}/{self.manifest.revision:08d}-{uuid.uuid4().hex[:12]}"
         folder = Location(self.store.spark, f"{self.store.root}/{part}")
         write_parquet(rows, folder.path, *slicing)

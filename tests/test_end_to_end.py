@@ -72,10 +72,10 @@ def test_vote_rollups(loaded):
 
 
 def test_what_earns_nothing_is_kept_with_its_reason(loaded):
-    assert rows(loaded.read(catalog.UNRESOLVED_LINKS)) == [
-        ("answer", 7, 6, "ownerless", 1),
-        ("vote", 10, 7, "not_eligible", 1),
-        ("vote", 11, 99, "unknown_post", 1),
+    assert rows(readback.unresolved_rows(loaded.snapshot())) == [
+        ("answer", 7, 6, "ownerless"),
+        ("vote", 10, 7, "not_eligible"),
+        ("vote", 11, 99, "unknown_post"),
     ]
     assert rows(loaded.read(catalog.REJECTED_LINES)) == [
         ("committers", "committers.txt", 3, "cy\tCy C", "missing_field"),

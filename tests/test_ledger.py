@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from meritline.jobs import readback
 from meritline.jobs.ledger import record_activity
 from meritline.operators import parsing
 from meritline.plans import audits_sql, credits_sql, rollups_sql
@@ -14,7 +15,7 @@ from tests.tangled import tangled_activity
 EXPECTED = {
     catalog.POST_INDEX: credits_sql.POST_INDEX,
     catalog.UNRESOLVED_LINKS: f"""
-        SELECT kind, source_id, target_id, reason, count(*) AS cnt
+        SELECT kind, target_id, reason, count(*) AS cnt
         FROM ({audits_sql.UNRESOLVED_REFERENCES}) GROUP BY ALL""",
     catalog.DAILY_VOTES_BY_USER: rollups_sql.DAILY_TAG_VOTES,
     catalog.DAILY_VOTES_BY_TAG: rollups_sql.DAILY_TAG_VOTES,
@@ -48,6 +49,8 @@ def test_any_order_of_arrival_gives_the_tables_of_a_single_run(store, tmp_path):
     record(store, posts=posts[3::4])
     for table, sql in EXPECTED.items():
         assert_matches_sql(store.read(table).drop("revision"), sql, everything)
+    waiting = f"SELECT * EXCLUDE (loaded_at) FROM ({audits_sql.UNRESOLVED_REFERENCES})"
+    assert_matches_sql(readback.unresolved_rows(store.snapshot()), waiting, everything)
 
 
 def test_a_batch_writes_only_what_it_changes(spark, store):
