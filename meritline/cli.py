@@ -39,7 +39,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a store from a folder of typed input tables."""
     names = ("forum_posts", "forum_votes", "forum_users", "project_members")
-    loads.import_history(Store(spark, args.store), *[read_table(spark, args.data, n) for n in names])
+    loads.import_history(
+        Store(spark, args.store), *[read_table(spark, args.data, n) for n in names]
+    )
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:

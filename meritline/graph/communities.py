@@ -22,7 +22,9 @@ def find_communities(edges: DataFrame) -> DataFrame:
     )
     nodes = materialize(
         arcs.groupBy("node").agg(
-            F.expr("sum(weight) AS degree"), F.expr("min(struct(-weight, other)).other AS strongest")
+            F.expr("sum(weight) AS degree"), F.expr(
+                "min(struct(-weight, other)).other AS strongest"
+            )
         )
     )
     groups = connected_components(nodes.selectExpr("node AS a", "strongest AS b"))

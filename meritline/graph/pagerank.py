@@ -42,9 +42,13 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     lumps = nodes.selectExpr("node AS target", f"if(outgoing = 0, {_SINKS}L, node) AS lump")
     # The lump of sinks carries the bonus, so it must stay present even if it has no members.
     stay = links.sparkSession.sql(f"SELECT {_SINKS}L, {_SINKS}L, 0D, 0D")
-    lumped = lookup(moves, lumps, ["target"]).selectExpr("source", "lump AS target", "weight", "bonus")
+    lumped = lookup(moves, lumps, ["target"]).selectExpr(
+        "source", "lump AS target", "weight", "bonus"
+    )
     lumped = materialize(add_up(lumped.union(stay), ["source", "target"]))
 
-    start = lumped.where(f"source = {_SINKS}L").selectExpr("target AS node", "weight + bonus AS value")
+    start = lumped.where(f"source = {_SINKS}L").selectExpr(
+        "target AS node", "weight + bonus AS value"
+    )
     ranks = propagate(start, [lumped] * (iterations - 1) + [moves], "weight * value + bonus")
     return nodes.join(ranks, "node").selectExpr("node", "incoming", "value AS rank")

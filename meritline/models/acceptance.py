@@ -76,6 +76,8 @@ def _examples(index: DataFrame, cutoff: date) -> DataFrame:
         "*", "coalesce(label, 0) AS won", "if(label IS NULL, 0, 1 / n_answers) AS fair_share"
     )
     records = add_up(
-        contests.selectExpr("user_id", "won AS all_won", "fair_share AS all_fair_share"), ["user_id"]
+        contests.selectExpr("user_id", "won AS all_won", "fair_share AS all_fair_share"), [
+            "user_id"
+        ]
     )
     return lookup(contests, records, ["user_id"])

@@ -9,10 +9,12 @@ from meritline.operators.ranking import number_rows, top_k
 from meritline.operators.relational import add_up, lookup, never_broadcast, spread
 from meritline.sources.scratch import materialize
 
+# Shares are summed as whole billionths, so the order of a sum can never decide a tie.
+_ONE = 10**9
 # Added to a main topic's weight, so that one backed by a single casual user says little.
-_PRIOR_WEIGHT = 0.3
+_PRIOR_WEIGHT = 3 * _ONE // 10
 # The affinity of the most popular tag on popularity alone. It breaks ties and fills gaps.
-_POPULARITY_WEIGHT = 1e-4
+_POPULARITY_WEIGHT = _ONE // 10_000
 
 
 def recommend_topics(
@@ -22,7 +24,8 @@ def recommend_topics(
 
     This is a nearest-neighbour model. For each tag it learns the ``neighbours`` that are answered
     most by users who have it as one of their ``main_topics``. A user's ``affinity`` to a tag is the
-    share of such users who answer it, weighted by the user's own shares.
+    share of such users who answer it, weighted by the user's own shares. All other tags follow in
+    order of popularity, so a user gets fewer than ``k`` only if no more exist.
     """
     by_user = "PARTITION BY user_id ORDER BY answers DESC, tag"
     whole_user = f"{by_user} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -30,30 +33,27 @@ def recommend_topics(
         counts.selectExpr(
             "user_id",
             "tag",
-            f"answers / sum(answers) OVER ({whole_user}) AS share",
+            f"bigint(answers / sum(answers) OVER ({whole_user}) * {_ONE}) AS share",
             f"count(*) OVER ({whole_user}) AS n_tags",
             f"row_number() OVER ({by_user}) AS place",
         )
     )
     mains = known.where(f"place <= {main_topics}").selectExpr("user_id", "tag AS main", "share")
-    nearest = _neighbours(known, mains, neighbours)
-    related = lookup(spread(mains, "user_id"), materialize(nearest), ["main"]).selectExpr(
-        "user_id", "tag", "share * closeness AS affinity"
+    nearest = materialize(_neighbours(known, mains, neighbours))
+    related = lookup(spread(mains, "user_id"), nearest, ["main"]).selectExpr(
+        "user_id", "tag", "bigint(share * closeness) AS points"
     )
     scored = add_up(related.unionByName(_popular(known, k)), ["user_id", "tag"])
     fresh = scored.join(never_broadcast(known), ["user_id", "tag"], "left_anti")
-    return top_k(fresh, ["user_id"], ["affinity DESC", "tag"], k).selectExpr(
-        "user_id", "int(pos) AS pos", "tag", "affinity"
+    return top_k(fresh, ["user_id"], ["points DESC", "tag"], k).selectExpr(
+        "user_id", "int(pos) AS pos", "tag", f"points / {_ONE} AS affinity"
     )
 
 
 def _neighbours(known: DataFrame, mains: DataFrame, neighbours: int) -> DataFrame:
-    together = add_up(
-        lookup(known.selectExpr("user_id", "tag"), mains, ["user_id"], where="tag <> main").drop(
-            "user_id"
-        ),
-        ["main", "tag"],
-    )
+    """Each user links only their few main topics to their tags, so the work is linear in tags."""
+    linked = lookup(known.select("user_id", "tag"), mains, ["user_id"], where="tag <> main")
+    together = add_up(linked.drop("user_id"), ["main", "tag"])
     weights = mains.groupBy("main").agg(F.expr(f"sum(share) + {_PRIOR_WEIGHT} AS weight"))
     nearest = top_k(together, ["main"], ["share DESC", "tag"], neighbours)
     return nearest.join(weights, "main").selectExpr("main", "tag", "share / weight AS closeness")
@@ -62,9 +62,9 @@ def _neighbours(known: DataFrame, mains: DataFrame, neighbours: int) -> DataFram
 def _popular(known: DataFrame, k: int) -> DataFrame:
     """For a user with n tags, the n + k most popular ones: at least ``k`` of them are new."""
     ranked = number_rows(known.groupBy("tag").count(), [], ["count DESC", "tag"])
-    wanted = known.where("place = 1").selectExpr(
+    wanted = spread(known.where("place = 1"), "user_id").selectExpr(
         "user_id", f"explode(sequence(1L, n_tags + {k})) AS pos"
     )
-    return lookup(wanted, ranked, ["pos"]).selectExpr(
-        "user_id", "tag", f"{_POPULARITY_WEIGHT}D / pos AS affinity"
+    return lookup(wanted, materialize(ranked), ["pos"]).selectExpr(
+        "user_id", "tag", f"{_POPULARITY_WEIGHT} DIV pos AS points"
     )

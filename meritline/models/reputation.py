@@ -46,7 +46,9 @@ def estimate_reputation(
                      WHEN user_id % {hold_out_one_in} = 0 THEN 'test'
                      ELSE 'train' END AS split"""
     examples, seen = materialize_and_measure(
-        activity.join(users, "user_id", "left").selectExpr("*", split), n="count_if(split = 'train')"
+        activity.join(users, "user_id", "left").selectExpr(
+            "*", split
+        ), n="count_if(split = 'train')"
     )
     predicted = "0D"
     if seen["n"]:

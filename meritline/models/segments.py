@@ -14,7 +14,11 @@ from meritline.sources.scratch import materialize, materialize_and_measure
 
 
 def cluster_experts(
-    counts: DataFrame, k: int = 12, min_answers: int = 10, max_dimensions: int = 2**16, seed: int = 7
+    counts: DataFrame,
+    k: int = 12,
+    min_answers: int = 10,
+    max_dimensions: int = 2**16,
+    seed: int = 7,
 ) -> DataFrame:
     """Assign each established user of ``(user_id, tag, answers)`` to one of ``k`` clusters.
 
@@ -31,8 +35,9 @@ def cluster_experts(
     if not seen["n"]:
         return shares.selectExpr("user_id", "answers", "0 AS cluster_no", "0D AS sq_distance")
     vectors = materialize(_sparse_vectors(shares, max_dimensions))
-    model = KMeans(k=k, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster_no").fit(vectors)
-    members = materialize(model.transform(vectors).drop("features"))
+    # The block solver, which Spark may pick otherwise, fails on fewer than k distinct points.
+    learner = KMeans(k=k, seed=seed, maxIter=40, tol=1e-3, solver="row", predictionCol="cluster_no")
+    members = materialize(learner.fit(vectors).transform(vectors).drop("features"))
     return _distances_to_means(shares, members)
 
 

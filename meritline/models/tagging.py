@@ -68,7 +68,9 @@ def suggest_tags(
         ["post_id", "tag"],
     )
     # Rounding keeps the order of a sum from deciding between tags with equal evidence.
-    rated = evidence.selectExpr("post_id", "tag", "round(evidence / (1 + evidence), 9) AS confidence")
+    rated = evidence.selectExpr(
+        "post_id", "tag", "round(evidence / (1 + evidence), 9) AS confidence"
+    )
     return top_k(rated, ["post_id"], ["confidence DESC", "tag"], k).selectExpr(
         "post_id", "int(pos) AS pos", "tag", "confidence"
     )

@@ -49,10 +49,11 @@ def flag_unusual_voting(
         F.expr(f"sum(if({unusual}, late - expected, 0)) AS excess_upvotes"),
         F.expr("max(struct(surprise, day AS peak_day, late AS peak_upvotes, expected)) AS peak"),
     )
+    badness = "struct(excess_share, peak.surprise, upvotes, tag)"
     worst = (
         per_topic.selectExpr("*", "round(excess_upvotes / upvotes, 6) AS excess_share")
         .groupBy("user_id")
-        .agg(F.expr("max_by(struct(*), struct(excess_share, peak.surprise, upvotes, tag)) AS worst"))
+        .agg(F.expr(f"max_by(struct(*), {badness}) AS worst"))
         .selectExpr("worst.*")
     )
     return worst.selectExpr(

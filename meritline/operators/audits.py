@@ -56,8 +56,10 @@ def attribute_census(lines_by_kind: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def acceptance_audit(index: DataFrame) -> DataFrame:
-    """Judge each question's accepted answer: is it an answer, to this question, by someone else?"""
-    questions = index.where(f"post_type = {QUESTION} AND accepted_answer_id IS NOT NULL").selectExpr(
+    """Check each question's accepted answer: is it an answer, to this question, by someone else?"""
+    questions = index.where(
+        f"post_type = {QUESTION} AND accepted_answer_id IS NOT NULL"
+    ).selectExpr(
         "post_id AS question_id",
         "user_id AS asker_id",
         "accepted_answer_id AS answer_id",

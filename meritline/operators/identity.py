@@ -19,8 +19,9 @@ def typed_registrations(registrations: DataFrame) -> DataFrame:
 
 def resolve_accounts(registrations: DataFrame) -> DataFrame:
     """One identity per account: its earliest registration wins whole."""
+    whole_row = "struct(full_name, created_at, forum_id, committer_id)"
     earliest = registrations.groupBy("account_id").agg(
-        F.expr("min_by(struct(full_name, created_at, forum_id, committer_id), created_at) AS first"),
+        F.expr(f"min_by({whole_row}, created_at) AS first"),
         F.expr("count(*) AS n_registrations"),
     )
     accounts = typed_registrations(earliest.selectExpr("account_id", "first.*", "n_registrations"))

@@ -42,8 +42,8 @@ def vote_links(votes: DataFrame, *carried: str) -> DataFrame:
 def unresolved_links(links: DataFrame, posts: DataFrame, index: DataFrame) -> DataFrame:
     """Every link that leads to no usable post, with a ``reason``."""
     targets = _evidence(posts, index).groupBy("target_id").agg(*map(F.expr, _TARGET_STATUS))
-    judged = salted_lookup(links, never_broadcast(targets), ["target_id"], "left")
-    return judged.where(_FAILS).selectExpr(*links.columns, _REASON)
+    checked = salted_lookup(links, never_broadcast(targets), ["target_id"], "left")
+    return checked.where(_FAILS).selectExpr(*links.columns, _REASON)
 
 
 def missing_targets(links: DataFrame, posts: DataFrame, index: DataFrame) -> DataFrame:

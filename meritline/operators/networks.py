@@ -26,7 +26,9 @@ def answer_links(index: DataFrame) -> DataFrame:
     return (
         attribution.answers_with_questions(index)
         .where("asker_id > 0 AND user_id > 0 AND asker_id <> user_id")
-        .selectExpr("explode(array_distinct(tags)) AS graph", "asker_id AS source", "user_id AS target")
+        .selectExpr(
+            "explode(array_distinct(tags)) AS graph", "asker_id AS source", "user_id AS target"
+        )
         .groupBy("graph", "source", "target")
         .agg(F.expr("count(*) AS weight"))
     )

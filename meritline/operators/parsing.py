@@ -1,7 +1,7 @@
 """Validate and type raw dump lines.
 
 ``check_lines`` gives every line a verdict: accepted, ignored, or the reason why it is rejected.
-A line is judged on its own, so a bad one never affects its neighbours.
+A line is checked on its own, so a bad one never affects its neighbours.
 """
 
 from __future__ import annotations

@@ -48,7 +48,8 @@ def similar_users(
         .groupBy("tags")
         .agg(F.expr("min(user_id) AS set_id"), F.expr("collect_list(user_id) AS owners"))
     )
-    bands = max(1, math.ceil(math.log1p(-recall) / math.log1p(_SLACK - threshold**_HASHES_PER_BAND)))
+    missed_by_one_band = 1 - threshold**_HASHES_PER_BAND + _SLACK
+    bands = max(1, math.ceil(math.log(1 - recall, missed_by_one_band)))
     buckets, seen = materialize_and_measure(
         with_group_size(_buckets(sets, bands), ["bucket"], "crowd").where("crowd > 1"),
         largest="coalesce(max(crowd), 0)",
@@ -113,7 +114,8 @@ def _pairs(seekers: DataFrame, others: DataFrame, block: list[str], threshold: f
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: float, k: int) -> DataFrame:
     """For each set, the best ``k + 1`` owners of those candidate sets that are truly similar."""
     others = sets.selectExpr("set_id AS other_set", "tags AS other_tags", "owners")
-    paired = lookup(lookup(candidates.distinct(), sets.drop("owners"), ["set_id"]), others, ["other_set"])
+    with_tags = lookup(candidates.distinct(), sets.drop("owners"), ["set_id"])
+    paired = lookup(with_tags, others, ["other_set"])
     similar = (
         paired.selectExpr("*", "bigint(size(array_intersect(tags, other_tags))) AS n_shared")
         .where(f"n_shared * (1 + {threshold}) >= {threshold} * (size(tags) + size(other_tags))")

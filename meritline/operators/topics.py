@@ -106,9 +106,8 @@ def widen_daily_votes(daily: DataFrame) -> DataFrame:
 
 def user_totals(per_user_counts: DataFrame) -> DataFrame:
     """The five headline totals. They are sums over tags: a post with three tags counts thrice."""
-    return per_user_counts.selectExpr(
-        "user_id", "questions", "answers", "accepted", "q_up + a_up AS up", "q_down + a_down AS down"
-    )
+    votes = ("q_up + a_up AS up", "q_down + a_down AS down")
+    return per_user_counts.selectExpr("user_id", "questions", "answers", "accepted", *votes)
 
 
 def user_topic_votes(counts: DataFrame, strict: bool = False) -> DataFrame:
@@ -118,7 +117,9 @@ def user_topic_votes(counts: DataFrame, strict: bool = False) -> DataFrame:
         f"{QUESTION}, 'up', q_up, {QUESTION}, 'down', q_{down}, "
         f"{ANSWER}, 'up', a_up, {ANSWER}, 'down', a_{down}"
     )
-    series = counts.selectExpr("user_id", "tag", f"stack(4, {cells}) AS (post_type, direction, cnt)")
+    series = counts.selectExpr(
+        "user_id", "tag", f"stack(4, {cells}) AS (post_type, direction, cnt)"
+    )
     return series.where("cnt > 0")
 
 

@@ -119,7 +119,9 @@ def yearly_leaderboard_moves(posts: DataFrame, k: int = 10) -> DataFrame:
         .agg(F.expr("count(*) AS cnt"))
     )
     ranked = number_rows(yearly, ["tag", "post_year"], ["cnt DESC", "user_id"])
-    before = ranked.selectExpr("tag", "post_year + 1 AS post_year", "user_id", "pos AS previous_pos")
+    before = ranked.selectExpr(
+        "tag", "post_year + 1 AS post_year", "user_id", "pos AS previous_pos"
+    )
     leaders = ranked.where(f"pos <= {k}").join(before, ["tag", "post_year", "user_id"], "left")
     return leaders.selectExpr(
         "tag", "post_year", "pos", "user_id", "cnt", "previous_pos", "previous_pos - pos AS gain"
@@ -134,9 +136,8 @@ def reputation_history(snapshots: DataFrame) -> DataFrame:
         .distinct()
         .selectExpr("*", f"reputation - lag(reputation) {by_load} AS delta")
         .where("delta IS DISTINCT FROM 0")
-        .selectExpr(
-            "user_id", "valid_from", f"lead(valid_from) {by_load} AS valid_to", "reputation", "delta"
-        )
+        .selectExpr("*", f"lead(valid_from) {by_load} AS valid_to")
+        .select("user_id", "valid_from", "valid_to", "reputation", "delta")
     )
 
 

@@ -23,7 +23,9 @@ def contributor_score(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_project_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's open-source projects as one display string."""
     forum = Forum(spark, data_dir)
-    return identity.with_projects(forum.accounts, forum.memberships).select("account_id", "projects")
+    return identity.with_projects(forum.accounts, forum.memberships).select(
+        "account_id", "projects"
+    )
 
 
 def contributor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,8 @@ def load_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     ids = {"posts": "post_id", "votes": "vote_id", "users": "user_id"}
     return union_all(
-        audits.load_overlap(forum.table(f"forum_{kind}"), column).selectExpr(f"'{kind}' AS kind", "*")
+        audits.load_overlap(forum.table(f"forum_{kind}"), column).selectExpr(
+            f"'{kind}' AS kind", "*"
+        )
         for kind, column in ids.items()
     )

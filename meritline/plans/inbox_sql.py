@@ -36,11 +36,13 @@ def _number(name: str, data_type: str = "BIGINT") -> str:
 _CREATED_ON = to_day("a['CreationDate']")
 
 
-def _judged(table: str, required: str, bigints: str, ints: str) -> str:
+def _checked(table: str, required: str, bigints: str, ints: str) -> str:
     """Each line with the ``reason`` why it is not accepted, or null."""
     missing = " OR ".join(f"coalesce(a['{name}'], '') = ''" for name in required.split())
     types = dict.fromkeys(bigints.split(), "BIGINT") | dict.fromkeys(ints.split(), "INTEGER")
-    bad = " OR ".join(f"(a['{n}'] IS NOT NULL AND {_number(n, t)} IS NULL)" for n, t in types.items())
+    bad = " OR ".join(
+        f"(a['{n}'] IS NOT NULL AND {_number(n, t)} IS NULL)" for n, t in types.items()
+    )
     return f"""
     SELECT *, CASE WHEN a IS NULL THEN 'malformed'
                    WHEN {missing} THEN 'missing_field'
@@ -50,15 +52,15 @@ def _judged(table: str, required: str, bigints: str, ints: str) -> str:
     FROM ({_elements(table)})"""
 
 
-_POST_LINES = _judged(
+_POST_LINES = _checked(
     "post_lines",
     required="Id PostTypeId CreationDate",
     bigints="Id OwnerUserId ParentId AcceptedAnswerId Score ViewCount AnswerCount CommentCount"
     " FavoriteCount",
     ints="PostTypeId",
 )
-_VOTE_LINES = _judged("vote_lines", "PostId CreationDate", bigints="PostId", ints="VoteTypeId")
-_USER_LINES = _judged("user_lines", "Id", bigints="Id Reputation", ints="Age")
+_VOTE_LINES = _checked("vote_lines", "PostId CreationDate", bigints="PostId", ints="VoteTypeId")
+_USER_LINES = _checked("user_lines", "Id", bigints="Id Reputation", ints="Age")
 _COMMITTER_LINES = f"""
     SELECT *, {trim_blanks("fields[1]")} AS committer_id, fields[2] AS full_name,
            list_filter(list_transform(string_split(fields[3], ','), lambda p: {trim_blanks("p")}),
@@ -110,7 +112,8 @@ PARSE_VOTE_LINES = f"""
 INGEST_USERS = f"SELECT * EXCLUDE (file_mtime) FROM ({DUMPED_USERS})"
 
 INGEST_COMMITTERS = f"""
-    SELECT file_name, line_no, committer_id, unnest(projects) AS project FROM ({DUMPED_COMMITTERS})"""
+    SELECT file_name, line_no, committer_id, unnest(projects) AS project
+    FROM ({DUMPED_COMMITTERS})"""
 
 REJECTED_DUMP_LINES = rf"""
     SELECT kind, file_name, line_no, line_text, reason

@@ -66,4 +66,6 @@ def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topics grouped into fields of expertise by how often they are asked about together."""
     pairs = networks.tag_pairs(networks.tag_sets(Forum(spark, data_dir).index))
     members = find_communities(pairs.selectExpr("tag_a AS a", "tag_b AS b", "n_both AS weight"))
-    return with_group_size(members, ["community"], "community_size").withColumnRenamed("node", "tag")
+    return with_group_size(members, ["community"], "community_size").withColumnRenamed(
+        "node", "tag"
+    )

@@ -28,7 +28,8 @@ def _rank_step(i: int) -> str:
                    WHERE user_id NOT IN (SELECT asker_id FROM links)) / n) AS authority
         FROM members LEFT JOIN (
             SELECT answerer_id AS user_id, sum(authority * share) AS received
-            FROM links JOIN rank{i} r ON r.user_id = asker_id GROUP BY answerer_id) USING (user_id))"""
+            FROM links JOIN rank{i} r ON r.user_id = asker_id
+            GROUP BY answerer_id) USING (user_id))"""
 
 
 EXPERT_RANK = f"""
@@ -99,7 +100,8 @@ IDENTITY_CLUSTERS = f"""
         FROM claims a JOIN claims b USING (user_id) WHERE user_id > 0
         UNION
         SELECT a.account_id, b.account_id
-        FROM claims a JOIN claims b USING (committer_id) WHERE {trim_blanks("committer_id")} <> '')),
+        FROM claims a JOIN claims b USING (committer_id)
+        WHERE {trim_blanks("committer_id")} <> '')),
     reachable(account_id, origin) AS (
         SELECT account_id, account_id FROM accounts
         UNION

@@ -61,10 +61,12 @@ def suggest_question_tags(
     current = latest(tagging.with_words(versions), ["post_id"])
     questions = materialize(current.where(f"post_type = {QUESTION}"))
     is_training = f"size(tags) > 0 AND created_on < DATE '{cutoff}'"
-    return tagging.suggest_tags(questions.where(is_training), questions.where(f"NOT ({is_training})"))
+    return tagging.suggest_tags(
+        questions.where(is_training), questions.where(f"NOT ({is_training})")
+    )
 
 
 def flag_unusual_voting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's most unusual burst of upvotes, flagged if their standing depends on such bursts."""
+    """Each user's most unusual burst of upvotes, flagged if their standing rests on bursts."""
     forum = Forum(spark, data_dir)
     return voting.flag_unusual_voting(forum.votes, forum.index)

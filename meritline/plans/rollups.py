@@ -110,7 +110,7 @@ def activity_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requested_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store everyone's daily votes by user, and fetch those of users whose profile was asked for."""
+    """Store everyone's daily votes by user, and fetch those of the requested profiles."""
     forum = Forum(spark, data_dir)
     store = forum.new_store()
     daily = rollups.daily_tag_votes(forum.votes, forum.index)

@@ -42,7 +42,8 @@ ROLLING_USER_UPVOTES = f"""
 COHORT_RETENTION = """
     WITH active AS (
         SELECT user_id, created_on,
-               date_trunc('month', min(created_on) OVER (PARTITION BY user_id))::DATE AS cohort_start
+               date_trunc('month', min(created_on) OVER (PARTITION BY user_id))::DATE
+                   AS cohort_start
         FROM forum_posts WHERE post_type IN (1, 2) AND user_id > 0),
     sizes AS (SELECT cohort_start, count(DISTINCT user_id) AS cohort_size FROM active GROUP BY ALL)
     SELECT cohort_start, date_diff('month', cohort_start, created_on)::INTEGER AS months_since,

@@ -89,7 +89,8 @@ UNRESOLVED_LINKS = Table(
     counts_add_up("kind", "target_id", "reason"),
 )
 REJECTED_LINES = Table(
-    "rejected_lines", "kind string, file_name string, line_no bigint, line_text string, reason string"
+    "rejected_lines",
+    "kind string, file_name string, line_no bigint, line_text string, reason string",
 )
 
 # Rollups of posts.
@@ -187,7 +188,9 @@ PROFILES = Table(
 # Tables of the streaming jobs.
 
 CURRENT_POSTS = Table(
-    "current_posts", f"{_ENTRY}, score bigint, view_count bigint, {_VERSION}", newest_wins("post_id")
+    "current_posts", f"{_ENTRY}, score bigint, view_count bigint, {_VERSION}", newest_wins(
+        "post_id"
+    )
 )
 INGESTED_VOTES = Table(
     "ingested_votes", f"file_name string, line_no bigint, {VOTE_DELIVERIES.schema}"

@@ -47,7 +47,9 @@ def materialize_and_measure(
 ) -> tuple[DataFrame, dict]:
     """Materialize the rows and, in the same pass, compute named SQL aggregates over them."""
     seen = Observation()
-    table = keep(rows.observe(seen, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()]))
+    table = keep(
+        rows.observe(seen, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
+    )
     return table, seen.get
 
 

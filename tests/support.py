@@ -99,6 +99,17 @@ def assert_same_table(actual, expected):
     assert (extra[:3], missing[:3]) == ([], [])
 
 
+def physical_plan(result):
+    """The plan as text, as far as adaptive execution has settled it."""
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def final_plan(result):
+    """Run a query and give the plan that it ended up with."""
+    result.collect()
+    return physical_plan(result)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

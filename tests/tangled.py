@@ -9,6 +9,10 @@ from tests.support import moment, post, vote
 TAGS = [None, None, None, None, "", "<a>", "<b><a>", "<c><c>", " <A>< é ><ｚ><𝔷><\"\x07'>", "<><>"]
 DAYS = [1, 2, 31, 32, 366, 2922, 2923, 3700]
 NAMES = [None, "", "Ann Smith", "ann smyth", " Anne Smith", "Änn"]
+PLACES = [None, " ", "Oslo", "\tOSLO", "Öl"]
+COMMITTERS = ["ann", "Ann", " ann", "bob", "cy", "7", "", " "]
+PROJECTS = ["p", "P", " q", "ｚ", "𝔷"]
+FORUM_IDS = [None, "", "x", "1.0", "-1", "0", "1", " +02\t", "3", "7", "8", str(2**63)]
 
 
 def tangled_activity(chance, forums):
@@ -31,56 +35,68 @@ def tangled_activity(chance, forums):
             posts += [delivery] * chance.choice([1, 1, 1, 2])
         for load in range(8):
             kind, on = chance.choice([2, 2, 3, 5, -1]), chance.choice(DAYS)
-            votes += [vote(chance.choice(ids), chance.choice(ids), kind, on, load)] * chance.randint(1, 2)
+            delivery = vote(chance.choice(ids), chance.choice(ids), kind, on, load)
+            votes += [delivery] * chance.randint(1, 2)
     return posts, votes
 
 
 def tangled_tables():
     """Rows for all input tables."""
     chance = random.Random(8)
-    pick = chance.choice
     posts, votes = tangled_activity(chance, 600)
-    committers = ["ann", "Ann", " ann", "bob", "cy", "7", "", " "]
+    posts.append(post(-5, 2, 1, "<known to one user>"))
+    return {"forum_posts": posts, "forum_votes": votes, **_people(chance), **_inbox(chance.choice)}
 
-    def lines(make):
-        files = [("b", moment(1)), ("c", moment(2)), ("a", moment(2))]
-        return [(*file, n, pick([make(), make(), make()[:-9], ""])) for file in files for n in range(1, 150)]
 
-    def dump_row(**attributes):
-        return row(**{name: value for name, value in attributes.items() if value is not None})
+def _people(chance):
+    pick = chance.choice
+    around_midnight = [moment(0) + timedelta(hours=n) for n in (-13, -1, 0, 11, 30)]
+    snapshots = [
+        (user, pick([-2, 5, 5, 90]), pick(NAMES), pick(PLACES), None, None, at)
+        for user in range(-1, 8)
+        for at in chance.sample(around_midnight, 3)
+    ]
+    account_ids = [f"{letter}{n}" for letter in "aAｚ𝔷" for n in range(9)]
+    claimed = [None] * 9 + COMMITTERS
+    return {
+        "forum_users": snapshots + snapshots[::4],
+        "project_members": [(pick(COMMITTERS[:4]), pick(PROJECTS)) for _ in range(16)],
+        "accounts": [
+            (pick(account_ids), pick(NAMES), moment(n), pick(FORUM_IDS), pick(claimed))
+            for n in range(40)
+        ],
+        "profile_requests": [(n, pick([None, "", *account_ids]), moment(n)) for n in range(90)] * 2,
+    }
+
+
+def _inbox(pick):
+    def xml_line(**choices):
+        picked = {name: pick(values) for name, values in choices.items()}
+        return row(**{name: value for name, value in picked.items() if value is not None})
 
     def post_line():
-        links = {name: pick([None, "", *range(60)]) for name in ("Id", "ParentId", "AcceptedAnswerId")}
-        owner, tags = pick([None, -1, 1, 2]), pick(TAGS[:8])
-        return dump_row(PostTypeId=pick([1, 2, 5]), OwnerUserId=owner, Tags=tags, on=pick(DAYS), **links)
+        links = dict.fromkeys(("Id", "ParentId", "AcceptedAnswerId"), [None, "", *range(60)])
+        owners = [None, -1, 1, 2]
+        return xml_line(PostTypeId=[1, 2, 5], OwnerUserId=owners, Tags=TAGS[:8], on=DAYS, **links)
 
     def vote_line():
-        return dump_row(Id=pick([None, "x", 1]), PostId=pick([None, 3]), VoteTypeId=pick([None, "", 2]), on=1)
+        return xml_line(Id=[None, "x", 1], PostId=[None, 3], VoteTypeId=[None, "", 2], on=DAYS)
 
     def user_line():
-        return dump_row(Id=pick(range(5, 14)), Reputation=pick([None, 5]), DisplayName=pick(NAMES))
+        return xml_line(Id=range(5, 14), Reputation=[None, 5], DisplayName=NAMES)
 
     def committer_line():
-        fields = [pick([*committers, "unclaimed"]), pick(NAMES) or "", pick(["p, q,,P", " ", "r"])]
+        fields = [pick([*COMMITTERS, "unclaimed"]), pick(NAMES) or "", pick(["p, q,,P", " ", "r"])]
         return "\t".join(fields)
 
-    instants = [moment(0) + timedelta(hours=n) for n in (-13, -1, 0, 11, 30)]
-    snapshots = [
-        (user, pick([-2, 5, 5, 90]), pick(NAMES), pick([None, " ", "Oslo", "\tOSLO", "Öl"]), None, None, at)
-        for user in range(-1, 8)
-        for at in chance.sample(instants, 3)
-    ]
-    forum_ids = [None, "", "x", "1.0", "-1", "0", "1", " +02\t", "3", "7", "8", str(2**63)]
+    def lines(make):
+        return [
+            (name, moment(load), n, pick([make(), make(), make()[:-9], ""]))
+            for name, load in (("b", 1), ("c", 2), ("a", 2))
+            for n in range(1, 150)
+        ]
+
     return {
-        "forum_posts": [*posts, post(-5, 2, 1, "<known to one user>")],
-        "forum_votes": votes,
-        "forum_users": snapshots + snapshots[::4],
-        "project_members": [(pick(committers[:4]), pick(["p", "P", " q", "ｚ", "𝔷"])) for _ in range(16)],
-        "accounts": [
-            (f"{pick('aAｚ𝔷')}{n % 9}", pick(NAMES), moment(n), pick(forum_ids), pick([None] * 9 + committers))
-            for n in range(40)
-        ],
-        "profile_requests": [(n, pick([None, "", f"a{n % 9}", f"𝔷{n % 9}"]), moment(n)) for n in range(60)] * 2,
         "post_lines": lines(post_line),
         "vote_lines": lines(vote_line),
         "user_lines": lines(user_line),

@@ -56,7 +56,9 @@ def test_post_rollups(loaded):
     assert accepted == [(day(1), 9, "java", 2), (day(1), 9, "sql", 1)]
     assert rows(loaded.read(catalog.TAG_USER_QUESTIONS)) == [("java", 4, 2), ("sql", 4, 1)]
     answers = rows(loaded.read(catalog.TAG_USER_ANSWERS))
-    assert answers == [("java", 7, 1), ("java", 9, 2), ("java", 37, 1), ("sql", 7, 1), ("sql", 9, 1)]
+    assert answers == [
+        ("java", 7, 1), ("java", 9, 2), ("java", 37, 1), ("sql", 7, 1), ("sql", 9, 1)
+    ]
 
 
 def test_vote_rollups(loaded):

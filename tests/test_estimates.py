@@ -43,7 +43,9 @@ def test_thresholds_are_members_within_one_point_of_their_level(spark, data_dir)
     for row in run_sql(rollups_sql.TAG_ANSWER_UPVOTES, data_dir).to_pylist():
         values[row["tag"]].append(row["cnt"])
     found = rows(estimates.approx_topic_thresholds(spark, data_dir))
-    assert [row[:2] for row in found] == [(t, level) for t in sorted(values) for level in (50, 90, 99)]
+    assert [row[:2] for row in found] == [
+        (t, level) for t in sorted(values) for level in (50, 90, 99)
+    ]
     for tag, level, n_users, threshold in found:
         assert n_users == len(values[tag]) and threshold in values[tag]
         assert 100 * sum(value < threshold for value in values[tag]) <= (level + 1) * n_users

@@ -59,7 +59,9 @@ def test_components_of_long_chains_hubs_loops_and_repeats(spark):
 def test_nearest_source_on_a_long_path_with_a_tie_and_an_island(spark, monkeypatch):
     monkeypatch.setattr(distance, "_LEVELS_PER_TABLE", 4)
     edges = frame(spark, EDGES, [*pairwise(range(13)), (1, 0), (50, 51)])
-    found = distance.nearest_sources(edges, frame(spark, "node bigint", [(12,), (0,), (99,), (None,)]))
+    found = distance.nearest_sources(
+        edges, frame(spark, "node bigint", [(12,), (0,), (99,), (None,)])
+    )
     on_path = [(n, min(n, 12 - n), 0 if n <= 6 else 12) for n in range(13)]
     assert rows(found) == [*on_path, (50, None, None), (51, None, None)]
 
@@ -99,7 +101,9 @@ def test_tight_pairs_merge_into_their_cliques(spark):
     cliques = [range(0, 6), range(10, 16)]
     edges = [(a, b, 3 if a // 2 == b // 2 else 2) for c in cliques for a, b in combinations(c, 2)]
     found = find_communities(frame(spark, f"{EDGES}, weight bigint", [*edges, (5, 10, 1)]))
-    assert rows(found, "node", "community") == [(n, clique[0]) for clique in cliques for n in clique]
+    assert rows(found, "node", "community") == [
+        (n, clique[0]) for clique in cliques for n in clique
+    ]
 
 
 def test_tag_communities_are_connected_and_no_worse_than_strongest_neighbours(spark, data_dir):

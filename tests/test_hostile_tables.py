@@ -1,4 +1,4 @@
-"""Reports on inputs that the sample tables do not cover: none at all, and thoroughly tangled ones."""
+"""Reports on inputs that the sample tables do not cover: none at all, and tangled ones."""
 
 import pytest
 

@@ -6,7 +6,7 @@ import pytest
 
 from meritline.operators import identity, ranking
 from meritline.operators.relational import latest, lookup, never_broadcast, salted_lookup
-from tests.support import frame, rows, settings
+from tests.support import final_plan, frame, rows, settings
 
 # Scaled down so that a few megabytes count as skew.
 SKEW_SETTINGS = {
@@ -18,11 +18,6 @@ SKEW_SETTINGS = {
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def final_plan(result):
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.fixture(scope="module")
 def counts():
     chance = random.Random(3)
@@ -41,7 +36,9 @@ def ranked_by_hand(counts):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, how):
-    facts = spark.range(0, 150_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v")
+    facts = spark.range(0, 150_000, 1, 8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS k", "xxhash64(id) AS v"
+    )
     table = latest(spark.range(100_000).selectExpr("id % 70000 AS k", "id AS version"), ["k"])
     with settings(spark, SKEW_SETTINGS):
         split, plain = (
@@ -60,7 +57,9 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark, ho
 def test_salted_lookup_spreads_even_identical_rows_and_changes_no_result(spark, hot_key):
     facts = spark.range(0, 60_000, 1, 16).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS k")
     table = spark.range(40_000).selectExpr("id AS k", "id * 2 AS v")
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
+    with settings(
+        spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    ):
         joined = salted_lookup(facts, never_broadcast(table), ["k"], "left")
         assert rows(joined) == rows(facts.join(table, "k", "left"))
         tasks = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
@@ -86,7 +85,9 @@ def test_top_k_never_sends_a_whole_group_to_one_task(spark, counts, k):
 def test_count_below_equals_comparing_every_pair(spark, counts):
     population = frame(spark, "tag string, user_id bigint, cnt bigint", counts)
     probes = [(tag, value) for tag in ("hot", "é", "unknown") for value in (0, 1, 2, 2, 5, 10)]
-    placed = ranking.count_below(frame(spark, "tag string, cnt bigint", probes), population, ["tag"], "cnt")
+    placed = ranking.count_below(
+        frame(spark, "tag string, cnt bigint", probes), population, ["tag"], "cnt"
+    )
     members = {tag: [cnt for t, _, cnt in counts if t == tag] for tag, _ in probes}
     expected = [(t, v, sum(cnt < v for cnt in members[t]), len(members[t])) for t, v in probes]
     assert rows(placed) == sorted(expected)
@@ -94,7 +95,9 @@ def test_count_below_equals_comparing_every_pair(spark, counts):
 
 def test_contributor_ranking_handles_ties_and_extreme_scores(spark):
     scores = [0] * 50 + [-(2**63), -3, -1, 1, 2**62, 2**62 + 1, 2**63 - 1, *range(990, 1100, 3)]
-    table = frame(spark, "account_id string, score bigint", [(f"a{i}", s) for i, s in enumerate(scores)])
+    table = frame(
+        spark, "account_id string, score bigint", [(f"a{i}", s) for i, s in enumerate(scores)]
+    )
     expected = [
         (s, 1 + sum(o > s for o in scores), sum(o < s for o in scores) / len(scores) * 100)
         for s in sorted(scores)

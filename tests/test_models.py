@@ -46,7 +46,10 @@ def test_acceptance_beats_the_authors_record_without_seeing_later_outcomes(spark
     record = past.groupby("user_id").accepted.agg(lambda won: (won.sum() + 1) / (len(won) + 3))
     baseline = area_under_curve(found.user_id.map(record).fillna(1 / 3), found.accepted)
     assert area_under_curve(found.probability, found.accepted) > baseline + 0.1
-    errors = [((guess - found.accepted) ** 2).mean() for guess in (found.probability, past.accepted.mean())]
+    errors = [
+        ((guess - found.accepted) ** 2).mean()
+        for guess in (found.probability, past.accepted.mean())
+    ]
     assert errors[0] < errors[1]
 
     hidden = Forum(spark, data_dir).index.replace(list(later.post_id), -1, "accepted_answer_id")
@@ -57,7 +60,9 @@ def test_acceptance_beats_the_authors_record_without_seeing_later_outcomes(spark
 
 def test_reputation_beats_a_line_on_upvotes_without_seeing_test_users(spark, data_dir):
     found = predictions.estimate_reputation(spark, data_dir).orderBy("user_id").toPandas()
-    totals = run_sql(f"FROM ({topics_sql.USER_TOTALS}) WHERE user_id > 0 ORDER BY user_id", data_dir)
+    totals = run_sql(
+        f"FROM ({topics_sql.USER_TOTALS}) WHERE user_id > 0 ORDER BY user_id", data_dir
+    )
     assert list(found.user_id) == totals["user_id"].to_pylist()
     assert list(found.split == "unknown") == list(found.reputation.isna())
     assert np.isfinite(found.estimate).all() and (found.estimate >= 0).all()
@@ -78,7 +83,8 @@ def test_reputation_beats_a_line_on_upvotes_without_seeing_test_users(spark, dat
 
 
 def test_recommendations_are_new_and_beat_popularity(spark, data_dir):
-    facts = run_sql(f"FROM ({credits_sql.POST_TAG_FACTS}) WHERE post_type = 2", data_dir).to_pylist()
+    answers = f"FROM ({credits_sql.POST_TAG_FACTS}) WHERE post_type = 2"
+    facts = run_sql(answers, data_dir).to_pylist()
     past = {(f["user_id"], f["tag"]) for f in facts if f["day"] < CUTOFF}
     later = {(f["user_id"], f["tag"]) for f in facts if f["day"] >= CUTOFF}
     users = {user for user, _ in past}
@@ -101,11 +107,13 @@ def test_a_user_who_knows_nearly_every_tag_gets_what_is_left(spark):
 
 def test_experts_lie_nearest_to_the_mean_of_their_own_cluster(spark, data_dir):
     shares = run_sql(
-        f"FROM ({topics_sql.EXPERTISE_SHARE}) QUALIFY sum(answers) OVER (PARTITION BY user_id) >= 10",
+        f"""FROM ({topics_sql.EXPERTISE_SHARE})
+            QUALIFY sum(answers) OVER (PARTITION BY user_id) >= 10""",
         data_dir,
     ).to_pandas()
     vectors = shares.pivot(index="user_id", columns="tag", values="pct").fillna(0) / 100
-    found = predictions.cluster_experts(spark, data_dir).toPandas().set_index("user_id").sort_index()
+    found = predictions.cluster_experts(spark, data_dir).toPandas()
+    found = found.set_index("user_id").sort_index()
     assert found.answers.to_dict() == shares.groupby("user_id").answers.sum().to_dict()
 
     means = vectors.groupby(found.cluster_no).mean()
@@ -117,7 +125,9 @@ def test_experts_lie_nearest_to_the_mean_of_their_own_cluster(spark, data_dir):
 
 
 def test_suggested_tags_beat_the_commonest_tags(spark, data_dir):
-    posts = run_sql(f"FROM ({inbox_sql.DUMPED_POSTS}) ORDER BY file_mtime, file_name, line_no", data_dir)
+    posts = run_sql(
+        f"FROM ({inbox_sql.DUMPED_POSTS}) ORDER BY file_mtime, file_name, line_no", data_dir
+    )
     latest = {post["post_id"]: post for post in posts.to_pylist()}
     frequency, held_out = Counter(), {}
     for post in (post for post in latest.values() if post["post_type"] == 1):
@@ -130,7 +140,8 @@ def test_suggested_tags_beat_the_commonest_tags(spark, data_dir):
     found = predictions.suggest_question_tags(spark, data_dir).toPandas()
     assert_ranked(found, "post_id", "confidence", 3)
     assert set(found.post_id) == set(held_out) and set(found.tag) <= set(frequency)
-    assert sum(tag in held_out[post] for post, tag in zip(found.post_id, found.tag)) >= 2.5 * baseline
+    hits = sum(tag in held_out[post] for post, tag in zip(found.post_id, found.tag))
+    assert hits >= 2.5 * baseline
 
 
 def test_tagging_reads_whole_texts_and_copes_with_none(spark):
@@ -151,13 +162,17 @@ def test_planted_vote_bursts_are_flagged_and_honest_success_is_not(spark):
     events = [(chance.choice(posts)["post_id"], chance.randrange(20, 700)) for _ in range(2500)]
     events += [(100 * serial + n, on) for n in range(20) for on in (300, 310, 320)]
     events += [(100 * flooded, 400)] * 40
-    events += [(100 * star + chance.randrange(20), chance.randrange(20, 700)) for _ in range(15_000)]
+    events += [
+        (100 * star + chance.randrange(20), chance.randrange(20, 700)) for _ in range(15_000)
+    ]
     events += [(100 * viral, 2)] * 500
     votes = [vote(n, post_id, on=on) for n, (post_id, on) in enumerate(events)]
     votes += [vote(-1, 100 * redelivered, on=500)] * 100
 
     versioned = with_history_version(parsing.with_tags(frame(spark, "forum_posts", posts)))
-    found = voting.flag_unusual_voting(frame(spark, "forum_votes", votes), attribution.post_index(versioned))
+    found = voting.flag_unusual_voting(
+        frame(spark, "forum_votes", votes), attribution.post_index(versioned)
+    )
     verdicts = rows(found, "flagged", "user_id", "unusual_days", "peak_upvotes", "peak_day")
     assert len(verdicts) == 59
     assert [row[1:4] for row in verdicts if row[0]] == [(serial, 3, 20), (flooded, 1, 40)]

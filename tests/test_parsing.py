@@ -6,7 +6,9 @@ from meritline.operators import parsing
 from tests.sample_forum import row
 from tests.support import day, frame, rows
 
-WRAPPERS = ["", " \t", "\N{BYTE ORDER MARK}<?xml version='1.0'?>", "<posts>", " </votes> ", "<users>"]
+WRAPPERS = [
+    "", " \t", "\N{BYTE ORDER MARK}<?xml version='1.0'?>", "<posts>", " </votes> ", "<users>"
+]
 
 VERDICTS = {
     "posts": {
@@ -62,7 +64,9 @@ def test_absent_attributes_get_their_defaults(spark):
 
 
 def test_user_text_is_untrimmed_and_the_capitalised_location_wins(spark):
-    users = parsing.ingest_users(lines(spark, row(location="b", Id=1, DisplayName=" A ", Location="")))
+    users = parsing.ingest_users(
+        lines(spark, row(location="b", Id=1, DisplayName=" A ", Location=""))
+    )
     assert rows(users) == [(1, 0, " A ", "", None, None)]
 
 

@@ -1,12 +1,13 @@
 """Every report that SQL can state gives exactly the rows that DuckDB computes."""
 
+import re
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from meritline.plans.registry import REPORTS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 
 def sql_of(name):
@@ -19,4 +20,6 @@ STATED = {name: sql_of(name) for name in REPORTS if sql_of(name)}
 
 @pytest.mark.parametrize("name", STATED)
 def test_report_matches_sql(spark, data_dir, name):
-    assert_matches_sql(REPORTS[name](spark, data_dir), STATED[name], data_dir)
+    result = REPORTS[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_matches_sql(result, STATED[name], data_dir)

@@ -122,7 +122,9 @@ def test_a_stale_snapshot_never_changes_a_score(spark, store, tmp_path):
     for reputation, load in ((50, 2), (80, 1)):
         snapshots.land({"user_id": 9, "reputation": reputation, "loaded_at": moment(load)})
         credits.follow_scores(store, snapshots.stream(), accounts, members).awaitTermination()
-    scores = store.read(catalog.ACCOUNT_SCORES).selectExpr("account_id", "score", "bigint(snapshot_at)")
+    scores = store.read(catalog.ACCOUNT_SCORES).selectExpr(
+        "account_id", "score", "bigint(snapshot_at)"
+    )
     assert rows(scores) == [("a1", 50, moment(2).timestamp()), ("a2", 100, None)]
 
 

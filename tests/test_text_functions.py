@@ -40,7 +40,9 @@ def test_to_integer_respects_the_width_of_the_type(spark):
 
 
 def test_to_day_accepts_only_real_days(spark):
-    good = dict.fromkeys(["2024-02-29", "2024-02-29T23:59:59.999", "2024-02-29T?"], date(2024, 2, 29))
+    good = dict.fromkeys(
+        ["2024-02-29", "2024-02-29T23:59:59.999", "2024-02-29T?"], date(2024, 2, 29)
+    )
     bad = dict.fromkeys(
         [None, "", "2023-02-29", "2024-13-01", "2024-2-9", "2024-02-29 10:00", "0000-01-01", "2024"]
     )
