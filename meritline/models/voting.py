@@ -1,7 +1,9 @@
-"""Users whose standing in a topic rests on bursts of upvotes that their history cannot explain.
+"""Users whose standing in a topic rests on upvotes that do not look honest.
 
-A new post may draw a rush of votes honestly. Once it has settled, votes trickle in. Serial voting
-and sock puppets break that pattern: many upvotes reach one user's old posts on the same day.
+A new post may draw a rush of votes. Once it has settled, votes trickle in. Two patterns break with
+that. In a *burst*, many upvotes reach one user's old posts on one day, far more than that user's
+history explains. In a *stream*, they come day after day, which the user's own history cannot expose
+but a comparison with the topic's other users can.
 """
 
 from __future__ import annotations
@@ -11,11 +13,13 @@ from pyspark.sql import functions as F
 
 from meritline.codes import UPVOTE
 from meritline.operators import attribution
-from meritline.operators.relational import add_up, lookup
+from meritline.operators.relational import add_up, lookup, never_broadcast
 from meritline.sources.scratch import materialize
 
 # Every learned effect is shrunk as if it had this many further, perfectly ordinary observations.
 _PRIOR_DAYS = 10
+# A topic with fewer other users than this has no norm.
+_MIN_PEERS = 5
 
 
 def flag_unusual_voting(
@@ -24,13 +28,16 @@ def flag_unusual_voting(
     settle_days: int = 14,
     min_surprise: float = 4.0,
     min_excess_share: float = 0.2,
+    min_peer_gap: float = 5.0,
 ) -> DataFrame:
-    """One row per upvoted user, with the topic and day that look worst and a verdict.
+    """One row per upvoted user, with the topic that looks worst, the evidence and a verdict.
 
     ``surprise`` is minus the decimal logarithm of the chance that any of the user's days in the
     topic would be as busy as ``peak_day``. Days above ``min_surprise`` are ``unusual_days``, and
-    ``excess_upvotes`` is what they drew beyond expectation. A user is ``flagged`` if that makes up
-    ``min_excess_share`` of their ``upvotes`` in the topic. Each vote counts once.
+    ``excess_share`` is the part of the user's ``upvotes`` that they drew beyond expectation.
+    ``peer_gap`` is how many standard deviations the user's upvotes per post lie above the topic's
+    norm, on a logarithmic scale. ``suspicion`` is the larger of these two relative to its minimum,
+    ``pattern`` tells which, and from 1 on the user is ``flagged``. Each vote counts once.
     """
     per_tag = attribution.attribute_daily_tallies(
         attribution.distinct_votes(votes).where(f"vote_type = {UPVOTE}"), index
@@ -46,31 +53,50 @@ def flag_unusual_voting(
     per_topic = days.groupBy("user_id", "tag").agg(
         F.expr("sum(upvotes) AS upvotes"),
         F.expr(f"count_if({unusual}) AS unusual_days"),
-        F.expr(f"sum(if({unusual}, late - expected, 0)) AS excess_upvotes"),
-        F.expr("max(struct(surprise, day AS peak_day, late AS peak_upvotes, expected)) AS peak"),
+        F.expr(f"round(sum(if({unusual}, late - expected, 0)) / sum(upvotes), 6) AS excess_share"),
+        F.expr("max(struct(surprise, late AS peak_upvotes, day AS peak_day)) AS peak"),
     )
-    badness = "struct(excess_share, peak.surprise, upvotes, tag)"
-    worst = (
-        per_topic.selectExpr("*", "round(excess_upvotes / upvotes, 6) AS excess_share")
-        .groupBy("user_id")
-        .agg(F.expr(f"max_by(struct(*), {badness}) AS worst"))
-        .selectExpr("worst.*")
+    burst, stream = f"excess_share / {min_excess_share}", f"peer_gap / {min_peer_gap}"
+    rated = _with_peer_gap(per_topic, index).selectExpr(
+        "*", f"greatest({burst}, {stream}) AS suspicion"
     )
-    return worst.selectExpr(
+    worst = rated.groupBy("user_id").agg(F.expr("max_by(struct(*), struct(suspicion, tag)) AS row"))
+    return worst.selectExpr("row.*").selectExpr(
         "user_id",
-        f"excess_share >= {min_excess_share} AS flagged",
+        "suspicion >= 1 AS flagged",
+        f"CASE WHEN suspicion >= 1 THEN if({burst} > {stream}, 'burst', 'stream') END AS pattern",
+        "suspicion",
         "tag",
         "upvotes",
+        "peer_gap",
         "unusual_days",
-        "excess_upvotes",
         "excess_share",
-        "peak.peak_day",
-        "peak.peak_upvotes",
-        "peak.expected AS peak_expected",
-        "peak.surprise",
+        "peak.*",
     )
 
 
+def _with_peer_gap(per_topic: DataFrame, index: DataFrame) -> DataFrame:
+    """Rate each user's upvotes per post against those of the topic's other users."""
+    posts = (
+        index.selectExpr("user_id", "explode(array_distinct(tags)) AS tag")
+        .groupBy("user_id", "tag")
+        .agg(F.expr("count(*) AS posts"))
+    )
+    yields = materialize(
+        per_topic.join(never_broadcast(posts), ["user_id", "tag"]).selectExpr(
+            "*", "log1p(upvotes / posts) AS yield"
+        )
+    )
+    sums = add_up(
+        yields.selectExpr("tag", "1 AS n", "yield AS total", "yield * yield AS squares"), ["tag"]
+    )
+    mean = "try_divide(total - yield, n - 1)"
+    # A few similar peers must not make every difference look large.
+    deviation = f"sqrt(greatest(try_divide(squares - yield * yield, n - 1) - pow({mean}, 2), 1))"
+    gap = f"if(n > {_MIN_PEERS}, round((yield - {mean}) / {deviation}, 6), 0) AS peer_gap"
+    return lookup(yields, sums, ["tag"]).selectExpr(*per_topic.columns, gap)
+
+
 def _with_surprise(days: DataFrame) -> DataFrame:
     """Learn log(late upvotes) as effects of topic, day and user, and rate each day against it.
 

@@ -67,6 +67,6 @@ def suggest_question_tags(
 
 
 def flag_unusual_voting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's most unusual burst of upvotes, flagged if their standing rests on bursts."""
+    """Each user's most suspicious topic, flagged if its upvotes came in bursts or a stream."""
     forum = Forum(spark, data_dir)
     return voting.flag_unusual_voting(forum.votes, forum.index)

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -92,11 +93,14 @@ def assert_matches_sql(result, sql, data_dir):
 
 
 def assert_same_table(actual, expected):
-    """Same columns, types and rows, in any order. Fractions are compared to ten digits."""
+    """Same columns, types and rows, in any order. Fractions must agree to twelve digits."""
     assert _types(actual.schema) == _types(expected.schema)
-    got, wanted = (Counter(map(_frozen, table.to_pylist())) for table in (actual, expected))
-    extra, missing = list(got - wanted), list(wanted - got)
+    got, wanted = (sorted(map(_exact_and_fractions, t.to_pylist())) for t in (actual, expected))
+    got_exact, wanted_exact = (Counter(exact for exact, _ in side) for side in (got, wanted))
+    extra, missing = list(got_exact - wanted_exact), list(wanted_exact - got_exact)
     assert (extra[:3], missing[:3]) == ([], [])
+    fractions = [[number for _, numbers in side for number in numbers] for side in (got, wanted)]
+    np.testing.assert_allclose(*fractions, rtol=1e-12, equal_nan=False)
 
 
 def physical_plan(result):
@@ -132,10 +136,16 @@ def _types(fields):
     return [(field.name, plain(field.type)) for field in fields]
 
 
-def _frozen(value):
-    if isinstance(value, dict):
-        return tuple(map(_frozen, value.values()))
-    if isinstance(value, list):
-        return tuple(map(_frozen, value))
-    # The nudge keeps simple fractions off the boundary at which rounding could go either way.
-    return float(f"{value * (1 + 1.234e-12):.9e}") if isinstance(value, float) else value
+def _exact_and_fractions(row):
+    """The row as text with its fractions left out, and those fractions."""
+    fractions = []
+
+    def blanked(value):
+        if isinstance(value, float):
+            fractions.append(value)
+            return ...
+        if isinstance(value, dict):
+            value = list(value.values())
+        return [blanked(item) for item in value] if isinstance(value, list) else value
+
+    return repr(blanked(row)), fractions

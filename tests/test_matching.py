@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from meritline.operators import identity
 from meritline.operators.similarity import similar_users
 from meritline.plans import experts, rollups_sql
@@ -10,12 +12,15 @@ from tests.support import frame, rows, run_sql
 
 
 def check_look_alikes(found, tags_of, min_recall):
-    sets = {user: tags for user, tags in tags_of.items() if len(tags) >= 5}
+    users = [user for user, tags in tags_of.items() if len(tags) >= 5]
+    vocabulary = set().union(*tags_of.values())
+    has = np.array([[tag in tags_of[user] for tag in vocabulary] for user in users], dtype=float)
+    shared, sizes = has @ has.T, has.sum(axis=1)
+    jaccard = shared / (np.add.outer(sizes, sizes) - shared)
     alike = {
-        (user, other, len(a & b), len(a & b) / len(a | b))
-        for user, a in sets.items()
-        for other, b in sets.items()
-        if user != other and 2 * len(a & b) >= len(a | b)
+        (users[a], users[b], int(shared[a, b]), float(jaccard[a, b]))
+        for a, b in np.argwhere(jaccard >= 0.5)
+        if a != b
     }
     assert set(found) <= alike and len(set(found)) == len(found)
     assert max(Counter(user for user, *_ in found).values()) <= 5

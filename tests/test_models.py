@@ -6,6 +6,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meritline.models import acceptance, recommendation, reputation, tagging, voting
 from meritline.operators import attribution, parsing
@@ -52,7 +53,10 @@ def test_acceptance_beats_the_authors_record_without_seeing_later_outcomes(spark
     ]
     assert errors[0] < errors[1]
 
-    hidden = Forum(spark, data_dir).index.replace(list(later.post_id), -1, "accepted_answer_id")
+    is_later = f"accepted_answer_id IN ({', '.join(map(str, later.post_id[later.accepted]))})"
+    hidden = Forum(spark, data_dir).index.withColumn(
+        "accepted_answer_id", F.expr(f"if({is_later}, NULL, accepted_answer_id)")
+    )
     blind = acceptance.predict_answer_acceptance(hidden, CUTOFF).orderBy("post_id").toPandas()
     assert not blind.accepted.any()
     assert list(blind.probability) == pytest.approx(list(found.probability), rel=1e-9)
@@ -154,26 +158,30 @@ def test_tagging_reads_whole_texts_and_copes_with_none(spark):
     assert found == [(1, 1, "java"), (1, 2, "sql"), (2, 1, "sql"), (2, 2, "java")]
 
 
-def test_planted_vote_bursts_are_flagged_and_honest_success_is_not(spark):
+def test_planted_vote_patterns_are_flagged_and_honest_success_is_not(spark):
     chance = random.Random(6)
-    serial, flooded, star, viral, redelivered = range(1, 6)
+    serial, flooded, dripped, prolific, viral, redelivered = range(1, 7)
     posts = [question(100 * user + n, user, "<a>") for user in range(1, 60) for n in range(20)]
-    # The voting is made up for the test: a trickle for everyone, then five special cases.
-    events = [(chance.choice(posts)["post_id"], chance.randrange(20, 700)) for _ in range(2500)]
+    oeuvre = [question(10_000 + n, prolific, "<a>") for n in range(1000)]
+
+    def trickle(onto, count):
+        return [(chance.choice(onto)["post_id"], chance.randrange(20, 700)) for _ in range(count)]
+
+    # The voting is made up for the test: a trickle for everyone, then six special cases.
+    events = trickle(posts, 2500) + trickle(oeuvre, 15_000)
     events += [(100 * serial + n, on) for n in range(20) for on in (300, 310, 320)]
     events += [(100 * flooded, 400)] * 40
-    events += [
-        (100 * star + chance.randrange(20), chance.randrange(20, 700)) for _ in range(15_000)
-    ]
+    events += [(100 * dripped, on) for on in range(20, 700)] * 30
     events += [(100 * viral, 2)] * 500
     votes = [vote(n, post_id, on=on) for n, (post_id, on) in enumerate(events)]
     votes += [vote(-1, 100 * redelivered, on=500)] * 100
 
-    versioned = with_history_version(parsing.with_tags(frame(spark, "forum_posts", posts)))
-    found = voting.flag_unusual_voting(
-        frame(spark, "forum_votes", votes), attribution.post_index(versioned)
-    )
-    verdicts = rows(found, "flagged", "user_id", "unusual_days", "peak_upvotes", "peak_day")
+    versioned = with_history_version(parsing.with_tags(frame(spark, "forum_posts", posts + oeuvre)))
+    index = attribution.post_index(versioned)
+    found = voting.flag_unusual_voting(frame(spark, "forum_votes", votes), index)
+    verdicts = {row.user_id: row for row in found.collect()}
     assert len(verdicts) == 59
-    assert [row[1:4] for row in verdicts if row[0]] == [(serial, 3, 20), (flooded, 1, 40)]
-    assert verdicts[-1][-1] == day(400)
+    flagged = {user: (v.pattern, v.unusual_days) for user, v in verdicts.items() if v.flagged}
+    assert flagged == {serial: ("burst", 3), flooded: ("burst", 1), dripped: ("stream", 0)}
+    assert (verdicts[flooded].peak_day, verdicts[flooded].peak_upvotes) == (day(400), 40)
+    assert verdicts[serial].peak_upvotes == 20
