@@ -7,6 +7,8 @@ from tests.support import assert_matches_sql, settings, write_tables
 from tests.tangled import tangled_tables
 from tests.test_reports_match_sql import STATED
 
+pytestmark = pytest.mark.sweep
+
 
 @pytest.fixture(scope="module")
 def empty_dir(spark, tmp_path_factory):

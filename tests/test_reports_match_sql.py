@@ -9,6 +9,8 @@ import pytest
 from meritline.plans.registry import REPORTS
 from tests.support import assert_matches_sql, physical_plan
 
+pytestmark = pytest.mark.sweep
+
 
 def sql_of(name):
     module = f"{REPORTS[name].__module__}_sql"
