@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, astuple, dataclass, field
 from threading import Lock
@@ -119,8 +119,10 @@ class Transaction(Snapshot):
         ]
         self.manifest.parts[table.name] = kept + self._write(table, rows)
 
-    def mark_done(self, kind: str, files: Iterable[FileInfo]) -> None:
-        """Record that these dump files are taken in by this transaction."""
+    def mark_done(self, kind: str, files: Collection[FileInfo]) -> None:
+        """Record that these dump files are taken in by this transaction, and by no other."""
+        if taken := self.done_files(kind).intersection(files):
+            raise FileExistsError(f"another load has taken in {min(taken).name}")
         self.manifest.done_files.setdefault(kind, []).extend(list(astuple(f)) for f in files)
 
     def compact(self, table: Table) -> None:

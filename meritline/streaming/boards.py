@@ -6,7 +6,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meritline.codes import UPVOTE
@@ -69,14 +68,9 @@ def _advance_board(tx: Transaction, totals: Table, board: Table, gains: DataFram
     """Add ``gains`` to ``totals``, a table of group, member and count, and renew the board.
 
     Counts only grow, so a member can be on the new board only if it was on the old one or has
-    just gained. All other totals are left unread.
+    just gained. All other totals are neither summed nor ranked.
     """
     gained = tx.add(totals, gains)
     group, member, count = gained.columns
-    contenders = (
-        tx.read(totals, gained.drop(count))
-        .unionByName(tx.read(board).drop("pos"))
-        .groupBy(group, member)
-        .agg(F.expr(f"max({count}) AS {count}"))
-    )
+    contenders = tx.read(totals, gained.drop(count).union(tx.read(board).select(group, member)))
     tx.replace(board, top_k(contenders, [group], [f"{count} DESC", member], k))

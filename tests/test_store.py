@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from meritline.sources.catalog import counts_add_up, newest_wins
+from meritline.sources.files import FileInfo
 from meritline.sources.store import Store, Table
 from tests.support import frame, rows, settings
 
@@ -62,6 +63,14 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert rows(store.read(COUNTS)) == [(1, 1)]
 
 
+def test_no_file_can_be_taken_in_twice(store):
+    file = FileInfo(modified_ms=1, name="a.xml", size=10)
+    with store.transaction() as tx:
+        tx.mark_done("posts", [file])
+    with pytest.raises(FileExistsError, match="a.xml"), store.transaction() as tx:
+        tx.mark_done("posts", [file])
+
+
 def test_a_reopened_store_finds_the_latest_revision(spark, store):
     for revision in range(1, 12):
         with store.transaction():
