@@ -11,26 +11,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.operators.relational import lookup
-from meritline.sources.scratch import materialize, materialize_and_measure
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` on the edges ``(a, b)`` its ``component``: the least node it can reach."""
-    while True:
-        edges = materialize(edges)
-        ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        nodes, seen = materialize_and_measure(
-            ends.groupBy("node").agg(
-                F.expr("least(node, min(neighbour)) AS component"),
-                F.expr("max(neighbour) AS greatest_neighbour"),
-            ),
-            # In a finished star, every node but the centre has the centre as its only neighbour.
-            unsettled="count_if(component < node AND greatest_neighbour > component)",
-        )
-        labels = nodes.drop("greatest_neighbour")
-        if not seen["unsettled"]:
-            return labels
-        edges = _small_star(_large_star(edges, labels))
+from meritline.sources.scratch import (
+    Materialize,
+    materialize,
+    materialize_and_measure,
+    temporary_tables,
+)
+
+
+def connected_components(edges: DataFrame, keep: Materialize = materialize) -> DataFrame:
+    """Give each ``node`` on the edges ``(a, b)`` its ``component``: the least node it can reach.
+
+    The result is written with ``keep``. Each round's tables are removed once they are superseded.
+    """
+    with temporary_tables(edges.sparkSession) as for_now:
+        while True:
+            edges = for_now(edges)
+            for_now.release_all_but(edges)
+            ends = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+            nodes, seen = materialize_and_measure(
+                ends.groupBy("node").agg(
+                    F.expr("least(node, min(neighbour)) AS component"),
+                    F.expr("max(neighbour) AS greatest_neighbour"),
+                ),
+                for_now,
+                # In a finished star, every node but the centre has no neighbour but the centre.
+                unsettled="count_if(component < node AND greatest_neighbour > component)",
+            )
+            labels = nodes.drop("greatest_neighbour")
+            if not seen["unsettled"]:
+                return keep(labels)
+            edges = _small_star(_large_star(edges, labels))
 
 
 def _large_star(edges: DataFrame, labels: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def salted_lookup(
     frequent = rows.select(key).sample(_SAMPLED_SHARE, seed=1).freqItems([key], _HOT_SHARE)
     hot = frequent.first()[0]
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot if value is not None])
-    salts = _shuffle_partitions(rows)
+    salts = shuffle_partitions(rows)
     # The task's number is part of the salt so that identical rows are spread as well.
     salt = F.expr(f"pmod(hash(*) + bigint(spark_partition_id()), {salts})")
     every_salt = F.expr(f"sequence(0L, {salts - 1})")
@@ -60,7 +60,7 @@ def salted_lookup(
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """Use all tasks for rows that are few now, so that Spark would merge them, but will fan out."""
-    return rows.repartition(_shuffle_partitions(rows), key)
+    return rows.repartition(shuffle_partitions(rows), key)
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:
@@ -104,5 +104,6 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -34,6 +34,10 @@ class Location:
     def parent(self) -> Location:
         return Location(self.spark, self.hadoop_path.getParent().toString() or ".")
 
+    def uri(self) -> str:
+        """The absolute address, with its scheme."""
+        return self.file_system.makeQualified(self.hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
 
@@ -68,12 +72,12 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Create the file so that readers see all of it or nothing. It must not exist yet."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self.file_system.create(draft.hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)

@@ -19,6 +19,30 @@ from meritline.sources.files import Location, escape_glob, write_parquet
 Materialize = Callable[[DataFrame], DataFrame]
 
 
+class TemporaryTables:
+    """Materializes tables in a folder of its own, and removes them when told to."""
+
+    def __init__(self, folder: Location):
+        self._folder = folder
+        self._tables: list[tuple[DataFrame, Location]] = []
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        place = self._folder / uuid.uuid4().hex
+        table = _write_and_read(self._folder.spark, rows, place.path)
+        self._tables.append((table, place))
+        return table
+
+    def release_all_but(self, *needed: DataFrame) -> None:
+        """Remove the tables made so far, except these. Nothing may read a removed one again."""
+        kept = []
+        for table, place in self._tables:
+            if any(table is other for other in needed):
+                kept.append((table, place))
+            else:
+                place.file_system.delete(place.hadoop_path, True)
+        self._tables = kept
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new empty folder that lasts until the application ends."""
     folder = _new_folder(spark)
@@ -29,15 +53,15 @@ def scratch_folder(spark: SparkSession) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a table that lasts until the application ends."""
     spark = rows.sparkSession
-    return _write_and_read(spark, rows, scratch_folder(spark))
+    return _write_and_read(spark, rows, f"{scratch_folder(spark)}/table")
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[Materialize]:
+def temporary_tables(spark: SparkSession) -> Iterator[TemporaryTables]:
     """Give a function like ``materialize`` whose tables are removed when the block ends."""
     folder = _new_folder(spark)
     try:
-        yield lambda rows: _write_and_read(spark, rows, folder.path)
+        yield TemporaryTables(folder)
     finally:
         folder.file_system.delete(folder.hadoop_path, True)
 
@@ -53,8 +77,7 @@ def materialize_and_measure(
     return table, seen.get
 
 
-def _write_and_read(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/{uuid.uuid4().hex}"
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
@@ -72,5 +95,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="meritline-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()

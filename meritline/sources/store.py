@@ -195,7 +195,7 @@ class Store:
 
     def publish(self, manifest: Manifest) -> None:
         """Make a revision visible. Raises ``FileExistsError`` if another writer was faster."""
-        self._manifest_file(manifest.revision).create_text(json.dumps(asdict(manifest)))
+        self._manifest_file(manifest.revision).create(json.dumps(asdict(manifest)).encode())
 
     def unused_parts(self) -> list[str]:
         """Folders that the latest revision does not use.
