@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from meritline.llm import arrays, packets
 from meritline.llm.blocks import Columns, annotate
 from meritline.llm.tokenizing import ENCODED_BYTES, Encoder
-from meritline.llm.words import shingle_sets
+from meritline.llm.words import shingle_hashes
 from meritline.sources.scratch import materialize_and_measure
 
 
@@ -33,7 +33,7 @@ def measure_for_packing(docs: DataFrame, encoder: Encoder, shingle_words: int =
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def measure(texts: pa.Array) -> Columns:
-        shingles, offsets = shingle_sets(texts, shingle_words)
+        shingles, offsets = shingle_hashes(texts, shingle_words)
         least = arrays.reduce_each(np.minimum, shingles, offsets).view(np.int64)
         return {
             "n_tokens": np.diff(shared.value.encode(texts)[1]) + 1,

@@ -17,16 +17,19 @@ from meritline.llm.words import WHITE_SPACE, split_words
 
 # Every block scans the cache of words once, so blocks to encode are larger than usual.
 ENCODED_BYTES = 6 * 2**20
-_TEXTS_PER_CALL = 2048
+_TEXTS_PER_CALL = 256
+# A call costs as much as a word, so words are encoded in groups, with this word after each.
+_WORDS_PER_TEXT = 32
+_MARKER = "~"
 
 
 class Encoder:
     """A tokenizer that can be broadcast, since it holds its definition and not a path.
 
-    Many tokenizers drop white space and never look across it. With ``by_word``, such a one sees
-    each distinct word once, and a worker remembers the ids of up to ``cached_words`` words. The
-    ids are the same and come several times faster. A tokenizer that visibly encodes white space is
-    refused for this.
+    Many tokenizers drop white space, and look neither across it nor from a letter to a following
+    full stop or comma. With ``by_word``, such a one sees each distinct word once, and a worker
+    remembers the ids of up to ``cached_words`` words. The ids are the same and come several times
+    faster. A tokenizer that visibly behaves otherwise is refused for this.
     """
 
     def __init__(self, path: str, by_word: bool = False, cached_words: int = 1_000_000):
@@ -38,15 +41,15 @@ class Encoder:
         self.dtype = np.dtype(np.uint16 if max(tokenizer.get_vocab().values()) < 2**16 else "u4")
         self._known_words = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
-        if by_word and not _ignores_white_space(tokenizer):
-            raise ValueError(f"{path} encodes white space, so it cannot be applied word by word")
+        if by_word and not _keeps_words_apart(tokenizer):
+            raise ValueError(f"{path} cannot be applied word by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and their offsets."""
         if not self._by_word:
             ids = self._encode_each(texts.fill_null(""))
             return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        words = split_words(texts)
+        words = split_words(_detach_stops(texts))
         ids = self._encode_words(words.vocabulary).take(words.ids)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
 
@@ -56,13 +59,26 @@ class Encoder:
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
         new_words = words.take(new)
-        new_ids = self._encode_each(new_words)
+        new_ids = self._encode_in_groups(new_words)
         ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
         if room := self._cached_words - len(self._known_words):
             self._known_words = pa.concat_arrays([self._known_words, new_words[:room]])
             self._known_ids = pa.concat_arrays([self._known_ids, new_ids[:room]])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
+    def _encode_in_groups(self, words: pa.Array) -> pa.Array:
+        data, offsets = arrays.bytes_of(words)
+        suffix = np.frombuffer(f" {_MARKER} ".encode(), np.uint8)
+        marked = np.insert(data, np.repeat(offsets[1:], len(suffix)), np.tile(suffix, len(words)))
+        firsts = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+        groups = arrays.binaries(marked, offsets[firsts] + len(suffix) * firsts)
+        ids = self._encode_each(groups).flatten().to_numpy()
+        ends = np.flatnonzero(ids == ids[-1:])
+        if len(ends) != len(words):
+            # Some word gives the marker's id itself.
+            return self._encode_each(words)
+        return arrays.lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
     def _encode_each(self, texts: pa.Array) -> pa.Array:
         if self._tokenizer is None:
             # Spark already runs one task per core.
@@ -83,10 +99,23 @@ class Encoder:
         return Tokenizer.from_str(json.dumps(whole_texts))
 
 
-def _ignores_white_space(tokenizer: Tokenizer) -> bool:
-    def ids(text: str) -> list[int]:
-        return tokenizer.encode(text, add_special_tokens=False).ids
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a small letter and a full stop or comma, for fewer distinct words."""
+    data, offsets = arrays.bytes_of(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    spaced = np.insert(data, stops, ord(" "))
+    return arrays.binaries(spaced, offsets + np.searchsorted(stops, offsets))
+
+
+def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
+    def ids(*words: str) -> list[int]:
+        return [i for word in words for i in tokenizer.encode(word, add_special_tokens=False).ids]
 
-    words = ["It's", "42,", "naïve", "(words)."]
-    apart = [token for word in words for token in ids(word)]
-    return all(ids(gap + gap.join(words) + 2 * gap) == apart for gap in WHITE_SPACE.decode())
+    words = ["It's", "42,", "naïve", "(words).", _MARKER]
+    spaced = [gap + gap.join(words) + 2 * gap for gap in WHITE_SPACE.decode()]
+    return (
+        all(ids(text) == ids(*words) for text in spaced)
+        and ids("so,etc...") == ids("so", ",etc", "...")
+        and len(ids(_MARKER)) == 1
+    )

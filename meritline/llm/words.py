@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -85,18 +86,22 @@ def window_hashes(hashes: np.ndarray, words_left: np.ndarray, width: int) -> np.
     return arrays.mix(windows)
 
 
-def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct hashes of each text's ``width``-word shingles, ascending, and their offsets.
+def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of each text's ``width``-word shingles, and their offsets.
 
     A-Z is lower-cased. A shorter text is one shingle, and a text without words has none.
     """
     words = split_words(texts, LOWER_CASE)
     counts = np.where(words.counts > 0, np.maximum(words.counts - width + 1, 1), 0)
     windows = window_hashes(words.hashes(), words.words_left(), width)
-    shingles = windows[arrays.ranges(words.offsets[:-1], counts)]
-    offsets = arrays.offsets_of(counts)
-    for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+    return windows[arrays.ranges(words.offsets[:-1], counts)], arrays.offsets_of(counts)
+
+
+def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``shingle_hashes``, with each text's hashes distinct and ascending."""
+    shingles, offsets = shingle_hashes(texts, width)
+    for start, end in pairwise(offsets.tolist()):
         shingles[start:end].sort()
     distinct = arrays.run_heads(shingles)
-    distinct[offsets[:-1][counts > 0]] = True
+    distinct[offsets[offsets < len(shingles)]] = True
     return shingles[distinct], offsets - np.searchsorted(np.flatnonzero(~distinct), offsets)
