@@ -7,7 +7,7 @@ Everything here is built-in DataFrame functions.
 3. Compare each large family of look-alike sets with its earliest member. Those that match are
    settled, since one earlier match is enough; otherwise a family would be joined with itself.
 4. Find the candidates of all other sets with prefix, positional, length and bitmap filters.
-5. Verify the candidates on their real tokens, and rebuild the texts from the lines that stay.
+5. Verify the candidates on their whole sets, and rebuild the texts from the lines that stay.
 """
 
 from __future__ import annotations
@@ -17,52 +17,49 @@ from pyspark.sql import functions as F
 
 from meritline.llm.columns import document_key, quoted
 from meritline.llm.prefix_filter import Jaccard, candidate_pairs
+from meritline.llm.workspace import working_tables
 from meritline.operators.relational import lookup
-from meritline.sources.scratch import materialize, temporary_tables
-
-_WHITE_SPACE = " \t\v\f\r"
-# Tokens are counted in this many hash slots, which bounds the table of rarities at 512 KB.
-_RARITY_SLOTS = 2**19
+from meritline.sources.scratch import Materialize, materialize
 
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, min_tokens: int = 1, large_family: int = 16
+    docs: DataFrame,
+    threshold: float = 0.8,
+    min_tokens: int = 1,
+    rarity_slots: int = 2**16,
+    large_family: int = 16,
 ) -> DataFrame:
     """Drop each line whose token set has a Jaccard similarity of ``threshold`` to an earlier one.
 
-    Lines end at a line feed. Tokens are the lower-cased words between ASCII white space. Earlier
-    means a smaller ``doc_id``, or further up in the same text, and an earlier line counts even if
-    it is dropped itself. A line with fewer than ``min_tokens`` distinct tokens takes no part, so
-    blank lines always stay.
+    Lines end at a line feed. Tokens lie between spaces, tabs and carriage returns, and are compared
+    as written, by 64-bit hashes. Earlier means a smaller ``doc_id``, or further up in the same
+    text, and an earlier line counts even if it is dropped itself. A line with fewer than
+    ``min_tokens`` distinct tokens takes no part, so blank lines always stay.
 
     Returns every row with all its columns, and ``text`` reduced to the remaining lines, which may
     leave it empty. A null text stays null. Null ids come first, rows with one id are ordered by a
     hash of their text, and rows that repeat both id and text are treated alike, as one document.
 
-    ``large_family`` is the size from which look-alike sets are settled early. It does not change
-    the result, and neither does the order of rarity: both only decide how much is compared.
+    Tokens are counted in ``rarity_slots`` hash slots, which bounds the table that every task gets.
+    More slots tell rare tokens apart better, which pays on a large corpus. ``large_family`` is the
+    size from which look-alike sets are settled early. Both only decide how much is compared.
     """
     jaccard, min_tokens = Jaccard(threshold), max(min_tokens, 1)
-    texts = docs.select(document_key().alias("document"), "text")
-    with temporary_tables(docs.sparkSession) as keep:
-        sets = keep(_distinct_sets(texts, jaccard, min_tokens))
-        families = keep(_family_pairs(sets, large_family))
-        settled = keep(_later_matches(families, sets, texts, jaccard, keep))
-        candidates = keep(_candidates(sets, settled, jaccard))
-        dropped = settled.union(_later_matches(candidates, sets, texts, jaccard, keep))
+    slots = ["text" if name == "text" else f"column_{n}" for n, name in enumerate(docs.columns)]
+    rows = docs.select(document_key(), *map(quoted, docs.columns)).toDF("document", *slots)
+    with working_tables(docs.sparkSession) as keep:
+        sets = keep(_distinct_sets(rows, _rarities(rows, rarity_slots), rarity_slots, jaccard))
+        sets = sets.where(f"size >= {min_tokens}")
+        settled = _later_matches(_family_pairs(sets, large_family, keep), sets, rows, jaccard, keep)
+        matched = _later_matches(_candidates(sets, settled, jaccard), sets, rows, jaccard, keep)
         staying = materialize(
-            sets.join(dropped, "set_id", "left_anti")
+            sets.join(settled.union(matched), "set_id", "left_anti")
             .groupBy("place.document")
             .agg(F.collect_list("place.line_no").alias("staying"))
         )
-
-    rows = docs.select(
-        document_key().alias("document"), F.struct(*map(quoted, docs.columns)).alias("row")
-    )
-    text = _staying_text(F.col("row.text"), F.coalesce("staying", F.array()), min_tokens)
-    return rows.join(staying, "document", "left").select(
-        *[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns]
-    )
+    text = _staying_text(F.col("text"), F.coalesce("staying", F.array()), min_tokens)
+    shortened = rows.join(staying.hint("shuffle_hash"), "document", "left").withColumn("text", text)
+    return shortened.select(*slots).toDF(*docs.columns)
 
 
 def _lines(text: Column) -> Column:
@@ -71,82 +68,76 @@ def _lines(text: Column) -> Column:
 
 def _words(line: Column) -> Column:
     """The tokens of a line, with repeats, and with an empty string for each surplus space."""
-    # A search for single characters is far cheaper than a pattern, and most lines have none.
-    for character in _WHITE_SPACE[1:]:
-        line = F.replace(line, F.lit(character), F.lit(" "))
-    return F.split(F.lower(line), " ")
+    # Replacing and splitting at single characters is much faster than splitting at a pattern.
+    for separator in "\t\r":
+        line = F.replace(line, F.lit(separator), F.lit(" "))
+    return F.split(line, " ")
 
 
 def _token_set(line: Column) -> Column:
-    return F.array_remove(F.array_distinct(_words(line)), "")
+    hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _slot(token: Column) -> Column:
-    return token.bitwiseAND(_RARITY_SLOTS - 1).cast("int")
+def _slot(token: Column, slots: int) -> Column:
+    return F.pmod(token, F.lit(slots)).cast("int")
 
 
-def _rarities(texts: DataFrame) -> Column:
-    """A byte per hash slot that grows with the logarithm of the slot's count, as a constant."""
-    lines = texts.select(F.explode(_lines(F.col("text"))).alias("line"))
+def _rarities(rows: DataFrame, slots: int) -> Column:
+    """A constant array with the logarithm of each slot's count, in the top byte of a long."""
     counts = (
-        lines.select(F.explode(_words(F.col("line"))).alias("word"))
-        .groupBy(_slot(F.xxhash64("word")).alias("slot"))
-        .agg(F.expr("int(least(2.5 * log2(count(*)), 127)) AS rarity"))
+        rows.select(F.explode(_lines(F.col("text"))).alias("line"))
+        .select(F.explode(_words(F.col("line"))).alias("word"))
+        .groupBy(_slot(F.xxhash64("word"), slots))
+        .agg(F.expr("int(least(2.5 * log2(count(*)), 127))"))
     )
-    # A few long rows reach the driver much faster than many short ones.
-    packed = counts.groupBy(F.col("slot") % 256).agg(F.expr("collect_list(slot * 128 + rarity)"))
-    table = bytearray(_RARITY_SLOTS)
-    for _, codes in packed.collect():
-        for code in codes:
-            table[code // 128] = code % 128
-    return F.lit(table)
+    ranks = dict(counts.collect())
+    # One string is folded into an array constant far faster than so many separate literals.
+    table = ",".join(str(ranks.get(slot, 0) << 56) for slot in range(slots))
+    return F.split(F.lit(table), ",").cast("array<long>")
 
 
-def _distinct_sets(texts: DataFrame, jaccard: Jaccard, min_tokens: int) -> DataFrame:
-    """``set_id``, first ``place``, ``size``, ``bitmap`` and ``prefix`` of each token set."""
-    rarities = _rarities(texts)
+def _distinct_sets(rows: DataFrame, rarities: Column, slots: int, jaccard: Jaccard) -> DataFrame:
+    """``set_id``, first ``place``, ``size``, ``bitmap``, ``prefix`` and ``family`` of each set.
+
+    Variants of a line differ in their rarest tokens, so a family is named by the last two tokens
+    of the prefix. That cuts the variants into a few families, which is good enough.
+    """
 
     def ranked(token: Column) -> Column:
-        rarity = F.ascii(F.substring(rarities, _slot(token) + 1, 1).cast("string")).cast("long")
-        return F.shiftleft(rarity, 56).bitwiseOR(F.shiftrightunsigned(token, 8))
+        rarity = F.coalesce(F.get(rarities, _slot(token, slots)), F.lit(0))
+        return rarity.bitwiseOR(F.shiftrightunsigned(token, 8))
 
-    lines = texts.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), ranked))
+    tokens = F.sort_array(F.transform(_token_set(F.col("line")), ranked))
     return (
-        # A generator keeps the optimizer from copying this expression into each of its uses.
-        lines.select("document", "line_no", F.explode(F.array(tokens)).alias("tokens"))
-        .where(f"size(tokens) >= {min_tokens}")
+        rows.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
+        .select(F.struct("document", "line_no").alias("place"), tokens.alias("tokens"))
         .selectExpr(
-            "struct(document, line_no) AS place",
+            "place",
             "size(tokens) AS size",
             "xxhash64(tokens) AS digest",
             "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) bitmap",
             f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')}) AS prefix",
         )
-        .groupBy("digest", "size", "bitmap")
-        .agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
-        .select(F.monotonically_increasing_id().alias("set_id"), "place", "size", "bitmap", "prefix")
+        .selectExpr("*", "row_number() OVER (PARTITION BY digest, bitmap ORDER BY place) AS copy")
+        .where("copy = 1")
+        .selectExpr(
+            "monotonically_increasing_id() AS set_id",
+            "place",
+            "size",
+            "bitmap",
+            "prefix",
+            "xxhash64(size, get(prefix, size(prefix) - 1),"
+            " if(size(prefix) > 2, get(prefix, size(prefix) - 2), NULL)) AS family",
+        )
     )
 
 
-def _family_pairs(sets: DataFrame, large_family: int) -> DataFrame:
-    """Pair each member of a large family with its earliest one.
-
-    Variants of a line differ in their rarest tokens, so a family is named by the last two tokens
-    of the prefix. That cuts the variants into a few families, which is good enough.
-    """
-    members = sets.selectExpr(
-        "set_id",
-        "place",
-        "xxhash64(size, element_at(prefix, -1), if(size(prefix) > 2, element_at(prefix, -2), 0))"
-        " AS family",
-    )
-    earliest = (
-        members.groupBy("family")
-        .agg(F.expr("count(*) AS members"), F.expr("min_by(set_id, place) AS a"))
-        .where(f"members >= {large_family}")
-    )
+def _family_pairs(sets: DataFrame, large_family: int, keep: Materialize) -> DataFrame:
+    """Pair each member of a large family with its earliest one."""
+    large = keep(sets.groupBy("family").count().where(f"count >= {large_family}"))
+    members = lookup(sets, large, ["family"], "left_semi")
+    earliest = members.groupBy("family").agg(F.expr("min_by(set_id, place) AS a"))
     pairs = lookup(members.selectExpr("family", "set_id AS b"), earliest, ["family"])
     return pairs.where("a != b").select("a", "b")
 
@@ -166,30 +157,33 @@ def _candidates(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFr
 
 
 def _later_matches(
-    pairs: DataFrame, sets: DataFrame, texts: DataFrame, jaccard: Jaccard, keep
+    pairs: DataFrame, sets: DataFrame, rows: DataFrame, jaccard: Jaccard, keep: Materialize
 ) -> DataFrame:
     """The ``set_id`` of the later set in each pair whose lines really are similar."""
-    wanted = (
-        sets.join(pairs.selectExpr("explode(array(a, b)) AS set_id").distinct(), "set_id")
+    pairs = keep(pairs)
+    ends = pairs.selectExpr("explode(array(a, b)) AS set_id")
+    if pairs.isEmpty():
+        return ends
+    wanted = keep(
+        sets.join(ends.distinct(), "set_id")
         .groupBy("place.document")
         .agg(F.expr("collect_list(struct(set_id, place)) AS wanted"))
     )
     lines = keep(
-        texts.join(wanted, "document")
-        .select("wanted", F.explode(F.array(_lines(F.col("text")))).alias("lines"))
+        rows.join(wanted, "document")
+        .select("wanted", _lines(F.col("text")).alias("lines"))
         .selectExpr(
             "inline(transform(wanted, w -> struct(w.set_id, w.place, lines[w.place.line_no] line)))"
         )
         .distinct()
+        .select("set_id", "place", _token_set(F.col("line")).alias("tokens"))
     )
     for end in "a", "b":
-        side = lines.selectExpr(f"set_id AS {end}", f"place AS {end}_place", f"line AS {end}_line")
-        pairs = lookup(pairs, side, [end])
-    both = F.struct(_token_set(F.col("a_line")).alias("x"), _token_set(F.col("b_line")).alias("y"))
-    return (
-        pairs.select(F.expr("if(a_place > b_place, a, b) AS set_id"), F.inline(F.array(both)))
-        .where(jaccard.reached_by("size(array_intersect(x, y))", "size(x)", "size(y)"))
-        .select("set_id")
+        pairs = lookup(pairs, lines.toDF(end, f"{end}_place", f"{end}_set"), [end])
+    common = "size(array_intersect(a_set, b_set))"
+    return keep(
+        pairs.where(jaccard.reached_by(common, "size(a_set)", "size(b_set)"))
+        .selectExpr("if(a_place > b_place, a, b) AS set_id")
         .distinct()
     )
 
@@ -202,6 +196,7 @@ def _staying_text(text: Column, staying: Column, min_tokens: int) -> Column:
         too_short = F.size(_token_set(line)) < min_tokens
         return F.when(listed.isNotNull() | too_short, line)
 
+    # Zipping two maps takes linear time, which searching the list for each line would not.
     lines = F.map_from_entries(F.transform(_lines(text), numbered))
     judged = F.map_zip_with(lines, F.map_from_arrays(staying, staying), if_it_stays)
     return F.array_join(F.map_values(judged), "\n")
