@@ -7,66 +7,101 @@ from pyspark.sql import functions as F
 
 from meritline.graph.components import connected_components
 from meritline.operators.relational import add_up, lookup
-from meritline.sources.scratch import materialize, materialize_and_measure
+from meritline.sources.scratch import (
+    Materialize,
+    materialize,
+    materialize_and_measure,
+    temporary_tables,
+)
+
+# Equally keen applicants to one community are admitted in this many steps.
+_TRANCHES = 64
 
 
 def find_communities(edges: DataFrame) -> DataFrame:
     """The ``degree`` and ``community`` of each ``node`` of the edges ``(a, b, weight)``.
 
-    Each node first joins its strongest neighbour. Then communities merge in pairs for as long as
-    that raises modularity. Only linked groups ever join, so every community is connected, and
-    nothing is random. A community is named after its least node.
+    Each node first joins its strongest neighbour. Then communities merge, many into one at a time,
+    for as long as that raises modularity, and the graph is contracted after every round. Only
+    linked groups ever join, so every community is connected, and nothing is random. A community is
+    named after its least node.
     """
-    arcs, seen = materialize_and_measure(
-        edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight"), total="sum(weight)"
-    )
-    nodes = materialize(
-        arcs.groupBy("node").agg(
-            F.expr("sum(weight) AS degree"), F.expr(
-                "min(struct(-weight, other)).other AS strongest"
-            )
-        )
-    )
-    groups = connected_components(nodes.selectExpr("node AS a", "strongest AS b"))
-    members = nodes.join(groups, "node").selectExpr("node", "degree", "component AS community")
-    while True:
-        members = materialize(members)
-        mergers, found = materialize_and_measure(
-            _best_mergers(arcs, members, seen["total"] or 1), n="count(*)"
+    with temporary_tables(edges.sparkSession) as keep:
+        arcs, seen = materialize_and_measure(
+            edges.selectExpr("stack(2, a, b, b, a) AS (community, partner)", "weight"),
+            keep,
+            total="coalesce(sum(weight), 1)",
         )
-        if not found["n"]:
-            return members
-        members = lookup(members, mergers, ["community"], "left").selectExpr(
-            "node", "degree", "coalesce(merged, community) AS community"
+        members = keep(
+            arcs.groupBy("community", F.expr("community AS node")).agg(
+                F.expr("sum(weight) AS degree"),
+                F.expr("min(struct(-weight, partner)).partner AS strongest"),
+            )
         )
+        moves = connected_components(members.selectExpr("node AS a", "strongest AS b"), keep)
+        while not moves.isEmpty():
+            members = keep(_renamed(members, moves, "community"))
+            contracted = _renamed(_renamed(arcs, moves, "community"), moves, "partner")
+            arcs = keep(add_up(contracted, ["community", "partner"]))
+            keep.release_all_but(members, arcs)
+            moves = keep(_mergers(arcs, seen["total"], keep))
+        named = _renamed(members, members.groupBy("community").agg(F.min("node")), "community")
+        return materialize(named.select("node", "degree", "community"))
+
+
+def _renamed(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
+    """Apply ``moves``, pairs of an old and a new name, to a column."""
+    moved = lookup(rows, moves.toDF(column, "new_name"), [column], "left")
+    return moved.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
-def _best_mergers(arcs: DataFrame, members: DataFrame, total: int) -> DataFrame:
-    """Pairs of communities that gain most from each other, as ``community`` and ``merged`` name.
+def _mergers(arcs: DataFrame, total: int, keep: Materialize) -> DataFrame:
+    """Communities that join their best partner, which stays. Together they raise modularity.
 
-    The pairs are disjoint, so their gains in modularity simply add up.
+    Each one admitted makes the partner heavier and so the next less welcome. They are admitted
+    keenest first, for as long as a newcomer's gain outweighs all who may have come before it.
     """
-    linked = lookup(arcs, members.selectExpr("node", "community"), ["node"])
-    linked = lookup(linked, members.selectExpr("node AS other", "community AS partner"), ["other"])
-    between = add_up(
-        linked.where("community <> partner").selectExpr("community", "partner", "weight"),
-        ["community", "partner"],
+    applicants = keep(
+        _towards_the_sought_after(keep(_best_partners(arcs, total))).selectExpr(
+            "*", f"struct(-round(gain / volume, 2), pmod(hash(community), {_TRANCHES})) AS tranche"
+        )
     )
-    volumes = add_up(members.selectExpr("community", "double(degree) AS volume"), ["community"])
-    gains = lookup(
-        lookup(between, volumes, ["community"]), volumes.toDF("partner", "its_volume"), ["partner"]
-    ).selectExpr("community", "partner", f"weight - volume * its_volume / {total} AS gain")
-    choices = (
-        gains.where("gain > 0")
-        .groupBy("community")
-        .agg(F.expr("min(struct(-gain, partner)).partner AS partner"))
+    in_turn = "OVER (PARTITION BY partner ORDER BY tranche)"
+    tranches = (
+        applicants.groupBy("partner", "tranche")
+        .agg(F.expr("sum(volume) AS joining"), F.expr("min(community) AS least"))
+        .selectExpr(
+            "partner", "tranche", f"sum(joining) {in_turn} AS joined", f"first(least) {in_turn} head"
+        )
     )
     return (
-        choices.selectExpr(
-            "greatest(community, partner) AS community", "least(community, partner) AS merged"
-        )
-        .groupBy("community", "merged")
-        .count()
-        .where("count = 2")
-        .drop("count")
+        lookup(applicants, tranches, ["partner", "tranche"])
+        .where(f"community = head OR gain > volume * (joined - volume) / {total}")
+        .select("community", "partner")
+    )
+
+
+def _best_partners(arcs: DataFrame, total: int) -> DataFrame:
+    """Each community that can gain modularity, with its ``volume``, best ``partner`` and ``gain``."""
+    volumes = add_up(arcs.selectExpr("community", "double(weight) AS volume"), ["community"])
+    between = lookup(arcs.where("community <> partner"), volumes, ["community"])
+    return (
+        lookup(between, volumes.toDF("partner", "its_volume"), ["partner"])
+        .selectExpr("*", f"weight - volume * its_volume / {total} AS gain")
+        .where("gain > 0")
+        .groupBy("community", "volume")
+        .agg(F.expr("min(struct(-gain, partner)).partner AS partner"), F.expr("max(gain) AS gain"))
+    )
+
+
+def _towards_the_sought_after(choices: DataFrame) -> DataFrame:
+    """The choices of a partner that more have chosen, and that has no such choice of its own."""
+    standings = (
+        choices.selectExpr("stack(2, partner, 1, community, 0) AS (community, chosen)")
+        .groupBy("community")
+        .agg(F.expr("struct(sum(chosen), xxhash64(community), community) AS standing"))
     )
+    rated = lookup(choices, standings, ["community"])
+    rated = lookup(rated, standings.toDF("partner", "its_standing"), ["partner"])
+    eager = rated.where("standing < its_standing").select(*choices.columns)
+    return lookup(eager, eager.selectExpr("community AS partner"), ["partner"], "left_anti")

@@ -2,92 +2,60 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meritline.graph.propagation import propagate
 from meritline.operators.relational import add_up, lookup
-from meritline.sources.scratch import materialize, materialize_and_measure
+from meritline.sources.scratch import Materialize, materialize, temporary_tables
 
 # Each step multiplies scores by the total weight at most, so up to a weight of 1e15 they fit
 # a double for this many iterations of two steps.
 _ITERATIONS_PER_RESCALING = 10
 
 
-def hubs_and_authorities(
-    links: DataFrame, iterations: int = 10, max_links_per_task: int = 1_000_000
-) -> DataFrame:
+def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:
     """The ``authority`` and ``hub`` of each ``node`` in each ``graph``; both sum to 1 per graph.
 
-    ``links`` has ``(graph, source, target, weight)``. The graphs are counted first. One that fits
-    ``max_links_per_task`` is iterated inside a task, at the cost of a single shuffle. A larger one
-    is iterated by joins across the cluster. The scores are the same either way.
+    ``links`` has ``(graph, source, target, weight)``. All graphs advance together, by joins.
+    Scaling commutes with the steps, so it is put off for as long as the scores surely fit.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    links = materialize(links)
-    large, seen = materialize_and_measure(
-        links.groupBy("graph").count().where(f"count > {max_links_per_task}"), n="count(*)"
-    )
-    if not seen["n"]:
-        return _iterate_in_tasks(links, iterations)
-    in_tasks = _iterate_in_tasks(lookup(links, large, ["graph"], "left_anti"), iterations)
-    by_joins = _iterate_by_joins(lookup(links, large, ["graph"], "left_semi"), iterations)
-    return in_tasks.unionByName(by_joins)
-
-
-def _iterate_in_tasks(links: DataFrame, iterations: int) -> DataFrame:
-    # A nested function is shipped by value, so executors do not need this package.
-    def score(graph: pa.Table) -> pa.Table:
-        ends = np.concatenate([graph["source"].to_numpy(), graph["target"].to_numpy()])
-        nodes, positions = np.unique(ends, return_inverse=True)
-        (source, target), weight = np.split(positions, 2), graph["weight"].to_numpy()
-        hub = np.ones(len(nodes))
-        for _ in range(iterations):
-            authority = np.bincount(target, weight * hub[source], len(nodes))
-            authority /= authority.sum()
-            hub = np.bincount(source, weight * authority[target], len(nodes))
-            hub /= hub.sum()
-        name = pa.repeat(graph["graph"][0], len(nodes))
-        return pa.table({"graph": name, "node": nodes, "authority": authority, "hub": hub})
-
-    schema = "graph string, node bigint, authority double, hub double"
-    return links.groupBy("graph").applyInArrow(score, schema)
-
-
-def _iterate_by_joins(links: DataFrame, iterations: int) -> DataFrame:
-    """Scaling commutes with the steps, so it is put off for as long as the scores surely fit."""
-    # One number per node and graph keeps the many joins narrow.
-    nodes = materialize(
-        links.selectExpr("graph", "explode(array(source, target)) AS member")
-        .distinct()
-        .selectExpr("*", "monotonically_increasing_id() AS node")
-    )
-    for end in ("source", "target"):
-        numbers = nodes.selectExpr("graph", f"member AS {end}", f"node AS {end}_node")
-        links = lookup(links, numbers, [end, "graph"])
-    forward = materialize(
-        links.selectExpr("source_node AS source", "target_node AS target", "weight")
-    )
-    backward = forward.selectExpr("target AS source", "source AS target", "weight")
-
-    hub = nodes.selectExpr("node", "1D AS value")
-    for done in range(0, iterations, _ITERATIONS_PER_RESCALING):
-        steps = [forward, backward] * min(_ITERATIONS_PER_RESCALING, iterations - done)
-        authority = materialize(propagate(hub, steps[:-1]))
-        scores = _rescale(nodes, authority, propagate(authority, [backward]))
-        hub = scores.selectExpr("node", "hub AS value")
-    return scores.selectExpr("graph", "member AS node", "authority", "hub")
-
-
-def _rescale(nodes: DataFrame, authority: DataFrame, hub: DataFrame) -> DataFrame:
-    raw = materialize(
+    with temporary_tables(links.sparkSession) as keep:
+        links = keep(links)
+        # One number per node and graph keeps the many joins narrow.
+        nodes = keep(
+            links.selectExpr("graph", "explode(array(source, target)) AS member")
+            .distinct()
+            .selectExpr("*", "monotonically_increasing_id() AS node")
+        )
+        for end in ("source", "target"):
+            numbers = nodes.selectExpr("graph", f"member AS {end}", f"node AS {end}_node")
+            links = lookup(links, numbers, [end, "graph"])
+        forward = keep(links.selectExpr("source_node AS source", "target_node AS target", "weight"))
+        backward = forward.selectExpr("target AS source", "source AS target", "weight")
+
+        hub = nodes.selectExpr("node", "1D AS value")
+        for done in range(0, iterations, _ITERATIONS_PER_RESCALING):
+            steps = [forward, backward] * min(_ITERATIONS_PER_RESCALING, iterations - done)
+            authority = keep(propagate(hub, steps[:-1], keep))
+            scores = _rescale(nodes, authority, propagate(authority, [backward], keep), keep)
+            keep.release_all_but(nodes, forward, scores)
+            hub = scores.selectExpr("node", "hub AS value")
+        return materialize(scores.selectExpr("graph", "member AS node", "authority", "hub"))
+
+
+def _rescale(
+    nodes: DataFrame, authority: DataFrame, hub: DataFrame, keep: Materialize
+) -> DataFrame:
+    raw = keep(
         nodes.join(authority.withColumnRenamed("value", "authority"), "node", "left")
         .join(hub.withColumnRenamed("value", "hub"), "node", "left")
         .fillna(0, ["authority", "hub"])
     )
     totals = add_up(raw.selectExpr("graph", "authority AS authorities", "hub AS hubs"), ["graph"])
-    return lookup(raw, totals, ["graph"]).selectExpr(
-        "graph", "member", "node", "authority / authorities AS authority", "hub / hubs AS hub"
+    return keep(
+        lookup(raw, totals, ["graph"]).selectExpr(
+            "graph", "member", "node", "authority / authorities AS authority", "hub / hubs AS hub"
+        )
     )

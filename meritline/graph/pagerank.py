@@ -4,51 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from meritline.graph.propagation import propagate
 from meritline.operators.relational import add_up, lookup
-from meritline.sources.scratch import materialize, materialize_and_measure
-
-# Stands for all nodes without outgoing links together. No real node may have this id.
-_SINKS = -(2**63)
+from meritline.sources.scratch import materialize, materialize_and_measure, temporary_tables
 
 
 def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The ``rank`` and ``incoming`` weight of each ``node`` of ``(source, target, weight)``.
 
-    Nodes without outgoing links share their rank among all nodes. Until the last iteration they
-    are lumped into one node (Ipsen and Selee, 2007), which changes no result. That makes every
-    iteration the same join and sum, with no global total to fetch in between.
+    Ranks sum to 1, so whatever is not passed along a link, by a random jump or for want of links,
+    is shared by all nodes alike. That share is one number per iteration, measured while the
+    iteration's table is written, and takes no part in any join.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
-    links = materialize(links)
-    ends = links.selectExpr(
-        "stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)"
-    )
-    nodes, seen = materialize_and_measure(add_up(ends, ["node"]), n="count(*)")
-    even = f"(1D / {max(seen['n'], 1)})"
-
-    # A step passes ``weight * value + bonus`` along each link; the bonus is the random jump.
-    followed = lookup(links, nodes.selectExpr("node AS source", "outgoing"), ["source"]).selectExpr(
-        "source", "target", f"{damping}D * weight / outgoing AS weight", "0D AS bonus"
-    )
-    spread = nodes.selectExpr(
-        f"{_SINKS}L AS source",
-        "node AS target",
-        f"{damping}D * {even} AS weight",
-        f"(1 - {damping}D) * {even} AS bonus",
-    )
-    moves = followed.unionByName(spread)
-    lumps = nodes.selectExpr("node AS target", f"if(outgoing = 0, {_SINKS}L, node) AS lump")
-    # The lump of sinks carries the bonus, so it must stay present even if it has no members.
-    stay = links.sparkSession.sql(f"SELECT {_SINKS}L, {_SINKS}L, 0D, 0D")
-    lumped = lookup(moves, lumps, ["target"]).selectExpr(
-        "source", "lump AS target", "weight", "bonus"
-    )
-    lumped = materialize(add_up(lumped.union(stay), ["source", "target"]))
-
-    start = lumped.where(f"source = {_SINKS}L").selectExpr(
-        "target AS node", "weight + bonus AS value"
-    )
-    ranks = propagate(start, [lumped] * (iterations - 1) + [moves], "weight * value + bonus")
-    return nodes.join(ranks, "node").selectExpr("node", "incoming", "value AS rank")
+    with temporary_tables(links.sparkSession) as keep:
+        links = keep(links)
+        ends = links.selectExpr(
+            "stack(2, source, weight, 0L, target, 0L, weight) AS (node, outgoing, incoming)"
+        )
+        nodes, seen = materialize_and_measure(add_up(ends, ["node"]), keep, n="count(*)")
+        n_nodes = max(seen["n"], 1)
+        moves = keep(
+            lookup(links.withColumnRenamed("source", "node"), nodes, ["node"]).selectExpr(
+                "node", "target", f"{damping}D * weight / outgoing AS fraction"
+            )
+        )
+
+        received, shared = nodes.selectExpr("node", "0D AS received"), 1 / n_nodes
+        for _ in range(iterations):
+            passed = _with_rank(moves, received, shared).selectExpr(
+                "target AS node", "fraction * rank AS received"
+            )
+            received, seen = materialize_and_measure(
+                add_up(passed, ["node"]), keep, total="coalesce(sum(received), 0)"
+            )
+            shared = (1 - seen["total"]) / n_nodes
+            keep.release_all_but(nodes, moves, received)
+        return materialize(_with_rank(nodes, received, shared).select("node", "incoming", "rank"))
+
+
+def _with_rank(rows: DataFrame, received: DataFrame, shared: float) -> DataFrame:
+    rank = f"coalesce(received, 0) + {shared!r}D AS rank"
+    return lookup(rows, received, ["node"], "left").selectExpr("*", rank)

@@ -8,24 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.operators.relational import lookup
-from meritline.sources.scratch import materialize
+from meritline.sources.scratch import Materialize
 
 # Longer plans share the shuffle of the links between more steps, but take longer to optimize.
 _STEPS_PER_PLAN = 7
 
 
-def propagate(
-    values: DataFrame, steps: Iterable[DataFrame], passed: str = "weight * value"
-) -> DataFrame:
+def propagate(values: DataFrame, steps: Iterable[DataFrame], keep: Materialize) -> DataFrame:
     """Send each node's ``value`` along one table of links after another, summing at the targets."""
     for done, links in enumerate(steps):
         if done and done % _STEPS_PER_PLAN == 0:
-            values = materialize(values)
+            values = keep(values)
         # Stating what the joins would infer for some steps lets all steps share one shuffle.
         links = links.where("source IS NOT NULL AND target IS NOT NULL")
         values = (
             lookup(links, values.withColumnRenamed("node", "source"), ["source"])
             .groupBy(F.expr("target AS node"))
-            .agg(F.expr(f"sum({passed}) AS value"))
+            .agg(F.expr("sum(weight * value) AS value"))
         )
     return values

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from meritline.graph import distance
+from meritline.graph import communities, distance
 from meritline.graph.communities import find_communities
 from meritline.graph.components import connected_components
 from meritline.graph.hits import hubs_and_authorities
@@ -82,8 +82,7 @@ def test_page_rank_equals_the_power_method(spark, links):
     assert found == pytest.approx(np.column_stack([range(n), incoming, expected]), rel=1e-12)
 
 
-@pytest.mark.parametrize("max_links_per_task", [1, 100], ids=["by joins", "in tasks"])
-def test_hubs_and_authorities_survive_weights_that_would_overflow(spark, max_links_per_task):
+def test_hubs_and_authorities_survive_weights_that_would_overflow(spark):
     links = [(0, 1, 3 * 10**14), (0, 2, 10**14), (1, 2, 2 * 10**14), (3, 1, 1)]
     weights, hub = matrix(links), np.ones(4)
     for _ in range(11):
@@ -91,7 +90,7 @@ def test_hubs_and_authorities_survive_weights_that_would_overflow(spark, max_lin
         hub = weights @ authority / (weights @ authority).sum()
     graphs = [("big", *link) for link in links] + [("small", 1, 0, 1)]
     table = frame(spark, f"graph string, {LINKS}", graphs)
-    found = rows(hubs_and_authorities(table, 11, max_links_per_task))
+    found = rows(hubs_and_authorities(table, 11))
     scores = np.array([row[2:] for row in found[:4]])
     assert scores == pytest.approx(np.column_stack([authority, hub]), rel=1e-12, abs=0)
     assert found[4:] == [("small", 0, 1.0, 0.0), ("small", 1, 0.0, 1.0)]
@@ -106,6 +105,21 @@ def test_tight_pairs_merge_into_their_cliques(spark):
     ]
 
 
+def test_a_hub_with_many_spokes_settles_in_a_few_rounds(spark, monkeypatch):
+    rounds, mergers = [], communities._mergers
+    monkeypatch.setattr(communities, "_mergers", lambda *args: rounds.append(1) or mergers(*args))
+    pairs = [(2 * n, 2 * n + 1, 3) for n in range(201)]
+    edges = pairs + [(0, 2 * n, 2) for n in range(1, 201)]
+    found = find_communities(frame(spark, f"{EDGES}, weight bigint", edges))
+    community = dict(rows(found, "node", "community"))
+    assert len(rounds) <= 5
+    best = max(
+        modularity(edges, {node: node // 2 * (node // 2 > joined) for node in community})
+        for joined in range(201)
+    )
+    assert modularity(edges, community) == pytest.approx(best, abs=1e-12)
+
+
 def test_tag_communities_are_connected_and_no_worse_than_strongest_neighbours(spark, data_dir):
     pairs = run_sql(networks_sql.TAG_COOCCURRENCE, data_dir).to_pylist()
     edges = [(pair["tag_a"], pair["tag_b"], pair["n_both"]) for pair in pairs]

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from meritline.graph.components import connected_components
 from meritline.sources import scratch
 
 
@@ -27,3 +28,9 @@ def test_temporary_tables_leave_everything_else_in_place(spark, tmp_path, monkey
         assert table.count() == 5
         assert all(str(tmp_path) in file for file in table.inputFiles())
     assert [path.name for path in Path(tmp_path).iterdir()] == ["someone-elses"]
+
+
+def test_an_iteration_leaves_nothing_but_its_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
+    found = connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+    assert sorted(path.as_uri() for path in tmp_path.rglob("*.parquet")) == sorted(found.inputFiles())
