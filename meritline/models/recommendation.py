@@ -1,70 +1,96 @@
-"""New topics for an answerer, learned from users with the same main topics."""
+"""New topics for an answerer, learned from what everyone answers.
+
+The model is implicit-feedback matrix factorisation (Hu, Koren and Volinsky, 2008). Its cost is
+linear in the pairs of user and tag, so it uses all of them, however many tags a user has.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.operators.ranking import number_rows, top_k
-from meritline.operators.relational import add_up, lookup, never_broadcast, spread
-from meritline.sources.scratch import materialize
+from meritline.operators.relational import lookup, spread, union_all
+from meritline.sources.scratch import materialize, materialize_and_measure
+from meritline.sources.shipping import ship_library
 
-# Shares are summed as whole billionths, so the order of a sum can never decide a tie.
-_ONE = 10**9
-# Added to a main topic's weight, so that one backed by a single casual user says little.
-_PRIOR_WEIGHT = 3 * _ONE // 10
-# The affinity of the most popular tag on popularity alone. It breaks ties and fills gaps.
-_POPULARITY_WEIGHT = _ONE // 10_000
+# Affinities are whole multiples of one in this many, so rounding noise cannot decide a tie.
+_POINTS = 10**5
+_PAIRS_PER_BLOCK = 2_000_000
+_SCORES_AT_A_TIME = 2**22
 
 
 def recommend_topics(
-    counts: DataFrame, k: int = 5, main_topics: int = 3, neighbours: int = 25
+    counts: DataFrame, k: int = 5, factors: int = 32, tags_per_pass: int = 2**16, seed: int = 7
 ) -> DataFrame:
-    """``k`` tags that each user of ``(user_id, tag, answers)`` has not answered in yet.
+    """The ``k`` new tags of highest ``affinity`` for each user of ``(user_id, tag, answers)``.
 
-    This is a nearest-neighbour model. For each tag it learns the ``neighbours`` that are answered
-    most by users who have it as one of their ``main_topics``. A user's ``affinity`` to a tag is the
-    share of such users who answer it, weighted by the user's own shares. All other tags follow in
-    order of popularity, so a user gets fewer than ``k`` only if no more exist.
+    Every tag is scored for every user, so a user gets fewer than ``k`` only if no more exist. Ties
+    go to the more popular tag. The factors of ``tags_per_pass`` tags are broadcast at a time.
     """
-    by_user = "PARTITION BY user_id ORDER BY answers DESC, tag"
-    whole_user = f"{by_user} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    known = materialize(
-        counts.selectExpr(
-            "user_id",
-            "tag",
-            f"bigint(answers / sum(answers) OVER ({whole_user}) * {_ONE}) AS share",
-            f"count(*) OVER ({whole_user}) AS n_tags",
-            f"row_number() OVER ({by_user}) AS place",
+    counts, seen = materialize_and_measure(counts, pairs="count(*)")
+    if not seen["pairs"]:
+        return counts.selectExpr("user_id", "0 AS pos", "tag", "0D AS affinity")
+    users = _numbered(counts.select("user_id").distinct(), ["user_id"], "user")
+    tags = _numbered(counts.groupBy("tag").count(), ["count DESC", "tag"], "item")
+    pairs = materialize(
+        lookup(lookup(counts, users, ["user_id"]), tags, ["tag"]).selectExpr(
+            "user_id", "user", "item", "log1p(answers) AS rating"
         )
     )
-    mains = known.where(f"place <= {main_topics}").selectExpr("user_id", "tag AS main", "share")
-    nearest = materialize(_neighbours(known, mains, neighbours))
-    related = lookup(spread(mains, "user_id"), nearest, ["main"]).selectExpr(
-        "user_id", "tag", "bigint(share * closeness) AS points"
+    learner = ALS(rank=factors, maxIter=6, regParam=2, alpha=20, implicitPrefs=True, seed=seed)
+    model = learner.setNumBlocks(seen["pairs"] // _PAIRS_PER_BLOCK + 2).fit(pairs)
+
+    known = pairs.groupBy("user_id", F.expr("`user` AS id")).agg(F.expr("collect_list(item) known"))
+    tastes = spread(materialize(known.join(model.userFactors, "id")), "user_id")
+    tag_factors = materialize(model.itemFactors)
+    shortlists = union_all(
+        _best_of(tastes, tag_factors.where(f"id div {tags_per_pass} = {part}"), k)
+        for part in range((tags.count() - 1) // tags_per_pass + 1)
     )
-    scored = add_up(related.unionByName(_popular(known, k)), ["user_id", "tag"])
-    fresh = scored.join(never_broadcast(known), ["user_id", "tag"], "left_anti")
-    return top_k(fresh, ["user_id"], ["points DESC", "tag"], k).selectExpr(
-        "user_id", "int(pos) AS pos", "tag", f"points / {_ONE} AS affinity"
+    best = top_k(shortlists, ["user_id"], ["points DESC", "item"], k)
+    return lookup(best, tags, ["item"]).selectExpr(
+        "user_id", "int(pos) AS pos", "tag", f"points / {_POINTS} AS affinity"
     )
 
 
-def _neighbours(known: DataFrame, mains: DataFrame, neighbours: int) -> DataFrame:
-    """Each user links only their few main topics to their tags, so the work is linear in tags."""
-    linked = lookup(known.select("user_id", "tag"), mains, ["user_id"], where="tag <> main")
-    together = add_up(linked.drop("user_id"), ["main", "tag"])
-    weights = mains.groupBy("main").agg(F.expr(f"sum(share) + {_PRIOR_WEIGHT} AS weight"))
-    nearest = top_k(together, ["main"], ["share DESC", "tag"], neighbours)
-    return nearest.join(weights, "main").selectExpr("main", "tag", "share / weight AS closeness")
+def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    return number_rows(rows, [], order).withColumn(name, F.expr("int(pos - 1)")).drop("pos")
 
 
-def _popular(known: DataFrame, k: int) -> DataFrame:
-    """For a user with n tags, the n + k most popular ones: at least ``k`` of them are new."""
-    ranked = number_rows(known.groupBy("tag").count(), [], ["count DESC", "tag"])
-    wanted = spread(known.where("place = 1"), "user_id").selectExpr(
-        "user_id", f"explode(sequence(1L, n_tags + {k})) AS pos"
-    )
-    return lookup(wanted, materialize(ranked), ["pos"]).selectExpr(
-        "user_id", "tag", f"{_POPULARITY_WEIGHT} DIV pos AS points"
-    )
+def _best_of(tastes: DataFrame, tag_factors: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best unknown tags among some with consecutive numbers."""
+    table = tag_factors.toArrow().sort_by("id")
+    first, n_tags = table["id"][0].as_py(), len(table)
+    shared = tastes.sparkSession.sparkContext.broadcast(_matrix(table["features"].combine_chunks()))
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = max(1, _SCORES_AT_A_TIME // n_tags)
+        for users in (batch[n : n + step] for batch in batches for n in range(0, len(batch), step)):
+            points = np.rint(_matrix(users["features"]) @ shared.value.T * _POINTS)
+            known = users["known"].flatten().to_numpy() - first
+            owner = np.repeat(np.arange(len(users)), users["known"].value_lengths())
+            here = (known >= 0) & (known < n_tags)
+            points[owner[here], known[here]] = -np.inf
+            untied = np.arange(n_tags) / n_tags - points
+            best = np.argpartition(untied, min(k, n_tags) - 1, axis=1)[:, :k]
+            row, column = np.nonzero(np.isfinite(np.take_along_axis(points, best, axis=1)))
+            yield pa.record_batch(
+                {
+                    "user_id": users["user_id"].take(row),
+                    "item": first + best[row, column].astype(np.int32),
+                    "points": points[row, best[row, column]].astype(np.int64),
+                }
+            )
+
+    ship_library(tastes.sparkSession)
+    return tastes.mapInArrow(shortlist, "user_id long, item int, points long")
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -14,17 +14,12 @@ from meritline.sources.scratch import materialize, materialize_and_measure
 
 
 def cluster_experts(
-    counts: DataFrame,
-    k: int = 12,
-    min_answers: int = 10,
-    max_dimensions: int = 2**16,
-    seed: int = 7,
+    counts: DataFrame, k: int = 12, min_answers: int = 10, seed: int = 7
 ) -> DataFrame:
     """Assign each established user of ``(user_id, tag, answers)`` to one of ``k`` clusters.
 
-    ``sq_distance`` is measured over all tags, to the mean of the cluster's members. Tags beyond
-    the ``max_dimensions`` most common share coordinates while the clusters are learned, which
-    bounds the size of the centres that k-means sends to every task.
+    Every tag has a coordinate of its own. Users are sparse vectors, and only the ``k`` centres
+    are dense. ``sq_distance`` is measured to the mean of the cluster's members.
     """
     shares, seen = materialize_and_measure(
         counts.selectExpr("*", "sum(answers) OVER (PARTITION BY user_id) AS total")
@@ -34,21 +29,20 @@ def cluster_experts(
     )
     if not seen["n"]:
         return shares.selectExpr("user_id", "answers", "0 AS cluster_no", "0D AS sq_distance")
-    vectors = materialize(_sparse_vectors(shares, max_dimensions))
+    vectors = materialize(_sparse_vectors(shares))
     # The block solver, which Spark may pick otherwise, fails on fewer than k distinct points.
     learner = KMeans(k=k, seed=seed, maxIter=40, tol=1e-3, solver="row", predictionCol="cluster_no")
     members = materialize(learner.fit(vectors).transform(vectors).drop("features"))
     return _distances_to_means(shares, members)
 
 
-def _sparse_vectors(shares: DataFrame, max_dimensions: int) -> DataFrame:
+def _sparse_vectors(shares: DataFrame) -> DataFrame:
     ranked = number_rows(shares.groupBy("tag").count(), [], ["count DESC", "tag"])
     axes, seen = materialize_and_measure(
-        ranked.selectExpr("tag", f"int((pos - 1) % {max_dimensions}) AS axis"), size="max(axis) + 1"
+        ranked.selectExpr("tag", "int(pos - 1) AS axis"), size="max(axis) + 1"
     )
-    placed = lookup(shares, axes, ["tag"]).selectExpr("user_id", "axis", "share")
     entries = (
-        add_up(placed, ["user_id", "axis"])
+        lookup(shares, axes, ["tag"])
         .groupBy("user_id")
         .agg(F.expr("sort_array(collect_list(struct(axis, share))) AS entries"))
     )

@@ -1,23 +1,23 @@
 """Look-alikes: users whose sets of tags have a high Jaccard index.
 
-Users with equal sets are handled as one set. MinHash bands put similar sets into a common bucket.
-A crowded bucket is not paired in full: it is cut into small cells, which gives sets with many
-look-alikes enough of them at once. A set that is still short then searches all of its crowded
-buckets through a prefix filter, which misses nothing. Every reported pair is checked exactly.
+Users with equal sets are handled as one set. The sets are then sorted many times over, each time by
+their tags under another random order of all tags. The more alike two sets are, the longer a prefix
+they tend to share, and so the closer they lie. Each set is compared with a fixed number of its
+neighbours in each order, which keeps the work linear however skewed the tags are: where sets crowd,
+neighbours simply agree on more. Every reported pair is checked exactly.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritline.operators.ranking import top_k
-from meritline.operators.relational import lookup, select_by_key, spread, union_all, with_group_size
-from meritline.sources.scratch import materialize, materialize_and_measure
+from meritline.operators.ranking import number_rows, top_k
+from meritline.operators.relational import lookup, spread
+from meritline.sources.scratch import materialize
 
-_HASHES_PER_BAND = 4
+# Sets are sorted by this many of their tags, which tells billions of them apart.
+_SORTED_TAGS = 8
 # Absorbs rounding in the filters, which may let a pair through but must never hold one back.
 _SLACK = 1e-9
 
@@ -27,14 +27,13 @@ def similar_users(
     threshold: float = 0.5,
     min_tags: int = 5,
     k: int = 5,
-    recall: float = 0.99,
-    cell_size: int = 64,
+    orders: int = 64,
+    cell_size: int = 32,
 ) -> DataFrame:
     """Up to ``k`` look-alikes for each user with ``min_tags`` or more in ``(user_id, tag)``.
 
-    A pair exactly at ``threshold`` shares a bucket with probability ``recall``, and a closer pair
-    more surely. ``cell_size`` affects the running time and which look-alikes are picked, not how
-    many.
+    A look-alike is missed if it shares a cell of ``cell_size`` consecutive sets with the user in
+    none of the ``orders``. Raising either finds more, at a proportional cost.
     """
     users = materialize(
         user_tags.distinct()
@@ -48,24 +47,11 @@ def similar_users(
         .groupBy("tags")
         .agg(F.expr("min(user_id) AS set_id"), F.expr("collect_list(user_id) AS owners"))
     )
-    missed_by_one_band = 1 - threshold**_HASHES_PER_BAND + _SLACK
-    bands = max(1, math.ceil(math.log(1 - recall, missed_by_one_band)))
-    buckets, seen = materialize_and_measure(
-        with_group_size(_buckets(sets, bands), ["bucket"], "crowd").where("crowd > 1"),
-        largest="coalesce(max(crowd), 0)",
-    )
-
-    cells = buckets.withColumn(
-        "cell", F.expr(f"pmod(xxhash64(set_id, bucket), ceil(crowd / {cell_size}))")
-    )
-    itself = sets.selectExpr("set_id", "set_id AS other_set")
-    candidates = _pairs(cells, cells, ["bucket", "cell"], threshold).union(itself)
-    matches = materialize(_verify(candidates, sets, threshold, k))
-    if seen["largest"] > cell_size:
-        short = matches.groupBy("set_id").count().where(f"count <= {k}").drop("count")
-        crowded = buckets.where(f"crowd > {cell_size}").join(_prefixes(sets, threshold), "set_id")
-        further = _pairs(select_by_key(crowded, short), crowded, ["bucket", "tag"], threshold)
-        matches = union_all([matches, _verify(further, sets, threshold, k)]).distinct()
+    # Sizes and fingerprints prove most neighbours too different, before their tags are fetched.
+    allowed = f"(n + other_n) * {(1 - threshold) / (1 + threshold) + _SLACK}D"
+    near = f"greatest(abs(n - other_n), bit_count(bits ^ other_bits)) <= {allowed}"
+    candidates = neighbouring_sets(sets, orders, cell_size).where(near)
+    matches = _verify(candidates.select("set_id", "other_set"), sets, threshold, k)
 
     members = lookup(users, sets.drop("owners"), ["tags"]).drop("tags")
     offers = lookup(members, matches, ["set_id"]).where("other_id <> user_id")
@@ -73,42 +59,24 @@ def similar_users(
     return best.selectExpr("user_id", "other_id", "n_shared", "jaccard")
 
 
-def _buckets(sets: DataFrame, bands: int) -> DataFrame:
-    """One bucket per set and band, with the set's size and a 64-bit fingerprint of its tags."""
-    minima = ", ".join(f"min(xxhash64({i}, band, token))" for i in range(_HASHES_PER_BAND))
-    return materialize(
+def neighbouring_sets(sets: DataFrame, orders: int, cell_size: int) -> DataFrame:
+    """Pair each of the sets ``(set_id, tags)`` with those in its cells, itself included.
+
+    Both ends come with their size ``n`` and a 64-bit fingerprint ``bits`` of their tags.
+    """
+    label = f"slice(sort_array(transform(tags, t -> hash(order_no, t))), 1, {_SORTED_TAGS})"
+    labelled = (
         spread(sets, "set_id")
-        .selectExpr("set_id", "explode(tags) AS tag")
-        .selectExpr("set_id", "xxhash64(tag) AS token")
-        .selectExpr("*", f"explode(sequence(1, {bands})) AS band")
-        .groupBy("set_id", "band")
-        .agg(
-            F.expr(f"xxhash64({minima}) AS bucket"),
-            F.expr("count(*) AS n"),
-            F.expr("bit_or(shiftleft(1L, int(token & 63))) AS bits"),
-        )
-        .drop("band")
+        .selectExpr("*", "aggregate(tags, 0L, (bits, t) -> bits | shiftleft(1L, hash(t))) AS bits")
+        .selectExpr("*", f"explode(sequence(1, {orders})) AS order_no")
+        .selectExpr("set_id", "size(tags) AS n", "bits", "order_no", f"{label} AS label")
+        .selectExpr("set_id", "n", "bits", "xxhash64(order_no, label[0]) AS head", "label")
     )
-
-
-def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
-    """Each set's rarest tags: so many that two similar sets must have one of them in common."""
-    tags = with_group_size(sets.selectExpr("set_id", "explode(tags) AS tag"), ["tag"], "uses")
-    length = f"size(rarest) - ceil({threshold}D * size(rarest) - {_SLACK}) + 1"
-    return (
-        tags.groupBy("set_id")
-        .agg(F.expr("sort_array(collect_list(struct(uses, tag))).tag AS rarest"))
-        .selectExpr("set_id", f"explode(slice(rarest, 1, int({length}))) AS tag")
+    cells = number_rows(labelled, [], ["head", "label", "set_id"]).selectExpr(
+        "head", f"pos div {cell_size} AS cell", "set_id", "n", "bits"
     )
-
-
-def _pairs(seekers: DataFrame, others: DataFrame, block: list[str], threshold: float) -> DataFrame:
-    """Sets in a common block that sizes and fingerprints do not already prove too different."""
-    allowed = f"(n + other_n) * {(1 - threshold) / (1 + threshold) + _SLACK}D"
-    near = f"greatest(abs(n - other_n), bit_count(bits ^ other_bits)) <= {allowed}"
-    others = others.selectExpr(*block, "set_id AS other_set", "n AS other_n", "bits AS other_bits")
-    paired = lookup(seekers, others, block, where=f"set_id <> other_set AND {near}")
-    return paired.selectExpr("set_id", "other_set")
+    others = cells.toDF("head", "cell", "other_set", "other_n", "other_bits")
+    return cells.join(others, ["head", "cell"])
 
 
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: float, k: int) -> DataFrame:

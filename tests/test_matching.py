@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 
-from meritline.operators import identity
+from meritline.operators import identity, similarity
 from meritline.operators.similarity import similar_users
 from meritline.plans import experts, rollups_sql
 from tests.support import frame, rows, run_sql
@@ -35,7 +35,7 @@ def test_similar_experts_finds_nearly_all_look_alikes(spark, data_dir):
     check_look_alikes(rows(experts.similar_experts(spark, data_dir)), tags_of, 0.95)
 
 
-def test_cutting_crowded_buckets_loses_no_look_alike(spark):
+def test_look_alikes_are_found_among_copies_and_in_crowds(spark):
     chance = random.Random(2)
     copies = [{"a", "b", "c", "d", "e"}] * 200
     near_copies = [{"p", "q", "r", "s", "t", f"own{n}"} for n in range(150)]
@@ -44,9 +44,29 @@ def test_cutting_crowded_buckets_loses_no_look_alike(spark):
     pairs = [(user, tag) for user, tags in tags_of.items() for tag in tags]
     table = frame(spark, "user_id bigint, tag string", pairs * 2)
 
-    cut, whole = (rows(similar_users(table, cell_size=size)) for size in (2, 1000))
-    check_look_alikes(cut, tags_of, 0.95)
-    assert [user for user, *_ in cut] == [user for user, *_ in whole]
+    check_look_alikes(rows(similar_users(table)), tags_of, 0.99)
+
+
+def test_comparisons_grow_linearly_on_skewed_tags_and_recall_holds(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    keenness = draw.gumbel(size=(20_000, 400)) - np.log(np.arange(1, 401))
+    has = (-keenness).argsort(axis=1).argsort(axis=1) < draw.integers(5, 13, (20_000, 1))
+    comparisons, neighbours = [], similarity.neighbouring_sets
+
+    def counted(*args):
+        pairs = neighbours(*args)
+        comparisons.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "neighbouring_sets", counted)
+    for n_users in 5_000, 20_000:
+        pairs = [(user, str(tag)) for user, tag in np.argwhere(has[:n_users]).tolist()]
+        found = similar_users(frame(spark, "user_id bigint, tag string", pairs))
+    assert comparisons[1] < 5 * comparisons[0]
+
+    sizes, shared = has.sum(axis=1), has[:500].astype("f4") @ has.T.astype("f4")
+    alike = (3 * shared >= sizes[:500, None] + sizes).sum(axis=1) - 1
+    assert found.where("user_id < 500").count() >= 0.95 * np.minimum(alike, 5).sum()
 
 
 def edit_distance(a, b):

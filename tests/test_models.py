@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from meritline.models import acceptance, recommendation, reputation, tagging, voting
+from meritline.models import acceptance, recommendation, reputation, segments, tagging, voting
 from meritline.operators import attribution, parsing
 from meritline.plans import credits_sql, inbox_sql, predictions, topics_sql
 from meritline.plans.forum import Forum
@@ -105,10 +105,29 @@ def test_recommendations_are_new_and_beat_popularity(spark, data_dir):
 def test_a_user_who_knows_nearly_every_tag_gets_what_is_left(spark):
     counts = [(1, f"t{n}", 1) for n in range(40)] + [(2, "rare", 3)]
     table = frame(spark, "user_id bigint, tag string, answers bigint", counts)
-    found = rows(recommendation.recommend_topics(table, k=2), "user_id", "tag")
+    found = rows(recommendation.recommend_topics(table, k=2, tags_per_pass=20), "user_id", "tag")
     assert found == [(1, "rare"), (2, "t0"), (2, "t1")]
 
 
+def test_a_users_fourth_topic_shapes_their_recommendations(spark):
+    fields = [("a", "b", "c"), ("rust", "cargo"), ("sql", "joins")]
+    counts = [(100 + n, tag, 3) for n in range(90) for tag in fields[n % 3]]
+    counts += [(user, tag, 9) for user in (1, 2) for tag in fields[0]]
+    counts += [(1, "rust", 1), (2, "sql", 1)]
+    table = frame(spark, "user_id bigint, tag string, answers bigint", counts)
+    found = recommendation.recommend_topics(table, k=1).where("user_id < 100")
+    assert rows(found, "user_id", "tag") == [(1, "cargo"), (2, "joins")]
+
+
+def test_every_one_of_very_many_tags_has_its_own_axis(spark):
+    # The two groups' tags rank exactly 65,536 places apart, so a shared axis would merge them.
+    between = spark.range(4 * 65_535).selectExpr("id % 4", "'m' || (id div 4)", "1L")
+    groups = spark.range(4, 12).selectExpr("id", "if(id < 8, 'a', 'z')", "10L")
+    found = segments.cluster_experts(between.union(groups).toDF("user_id", "tag", "answers"), k=3)
+    clusters = [cluster for _, cluster in rows(found, "user_id", "cluster_no")]
+    assert sorted(clusters[::4]) == [0, 1, 2] and clusters == list(np.repeat(clusters[::4], 4))
+
+
 def test_experts_lie_nearest_to_the_mean_of_their_own_cluster(spark, data_dir):
     shares = run_sql(
         f"""FROM ({topics_sql.EXPERTISE_SHARE})
