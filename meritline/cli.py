@@ -13,6 +13,7 @@ from meritline.jobs import loads, maintenance, publishing, readback
 from meritline.plans.registry import REPORTS
 from meritline.session import build_session
 from meritline.sources import catalog
+from meritline.sources.partitioning import Grain
 from meritline.sources.store import Store
 from meritline.sources.tables import read_table
 from meritline.streaming.ingest import follow_all_dumps
@@ -39,20 +40,19 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start a store from a folder of typed input tables."""
     names = ("forum_posts", "forum_votes", "forum_users", "project_members")
-    loads.import_history(
-        Store(spark, args.store), *[read_table(spark, args.data, n) for n in names]
-    )
+    grain = loads.LoadConfig.from_file(spark, args.config).grain if args.config else Grain()
+    tables = [read_table(spark, args.data, name) for name in names]
+    loads.import_history(Store(spark, args.store, grain), *tables)
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream the dumps named in a configuration file into the store as they land."""
-    running = follow_all_dumps(spark, loads.LoadConfig.from_file(spark, args.config), args.every)
-    while running:
-        running = [query for query in running if not query.awaitTermination(1)]
+    config = loads.LoadConfig.from_file(spark, args.config)
+    follow_all_dumps(spark, config, args.every).awaitTermination()
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Recount a range of days in the monthly vote table from the store's votes."""
+    """Recount a range of days from the store's votes, and correct all tables that show them."""
     store = Store(spark, args.store)
     votes, index = store.read(catalog.VOTE_DELIVERIES), store.read(catalog.POST_INDEX)
     maintenance.backfill_daily_votes(store, votes, index, args.first_day, args.last_day)
@@ -65,9 +65,17 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
         print(document)
 
 
+def _topic(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the stored askers, answerers and votes of some tags, one JSON object per line."""
+    found = readback.fetch_topics(Store(spark, args.store).snapshot(), *args.tag)
+    in_order = found.orderBy("tag", "table_name", "pos").selectExpr("to_json(struct(*))")
+    for (document,) in in_order.toLocalIterator():
+        print(document)
+
+
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a store that its latest revision no longer uses."""
-    for path in Store(spark, args.store).unused_parts():
+    for path in Store(spark, args.store).unused_folders():
         print(path)
 
 
@@ -99,7 +107,10 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command("load", _load, on_store=False).add_argument("config", help="TOML file")
-    command("import", _import).add_argument("--data", required=True, help="folder of input tables")
+
+    history = command("import", _import)
+    history.add_argument("--data", required=True, help="folder of input tables")
+    history.add_argument("--config", help="TOML file of later loads, for its grain")
 
     follow = command("follow", _follow, on_store=False)
     follow.add_argument("config", help="TOML file")
@@ -110,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("last_day", type=date.fromisoformat)
 
     command("profile", _profile).add_argument("account", nargs="+")
+    command("topic", _topic).add_argument("tag", nargs="+")
     command("unused", _unused)
 
     commands.add_parser("reports", help="List the reports.")

@@ -6,7 +6,8 @@ a new version of a post takes its credit to another owner or other tags.
 
 So each batch picks out the *context*, the stored deliveries whose credit it may change, and runs
 the ordinary batch operators on the context with and without the new rows. The difference is added
-to the stored counts. Nothing outside the context is computed or written again.
+to the stored counts. Every stored table is read by key, so a batch scans and rewrites only the
+partitions that hold its context, however long the history is.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meritline.codes import ANSWER, QUESTION
 from meritline.operators import attribution, links, rollups
-from meritline.operators.relational import lookup, negate, select_by_key, union_all
+from meritline.operators.relational import negate, union_all
 from meritline.session import concurrently
 from meritline.sources import catalog
 from meritline.sources.store import Snapshot, Table, Transaction
@@ -48,12 +49,18 @@ class _PostUpdate(NamedTuple):
             yield negate(count(self.before), "cnt")
 
 
+class _VoteUpdate(NamedTuple):
+    """The daily tallies of new votes, and their posts as stored after the batch."""
+
+    tallies: DataFrame
+    voted: _Indexed
+
+
 class _Batch(NamedTuple):
-    # The store without this batch, and with its deliveries and index entries.
+    # The store without this batch.
     earlier: Snapshot
-    current: Snapshot
     posts: _PostUpdate | None
-    votes: DataFrame | None
+    votes: _VoteUpdate | None
 
 
 def record_activity(
@@ -69,27 +76,35 @@ def record_activity(
     """
     _check_choice(tx, tables)
     spark, earlier = tx.store.spark, tx.store.snapshot()
-    stored_posts, stored_votes = concurrently(
+    post_update, tallies = concurrently(
         spark,
         [
             lambda: None if posts is None else _index_posts(tx, earlier, posts),
-            lambda: None if votes is None else tx.add(catalog.VOTE_DELIVERIES, votes),
+            lambda: None if votes is None else _tally_votes(tx, votes),
         ],
     )
-    batch = _Batch(earlier, tx, stored_posts, stored_votes)
+    batch = _Batch(earlier, post_update, None if tallies is None else _find_voted(tx, tallies))
 
     def update(table: Table) -> None:
         if changes := list(_CHANGES[table](batch)):
-            written = tx.add(table, union_all(changes))
-            derived = [
-                partial(tx.add, dependant, derive(written), merged=True)
-                for dependant, derive in _DEPENDANTS.get(table, {}).items()
-                if dependant in tables
-            ]
-            concurrently(spark, derived)
+            add_with_dependants(tx, table, union_all(changes))
 
     maintained = _CHANGES.keys() & {catalog.UNRESOLVED_LINKS, *tables}
-    concurrently(spark, [partial(update, table) for table in maintained])
+    updates = [partial(update, table) for table in maintained]
+    if post_update:
+        updates.append(partial(tx.add, catalog.POST_REFERRERS, _references(post_update.new)))
+    concurrently(spark, updates)
+
+
+def add_with_dependants(tx: Transaction, table: Table, changes: DataFrame) -> None:
+    """Add changes to a daily table, and to those of the store's rollups that follow from it."""
+    written = tx.add(table, changes)
+    derived = [
+        partial(tx.add, dependant, derive(written), merged=True)
+        for dependant, derive in _DEPENDANTS.get(table, {}).items()
+        if dependant.name in tx.manifest.settings.get("rollups", ())
+    ]
+    concurrently(tx.store.spark, derived)
 
 
 def _check_choice(tx: Transaction, tables: Collection[Table]) -> None:
@@ -106,8 +121,7 @@ def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostU
     """Store the deliveries and bring the index up to date."""
 
     def upsert(entries: DataFrame) -> DataFrame:
-        stamped = entries.withColumn("revision", F.lit(tx.manifest.revision))
-        return tx.add(catalog.POST_INDEX, stamped, merged=True).drop("revision")
+        return tx.add(catalog.POST_INDEX, entries)
 
     def indexed(rows: DataFrame) -> _Indexed:
         return _Indexed(rows, tx.keep(attribution.post_index(rows)))
@@ -117,7 +131,7 @@ def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostU
         index = upsert(attribution.post_index(new))
         return _PostUpdate(new, None, _Indexed(new, index), index)
 
-    context = _context(tx, earlier.read(catalog.POST_DELIVERIES), new)
+    context = _context(tx, earlier, new)
     before, after = concurrently(
         tx.store.spark, [partial(indexed, context), partial(indexed, context.unionByName(new))]
     )
@@ -126,7 +140,7 @@ def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostU
     return _PostUpdate(new, before, after, upsert(changed))
 
 
-def _context(tx: Transaction, earlier: DataFrame, new: DataFrame) -> DataFrame:
+def _context(tx: Transaction, earlier: Snapshot, new: DataFrame) -> DataFrame:
     """All earlier deliveries of the posts that the new ones touch, and of their neighbours.
 
     A post is touched if it is delivered again or its question is. Its neighbours are its questions
@@ -137,19 +151,40 @@ def _context(tx: Transaction, earlier: DataFrame, new: DataFrame) -> DataFrame:
     filters the stored deliveries where they lie instead of shuffling them.
     """
 
-    def having(column: str, distinct_ids: DataFrame) -> DataFrame:
-        return lookup(earlier, distinct_ids.toDF(column), [column], "left_semi")
+    def referrers(ids: DataFrame, condition: str) -> DataFrame:
+        return _ids(earlier.read(catalog.POST_REFERRERS, ids.toDF("target_id")).where(condition))
 
-    answers = select_by_key(earlier, _ids(attribution.owned_questions(new)).toDF("parent_id"))
+    answers = referrers(_ids(attribution.owned_questions(new)), "as_parent")
     # The answers that new questions accept need right entries too, so they count as touched.
-    touched = [_ids(new), _ids(answers), _ids(new, "accepted_answer_id")]
-    touched_ids = tx.keep(union_all(touched).distinct())
+    touched = tx.keep(union_all([_ids(new), answers, _ids(new, "accepted_answer_id")]).distinct())
     neighbours = [
         _ids(new, "parent_id"),
-        _ids(having("post_id", touched_ids), "parent_id"),
-        _ids(having("accepted_answer_id", touched_ids)),
+        _ids(earlier.read(catalog.POST_DELIVERIES, touched), "parent_id"),
+        referrers(touched, "NOT as_parent"),
     ]
-    return tx.keep(having("post_id", tx.keep(union_all([touched_ids, *neighbours]).distinct())))
+    wanted = tx.keep(union_all([touched, *neighbours]).distinct())
+    return tx.keep(earlier.read(catalog.POST_DELIVERIES, wanted))
+
+
+def _references(posts: DataFrame) -> DataFrame:
+    both = "stack(2, parent_id, true, accepted_answer_id, false) AS (target_id, as_parent)"
+    return posts.selectExpr("post_id", both).where("target_id IS NOT NULL")
+
+
+def _tally_votes(tx: Transaction, votes: DataFrame) -> DataFrame:
+    tallies = attribution.daily_tallies(tx.add(catalog.VOTE_DELIVERIES, votes))
+    return tx.add(catalog.DAILY_POST_VOTES, tallies, merged=True)
+
+
+def _find_voted(tx: Transaction, tallies: DataFrame) -> _VoteUpdate:
+    deliveries, index = concurrently(
+        tx.store.spark,
+        [
+            lambda: tx.read(catalog.POST_DELIVERIES, _ids(tallies)),
+            lambda: tx.keep(tx.read(catalog.POST_INDEX, _ids(tallies))),
+        ],
+    )
+    return _VoteUpdate(tallies, _Indexed(deliveries, index))
 
 
 def _view_changes(batch: _Batch) -> Iterator[DataFrame]:
@@ -169,12 +204,11 @@ def _acceptance_changes(batch: _Batch) -> Iterator[DataFrame]:
 
 def _vote_changes(batch: _Batch) -> Iterator[DataFrame]:
     """Earlier votes move with their post's entry, and new ones go by the updated index."""
-    if batch.posts and batch.earlier.has(catalog.VOTE_DELIVERIES):
-        moved = batch.earlier.read(catalog.VOTE_DELIVERIES, _ids(batch.posts.entered))
+    if batch.posts and batch.earlier.has(catalog.DAILY_POST_VOTES):
+        moved = batch.earlier.read(catalog.DAILY_POST_VOTES, _ids(batch.posts.entered))
         yield from batch.posts.difference(lambda p: attribution.vote_tag_tallies(moved, p.index))
-    if batch.votes is not None:
-        index = batch.current.read(catalog.POST_INDEX, _ids(batch.votes))
-        yield attribution.vote_tag_tallies(batch.votes, index)
+    if batch.votes:
+        yield attribution.vote_tag_tallies(batch.votes.tallies, batch.votes.voted.index)
 
 
 def _link_changes(batch: _Batch) -> Iterator[DataFrame]:
@@ -183,21 +217,17 @@ def _link_changes(batch: _Batch) -> Iterator[DataFrame]:
         tried = _once(links.post_links(batch.posts.new))
         if batch.earlier.has(catalog.UNRESOLVED_LINKS):
             arrived = _ids(batch.posts.new).union(_ids(batch.posts.entered)).toDF("target_id")
-            waiting = batch.earlier.read(catalog.UNRESOLVED_LINKS, arrived, merge=False)
+            waiting = batch.earlier.read(catalog.UNRESOLVED_LINKS, arrived)
             tried = union_all([tried, waiting])
             yield negate(waiting, "cnt")
         yield links.missing_targets(tried, *batch.posts.after)
-    if batch.votes is not None:
-        voted = _ids(batch.votes)
-        yield links.missing_targets(
-            _once(links.vote_links(batch.votes)),
-            batch.current.read(catalog.POST_DELIVERIES, voted),
-            batch.current.read(catalog.POST_INDEX, voted, merge=False),
-        )
+    if batch.votes:
+        tried = batch.votes.tallies.selectExpr("'vote' AS kind", "post_id AS target_id", "cnt")
+        yield links.missing_targets(tried, *batch.votes.voted)
 
 
 def _ids(rows: DataFrame, column: str = "post_id") -> DataFrame:
-    return rows.selectExpr(f"{column} AS post_id")
+    return rows.selectExpr(f"{column} AS post_id").where("post_id IS NOT NULL")
 
 
 def _once(rows: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritline.jobs import readback
-from meritline.operators import identity, profiles
+from meritline.operators import identity, profiles, topics
+from meritline.operators.relational import negate, union_all
+from meritline.session import concurrently, local_table
 from meritline.sources import catalog
 from meritline.sources.files import escape_glob
-from meritline.sources.store import Store
+from meritline.sources.store import Store, Transaction
 
 CHART_SCHEMA = (
     "account_id string, labels array<string>, question_votes array<bigint>,"
@@ -18,21 +22,82 @@ CHART_SCHEMA = (
 
 
 def publish_profiles(store: Store, registrations: DataFrame, ascii_labels: bool = False) -> None:
-    """Rebuild the store's profile table from its own users, memberships and daily tables."""
+    """Build the profiles of these accounts from the store's users, memberships and daily tables.
+
+    From then on every load and stream keeps them current, so nothing is written if the store has
+    the same accounts already.
+    """
+    accounts = identity.resolve_accounts(registrations)
+    accounts, known = accounts.select("account_id", "user_id", "committer_id"), store.snapshot()
+    if known.manifest.settings.get("ascii_labels") == ascii_labels:
+        copies = accounts.union(known.read(catalog.ACCOUNTS)).groupBy(*accounts.columns).count()
+        if copies.where("count = 1").isEmpty():
+            return
     with store.transaction() as tx:
-        linked = identity.link_identities(
-            identity.resolve_accounts(registrations),
-            tx.read(catalog.USERS),
-            tx.read(catalog.MEMBERSHIPS),
-        )
-        counts = tx.keep(readback.topic_counts(tx))
-        built = profiles.user_profiles(identity.contributor_score(linked), counts, ascii_labels)
-        tx.replace(catalog.PROFILES, built)
+        tx.manifest.settings["ascii_labels"] = ascii_labels
+        inputs = {catalog.ACCOUNTS: accounts, catalog.TOPIC_COUNTS: readback.topic_counts(tx)}
+        concurrently(store.spark, [partial(tx.replace, *table) for table in inputs.items()])
+        tx.replace(catalog.ANSWER_HISTOGRAM, topics.answer_histogram(tx.read(catalog.TOPIC_COUNTS)))
+        tx.replace(catalog.PROFILES, _profiles_of(tx, tx.read(catalog.ACCOUNTS)), in_ranges=True)
+
+
+def refresh_profiles(tx: Transaction) -> None:
+    """Renew the profiles that the transaction's changes can affect, if the store has profiles.
+
+    These are the accounts whose user or committer has new rows or other counts, and those whose
+    answers drew votes in a topic where anyone's number of answers changed, which moves percentiles.
+    """
+    if not tx.has(catalog.ACCOUNTS):
+        return
+    users = [tx.added[catalog.USERS]] if catalog.USERS in tx.added else []
+    if daily := {table: tx.added[table] for table in catalog.DAILY_CREDIT if table in tx.added}:
+        unchanged = {table: tx.read(table).limit(0) for table in catalog.DAILY_CREDIT - daily.keys()}
+        changes = readback.sum_daily_credit(daily | unchanged)
+        users += _update_topic_counts(tx, changes)
+
+    keys = []
+    if users:
+        keys.append(tx.keep(union_all(rows.select("user_id") for rows in users).distinct()))
+    if catalog.MEMBERSHIPS in tx.added:
+        keys.append(tx.added[catalog.MEMBERSHIPS].select("committer_id"))
+    if keys:
+        affected = tx.keep(union_all(tx.read(catalog.ACCOUNTS, key) for key in keys).distinct())
+        tx.add(catalog.PROFILES, _profiles_of(tx, affected))
+
+
+def _update_topic_counts(tx: Transaction, changes: DataFrame) -> list[DataFrame]:
+    """Add the changes, and return rows with the ``user_id`` of everyone whom they concern."""
+    changes = tx.add(catalog.TOPIC_COUNTS, changes, merged=True)
+    answered = changes.where("answers <> 0").select("user_id", "tag")
+    before, after = (
+        topics.answer_histogram(state.read(catalog.TOPIC_COUNTS, answered))
+        for state in (tx.store.snapshot(), tx)
+    )
+    shifted = tx.add(catalog.ANSWER_HISTOGRAM, after.union(negate(before, "n")))
+    return [changes, tx.read(catalog.TOPIC_COUNTS, shifted.select("tag")).where("a_up + a_down > 0")]
+
+
+def _profiles_of(tx: Transaction, accounts: DataFrame) -> DataFrame:
+    users, memberships, counts = concurrently(
+        tx.store.spark,
+        [
+            lambda: tx.read(catalog.USERS, accounts.select("user_id")),
+            lambda: tx.read(catalog.MEMBERSHIPS, accounts.select("committer_id")),
+            lambda: tx.keep(tx.read(catalog.TOPIC_COUNTS, accounts.select("user_id"))),
+        ],
+    )
+    return profiles.user_profiles(
+        identity.contributor_score(identity.link_identities(accounts, users, memberships)),
+        counts,
+        tx.read(catalog.ANSWER_HISTOGRAM, counts.select("tag")),
+        tx.manifest.settings["ascii_labels"],
+    )
 
 
 def fetch_profiles(store: Store, *account_ids: str) -> DataFrame:
-    """The stored profiles of some accounts. The table's layout lets the scan skip the others."""
-    return store.read(catalog.PROFILES).where(F.col("account_id").isin(*account_ids))
+    """The stored profiles of some accounts. Other partitions and row groups are skipped."""
+    wanted = local_table(store.spark, [{"account_id": a} for a in account_ids], "account_id string")
+    return store.read(catalog.PROFILES, wanted).where(F.col("account_id").isin(*account_ids))
 
 
 def write_charts(charts: DataFrame, path: str) -> None:

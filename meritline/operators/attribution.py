@@ -78,6 +78,26 @@ def inherit_answer_tags(posts: DataFrame) -> DataFrame:
     return tagged.where("size(tags) > 0").drop("parent_tags")
 
 
+def resolve_posts(posts: DataFrame) -> DataFrame:
+    """Owned questions and answers in one pass, each with the ``tags`` that it counts under.
+
+    ``indexable`` tells whether the delivery qualifies for the ``post_index``.
+    """
+    parents = current_questions(posts).selectExpr("post_id AS parent_id", "tags AS parent_tags")
+    # A question looks itself up, so that questions do not all meet under a null key.
+    both = posts.where(f"post_type IN ({QUESTION}, {ANSWER}) AND {_OWNED}").withColumn(
+        "parent_id", F.expr(f"if(post_type = {ANSWER}, parent_id, post_id)")
+    )
+    inherits = f"post_type = {ANSWER} AND size(tags) = 0 AND parent_tags IS NOT NULL"
+    resolved = lookup(both, never_broadcast(parents), ["parent_id"], "left").withColumns(
+        {
+            "indexable": F.expr(f"post_type = {QUESTION} OR {inherits}"),
+            "tags": F.expr(f"if({inherits}, parent_tags, tags)"),
+        }
+    )
+    return resolved.drop("parent_id", "parent_tags")
+
+
 def authored_posts(posts: DataFrame) -> DataFrame:
     """Questions and answers written by real users, each with the tags it counts under."""
     columns = ("post_id", "created_on AS day", "user_id", "tags", "post_type")
@@ -112,15 +132,19 @@ def attribute_votes(votes: DataFrame, index: DataFrame) -> DataFrame:
     return salted_lookup(cast, vote_targets(index), ["post_id"])
 
 
+def daily_tallies(votes: DataFrame) -> DataFrame:
+    """The votes of each post, day and type, folded into ``cnt``."""
+    return votes.groupBy("post_id", F.expr("created_on AS day"), "vote_type").agg(
+        F.expr("count(*) AS cnt")
+    )
+
+
 def attribute_daily_tallies(votes: DataFrame, index: DataFrame) -> DataFrame:
-    """Like ``attribute_votes``, with the votes of a post, day and type folded into ``cnt`` first.
+    """Like ``attribute_votes``, for the ``daily_tallies`` of the votes.
 
     However many votes a post draws, it reaches the join as a few rows per day.
     """
-    tallies = votes.groupBy("post_id", F.expr("created_on AS day"), "vote_type").agg(
-        F.expr("count(*) AS cnt")
-    )
-    return tallies.join(vote_targets(index), "post_id")
+    return daily_tallies(votes).join(vote_targets(index), "post_id")
 
 
 def post_tag_facts(posts: DataFrame) -> DataFrame:
@@ -149,9 +173,9 @@ def vote_tag_facts(votes: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def vote_tag_tallies(votes: DataFrame, index: DataFrame) -> DataFrame:
-    """Like ``vote_tag_facts``, with the votes of a post, day and type folded into ``cnt``."""
-    return attribute_daily_tallies(votes, index).selectExpr(
+def vote_tag_tallies(tallies: DataFrame, index: DataFrame) -> DataFrame:
+    """Like ``vote_tag_facts``, from ``daily_tallies`` and with their ``cnt``."""
+    return tallies.join(vote_targets(index), "post_id").selectExpr(
         "day", "user_id", "explode(tags) AS tag", "post_type", "vote_type", "cnt"
     )
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meritline.codes import ANSWER, QUESTION
 from meritline.functions.text import BLANK, ascii_label, is_integer
 from meritline.functions.xml import xml_attributes
-from meritline.operators.relational import lookup, never_broadcast, union_all
+from meritline.operators.relational import lookup, never_broadcast, union_all, with_group_size
 
 
 def file_manifest(lines_by_kind: Mapping[str, DataFrame]) -> DataFrame:
@@ -86,8 +86,7 @@ def acceptance_audit(index: DataFrame) -> DataFrame:
 def tag_labels(posts: DataFrame) -> DataFrame:
     """Every tag with its uses, its ASCII label, and the number of tags that share that label."""
     uses = posts.selectExpr("explode(tags) AS tag").groupBy("tag").agg(F.expr("count(*) AS n_uses"))
-    labelled = uses.withColumn("label", ascii_label("tag"))
-    return labelled.selectExpr("*", "count(*) OVER (PARTITION BY label) AS n_sharing")
+    return with_group_size(uses.withColumn("label", ascii_label("tag")), ["label"], "n_sharing")
 
 
 def load_overlap(deliveries: DataFrame, id_column: str) -> DataFrame:

@@ -46,14 +46,19 @@ _LISTS = {
 CARD_COLUMNS = ("score", "projects", *topics.TOTALS)
 
 
-def user_profiles(accounts: DataFrame, counts: DataFrame, ascii_labels: bool = False) -> DataFrame:
-    """The full profile of every account, from topic counts of all kinds.
+def user_profiles(
+    accounts: DataFrame, counts: DataFrame, histogram: DataFrame, ascii_labels: bool = False
+) -> DataFrame:
+    """The full profile of every account, range-partitioned by ``account_id``.
 
-    ``counts`` is read three times and should be a written table. Each user's topics are gathered
-    once and all eleven lists are cut from that array. An account without activity gets zeros and
-    empty lists. ``ascii_labels`` changes how tags are shown, never how they are counted.
+    ``counts`` holds topic counts of all kinds for at least these accounts' users. It is read twice
+    and should be a written table. ``histogram`` is the ``answer_histogram`` of all users.
+
+    Each user's topics are gathered once and all eleven lists are cut from that array. An account
+    without activity gets zeros and empty lists. ``ascii_labels`` changes how tags are shown, never
+    how they are counted.
     """
-    placed = topics.place_among_answerers(counts, counts, "a_up + a_down")
+    placed = topics.place_among_answerers(counts, histogram, "a_up + a_down")
     fields = "questions, answers, accepted, q_up, q_down, a_up, a_down, percentile"
     # Profiles are stored in account order. Shuffling now moves a third of the bytes.
     gathered = _with_topics(accounts, placed, fields).repartitionByRange("account_id")

@@ -71,10 +71,11 @@ def count_below(
 ) -> DataFrame:
     """Add ``n_below``, the group's members with a smaller ``value``, and ``n_users``, all of them.
 
-    A probe's value need not occur in the population. Both sides are reduced to one histogram,
-    and counts that sum to N take at most sqrt(2N) different values, so it stays small.
+    A row of ``population`` stands for ``n`` members, and a probe's value need not occur in it. Both
+    sides are reduced to one histogram. Counts that sum to N take at most sqrt(2N) different values,
+    so it stays small.
     """
-    marks = population.selectExpr(*group, value, "1 AS n").unionByName(
+    marks = population.selectExpr(*group, value, "n").unionByName(
         probes.selectExpr(*group, value, "0 AS n")
     )
     histogram = marks.groupBy(*group, value).agg(F.expr("sum(n) AS n"))

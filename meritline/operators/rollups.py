@@ -42,7 +42,8 @@ def daily_tag_accepted(posts: DataFrame, index: DataFrame) -> DataFrame:
 
 def daily_tag_votes(votes: DataFrame, index: DataFrame) -> DataFrame:
     """Votes received per day, post owner, tag, post type and vote type."""
-    return add_up(attribution.vote_tag_tallies(votes, index), DAILY_VOTE_KEY)
+    tallies = attribution.daily_tallies(votes)
+    return add_up(attribution.vote_tag_tallies(tallies, index), DAILY_VOTE_KEY)
 
 
 def tag_user_posts(posts: DataFrame, post_type: int) -> DataFrame:

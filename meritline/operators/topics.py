@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritline.codes import ANSWER, DOWNVOTE, QUESTION, UPVOTE
+from meritline.codes import ANSWER, DOWNVOTE, QUESTION, SYSTEM_USER, UPVOTE
 from meritline.operators import attribution
 from meritline.operators.ranking import count_below
 from meritline.operators.relational import add_up, union_all
@@ -59,15 +59,66 @@ def acceptance_credits(posts: DataFrame, index: DataFrame) -> DataFrame:
 
 def vote_credits(votes: DataFrame, index: DataFrame) -> DataFrame:
     """Credits with the ``VOTE_CELLS``. Votes shrink to one row per post before the join."""
-    tallies = votes.groupBy("post_id").agg(
+    credited = _votes_per_post(votes).join(attribution.vote_targets(index), "post_id")
+    return credited.selectExpr("user_id", "tags", *_vote_cells("post_type"))
+
+
+def all_credits(posts: DataFrame, votes: DataFrame) -> DataFrame:
+    """The credits of posts, acceptances and votes together, with answers resolved only once.
+
+    Instead of being joined with the post index, acceptances and votes are addressed to their post
+    and meet its deliveries in one shuffle. All three are counted first, so a post has a row for
+    its votes, one per tag that accepts it, and one per distinct version.
+    """
+    own = (
+        "struct(post_id, user_id, post_type, tags, if(indexable, version, NULL) AS version,"
+        " 1 AS written, 0 AS accepted)"
+    )
+    acceptance = (
+        "struct(accepted_answer_id AS post_id, NULL AS user_id, NULL AS post_type,"
+        " array(tag) AS tags, NULL AS version, 0 AS written, 1 AS accepted)"
+    )
+    accepting = f"if(post_type = {QUESTION} AND accepted_answer_id IS NOT NULL, tags, array())"
+    from_posts = (
+        attribution.resolve_posts(posts)
+        .selectExpr(f"inline(array({own}) || transform({accepting}, tag -> {acceptance}))")
+        .groupBy("post_id", "user_id", "post_type", "tags")
+        .agg(
+            F.expr("max(version) AS version"),
+            F.expr("sum(written) AS written"),
+            F.expr("sum(accepted) AS accepted"),
+        )
+    )
+    entry = "max_by(struct(user_id, post_type, tags), version) OVER (PARTITION BY post_id)"
+    earns = f"""CASE WHEN written > 0 THEN user_id > 0
+                     WHEN accepted > 0 THEN entry.user_id > 0
+                     ELSE entry.user_id <> {SYSTEM_USER} END"""
+    return (
+        union_all([from_posts, _votes_per_post(votes)])
+        .selectExpr("*", f"{entry} AS entry")
+        .where(earns)
+        .selectExpr(
+            "coalesce(user_id, entry.user_id) AS user_id",
+            "coalesce(tags, entry.tags) AS tags",
+            f"if(post_type = {QUESTION}, written, 0) AS questions",
+            f"if(post_type = {ANSWER}, written, 0) AS answers",
+            "accepted",
+            *_vote_cells("entry.post_type"),
+        )
+    )
+
+
+def _votes_per_post(votes: DataFrame) -> DataFrame:
+    return votes.groupBy("post_id").agg(
         *[F.expr(f"count_if({test}) AS {name}") for name, test in _VOTE_DIRECTIONS.items()]
     )
-    cells = [
-        f"if(post_type = {post_type}, {direction}, 0) AS {cell}"
+
+
+def _vote_cells(type_of_post: str) -> list[str]:
+    return [
+        f"if({type_of_post} = {post_type}, {direction}, 0) AS {cell}"
         for cell, (post_type, direction) in VOTE_CELLS.items()
     ]
-    credited = tallies.join(attribution.vote_targets(index), "post_id")
-    return credited.selectExpr("user_id", "tags", *cells)
 
 
 def per_topic(*credits: DataFrame) -> DataFrame:
@@ -156,9 +207,14 @@ def weighted_topic_share(counts: DataFrame) -> DataFrame:
     )
 
 
-def place_among_answerers(probes: DataFrame, counts: DataFrame, basis: str) -> DataFrame:
-    """Add the ``percentile`` of the expression ``basis`` among the tag's answer counts."""
-    population = counts.where("answers > 0").selectExpr("tag", "answers AS standing")
+def answer_histogram(counts: DataFrame) -> DataFrame:
+    """How many users, ``n``, have each positive number of ``answers`` in each tag."""
+    return counts.where("answers > 0").groupBy("tag", "answers").agg(F.expr("count(*) AS n"))
+
+
+def place_among_answerers(probes: DataFrame, histogram: DataFrame, basis: str) -> DataFrame:
+    """Add the ``percentile`` of the expression ``basis`` in the tag's ``answer_histogram``."""
+    population = histogram.withColumnRenamed("answers", "standing")
     placed = count_below(
         probes.withColumn("standing", F.expr(basis)), population, ["tag"], "standing"
     )
@@ -174,4 +230,4 @@ def topic_percentile(counts: DataFrame, basis: str = "answer_votes") -> DataFram
     """
     value = {"answer_votes": "a_up + a_down", "answers": "answers"}[basis]
     probes = counts.selectExpr("user_id", "tag", f"{value} AS {basis}").where(f"{basis} > 0")
-    return place_among_answerers(probes, counts, basis)
+    return place_among_answerers(probes, answer_histogram(counts), basis)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from meritline.operators import attribution, identity, parsing, topics
 from meritline.sources.scratch import scratch_folder
 from meritline.sources.store import Store
-from meritline.sources.tables import read_lines_for_parsing, read_table
+from meritline.sources.tables import LINE_TABLES, read_table
 
 
 class Forum:
@@ -24,8 +24,8 @@ class Forum:
         return read_table(self.spark, self.data_dir, name)
 
     def lines(self, kind: str) -> DataFrame:
-        """The inbox lines of posts, votes, users or committers, ready to be parsed."""
-        return read_lines_for_parsing(self.spark, self.data_dir, kind)
+        """The inbox lines of posts, votes, users or committers."""
+        return self.table(LINE_TABLES[kind])
 
     def new_store(self) -> Store:
         """An empty store in the shared scratch folder, for a report that writes tables."""
@@ -77,6 +77,6 @@ class Forum:
     def vote_credits(self) -> DataFrame:
         return topics.vote_credits(self.votes, self.index)
 
-    @property
-    def all_credits(self) -> tuple[DataFrame, ...]:
-        return self.post_credits, self.acceptance_credits, self.vote_credits
+    @cached_property
+    def all_credits(self) -> DataFrame:
+        return topics.all_credits(self.posts, self.votes)

@@ -17,8 +17,10 @@ def build_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     forum = Forum(spark, data_dir)
     store = forum.new_store()
     with store.transaction() as tx:
-        counts = tx.keep(topics.per_topic(*forum.all_credits))
-        tx.replace(catalog.PROFILES, profiles.user_profiles(forum.scored_accounts, counts))
+        counts = tx.keep(topics.per_topic(forum.all_credits))
+        histogram = topics.answer_histogram(counts)
+        built = profiles.user_profiles(forum.scored_accounts, counts, histogram)
+        tx.replace(catalog.PROFILES, built, in_ranges=True)
     return store.read(catalog.PROFILES)
 
 

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meritline.codes import ANSWER, QUESTION
+from meritline.jobs import ledger, readback
 from meritline.operators import rollups
 from meritline.operators.relational import select_by_key
 from meritline.plans.forum import Forum
 from meritline.sources import catalog
+from meritline.sources.scratch import materialize
 
 
 def daily_question_views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,10 +120,35 @@ def requested_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = rollups.daily_tag_votes(forum.votes, forum.index)
     store.add(catalog.DAILY_VOTES_BY_USER, daily, merged=True)
     requested = select_by_key(forum.accounts, forum.table("profile_requests").select("account_id"))
-    return store.read(catalog.DAILY_VOTES_BY_USER, requested.select("user_id")).selectExpr(
+    wanted = materialize(requested.select("user_id").where("user_id IS NOT NULL"))
+    return store.read(catalog.DAILY_VOTES_BY_USER, wanted).selectExpr(
         "user_id", "tag", "post_type", "vote_type", "day", "cnt"
     )
 
 
+def fetch_topic_tables(
+    spark: SparkSession,
+    data_dir: str,
+    tags: Sequence[str] = ("404", "null", "雲ゼロ", "no-such-topic"),
+) -> DataFrame:
+    """Fill the tables stored by topic, and fetch some tags and the one with most answerers.
+
+    The earlier loads are stored first, and the newest is loaded on top of them.
+    """
+    forum = Forum(spark, data_dir)
+    store = forum.new_store()
+    tables = (*readback.TOPIC_TABLES, catalog.DAILY_TAG_POSTS, catalog.DAILY_VOTES_BY_USER)
+    deliveries = [
+        rows.withColumn("newest", rows.selectExpr("max(loaded_at)").scalar())
+        for rows in (catalog.with_history_version(forum.posts), forum.votes)
+    ]
+    for load in ("loaded_at < newest", "loaded_at = newest"):
+        with store.transaction() as tx:
+            ledger.record_activity(tx, *[rows.where(load) for rows in deliveries], tables)
+    answerers = store.read(catalog.TAG_USER_ANSWERS).groupBy("tag").count()
+    largest = answerers.orderBy(answerers["count"].desc(), "tag").take(1)
+    return readback.fetch_topics(store.snapshot(), *tags, *[row.tag for row in largest])
+
+
 def _board_counts(forum: Forum, board: str) -> DataFrame:
     return rollups.tag_user_votes(forum.votes, forum.index, board).drop("board")

@@ -61,3 +61,24 @@ REQUESTED_USER_ACTIVITY = f"""
     FROM ({DAILY_TAG_VOTES})
     WHERE user_id IN (SELECT user_id FROM ({RESOLVE_ACCOUNTS})
                       WHERE account_id IN (SELECT account_id FROM profile_requests))"""
+
+_TOPIC_TABLES = {
+    "tag_user_questions": (TAG_USER_QUESTIONS, "user_id"),
+    "daily_votes_by_tag": (DAILY_TAG_VOTES, "post_type, vote_type, day DESC, user_id"),
+    "tag_user_answers": (TAG_USER_ANSWERS, "cnt DESC, user_id"),
+    "tag_question_upvotes": (TAG_QUESTION_UPVOTES, "cnt DESC, user_id"),
+    "tag_question_downvotes": (TAG_QUESTION_DOWNVOTES, "cnt DESC, user_id"),
+    "tag_answer_upvotes": (TAG_ANSWER_UPVOTES, "cnt DESC, user_id"),
+    "tag_answer_downvotes": (TAG_ANSWER_DOWNVOTES, "cnt DESC, user_id"),
+}
+_NUMBERED_BY_TOPIC = " UNION ALL BY NAME ".join(
+    f"""SELECT '{name}' AS table_name, *, row_number() OVER (PARTITION BY tag ORDER BY {order}) pos
+        FROM ({rows})"""
+    for name, (rows, order) in _TOPIC_TABLES.items()
+)
+
+FETCH_TOPIC_TABLES = f"""
+    SELECT table_name, tag, pos, user_id, post_type, vote_type, day, cnt
+    FROM ({_NUMBERED_BY_TOPIC})
+    WHERE tag IN ('404', 'null', '雲ゼロ', 'no-such-topic')
+       OR tag = (SELECT tag FROM ({TAG_POPULATION}) ORDER BY n_answerers DESC, tag LIMIT 1)"""

@@ -37,7 +37,7 @@ def user_topic_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's five headline totals, summed over topics."""
-    return topics.user_totals(topics.per_user(*Forum(spark, data_dir).all_credits))
+    return topics.user_totals(topics.per_user(Forum(spark, data_dir).all_credits))
 
 
 def topic_activity_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def expertise_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_topic_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's topics weighed by the votes and acceptances that their answers drew."""
-    return topics.weighted_topic_share(topics.per_topic(*Forum(spark, data_dir).all_credits))
+    return topics.weighted_topic_share(topics.per_topic(Forum(spark, data_dir).all_credits))
 
 
 def topic_percentile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meritline.operators import attribution
 from meritline.operators.relational import add_up, latest
 from meritline.operators.rollups import DAILY_VOTE_KEY
+from meritline.sources.partitioning import IdRange, NameBucket, Period
 from meritline.sources.store import Table
 from meritline.sources.tables import SCHEMAS
 
@@ -44,29 +45,53 @@ def counts_add_up(*key: str, keep_zero: bool = False) -> Callable[[DataFrame], D
     return merge
 
 
+def _by_id(name: str, schema: str, key: str, *then_by: str, **rule) -> Table:
+    return Table(name, schema, (IdRange(key),), (key, *then_by), **rule)
+
+
 def _by_tag_and_user(name: str) -> Table:
     return Table(
         name,
         "tag string, user_id bigint, cnt bigint",
-        counts_add_up("tag", "user_id"),
+        partition_by=(NameBucket("tag"), IdRange("user_id")),
         layout=("tag", "cnt DESC", "user_id"),
+        merge=counts_add_up("tag", "user_id"),
     )
 
 
+_YEAR = Period("day", months=12)
+
 # People.
 
-USERS = Table(
+USERS = _by_id(
     "users",
     "user_id bigint, reputation bigint, display_name string, user_location string, age int,"
     f" email_hash string, {_VERSION}",
-    newest_wins("user_id"),
-    layout=("user_id",),
+    "user_id",
+    merge=newest_wins("user_id"),
 )
 MEMBERSHIPS = Table(
     "memberships",
     "committer_id string, project string",
-    lambda rows: rows.distinct(),
+    partition_by=(NameBucket("committer_id"),),
     layout=("committer_id", "project"),
+    merge=lambda rows: rows.distinct(),
+)
+
+# What loads have taken in.
+
+LOADED_FILES = Table(
+    "loaded_files",
+    "kind string, modified_ms bigint, name string, size bigint",
+    partition_by=(NameBucket("name"),),
+    layout=("name",),
+)
+REJECTED_LINES = Table(
+    "rejected_lines",
+    "kind string, file_name string, line_no bigint, line_text string, reason string",
+)
+VOTE_DELIVERIES = Table(
+    "vote_deliveries", "vote_id bigint, post_id bigint, vote_type int, created_on date"
 )
 
 # What later loads need in order to resolve and move credit.
@@ -75,22 +100,26 @@ _ENTRY = (
     "post_id bigint, post_type int, user_id bigint, created_on date, parent_id bigint,"
     " accepted_answer_id bigint, tags array<string>"
 )
-POST_DELIVERIES = Table("post_deliveries", f"{_ENTRY}, view_count bigint, {_VERSION}")
-VOTE_DELIVERIES = Table(
-    "vote_deliveries", "vote_id bigint, post_id bigint, vote_type int, created_on date"
+POST_DELIVERIES = _by_id(
+    "post_deliveries", f"{_ENTRY}, view_count bigint, {_VERSION}", "post_id", "version"
 )
-POST_INDEX = Table(
-    "post_index", f"{_ENTRY}, revision bigint", newest_wins("post_id", version="revision")
+POST_INDEX = _by_id("post_index", _ENTRY, "post_id", replace_by=("post_id",))
+# Which posts name a post as their question, or as the answer that they accept.
+POST_REFERRERS = _by_id(
+    "post_referrers", "target_id bigint, as_parent boolean, post_id bigint", "target_id", "post_id"
+)
+DAILY_POST_VOTES = _by_id(
+    "daily_post_votes",
+    "post_id bigint, day date, vote_type int, cnt bigint",
+    "post_id",
+    merge=counts_add_up("post_id", "day", "vote_type"),
 )
 # How many stored deliveries wait for which post, and why.
-UNRESOLVED_LINKS = Table(
+UNRESOLVED_LINKS = _by_id(
     "unresolved_links",
     "kind string, target_id bigint, reason string, cnt bigint",
-    counts_add_up("kind", "target_id", "reason"),
-)
-REJECTED_LINES = Table(
-    "rejected_lines",
-    "kind string, file_name string, line_no bigint, line_text string, reason string",
+    "target_id",
+    merge=counts_add_up("kind", "target_id", "reason"),
 )
 
 # Rollups of posts.
@@ -98,20 +127,23 @@ REJECTED_LINES = Table(
 DAILY_QUESTION_VIEWS = Table(
     "daily_question_views",
     "day date, user_id bigint, cnt bigint",
-    counts_add_up("day", "user_id", keep_zero=True),
+    partition_by=(IdRange("user_id"), _YEAR),
     layout=("user_id", "day DESC"),
+    merge=counts_add_up("day", "user_id", keep_zero=True),
 )
 DAILY_TAG_POSTS = Table(
     "daily_tag_posts",
     "day date, user_id bigint, tag string, post_type int, cnt bigint",
-    counts_add_up("day", "user_id", "tag", "post_type"),
+    partition_by=(IdRange("user_id"), _YEAR),
     layout=("user_id", "day DESC", "tag"),
+    merge=counts_add_up("day", "user_id", "tag", "post_type"),
 )
 DAILY_TAG_ACCEPTED = Table(
     "daily_tag_accepted",
     "day date, user_id bigint, tag string, cnt bigint",
-    counts_add_up("day", "user_id", "tag"),
+    partition_by=(IdRange("user_id"), _YEAR),
     layout=("user_id", "day DESC", "tag"),
+    merge=counts_add_up("day", "user_id", "tag"),
 )
 TAG_USER_QUESTIONS = _by_tag_and_user("tag_user_questions")
 TAG_USER_ANSWERS = _by_tag_and_user("tag_user_answers")
@@ -130,14 +162,16 @@ _DAILY_VOTES = "day date, user_id bigint, tag string, post_type int, vote_type i
 DAILY_VOTES_BY_USER = Table(
     "daily_votes_by_user",
     _DAILY_VOTES,
-    counts_add_up(*DAILY_VOTE_KEY),
+    partition_by=(IdRange("user_id"), Period("day")),
     layout=("user_id", "day DESC", "tag"),
+    merge=counts_add_up(*DAILY_VOTE_KEY),
 )
 DAILY_VOTES_BY_TAG = Table(
     "daily_votes_by_tag",
     _DAILY_VOTES,
-    counts_add_up(*DAILY_VOTE_KEY),
+    partition_by=(NameBucket("tag"), IdRange("user_id"), _YEAR),
     layout=("tag", "day DESC", "user_id"),
+    merge=counts_add_up(*DAILY_VOTE_KEY),
 )
 VOTE_BOARD_TABLES = {
     "question_up": _by_tag_and_user("tag_question_upvotes"),
@@ -151,24 +185,33 @@ VOTE_ROLLUPS = (DAILY_VOTES_BY_USER, DAILY_VOTES_BY_TAG, *VOTE_BOARD_TABLES.valu
 ROLLUPS = (*POST_ROLLUPS, *VOTE_ROLLUPS)
 # The thirteen tables that a full load fills for its readers.
 PUBLISHED = (USERS, MEMBERSHIPS, *ROLLUPS)
+# The rollups from which profiles are made.
+DAILY_CREDIT = (DAILY_TAG_POSTS, DAILY_TAG_ACCEPTED, DAILY_VOTES_BY_USER)
 
-# Tables of the other batch jobs.
+# Profiles, and what it takes to renew some of them without reading everything.
 
-DAILY_VOTES_BY_MONTH = Table(
-    "daily_votes_by_month",
-    _DAILY_VOTES,
-    layout=("day", "user_id"),
-    slice_by="trunc(day, 'month')",
+ACCOUNTS = Table(
+    "accounts",
+    "account_id string, user_id bigint, committer_id string",
+    partition_by=(IdRange("user_id"), NameBucket("committer_id")),
+    layout=("user_id", "account_id"),
 )
-LATEST_DAILY_VIEWS = Table(
-    "latest_daily_views",
-    "user_id bigint, day date, cnt bigint, loaded_at timestamp",
-    newest_wins("user_id", "day", version="loaded_at"),
+TOPIC_COUNTS = Table(
+    "topic_counts",
+    "user_id bigint, tag string, questions bigint, answers bigint, accepted bigint,"
+    " q_up bigint, q_down bigint, a_up bigint, a_down bigint",
+    partition_by=(IdRange("user_id"), NameBucket("tag")),
+    layout=("user_id", "tag"),
+    merge=counts_add_up("user_id", "tag"),
 )
-ANSWERER_SKETCHES = Table(
-    "answerer_sketches", "tag string, month_start date, answers bigint, answerers binary"
+# How many users, ``n``, have each number of answers in a tag.
+ANSWER_HISTOGRAM = Table(
+    "answer_histogram",
+    "tag string, answers bigint, n bigint",
+    partition_by=(NameBucket("tag"),),
+    layout=("tag", "answers"),
+    merge=counts_add_up("tag", "answers"),
 )
-
 _SERIES = "array<struct<tag:string,cnt:bigint>>"
 PROFILES = Table(
     "profiles",
@@ -182,38 +225,75 @@ PROFILES = Table(
     " array<struct<tag:string,question_votes:bigint,answer_votes:bigint,accepted:bigint>>,"
     " shares array<struct<tag:string,pct:double>>,"
     " percentiles array<struct<tag:string,percentile:double>>",
+    partition_by=(NameBucket("account_id"),),
     layout=("account_id",),
+    replace_by=("account_id",),
+)
+
+# Tables of the other batch jobs.
+
+LATEST_DAILY_VIEWS = _by_id(
+    "latest_daily_views",
+    "user_id bigint, day date, cnt bigint, loaded_at timestamp",
+    "user_id",
+    merge=newest_wins("user_id", "day", version="loaded_at"),
+)
+ANSWERER_SKETCHES = Table(
+    "answerer_sketches", "tag string, month_start date, answers bigint, answerers binary"
 )
 
 # Tables of the streaming jobs.
 
-CURRENT_POSTS = Table(
-    "current_posts", f"{_ENTRY}, score bigint, view_count bigint, {_VERSION}", newest_wins(
-        "post_id"
-    )
+CURRENT_POSTS = _by_id(
+    "current_posts",
+    f"{_ENTRY}, score bigint, view_count bigint, {_VERSION}",
+    "post_id",
+    merge=newest_wins("post_id"),
 )
 INGESTED_VOTES = Table(
     "ingested_votes", f"file_name string, line_no bigint, {VOTE_DELIVERIES.schema}"
 )
-CURRENT_VOTES = Table("current_votes", SCHEMAS["forum_votes"], attribution.distinct_votes)
-VOTE_TALLIES = Table(
+CURRENT_VOTES = _by_id(
+    "current_votes", SCHEMAS["forum_votes"], "vote_id", merge=attribution.distinct_votes
+)
+VOTE_TALLIES = _by_id(
     "vote_tallies",
     "post_id bigint, upvotes bigint, downvotes bigint, other_votes bigint, net bigint",
-    counts_add_up("post_id"),
+    "post_id",
+    merge=counts_add_up("post_id"),
 )
 ACCOUNT_SCORES = Table(
     "account_scores",
-    "account_id string, reputation bigint, score bigint, snapshot_at timestamp",
-    # Inside a struct, the null of an account without a snapshot sorts first and is not skipped.
-    newest_wins("account_id", version="struct(snapshot_at)"),
+    "account_id string, reputation bigint, score bigint, snapshot_at timestamp,"
+    " user_id bigint, n_projects bigint",
+    partition_by=(IdRange("user_id"),),
+    layout=("user_id", "account_id"),
+    replace_by=("account_id",),
 )
-ANSWERER_UPVOTES = Table(
-    "answerer_upvotes", "tag string, user_id bigint, cnt bigint", counts_add_up("tag", "user_id")
+ANSWERER_UPVOTES = _by_id(
+    "answerer_upvotes",
+    "tag string, user_id bigint, cnt bigint",
+    "user_id",
+    merge=counts_add_up("tag", "user_id"),
+)
+TAG_LEADERBOARD = Table(
+    "tag_leaderboard",
+    "tag string, pos bigint, user_id bigint, cnt bigint",
+    partition_by=(NameBucket("tag"),),
+    layout=("tag", "pos"),
+    replace_by=("tag",),
 )
-TAG_LEADERBOARD = Table("tag_leaderboard", "tag string, pos bigint, user_id bigint, cnt bigint")
 PERIOD_UPVOTES = Table(
     "period_upvotes",
     "period_start date, tag string, upvotes bigint",
-    counts_add_up("period_start", "tag"),
+    partition_by=(Period("period_start", months=3),),
+    layout=("period_start", "tag"),
+    merge=counts_add_up("period_start", "tag"),
+)
+TRENDING_TAGS = Table(
+    "trending_tags",
+    "period_start date, pos bigint, tag string, upvotes bigint",
+    partition_by=(Period("period_start", months=12),),
+    layout=("period_start", "pos"),
+    replace_by=("period_start",),
 )
-TRENDING_TAGS = Table("trending_tags", "period_start date, pos bigint, tag string, upvotes bigint")

@@ -1,10 +1,9 @@
-"""A folder of Parquet tables that change together or not at all.
+"""A folder of partitioned Parquet tables that change together or not at all.
 
-A table is a list of *parts*: folders that Spark wrote once and nobody changes afterwards. Adding
-rows writes a new part, so its cost follows the batch and not the table, and rows with the same key
-are merged when the table is read. A transaction ends by publishing one small JSON manifest that
-names every table's parts and the input already taken in. Until then readers see the earlier
-tables, and the parts of a failed attempt are never read.
+Adding rows to a table has Spark rewrite the partitions that they touch, into new folders, and a
+read by key scans only the partitions that can hold the keys. A transaction ends by publishing one
+small JSON manifest that names the current folder of every partition. Until then readers see the
+earlier tables, and the folders of a failed attempt are never read.
 
 Threads that share a ``Store`` take turns. Of two applications that write at once, the slower fails.
 """
@@ -13,19 +12,20 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, astuple, dataclass, field
+from dataclasses import asdict, dataclass, field
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meritline.operators.ranking import sort_columns
-from meritline.operators.relational import select_by_key
-from meritline.sources.files import FileInfo, Location, escape_glob, write_parquet
-from meritline.sources.scratch import Materialize, temporary_tables
+from meritline.operators.relational import lookup, select_by_key
+from meritline.sources.files import Location, escape_glob, write_parquet
+from meritline.sources.partitioning import Axis, Grain
+from meritline.sources.scratch import Materialize, materialize_and_measure, temporary_tables
 
 
 @dataclass(frozen=True)
@@ -34,24 +34,27 @@ class Table:
 
     name: str
     schema: str
-    # Reduces rows to one per key. Without it, added rows are simply appended.
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    # Sort order on disk. Each file then covers a narrow range of the leading columns, which lets
-    # a filter on them skip the other files, and a hot value is cut over several files.
+    # A table without partitions is a log: rows are appended to it and never written again.
+    partition_by: tuple[Axis, ...] = ()
+    # Sort order within a partition. A hot value is cut over several files.
     layout: tuple[str, ...] = ()
-    # SQL for the name of the slice that a row belongs to, if slices are to be replaced singly.
-    slice_by: str | None = None
+    # Reduces stored and added rows to one per key.
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    # Added rows displace all stored rows that agree with them in these columns.
+    replace_by: tuple[str, ...] = ()
 
 
 @dataclass
 class Manifest:
-    """What one revision of a store consists of."""
+    """What one revision of a store consists of. Its size does not depend on how it came about."""
 
     revision: int = 0
-    parts: dict[str, list[str]] = field(default_factory=dict)
-    done_files: dict[str, list[list]] = field(default_factory=dict)
+    # For each table that was ever written, the folder that holds each of its partitions.
+    partitions: dict[str, dict[str, str]] = field(default_factory=dict)
+    # The folders that this very revision appended to each log.
+    appended: dict[str, list[str]] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
-    settings: dict[str, list[str]] = field(default_factory=dict)
+    settings: dict = field(default_factory=dict)
 
 
 class Snapshot:
@@ -60,31 +63,46 @@ class Snapshot:
     def __init__(self, store: Store, manifest: Manifest):
         self.store = store
         self.manifest = manifest
+        self.grain = Grain(**manifest.settings["grain"])
 
     def has(self, table: Table) -> bool:
         """Whether anything, even no rows, was ever written to the table."""
-        return table.name in self.manifest.parts
+        return table.name in self.manifest.partitions
 
-    def read(self, table: Table, keys: DataFrame | None = None, merge: bool = True) -> DataFrame:
-        """The table's rows. ``keys`` restricts them on some key columns before they are merged.
+    def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows, or those that match a row of ``keys`` on all the columns of ``keys``.
 
-        A reader that sums a counter table anyway can save a shuffle by turning ``merge`` off.
+        The keys are evaluated twice, first to find their partitions, so they should be cheap.
         """
-        parts = self.manifest.parts.get(table.name, [])
-        rows = self._scan(table, parts)
-        if keys is not None:
-            rows = select_by_key(rows, keys)
-        return table.merge(rows) if merge and table.merge and len(parts) > 1 else rows
-
-    def done_files(self, kind: str) -> set[FileInfo]:
-        """The dump files of a kind whose rows are in the tables."""
-        return {FileInfo(*entry) for entry in self.manifest.done_files.get(kind, [])}
-
-    def _scan(self, table: Table, parts: Collection[str]) -> DataFrame:
-        paths = [escape_glob(f"{self.store.root}/{part}") for part in parts]
+        rows = self._scan(table, self.folders(table, keys))
+        return rows if keys is None else select_by_key(rows, keys)
+
+    def folders(self, table: Table, keys: DataFrame | None = None) -> list[str]:
+        """The table's folders, below the root, that can hold rows with these keys."""
+        if not table.partition_by:
+            history = [*self.store.manifests(before=self.manifest.revision), self.manifest]
+            return [folder for past in history for folder in past.appended.get(table.name, [])]
+        names = list(self.manifest.partitions.get(table.name, {}))
+        known = [] if keys is None else keys.columns
+        axes = {n: axis for n, axis in enumerate(table.partition_by) if axis.column in known}
+        if axes and len(names) > 1:
+            touched = keys.select(self._partition(list(axes.values()))).distinct().collect()
+            wanted = {name for (name,) in touched}
+            names = [name for name in names if "_".join(name.split("_")[n] for n in axes) in wanted]
+        return self._folders_of(table, names)
+
+    def _folders_of(self, table: Table, partitions: Collection[str]) -> list[str]:
+        current = self.manifest.partitions.get(table.name, {})
+        return [f"{current[name]}/part={name}" for name in partitions if name in current]
+
+    def _partition(self, axes: Sequence[Axis]) -> Column:
+        return F.concat_ws("_", *[axis.number(self.grain) for axis in axes]).alias("part")
+
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
+        paths = [escape_glob(f"{self.store.root}/{folder}") for folder in folders]
         rows = self.store.spark.read.schema(table.schema).parquet(*paths)
         # Knowing that a table is empty lets Catalyst drop the joins that involve it.
-        return rows if parts else rows.limit(0)
+        return rows if folders else rows.limit(0)
 
 
 class Transaction(Snapshot):
@@ -94,74 +112,74 @@ class Transaction(Snapshot):
         super().__init__(store, manifest)
         # Writes an intermediate result that lasts as long as the transaction.
         self.keep = keep
+        # The rows last added to each table in this transaction.
+        self.added: dict[Table, DataFrame] = {}
 
     def add(self, table: Table, rows: DataFrame, merged: bool = False) -> DataFrame:
-        """Upsert, accumulate or append the rows, as the table declares; return them as written.
+        """Upsert, accumulate or append the rows, as the table declares.
 
-        ``merged`` vouches that the table's merge rule would not change them, which saves a shuffle.
+        Returns them as a written table that lasts as long as the transaction. ``merged`` vouches
+        that the table's merge rule would not change them, which saves a shuffle.
         """
-        if table.slice_by:
-            raise ValueError(f"{table.name} is written by replacing whole slices")
-        parts = self.manifest.parts.setdefault(table.name, [])
-        # Later parts are sorted file by file only, until compaction puts them in order.
-        written = self._write(table, rows, merged, across_files=not parts)
-        parts.extend(written)
-        if len(parts) > self.store.max_parts:
-            self.compact(table)
-        return self._scan(table, written)
-
-    def replace(self, table: Table, rows: DataFrame, slices: Collection[str] | None = None) -> None:
-        """Put the rows in place of the whole table, or of just the named slices."""
-        kept = [
-            part
-            for part in self.manifest.parts.get(table.name, [])
-            if slices is not None and part.rpartition("=")[2] not in slices
-        ]
-        self.manifest.parts[table.name] = kept + self._write(table, rows)
-
-    def mark_done(self, kind: str, files: Collection[FileInfo]) -> None:
-        """Record that these dump files are taken in by this transaction, and by no other."""
-        if taken := self.done_files(kind).intersection(files):
-            raise FileExistsError(f"another load has taken in {min(taken).name}")
-        self.manifest.done_files.setdefault(kind, []).extend(list(astuple(f)) for f in files)
-
-    def compact(self, table: Table) -> None:
-        """Merge the table's newer parts into one, sparing old parts that outweigh them all."""
-        parts = self.manifest.parts[table.name]
-        sizes = [Location(self.store.spark, f"{self.store.root}/{part}").size() for part in parts]
-        first = 0
-        while first < len(parts) - 2 and sizes[first] > sum(sizes[first + 1 :]):
-            first += 1
-        parts[first:] = self._write(table, self._scan(table, parts[first:]))
-
-    def _write(
-        self, table: Table, rows: DataFrame, merged: bool = False, across_files: bool = True
-    ) -> list[str]:
-        fields = StructType.fromDDL(table.schema)
-        rows = rows.selectExpr(
-            *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-        )
+        rows = _conform(rows, table)
         if table.merge and not merged:
             rows = table.merge(rows)
-        slicing = ["slice"] if table.slice_by else []
-        if slicing:
-            rows = rows.withColumn("slice", F.expr(table.slice_by))
-        if table.layout:
-            sort = rows.orderBy if across_files else rows.sortWithinPartitions
-            rows = sort(*sort_columns([*slicing, *table.layout]))
-        part = f"{table.name}/{self.manifest.revision:08d}-{uuid.uuid4().hex[:12]}"
-        folder = Location(self.store.spark, f"{self.store.root}/{part}")
-        write_parquet(rows, folder.path, *slicing)
-        return [f"{part}/{name}" for name in folder.folders()] if slicing else [part]
+        if self.manifest.partitions.setdefault(table.name, {}):
+            self.added[table] = self._rewrite_touched_partitions(table, rows)
+        else:
+            self.added[table] = self._scan(table, self._write(table, rows))
+        return self.added[table]
+
+    def replace(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> None:
+        """Put the rows in place of a whole partitioned table.
+
+        ``in_ranges`` vouches that they are range-partitioned by its layout, which saves a shuffle.
+        """
+        if not table.partition_by:
+            raise ValueError(f"{table.name} is a log and cannot be replaced")
+        self.manifest.partitions[table.name] = {}
+        self._write(table, _conform(rows, table), in_ranges)
+
+    def _rewrite_touched_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
+        placed = rows.select("*", self._partition(table.partition_by))
+        new, seen = materialize_and_measure(placed, self.keep, touched="collect_set(part)")
+        new = new.drop("part")
+        if seen["touched"]:
+            old = self._scan(table, self._folders_of(table, seen["touched"]))
+            if key := table.replace_by:
+                old = lookup(old, new.select(*key).distinct(), key, "left_anti")
+            # A partition whose rows are all withdrawn gets no new folder.
+            for name in seen["touched"]:
+                self.manifest.partitions[table.name].pop(name, None)
+            both = old.unionByName(new)
+            self._write(table, table.merge(both) if table.merge else both)
+        return new
+
+    def _write(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> list[str]:
+        folder = f"{table.name}/{self.manifest.revision:08d}-{uuid.uuid4().hex[:12]}"
+        target = Location(self.store.spark, f"{self.store.root}/{folder}")
+        if not table.partition_by:
+            write_parquet(rows, target.path)
+            self.manifest.appended.setdefault(table.name, []).append(folder)
+            return [folder]
+        rows = rows.select("*", self._partition(table.partition_by))
+        sort = rows.sortWithinPartitions if in_ranges else rows.orderBy
+        write_parquet(sort(*sort_columns(["part", *table.layout])), target.path, "part")
+        names = [name.removeprefix("part=") for name in target.folders()]
+        self.manifest.partitions[table.name].update(dict.fromkeys(names, folder))
+        return self._folders_of(table, names)
 
 
 class Store:
-    """The tables under one root folder, on any file system that Spark can write to."""
+    """The tables under one root folder, on any file system that Spark can write to.
 
-    def __init__(self, spark: SparkSession, root: str, max_parts: int = 16):
+    ``grain`` applies to a new store. An existing one keeps its own.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain()):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.max_parts = max_parts
+        self._grain = grain
         self._manifests = Location(spark, f"{self.root}/_manifests")
         self._revision = 0
         self._writing = Lock()
@@ -174,15 +192,15 @@ class Store:
         """Read a table from the latest published state."""
         return self.snapshot().read(table, keys)
 
-    def add(self, table: Table, rows: DataFrame, merged: bool = False) -> DataFrame:
+    def add(self, table: Table, rows: DataFrame, merged: bool = False) -> None:
         """``Transaction.add`` as a transaction of its own."""
         with self.transaction() as transaction:
-            return transaction.add(table, rows, merged)
+            transaction.add(table, rows, merged)
 
-    def replace(self, table: Table, rows: DataFrame, slices: Collection[str] | None = None) -> None:
+    def replace(self, table: Table, rows: DataFrame) -> None:
         """``Transaction.replace`` as a transaction of its own."""
         with self.transaction() as transaction:
-            transaction.replace(table, rows, slices)
+            transaction.replace(table, rows)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -190,6 +208,7 @@ class Store:
         with self._writing, temporary_tables(self.spark) as keep:
             manifest = self._latest_manifest()
             manifest.revision += 1
+            manifest.appended = {}
             yield Transaction(self, manifest, keep)
             self.publish(manifest)
 
@@ -197,25 +216,38 @@ class Store:
         """Make a revision visible. Raises ``FileExistsError`` if another writer was faster."""
         self._manifest_file(manifest.revision).create(json.dumps(asdict(manifest)).encode())
 
-    def unused_parts(self) -> list[str]:
+    def manifests(self, before: int) -> Iterator[Manifest]:
+        """The manifests of all earlier revisions, oldest first."""
+        return map(self._read_manifest, range(1, before))
+
+    def unused_folders(self) -> list[str]:
         """Folders that the latest revision does not use.
 
         The store never deletes. These may go once no reader or writer is running.
         """
-        used = {
-            "/".join(part.split("/")[:2])
-            for parts in self._latest_manifest().parts.values()
-            for part in parts
-        }
-        root = Location(self.spark, self.root)
-        folders = root.folders() if root.exists() else []
-        tables = [name for name in folders if not name.startswith("_")]
-        found = [f"{table}/{part}" for table in tables for part in (root / table).folders()]
-        return [f"{self.root}/{part}" for part in found if part not in used]
+        latest = self._latest_manifest()
+        history = [*self.manifests(before=latest.revision), latest]
+        logs = {folder for past in history for added in past.appended.values() for folder in added}
+        root, unused = Location(self.spark, self.root), []
+        tables = [name for name in root.folders() if name[0] != "_"] if root.exists() else []
+        for table in tables:
+            current = latest.partitions.get(table, {})
+            for folder in (f"{table}/{name}" for name in (root / table).folders()):
+                if folder in current.values():
+                    names = [name.removeprefix("part=") for name in (root / folder).folders()]
+                    unused += [f"{folder}/part={n}" for n in names if current.get(n) != folder]
+                elif folder not in logs:
+                    unused.append(folder)
+        return [f"{self.root}/{folder}" for folder in unused]
 
     def _manifest_file(self, revision: int) -> Location:
         return self._manifests / f"{revision:08d}.json"
 
+    def _read_manifest(self, revision: int) -> Manifest:
+        if not revision:
+            return Manifest(settings={"grain": asdict(self._grain)})
+        return Manifest(**json.loads(self._manifest_file(revision).read_text()))
+
     def _latest_manifest(self) -> Manifest:
         """Revisions have no gaps, so the latest is found by striding on from the last one seen."""
         revision, stride = self._revision, 1
@@ -226,6 +258,11 @@ class Store:
             else:
                 stride //= 2
         self._revision = revision
-        if not revision:
-            return Manifest()
-        return Manifest(**json.loads(self._manifest_file(revision).read_text()))
+        return self._read_manifest(revision)
+
+
+def _conform(rows: DataFrame, table: Table) -> DataFrame:
+    fields = StructType.fromDDL(table.schema)
+    return rows.selectExpr(
+        *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
+    )

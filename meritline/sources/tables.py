@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meritline.sources.files import Location
-
 _LINES = "file_name string, file_mtime timestamp, line_no bigint, line_text string"
 
 SCHEMAS = {
@@ -43,24 +41,7 @@ LINE_TABLES = {
     "committers": "committer_lines",
 }
 
-_SPREAD_FROM_BYTES = 256 * 1024
-_SPREAD_UP_TO_BYTES = 256 * 1024 * 1024
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
-
-
-def read_lines_for_parsing(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """Scan the raw lines of one kind of dump, spread over all cores.
-
-    Text compresses so well that a modest table is a few row groups, each parsed by one task.
-    Such a table is shuffled first. A large one has enough splits of its own and is left alone.
-    """
-    name = LINE_TABLES[kind]
-    lines = read_table(spark, data_dir, name)
-    size = Location(spark, f"{data_dir}/{name}.parquet").size()
-    if _SPREAD_FROM_BYTES <= size <= _SPREAD_UP_TO_BYTES:
-        return lines.repartition(spark.sparkContext.defaultParallelism, "file_name", "line_no")
-    return lines

@@ -1,41 +1,38 @@
 """Leaderboards that follow a stream of votes.
 
-``index`` is the post index, known beforehand. Every batch reads it, so pass a written table.
+Votes are credited by the store's ``POST_INDEX``, which must be filled beforehand. A batch reads
+only the partitions of the index, the totals and the board that its upvotes touch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meritline.codes import UPVOTE
 from meritline.operators import attribution, rollups
 from meritline.operators.ranking import top_k
-from meritline.operators.relational import add_up, select_by_key
+from meritline.operators.relational import add_up
 from meritline.sources import catalog
 from meritline.sources.store import Store, Table, Transaction
 from meritline.streaming.runner import follow
 
 
 def follow_tag_leaderboard(
-    store: Store, votes: DataFrame, index: DataFrame, k: int = 10, every: str | None = None
+    store: Store, votes: DataFrame, k: int = 10, every: str | None = None
 ) -> StreamingQuery:
     """Publish each tag's ``k`` most upvoted answerers after every batch."""
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        gains = rollups.tag_user_votes(batch, _entries_for(batch, index), "answer_up")
+        gains = rollups.tag_user_votes(batch, _entries_for(tx, batch), "answer_up")
         _advance_board(tx, catalog.ANSWERER_UPVOTES, catalog.TAG_LEADERBOARD, gains, k)
 
-    return follow(store, "tag_leaderboard", votes, apply_batch, every)
+    return follow(store, "tag_leaderboard", _upvotes(store, votes), apply_batch, every)
 
 
 def follow_trending_tags(
-    store: Store,
-    votes: DataFrame,
-    index: DataFrame,
-    k: int = 10,
-    weeks: int = 4,
-    every: str | None = None,
+    store: Store, votes: DataFrame, k: int = 10, weeks: int = 4, every: str | None = None
 ) -> StreamingQuery:
     """Publish the ``k`` most upvoted tags of each period of ``weeks`` weeks from a Monday.
 
@@ -43,9 +40,7 @@ def follow_trending_tags(
     """
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        upvotes = attribution.attribute_daily_tallies(
-            batch.where(f"vote_type = {UPVOTE}"), _entries_for(batch, index)
-        )
+        upvotes = attribution.attribute_daily_tallies(batch, _entries_for(tx, batch))
         weekly = add_up(
             upvotes.selectExpr("trunc(day, 'week') AS week", "explode(tags) AS tag", "cnt"),
             ["week", "tag"],
@@ -56,21 +51,32 @@ def follow_trending_tags(
         )
         _advance_board(tx, catalog.PERIOD_UPVOTES, catalog.TRENDING_TAGS, gains, k)
 
-    return follow(store, "trending_tags", votes, apply_batch, every)
+    return follow(store, "trending_tags", _upvotes(store, votes), apply_batch, every)
+
+
+def _upvotes(store: Store, votes: DataFrame) -> DataFrame:
+    if not store.snapshot().has(catalog.POST_INDEX):
+        raise ValueError("the store has no post index to credit votes by")
+    return votes.where(f"vote_type = {UPVOTE}")
 
 
-def _entries_for(votes: DataFrame, index: DataFrame) -> DataFrame:
-    """Narrow the index first, so that a small batch does not cause all of it to be shuffled."""
-    return select_by_key(index, votes.select("post_id"))
+def _entries_for(tx: Transaction, votes: DataFrame) -> DataFrame:
+    return tx.read(catalog.POST_INDEX, votes.select("post_id"))
 
 
 def _advance_board(tx: Transaction, totals: Table, board: Table, gains: DataFrame, k: int) -> None:
-    """Add ``gains`` to ``totals``, a table of group, member and count, and renew the board.
+    """Add ``gains`` to ``totals``, a table of group, member and count, and renew their groups.
 
     Counts only grow, so a member can be on the new board only if it was on the old one or has
     just gained. All other totals are neither summed nor ranked.
     """
     gained = tx.add(totals, gains)
     group, member, count = gained.columns
-    contenders = tx.read(totals, gained.drop(count).union(tx.read(board).select(group, member)))
-    tx.replace(board, top_k(contenders, [group], [f"{count} DESC", member], k))
+    leaders = tx.read(board, gained.select(group)).select(*gained.columns)
+    contenders = (
+        tx.read(totals, gained.drop(count))
+        .union(leaders)
+        .groupBy(group, member)
+        .agg(F.max(count).alias(count))
+    )
+    tx.add(board, top_k(contenders, [group], [f"{count} DESC", member], k))

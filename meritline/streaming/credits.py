@@ -12,7 +12,6 @@ from meritline.jobs.ledger import record_activity
 from meritline.operators import identity, parsing
 from meritline.operators.relational import lookup, union_all
 from meritline.sources import catalog
-from meritline.sources.scratch import materialize
 from meritline.sources.store import Store, Table, Transaction
 from meritline.streaming.runner import follow
 
@@ -70,17 +69,24 @@ def follow_scores(
     memberships: DataFrame,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep every resolved account's score at its user's newest snapshot, in any arrival order."""
-    holders = materialize(
-        identity.with_projects(accounts, memberships).select("account_id", "user_id", "n_projects")
-    )
+    """Keep every resolved account's score at its user's newest snapshot, in any arrival order.
+
+    The accounts and their projects are those given when the store is first followed.
+    """
     if not store.snapshot().has(catalog.ACCOUNT_SCORES):
+        holders = identity.with_projects(accounts, memberships)
         unseen = holders.selectExpr("*", "0 AS reputation", "NULL AS snapshot_at")
         store.add(catalog.ACCOUNT_SCORES, identity.contributor_score(unseen))
 
     def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        users = identity.current_users(batch, "reputation")
-        seen = lookup(holders, users.withColumnRenamed("loaded_at", "snapshot_at"), ["user_id"])
-        tx.add(catalog.ACCOUNT_SCORES, identity.contributor_score(seen))
+        stored = tx.read(catalog.ACCOUNT_SCORES, batch.select("user_id"))
+        newer = lookup(
+            stored.drop("reputation", "score"),
+            identity.current_users(batch, "reputation"),
+            ["user_id"],
+            where="snapshot_at IS NULL OR loaded_at > snapshot_at",
+        )
+        renewed = newer.drop("snapshot_at").withColumnRenamed("loaded_at", "snapshot_at")
+        tx.add(catalog.ACCOUNT_SCORES, identity.contributor_score(renewed))
 
     return follow(store, "scores", snapshots, apply_batch, every)

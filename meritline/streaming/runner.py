@@ -33,16 +33,11 @@ def follow(
     stream: DataFrame,
     apply_batch: Callable[[Transaction, DataFrame], object],
     every: str | None = None,
-    after_batch: Callable[[], object] = lambda: None,
 ) -> StreamingQuery:
-    """Start a query that runs ``apply_batch`` on each micro-batch inside a transaction.
+    """``start`` a query that runs ``apply_batch`` on each micro-batch inside a transaction.
 
     The batch's number is published with its changes, so a batch that Spark replays after a crash
-    is recognised and skipped. ``after_batch`` runs once the changes are safe, on replays too. The
-    checkpoint lies in the store under ``name``, so the two cannot be separated by accident.
-
-    The query looks for input at the interval ``every``, such as ``"5 minutes"``. Without one it
-    takes what is waiting and stops.
+    is recognised and skipped.
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
@@ -50,8 +45,22 @@ def follow(
             with store.transaction() as tx:
                 apply_batch(tx, batch)
                 tx.manifest.last_batches[name] = number
-        after_batch()
 
+    return start(store, name, stream, on_batch, every)
+
+
+def start(
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    on_batch: Callable[[DataFrame, int], None],
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start a query whose checkpoint lies in the store, so that the two cannot be separated.
+
+    It looks for input at the interval ``every``, such as ``"5 minutes"``. Without one it takes what
+    is waiting and stops.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)

@@ -114,6 +114,16 @@ def final_plan(result):
     return physical_plan(result)
 
 
+def records_read(spark, action):
+    """How many records Spark reads from files while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first, context.dagScheduler().nextStageId())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 @contextmanager
 def settings(spark, values):
     """Change session settings for the length of a block."""

@@ -19,7 +19,7 @@ def forum_of(spark, tmp_path):
 
 def credit(forum):
     """Rows of user, tag, questions, answers, accepted answers and upvotes."""
-    counts = topics.per_topic(*forum.all_credits).selectExpr("*", "q_up + a_up AS up")
+    counts = topics.per_topic(forum.all_credits).selectExpr("*", "q_up + a_up AS up")
     return rows(counts, "user_id", "tag", "questions", "answers", "accepted", "up")
 
 
@@ -72,6 +72,7 @@ def test_weighted_share_may_exceed_100_and_an_empty_population_gives_percentile_
 def test_ascii_labels_change_how_tags_look_but_never_merge_them(forum_of):
     account = {"account_id": "a", "created_at": moment(1), "forum_id": " 04 "}
     forum = forum_of([question(1, 4, "<café><café><caf>")], accounts=[account])
-    counts = materialize(topics.per_topic(*forum.all_credits))
-    (profile,) = profiles.user_profiles(forum.scored_accounts, counts, ascii_labels=True).collect()
+    counts = materialize(topics.per_topic(forum.all_credits))
+    accounts, histogram = forum.scored_accounts, topics.answer_histogram(counts)
+    (profile,) = profiles.user_profiles(accounts, counts, histogram, ascii_labels=True).collect()
     assert [tuple(entry) for entry in profile.topic_questions] == [("caf", 1), ("caf", 2)]

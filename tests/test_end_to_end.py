@@ -1,17 +1,19 @@
 """From dump files to profiles through the command line, against figures traced by hand."""
 
 import json
+import shutil
 
 import pytest
 
 from meritline import cli
-from meritline.jobs import loads, readback
+from meritline.jobs import ledger, loads, publishing, readback
 from meritline.operators import profiles, topics
 from meritline.plans.registry import REPORTS
 from meritline.sources import catalog
 from meritline.sources.store import Store
-from tests.sample_forum import ACCOUNTS, write_inboxes
-from tests.support import day, rows, write_dump, write_tables
+from meritline.streaming.ingest import ingest_incrementally
+from tests.sample_forum import ACCOUNTS, answered, row, voted, write_inboxes
+from tests.support import day, frame, rows, write_dump, write_tables
 
 
 def configure(folder):
@@ -40,6 +42,12 @@ def loaded(spark, root):
     return Store(spark, root / "store")
 
 
+@pytest.fixture
+def copy(spark, root, tmp_path):
+    """The loaded store, for a test that changes it."""
+    return Store(spark, shutil.copytree(root / "store", tmp_path / "copy"))
+
+
 def test_post_rollups(loaded):
     assert rows(loaded.read(catalog.DAILY_QUESTION_VIEWS)) == [(day(1), 4, 15), (day(4), -1, 7)]
     assert rows(loaded.read(catalog.DAILY_TAG_POSTS)) == [
@@ -63,7 +71,7 @@ def test_post_rollups(loaded):
 
 def test_vote_rollups(loaded):
     by_user = rows(loaded.read(catalog.DAILY_VOTES_BY_USER))
-    assert [row[-1] for row in by_user] == [1] * 15
+    assert [cnt for *_, cnt in by_user] == [1] * 15
     assert rows(loaded.read(catalog.DAILY_VOTES_BY_TAG)) == by_user
     assert {board: rows(loaded.read(t)) for board, t in catalog.VOTE_BOARD_TABLES.items()} == {
         "question_up": [("java", 4, 1), ("sql", 4, 1)],
@@ -125,22 +133,64 @@ def test_files_are_moved_and_a_second_load_finds_nothing(loaded, root):
     assert [path.name for path in (root / "posts_done").iterdir()] == ["posts.txt"]
     assert list((root / "votes").iterdir()) == []
     revision = loaded.snapshot().manifest.revision
-    config = loads.LoadConfig.from_file(loaded.spark, root / "load.toml")
-    assert loads.load_dumps(loaded, config.inputs(loaded.spark)) == 0
+    cli.main(["load", str(root / "load.toml")], loaded.spark)
     assert loaded.snapshot().manifest.revision == revision
 
 
 def test_following_the_dumps_gives_the_same_tables_as_loading_them(spark, loaded, tmp_path):
     cli.main(["follow", configure(tmp_path)], spark)
     streamed = Store(spark, tmp_path / "store")
-    for table in (*catalog.PUBLISHED, catalog.UNRESOLVED_LINKS, catalog.REJECTED_LINES):
+    others = (catalog.UNRESOLVED_LINKS, catalog.REJECTED_LINES, catalog.PROFILES)
+    for table in (*catalog.PUBLISHED, *others):
         assert rows(streamed.read(table)) == rows(loaded.read(table)), table.name
 
 
-def test_backfill_command_recounts_from_the_stored_votes(spark, loaded):
-    cli.main(["backfill", "--store", loaded.root, "2015-01-07", "2015-01-31"], spark)
-    expected = [row for row in rows(loaded.read(catalog.DAILY_VOTES_BY_USER)) if row[0] == day(7)]
-    assert rows(loaded.read(catalog.DAILY_VOTES_BY_MONTH)) == expected
+def test_a_batch_renews_only_the_profiles_that_it_can_affect(copy, tmp_path):
+    def renewed_by(kind, *lines):
+        renewed = []
+
+        def store_and_watch(tx, new_rows):
+            loads.store_rows(tx, new_rows)
+            renewed.extend(account for (account,) in rows(tx.added[catalog.PROFILES], "account_id"))
+
+        inbox = write_dump(tmp_path / kind, "later", lines, age=-1)
+        ingest_incrementally(copy, {kind: inbox}, store_and_watch).awaitTermination()
+        return renewed
+
+    assert renewed_by("users", row(Id=37, Reputation=5), row(Id=99)) == ["a4"]
+    assert renewed_by("committers", "cy\tCy C\tflink") == ["a3"]
+    assert renewed_by("votes", voted(20, 1)) == ["a3"]
+    # A user without an account answers thrice in java, and so passes those who drew votes there.
+    assert renewed_by("posts", *[answered(n, 2, 99) for n in (20, 21, 22)]) == ["a1", "a2"]
+    cards = profiles.summary_cards(copy.read(catalog.PROFILES))
+    assert rows(cards, "account_id", "score", "up", "top_percentile") == [
+        ("a1", 1200, 2, 50.0),
+        ("a2", 350, 4, 75.0),
+        ("a3", 110, 4, None),
+        ("a4", 5, 0, None),
+        ("a5", 0, 0, None),
+    ]
+
+
+def test_backfill_command_repairs_every_table_that_shows_the_days(spark, loaded, copy):
+    table = catalog.DAILY_VOTES_BY_USER
+    # Made-up damage: one vote lost, and five invented.
+    damage = [(day(7), 7, "java", 2, 2, -1), (day(9), 9, "sql", 2, 2, 5)]
+    with copy.transaction() as tx:
+        ledger.add_with_dependants(tx, table, frame(spark, table.schema, damage))
+        publishing.refresh_profiles(tx)
+    assert rows(copy.read(catalog.PROFILES), "up") != rows(loaded.read(catalog.PROFILES), "up")
+    cli.main(["backfill", "--store", copy.root, "2015-01-07", "2015-01-31"], spark)
+    for table in (*catalog.VOTE_ROLLUPS, catalog.PROFILES):
+        assert rows(copy.read(table)) == rows(loaded.read(table)), table.name
+
+
+def test_topic_command_lists_a_tag_in_each_table(spark, loaded, capsys):
+    cli.main(["topic", "--store", loaded.root, "sql", "SQL", "sql"], spark)
+    listed = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert {entry["tag"] for entry in listed} == {"sql"}
+    upvotes = [entry for entry in listed if entry["table_name"] == "tag_answer_upvotes"]
+    assert [(e["pos"], e["user_id"], e["cnt"]) for e in upvotes] == [(1, 7, 2), (2, 9, 1)]
 
 
 def test_report_commands(spark, root, capsys):

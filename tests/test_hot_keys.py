@@ -83,7 +83,7 @@ def test_top_k_never_sends_a_whole_group_to_one_task(spark, counts, k):
 
 
 def test_count_below_equals_comparing_every_pair(spark, counts):
-    population = frame(spark, "tag string, user_id bigint, cnt bigint", counts)
+    population = frame(spark, "tag string, cnt bigint, n int", [(t, c, 1) for t, _, c in counts])
     probes = [(tag, value) for tag in ("hot", "é", "unknown") for value in (0, 1, 2, 2, 5, 10)]
     placed = ranking.count_below(
         frame(spark, "tag string, cnt bigint", probes), population, ["tag"], "cnt"

@@ -9,6 +9,8 @@ from meritline.jobs.ledger import record_activity
 from meritline.operators import parsing
 from meritline.plans import audits_sql, credits_sql, rollups_sql
 from meritline.sources import catalog
+from meritline.sources.partitioning import Grain
+from meritline.sources.store import Store
 from tests.support import answer, assert_matches_sql, frame, question, rows, vote, write_tables
 from tests.tangled import tangled_activity
 
@@ -26,7 +28,8 @@ EXPECTED = {
 }
 
 
-def record(store, posts=None, votes=None, tables=catalog.ROLLUPS):
+def record(store, posts=None, votes=None, tables=catalog.ROLLUPS, show=()):
+    """Take in a batch, and return the rows that it added to the tables in ``show``."""
     if posts is not None:
         posts = parsing.with_tags(frame(store.spark, "forum_posts", posts))
         posts = catalog.with_history_version(posts)
@@ -34,9 +37,11 @@ def record(store, posts=None, votes=None, tables=catalog.ROLLUPS):
         votes = frame(store.spark, "forum_votes", votes)
     with store.transaction() as tx:
         record_activity(tx, posts, votes, tables)
+        return [rows(tx.added[table]) for table in show]
 
 
-def test_any_order_of_arrival_gives_the_tables_of_a_single_run(store, tmp_path):
+def test_any_order_of_arrival_gives_the_tables_of_a_single_run(spark, tmp_path):
+    store = Store(spark, tmp_path / "store", Grain(ids_per_range=3, max_ranges=3, name_buckets=2))
     chance = random.Random(11)
     posts, votes = tangled_activity(chance, 1500)
     everything = write_tables(tmp_path / "all", forum_posts=posts, forum_votes=votes)
@@ -48,22 +53,19 @@ def test_any_order_of_arrival_gives_the_tables_of_a_single_run(store, tmp_path):
     record(store, votes=votes[2::3])
     record(store, posts=posts[3::4])
     for table, sql in EXPECTED.items():
-        assert_matches_sql(store.read(table).drop("revision"), sql, everything)
+        assert_matches_sql(store.read(table), sql, everything)
     waiting = f"SELECT * EXCLUDE (loaded_at) FROM ({audits_sql.UNRESOLVED_REFERENCES})"
     assert_matches_sql(readback.unresolved_rows(store.snapshot()), waiting, everything)
 
 
-def test_a_batch_writes_only_what_it_changes(spark, store):
+def test_a_batch_writes_only_what_it_changes(store):
     table = catalog.DAILY_VOTES_BY_USER
     posts = [question(1, 4, "<old>"), answer(2, 7, 1), question(3, 4, "<other>"), answer(4, 7, 3)]
     record(store, posts, [vote(1, 2), vote(2, 4)], [table])
-    record(store, [question(1, 4, "<new>", load=2), posts[2]], tables=[table])
-
-    def newest_part(name):
-        return spark.read.parquet(f"{store.root}/{store.snapshot().manifest.parts[name][-1]}")
-
-    assert rows(newest_part(table.name), "user_id", "tag", "cnt") == [(7, "new", 1), (7, "old", -1)]
-    assert rows(newest_part("post_index"), "post_id") == [(1,), (2,)]
+    batch = [question(1, 4, "<new>", load=2), posts[2]]
+    votes, entries = record(store, batch, tables=[table], show=[table, catalog.POST_INDEX])
+    assert [(user, tag, cnt) for _, user, tag, *_, cnt in votes] == [(7, "new", 1), (7, "old", -1)]
+    assert [post_id for post_id, *_ in entries] == [1, 2]
 
 
 def test_the_choice_of_rollups_must_be_complete_and_cannot_change(store):

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from meritline.plans.registry import REPORTS
-from tests.support import final_plan, settings
+from meritline.sources import store
+from tests.support import final_plan, physical_plan, settings
 
 
 def plan_of(spark, data_dir, name):
@@ -14,8 +15,8 @@ def plan_of(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", ["parse_post_lines", "parse_vote_lines", "ingest_users"])
-def test_a_line_is_parsed_once_and_not_shuffled_afterwards(spark, tiny_dir, name):
-    plan = plan_of(spark, tiny_dir, name)
+def test_a_line_is_parsed_once_and_not_shuffled_afterwards(spark, data_dir, name):
+    plan = plan_of(spark, data_dir, name)
     assert plan.count("regexp_replace(line_text") == plan.count("from_xml(") == 1
     assert "Exchange" not in plan
 
@@ -42,3 +43,23 @@ def test_votes_are_counted_per_post_before_their_first_shuffle(spark, tiny_dir):
     plan = plan_of(spark, tiny_dir, "topic_vote_matrix")
     above_the_scan = plan[: plan.index("forum_votes.parquet")].rpartition("Exchange")[2]
     assert re.search(r"HashAggregate\(keys=\[post_id#\d+L\], functions=\[partial", above_the_scan)
+
+
+def test_totals_scan_the_posts_only_for_questions_and_for_everything(spark, tiny_dir):
+    assert plan_of(spark, tiny_dir, "user_totals").count("forum_posts.parquet") == 2
+
+
+def test_profiles_are_range_shuffled_once(spark, tiny_dir, monkeypatch):
+    plans, write = [], store.write_parquet
+
+    def watched(rows, *args):
+        plans.append(physical_plan(rows))
+        write(rows, *args)
+
+    monkeypatch.setattr(store, "write_parquet", watched)
+    REPORTS["build_user_profiles"](spark, tiny_dir)
+    assert [plan.count("rangepartitioning") for plan in plans] == [1]
+
+
+def test_tags_that_share_a_label_never_meet_in_a_window(spark, tiny_dir):
+    assert "Window" not in plan_of(spark, tiny_dir, "tag_labels")

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from meritline.sources.catalog import counts_add_up, newest_wins
-from meritline.sources.files import FileInfo
+from meritline.sources.partitioning import Grain, IdRange, NameBucket, Period
 from meritline.sources.store import Store, Table
-from tests.support import frame, rows, settings
+from tests.support import day, frame, records_read, rows, settings
 
-NAMES = Table("names", "id bigint, name string, version int", newest_wins("id"))
-COUNTS = Table("counts", "id bigint, cnt bigint", counts_add_up("id"))
+BY_ID = (IdRange("id"),)
+NAMES = Table("names", "id bigint, name string, version int", BY_ID, merge=newest_wins("id"))
+COUNTS = Table("counts", "id bigint, cnt bigint", BY_ID, merge=counts_add_up("id"))
 
 
 def add(store, table, *records):
@@ -21,7 +22,7 @@ def add(store, table, *records):
 def test_a_table_that_was_never_written_is_empty(store):
     assert store.read(NAMES).columns == ["id", "name", "version"]
     assert rows(store.read(NAMES)) == []
-    assert store.unused_parts() == []
+    assert store.unused_folders() == []
 
 
 def test_upsert_replaces_whole_rows_but_never_with_an_older_version(store):
@@ -47,7 +48,8 @@ def test_a_failed_transaction_leaves_all_tables_as_they_were(spark, store):
         tx.add(NAMES, failing)
     reopened = Store(spark, store.root)
     assert (rows(reopened.read(COUNTS)), rows(reopened.read(NAMES))) == ([(1, 1)], [])
-    assert [Path(part).parent.name for part in reopened.unused_parts()] == ["counts", "names"]
+    unused = {Path(folder) for folder in reopened.unused_folders()}
+    assert unused and unused == set(Path(store.root).glob("*/00000002-*"))
 
 
 def test_a_reader_keeps_its_snapshot(store):
@@ -63,14 +65,6 @@ def test_the_slower_of_two_writers_fails(spark, store):
     assert rows(store.read(COUNTS)) == [(1, 1)]
 
 
-def test_no_file_can_be_taken_in_twice(store):
-    file = FileInfo(modified_ms=1, name="a.xml", size=10)
-    with store.transaction() as tx:
-        tx.mark_done("posts", [file])
-    with pytest.raises(FileExistsError, match="a.xml"), store.transaction() as tx:
-        tx.mark_done("posts", [file])
-
-
 def test_a_reopened_store_finds_the_latest_revision(spark, store):
     for revision in range(1, 12):
         with store.transaction():
@@ -78,23 +72,65 @@ def test_a_reopened_store_finds_the_latest_revision(spark, store):
         assert Store(spark, store.root).snapshot().manifest.revision == revision
 
 
-def test_compaction_bounds_the_parts_and_spares_a_large_old_one(spark, tmp_path):
-    store = Store(spark, tmp_path, max_parts=3)
-    store.add(COUNTS, spark.range(20_000).selectExpr("id", "1 AS cnt"))
-    (base,) = store.snapshot().manifest.parts["counts"]
-    for _ in range(5):
-        add(store, COUNTS, (0, 1))
-    parts = store.snapshot().manifest.parts["counts"]
-    assert parts[0] == base and len(parts) <= 3
-    assert rows(store.read(COUNTS).where("cnt <> 1")) == [(0, 6)]
+def test_adding_rewrites_only_the_touched_partitions(spark, tmp_path):
+    Store(spark, tmp_path, Grain(ids_per_range=100)).add(
+        COUNTS, spark.range(1001).selectExpr("id", "1 AS cnt")
+    )
+    store = Store(spark, tmp_path)
+    before = set(store.snapshot().folders(COUNTS))
+    add(store, COUNTS, (250, 5), (1000, -1))
+    after = set(store.snapshot().folders(COUNTS))
+    assert [Path(folder).name for folder in sorted(before - after)] == ["part=10", "part=2"]
+    assert [Path(folder).name for folder in after - before] == ["part=2"]
+    assert store.unused_folders() == [f"{store.root}/{folder}" for folder in sorted(before - after)]
+    assert rows(store.read(COUNTS)) == [(n, 6 if n == 250 else 1) for n in range(1000)]
+
+
+def test_a_read_by_any_partition_column_skips_other_rows_after_many_additions(spark, tmp_path):
+    axes = (IdRange("id"), NameBucket("name"), Period("day"))
+    table = Table("events", "id bigint, name string, day date", axes)
+    store = Store(spark, tmp_path, Grain(ids_per_range=10, name_buckets=4))
+    events = [(n, f"n{m}", day(on)) for n in range(30) for m in range(20) for on in (1, 40, 70)]
+    for part in range(3):
+        add(store, table, *events[600 * part : 600 * (part + 1)], (None, None, None))
+    for at, column in enumerate(table.schema.split(", ")):
+        found = store.read(table, frame(spark, column, [(events[-1][at],)]))
+        assert records_read(spark, found.collect) < len(events) / 2
+        assert rows(found) == sorted(event for event in events if event[at] == events[-1][at])
+    assert store.read(table).count() == len(events) + 3
+
+
+def test_scattered_ids_make_a_bounded_number_of_partitions(spark, tmp_path):
+    store = Store(spark, tmp_path, Grain(max_ranges=5))
+    store.add(COUNTS, spark.range(500).selectExpr("xxhash64(id) AS id", "1 AS cnt"))
+    assert len(store.snapshot().folders(COUNTS)) == 5
+
+
+def test_added_groups_displace_stored_ones(store):
+    table = Table("groups", "id bigint, member string", BY_ID, replace_by=("id",))
+    add(store, table, (1, "a"), (1, "b"), (2, "c"))
+    add(store, table, (1, "d"))
+    assert rows(store.read(table)) == [(1, "d"), (2, "c")]
+
+
+def test_a_log_keeps_every_row_while_the_manifest_stays_as_small(store):
+    log = Table("log", "id bigint")
+    for n in range(4):
+        add(store, log, (n,), (n,))
+    assert rows(store.read(log)) == [(n // 2,) for n in range(8)]
+    assert store.unused_folders() == []
+    assert len({path.stat().st_size for path in Path(store.root).glob("_manifests/*.json")}) == 1
 
 
 def test_layout_sorts_rows_and_cuts_a_hot_key_over_files(spark, store):
-    table = Table("by_user", "user_id bigint, n bigint", layout=("user_id", "n DESC"))
-    hot = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS user_id", "id AS n")
+    table = Table("by_user", "id bigint, n bigint", BY_ID, layout=("id", "n DESC"))
+    hot = spark.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS id", "id AS n")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        store.add(table, hot)
-    files = [pq.read_table(f).to_pylist() for f in sorted(Path(store.root).rglob("*.parquet"))]
-    stored = [(row["user_id"], -row["n"]) for file in files for row in file]
-    assert stored == sorted(stored)
-    assert sum(file[0]["user_id"] == 0 for file in files) > 1
+        store.add(table, hot.where("n % 2 = 0"))
+        store.add(table, hot.where("n % 2 = 1"))
+    (folder,) = store.snapshot().folders(table)
+    paths = sorted(Path(store.root, folder).glob("*.parquet"))
+    files = [pq.read_table(path).to_pylist() for path in paths]
+    stored = [(row["id"], -row["n"]) for file in files for row in file]
+    assert len(stored) == 9_000 and stored == sorted(stored)
+    assert sum(file[0]["id"] == 0 for file in files) > 1

@@ -1,6 +1,7 @@
 """Streams across restarts, replays, failures and late input."""
 
 import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,6 @@ from pyspark.errors import StreamingQueryException
 from meritline.jobs import loads
 from meritline.operators import attribution, identity, parsing
 from meritline.sources import catalog
-from meritline.sources.scratch import materialize
 from meritline.sources.store import Store
 from meritline.sources.tables import SCHEMAS
 from meritline.streaming import boards, credits, ingest
@@ -55,11 +55,11 @@ def votes(spark, tmp_path):
     return Feed(spark, tmp_path, "forum_votes")
 
 
-@pytest.fixture(scope="module")
-def index(spark):
+@pytest.fixture
+def index(spark, store):
     posts = [question(1, 4, "<a>"), answer(2, 7, 1), answer(3, 9, 1), question(4, 4, "<b>")]
     versioned = catalog.with_history_version(parsing.with_tags(frame(spark, "forum_posts", posts)))
-    return materialize(attribution.post_index(versioned))
+    store.add(catalog.POST_INDEX, attribution.post_index(versioned))
 
 
 def test_votes_wait_for_their_post_and_then_follow_it(spark, store, tmp_path, votes, monkeypatch):
@@ -90,7 +90,7 @@ def test_each_vote_is_tallied_once_by_its_latest_delivery(store, votes, monkeypa
 
 def test_votes_received_off_the_board_still_count(store, votes, index, monkeypatch):
     def start():
-        return boards.follow_tag_leaderboard(store, votes.stream(), index, k=1)
+        return boards.follow_tag_leaderboard(store, votes.stream(), k=1)
 
     votes.land(*[vote(1, 2)] * 3, *[vote(2, 3)] * 2, vote(3, 1))
     run_with_replay(start, monkeypatch)
@@ -106,7 +106,7 @@ def test_late_votes_revise_the_periods_of_their_own_day(store, votes, index, mon
     votes.land(vote(1, 1, on=monday))
     votes.land(vote(2, 4, on=sunday), vote(3, 4, on=sunday))
     run_with_replay(
-        lambda: boards.follow_trending_tags(store, votes.stream(), index, k=1, weeks=2), monkeypatch
+        lambda: boards.follow_trending_tags(store, votes.stream(), k=1, weeks=2), monkeypatch
     )
     assert rows(store.read(catalog.TRENDING_TAGS)) == [
         (day(monday - 14), 1, "b", 2),
@@ -119,9 +119,12 @@ def test_a_stale_snapshot_never_changes_a_score(spark, store, tmp_path):
     snapshots = Feed(spark, tmp_path, "forum_users")
     accounts = identity.resolve_accounts(frame(spark, "accounts", ACCOUNTS[:2]))
     members = frame(spark, "project_members", [("bob", "kafka")])
+    written = []
     for reputation, load in ((50, 2), (80, 1)):
         snapshots.land({"user_id": 9, "reputation": reputation, "loaded_at": moment(load)})
         credits.follow_scores(store, snapshots.stream(), accounts, members).awaitTermination()
+        written.append(store.snapshot().folders(catalog.ACCOUNT_SCORES))
+    assert written[0] == written[1]
     scores = store.read(catalog.ACCOUNT_SCORES).selectExpr(
         "account_id", "score", "bigint(snapshot_at)"
     )
@@ -159,6 +162,40 @@ def test_a_vote_file_moves_only_after_its_rows_are_stored(store, tmp_path, monke
     ]
 
 
+def test_a_new_file_under_an_archived_name_is_taken_once(store, tmp_path, monkeypatch):
+    def start():
+        return ingest.follow_vote_dumps(store, str(tmp_path / "in"))
+
+    write_dump(tmp_path / "in", "Votes +é.xml", [], age=2)
+    start().awaitTermination()
+    write_dump(tmp_path / "in", "Votes +é.xml", [voted(1, 1)], age=1)
+    write_dump(tmp_path / "in", "other", [voted(4, 1)], age=1)
+    start().awaitTermination()
+    write_dump(tmp_path / "in", "Votes +é.xml", [voted(2, 1), voted(3, 1)])
+    run_with_replay(start, monkeypatch)
+    report = ingest.vote_file_report(store, str(tmp_path / "in"))
+    expected = [("Votes +é.xml", 3, True), ("other", 1, True)]
+    assert rows(report, "file_name", "n_votes", "archived") == expected
+    assert len(list((tmp_path / "in_done").iterdir())) == 4
+
+
+def test_a_running_stream_notices_a_reused_name_and_writes_nothing_while_idle(store, tmp_path):
+    inbox = tmp_path / "in"
+    inbox.mkdir()
+    query = ingest.follow_vote_dumps(store, str(inbox), every="1 second")
+    try:
+        for vote_id in 1, 2:
+            write_dump(inbox, "_upload", [voted(vote_id, 1)], age=-vote_id)
+            landed, deadline = (inbox / "_upload").rename(inbox / "Votes.xml"), time.time() + 120
+            while landed.exists() and time.time() < deadline:
+                query.awaitTermination(0.2)
+        query.awaitTermination(2)
+    finally:
+        query.stop()
+    assert rows(store.read(catalog.INGESTED_VOTES), "vote_id") == [(1,), (2,)]
+    assert store.snapshot().manifest.revision == 2
+
+
 def test_a_batch_can_be_replayed_after_its_files_have_moved(store, tmp_path, monkeypatch):
     inbox = write_dump(tmp_path / "in", "a", [voted(1, 1)])
     archive = ingest.Inbox.archive
@@ -179,7 +216,7 @@ def test_a_stream_and_a_batch_load_skip_each_others_files(store, tmp_path):
     inbox = write_dump(tmp_path / "in", "a", [row(Id=1), row(Id="x")])
     loads.load_dumps(store, {"users": inbox})
     write_dump(tmp_path / "in", "b", [row(Id=2)])
-    ingest.ingest_incrementally(store, "users", inbox).awaitTermination()
+    ingest.ingest_incrementally(store, {"users": inbox}).awaitTermination()
     assert loads.load_dumps(store, {"users": inbox}) == 0
     assert rows(store.read(catalog.USERS), "user_id") == [(1,), (2,)]
     assert store.read(catalog.REJECTED_LINES).count() == 1
