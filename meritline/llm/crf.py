@@ -52,7 +52,7 @@ def fit_crf(
     may_follow: np.ndarray,
     may_start: np.ndarray,
     l2: float = 0.05,
-    rounds: int = 80,
+    epochs: int = 80,
     step_size: float = 0.25,
 ) -> Crf:
     """Maximise the penalised conditional likelihood of ``states``, with full-batch Adam.
@@ -75,7 +75,7 @@ def fit_crf(
             np.where(may_start, initial, forbidden),
         )
 
-    for done in range(1, rounds + 1):
+    for done in range(1, epochs + 1):
         gradients = _likelihood_gradient(model(np.float64), batch, truth)
         for weight, mean, square, gradient in zip(weights, means, squares, gradients):
             gradient = gradient - l2 * weight

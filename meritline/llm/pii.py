@@ -56,7 +56,7 @@ def fit_tagger(
 ) -> Tagger:
     """Learn from ``examples (text, spans)``, whose spans are ``(kind, start, end)`` in code points.
 
-    The fit runs on the driver, on at most ``max_training_rows`` distinct examples chosen by hash.
+    The fit collects at most ``max_training_rows`` distinct examples chosen by hash.
     Examples are meant to be sentences, and one longer than ``max_example_chars`` is not used. Null
     spans mean plain text. Without examples the tagger finds nothing, and the patterns work alone.
     """

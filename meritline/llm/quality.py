@@ -49,7 +49,7 @@ def fit_quality_forest(
     """Learn from ``labels (doc_id, quality)``, where 1 is good and 0 is bad.
 
     At most ``max_training_rows`` labelled ids are used, chosen by hash, so the fit is the same
-    however the tables are partitioned. Only their features reach the driver. ``directions`` names
+    however the tables are partitioned. Only their features are collected. ``directions`` names
     the features in which the score must be monotonic.
 
     Null labels and ids are ignored, the worst label of an id counts, and one of its texts. With no

@@ -20,7 +20,7 @@ from meritline.operators.relational import lookup, salted_lookup
 from meritline.sources.scratch import materialize
 
 # Common public suffixes of more than one label. Pass a fuller list where it matters.
-LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "org.uk")
+LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "org.uk")
 
 # A prior is worth at least one labelled page, and never so many that a host cannot outweigh it.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 1.0, 200.0
@@ -43,14 +43,14 @@ def judge_urls(
     confidence: float = 0.95,
     long_suffixes: Sequence[str] = LONG_SUFFIXES,
 ) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound`` by ``url``.
+    """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound``.
 
     The longest fitting rule decides; of two as long, the one with the longer host, and then the
     first. Without one, a page is blocked if its host's share of bad pages is above
     ``max_bad_rate`` with the given ``confidence``, as learned from ``outcomes (url, bad)``. A host
     without outcomes has the prior of its domain or suffix.
 
-    The host follows the first ``://`` and has A-Z lower-cased. A null URL, or one without ``://``,
+    The host follows the first ``://`` of ``url``, with A-Z lower-cased. A null URL, or one without,
     has an empty host and path, is nobody's evidence, and has the overall prior. Null outcomes are
     ignored and repeated ones count again. Every page gives one row; its columns are kept unless
     they are replaced.

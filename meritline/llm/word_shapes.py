@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from meritline.llm import arrays
 from meritline.llm.words import WHITE_SPACE
 
 # Words of up to eight letters that often stand beside personal data. Each is a shape of its own.

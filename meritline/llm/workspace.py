@@ -16,8 +16,8 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def working_tables(spark: SparkSession) -> Iterator[TemporaryTables]:
     """``temporary_tables``, with each step's shuffle files released once its table is written.
 
-    Spark would keep them until the driver happens to collect garbage, so that the executors' disks
-    would have to hold all steps at once.
+    Spark would keep them until the application happens to collect garbage, so that the executors'
+    disks would have to hold all steps at once.
     """
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, True)

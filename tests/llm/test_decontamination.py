@@ -58,7 +58,8 @@ def test_all_maximal_matches_and_the_words_that_they_cover(spark, benchmark_byte
     chance = random.Random(9)
 
     def babble(length):
-        return "".join(chance.choice("aAb") + chance.choice([" ", ", ", "_\n"]) for _ in range(length))
+        gaps = chance.choices([" ", ", ", "_\n"], k=length)
+        return "".join(chance.choice("aAb") + gap for gap in gaps)
 
     items = [*enumerate(map(babble, [3, 5, 6, 7, 12, 25])), (6, "a " * 20), (7, "ONE"), (7, "ONE")]
     items += [(8, None), (9, "?!"), (10, "long7917 long7918 long0"), (10, "çödé 😀")]

@@ -120,7 +120,7 @@ def test_empty_tables(spark):
     model = train_ngram_model(nothing)
     assert rows(score_documents(nothing, model)) == []
     assert rows(score_documents(one, model), "n_tokens", "score") == [(3, 0)]
-    assert rows(unigram_scores(one, nothing), "n_known", "train_tokens", "base_score") == [(0, 0, 0)]
+    assert rows(unigram_scores(one, nothing).drop("document")) == [(0, 0, 0)]
 
 
 def test_the_model_beats_unigrams_on_held_out_documents(spark, tiny_dir):

@@ -37,7 +37,7 @@ def tangled_corpus():
             lines.append(edited(chance, original, chance.randint(0, length // 7)))
             lines.append(lines[-1][: length - chance.randint(0, length // 4)])
     lines += [["All", "rights", "reserved"]] * 300
-    lines += [[*"page generated by our own content system at time".split(), str(n)] for n in range(99)]
+    lines += [f"page generated by our own content system at time {n}".split() for n in range(99)]
     chance.shuffle(lines)
     texts = [chance.choice([" ", " ", "\t", "  ", " \r"]).join(line) for line in lines]
     return [(n, "\n".join(texts[n::150])) for n in range(150)] + ODD_ROWS

@@ -75,7 +75,8 @@ def test_hot_groups_and_odd_rows_are_all_placed_and_fill_well(spark):
 
 def test_copies_share_a_cluster_and_empty_texts_have_an_end_token(spark):
     docs = documents(spark, ODD_ROWS).selectExpr("*", "string(NULL) AS source", "0 AS n_tokens")
-    measured = {row.doc_id: row for row in measure_for_packing(docs, queries.word_encoder()).collect()}
+    sizes = measure_for_packing(docs, queries.word_encoder())
+    measured = {row.doc_id: row for row in sizes.collect()}
     assert [measured[n][2:] for n in (9001, 9002, 9003)] == [(1, None)] * 3
     assert measured[9004].cluster_id == measured[9005].cluster_id != measured[9007].cluster_id
 

@@ -14,7 +14,14 @@ from meritline.llm.quality import (
     judge_quality,
     keep_good_documents,
 )
-from tests.llm.corpus import ODD_ROWS, documents, in_order, sentence, with_clashing_columns, words_of
+from tests.llm.corpus import (
+    ODD_ROWS,
+    documents,
+    in_order,
+    sentence,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import frame, rows
 
 LABELS = "doc_id bigint, quality int"
@@ -90,10 +97,8 @@ def test_odd_labels_give_one_fit_however_they_are_partitioned(spark):
     chance = random.Random(5)
     records = [(n, (" " if n % 2 else " ### ").join(sentence(chance, 30))) for n in range(80)]
     labels = [(n, n % 2) for n in range(80)] + [(1, 0), (2, None), (None, 1), (9007, 1), (9001, 0)]
-    forests = [
-        fit_quality_forest(documents(spark, records + ODD_ROWS, n), frame(spark, LABELS, labels), 60)
-        for n in (1, 5)
-    ]
+    docs, table = documents(spark, records + ODD_ROWS), frame(spark, LABELS, labels)
+    forests = [fit_quality_forest(docs.repartition(n), table, max_training_rows=60) for n in (1, 5)]
     assert list(forests[0].value) == list(forests[1].value)
     kept = keep_good_documents(documents(spark, records[2:]), QualityRules(forests[0]))
     assert rows(kept) == records[3::2]
