@@ -22,7 +22,7 @@ def find_communities(edges: DataFrame) -> DataFrame:
     """The ``degree`` and ``community`` of each ``node`` of the edges ``(a, b, weight)``.
 
     Each node first joins its strongest neighbour. Then communities merge, many into one at a time,
-    for as long as that raises modularity, and the graph is contracted after every round. Only
+    for as long as that raises modularity, and the graph is contracted after every pass. Only
     linked groups ever join, so every community is connected, and nothing is random. A community is
     named after its least node.
     """
@@ -70,9 +70,7 @@ def _mergers(arcs: DataFrame, total: int, keep: Materialize) -> DataFrame:
     tranches = (
         applicants.groupBy("partner", "tranche")
         .agg(F.expr("sum(volume) AS joining"), F.expr("min(community) AS least"))
-        .selectExpr(
-            "partner", "tranche", f"sum(joining) {in_turn} AS joined", f"first(least) {in_turn} head"
-        )
+        .selectExpr("*", f"sum(joining) {in_turn} AS joined", f"first(least) {in_turn} AS head")
     )
     return (
         lookup(applicants, tranches, ["partner", "tranche"])
@@ -82,7 +80,7 @@ def _mergers(arcs: DataFrame, total: int, keep: Materialize) -> DataFrame:
 
 
 def _best_partners(arcs: DataFrame, total: int) -> DataFrame:
-    """Each community that can gain modularity, with its ``volume``, best ``partner`` and ``gain``."""
+    """The ``volume``, best ``partner`` and ``gain`` of each community that can gain at all."""
     volumes = add_up(arcs.selectExpr("community", "double(weight) AS volume"), ["community"])
     between = lookup(arcs.where("community <> partner"), volumes, ["community"])
     return (

@@ -22,7 +22,7 @@ from meritline.sources.scratch import (
 def connected_components(edges: DataFrame, keep: Materialize = materialize) -> DataFrame:
     """Give each ``node`` on the edges ``(a, b)`` its ``component``: the least node it can reach.
 
-    The result is written with ``keep``. Each round's tables are removed once they are superseded.
+    The result is written with ``keep``. Each step's tables are removed once they are superseded.
     """
     with temporary_tables(edges.sparkSession) as for_now:
         while True:

@@ -50,10 +50,9 @@ def refresh_profiles(tx: Transaction) -> None:
     if not tx.has(catalog.ACCOUNTS):
         return
     users = [tx.added[catalog.USERS]] if catalog.USERS in tx.added else []
-    if daily := {table: tx.added[table] for table in catalog.DAILY_CREDIT if table in tx.added}:
-        unchanged = {table: tx.read(table).limit(0) for table in catalog.DAILY_CREDIT - daily.keys()}
-        changes = readback.sum_daily_credit(daily | unchanged)
-        users += _update_topic_counts(tx, changes)
+    if tx.added.keys() & catalog.DAILY_CREDIT:
+        daily = {table: tx.changes(table) for table in catalog.DAILY_CREDIT}
+        users += _update_topic_counts(tx, readback.sum_daily_credit(daily))
 
     keys = []
     if users:
@@ -74,7 +73,8 @@ def _update_topic_counts(tx: Transaction, changes: DataFrame) -> list[DataFrame]
         for state in (tx.store.snapshot(), tx)
     )
     shifted = tx.add(catalog.ANSWER_HISTOGRAM, after.union(negate(before, "n")))
-    return [changes, tx.read(catalog.TOPIC_COUNTS, shifted.select("tag")).where("a_up + a_down > 0")]
+    in_shifted_topics = tx.read(catalog.TOPIC_COUNTS, shifted.select("tag"))
+    return [changes, in_shifted_topics.where("a_up + a_down > 0")]
 
 
 def _profiles_of(tx: Transaction, accounts: DataFrame) -> DataFrame:

@@ -130,6 +130,10 @@ class Transaction(Snapshot):
             self.added[table] = self._scan(table, self._write(table, rows))
         return self.added[table]
 
+    def changes(self, table: Table) -> DataFrame:
+        """The rows last added to the table in this transaction, which may be none."""
+        return self.added[table] if table in self.added else self._scan(table, [])
+
     def replace(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> None:
         """Put the rows in place of a whole partitioned table.
 

@@ -105,14 +105,14 @@ def test_tight_pairs_merge_into_their_cliques(spark):
     ]
 
 
-def test_a_hub_with_many_spokes_settles_in_a_few_rounds(spark, monkeypatch):
-    rounds, mergers = [], communities._mergers
-    monkeypatch.setattr(communities, "_mergers", lambda *args: rounds.append(1) or mergers(*args))
+def test_a_hub_with_many_spokes_settles_in_a_few_passes(spark, monkeypatch):
+    passes, mergers = [], communities._mergers
+    monkeypatch.setattr(communities, "_mergers", lambda *args: passes.append(1) or mergers(*args))
     pairs = [(2 * n, 2 * n + 1, 3) for n in range(201)]
     edges = pairs + [(0, 2 * n, 2) for n in range(1, 201)]
     found = find_communities(frame(spark, f"{EDGES}, weight bigint", edges))
     community = dict(rows(found, "node", "community"))
-    assert len(rounds) <= 5
+    assert len(passes) <= 5
     best = max(
         modularity(edges, {node: node // 2 * (node // 2 > joined) for node in community})
         for joined in range(201)

@@ -33,4 +33,4 @@ def test_temporary_tables_leave_everything_else_in_place(spark, tmp_path, monkey
 def test_an_iteration_leaves_nothing_but_its_result(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "_shared_root", lambda _: str(tmp_path))
     found = connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
-    assert sorted(path.as_uri() for path in tmp_path.rglob("*.parquet")) == sorted(found.inputFiles())
+    assert {path.as_uri() for path in tmp_path.rglob("*.parquet")} == set(found.inputFiles())

@@ -44,7 +44,10 @@ def test_a_leader_may_rise_from_beyond_tenth_place_but_not_across_a_gap(report):
 
 
 def test_an_answer_sees_only_snapshots_from_before_its_day(report):
-    snapshots = [{"user_id": 7, "reputation": r, "loaded_at": moment(n)} for n, r in ((1, 50), (9, 5))]
+    snapshots = [
+        {"user_id": 7, "reputation": 50, "loaded_at": moment(1)},
+        {"user_id": 7, "reputation": 5, "loaded_at": moment(9)},
+    ]
     first_load = 367
     answers = [answer(10 + n, 7, 1, on=first_load + n) for n in (0, 1, 8, 9)]
     posts = [question(1, 4, "<a>"), *answers, answer(30, 8, 1), answer(31, -1, 1)]
