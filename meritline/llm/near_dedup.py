@@ -27,8 +27,9 @@ from meritline.llm import arrays
 from meritline.llm.blocks import Columns, annotate, map_partitions
 from meritline.llm.prefix_filter import Jaccard, candidate_pairs
 from meritline.llm.words import shingle_sets
-from meritline.operators.relational import lookup, select_by_key
-from meritline.sources.scratch import Materialize, materialize, temporary_tables
+from meritline.llm.workspace import working_tables
+from meritline.operators.relational import lookup, never_broadcast
+from meritline.sources.scratch import Materialize, materialize
 
 _DIGIT = np.dtype(np.uint16)
 
@@ -65,7 +66,7 @@ def near_duplicate_groups(
     """
     jaccard = Jaccard(threshold)
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    with temporary_tables(docs.sparkSession) as keep:
+    with working_tables(docs.sparkSession) as keep:
         signed = keep(
             annotate(
                 docs,
@@ -81,10 +82,10 @@ def near_duplicate_groups(
         pairs = keep(_forest_pairs(members, forest, jaccard))
 
         compared = pairs.selectExpr("explode(array(a, b)) AS doc_id")
-        compared = compared.union(members.where("in_crowd").select("node"))
+        compared = compared.union(members.where("in_crowd").select("node")).distinct()
         sets = keep(
             annotate(
-                select_by_key(docs, compared),
+                lookup(docs, never_broadcast(compared), ["doc_id"], "left_semi"),
                 partial(_shingles, shingle_words),
                 "shingles array<long>",
                 ["doc_id"],
