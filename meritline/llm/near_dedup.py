@@ -32,6 +32,8 @@ from meritline.operators.relational import lookup, never_broadcast
 from meritline.sources.scratch import Materialize, materialize
 
 _DIGIT = np.dtype(np.uint16)
+# The parity of a set's shingles in each of 512 classes, which bounds how much two sets differ.
+_BITMAP = [f"bitmap_{word}" for word in range(8)]
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def near_duplicate_groups(
             annotate(
                 lookup(docs, never_broadcast(compared), ["doc_id"], "left_semi"),
                 partial(_shingles, shingle_words),
-                "shingles array<long>",
+                ", ".join(["shingles array<long>", *[f"{word} long" for word in _BITMAP]]),
                 ["doc_id"],
             ).withColumnRenamed("doc_id", "node")
         )
@@ -138,7 +140,11 @@ def _sign(forest: LshForest, shingle_words: int, texts: pa.Array) -> Columns:
 
 def _shingles(shingle_words: int, texts: pa.Array) -> Columns:
     shingles, offsets = shingle_sets(texts, shingle_words)
-    return {"shingles": arrays.lists(shingles.view(np.int64), offsets)}
+    bitmap = np.zeros((len(_BITMAP), len(texts)), np.uint64)
+    word, bit = (shingles >> 6) % len(_BITMAP), np.uint64(1) << (shingles & 63)
+    np.bitwise_xor.at(bitmap, (word, arrays.owners(offsets)), bit)
+    sets = arrays.lists(shingles.view(np.int64), offsets)
+    return dict(zip(_BITMAP, bitmap.view(np.int64)), shingles=sets)
 
 
 def _region_members(nodes: DataFrame, forest: LshForest) -> DataFrame:
@@ -169,8 +175,9 @@ def _region(depth: int | str):
 
 def _forest_pairs(members: DataFrame, forest: LshForest, jaccard: Jaccard) -> DataFrame:
     crowded = F.col("population") > forest.region_size
-    neighbour = F.struct("node", "size", "label", "in_crowd")
-    earlier = Window.partitionBy("root").orderBy("label", "node").rowsBetween(-forest.region_size, -1)
+    neighbour = F.struct("node", "size", "in_crowd")
+    in_order = Window.partitionBy("root").orderBy("label", "node")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     sparse = (
         members.where(~crowded)
         .withColumn("others", F.collect_list(neighbour).over(earlier))
@@ -252,14 +259,12 @@ def _links_between_groups(
     if open_nodes.isEmpty():
         return open_nodes
 
-    tokens = lookup(sets, open_nodes, ["node"]).selectExpr(
-        "node AS set_id",
-        "component",
-        "size(shingles) AS size",
-        "hash(shingles) AS variant",
-        "shingles",
+    # The bitmap's hash tells apart the texts of an id that has several.
+    open_sets = lookup(sets, open_nodes, ["node"]).withColumn("variant", F.hash(*_BITMAP))
+    open_sets = open_sets.withColumnRenamed("node", "set_id")
+    tokens = open_sets.selectExpr(
+        "set_id", "variant", "component", "size(shingles) AS size", "explode(shingles) AS token"
     )
-    tokens = tokens.withColumn("token", F.explode("shingles")).drop("shingles")
     # The group with most of a shingle's occurrences is settled there: it has no link to find in
     # itself, and the others probe it.
     shared = (
@@ -276,12 +281,14 @@ def _links_between_groups(
     from_the_end = Window.partitionBy("set_id", "variant").orderBy(
         F.desc("frequency"), F.desc("token")
     )
-    entries = keep(
+    prefixes = (
         lookup(tokens, shared, ["token"])
         .withColumn("position", F.col("size") - F.dense_rank().over(from_the_end))
         .where(f"position < {jaccard.prefix_length('size')}")
-        .selectExpr(
-            "set_id", "size", "position", "token", "component", "component = main_component settled"
-        )
+        .withColumn("settled", F.expr("component = main_component"))
     )
-    return _confirmed(candidate_pairs(entries, jaccard, "x.component != y.component"), sets, jaccard)
+    bitmaps = open_sets.select("set_id", "variant", *_BITMAP).distinct()
+    entries = keep(lookup(prefixes, bitmaps, ["set_id", "variant"]))
+    alike = jaccard.bitmaps_allow(*[f"x.{word} ^ y.{word}" for word in _BITMAP])
+    candidates = candidate_pairs(entries, jaccard, f"x.component != y.component AND {alike}")
+    return _confirmed(candidates, sets, jaccard)

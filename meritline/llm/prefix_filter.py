@@ -32,6 +32,15 @@ class Jaccard:
         """The length filter: whether two sets of these sizes can be similar at all."""
         return self.reached_by(f"least({size}, {other_size})", size, other_size)
 
+    def bitmaps_allow(self, *differences: str) -> str:
+        """The bitmap filter of Sandes, Teodoro and Melo (2020), for the sets ``x`` and ``y``.
+
+        Each token flips one bit of its set's bitmap, so every bit in which two bitmaps differ
+        stands for a token that only one of the sets has. ``differences`` are those bits, by words.
+        """
+        differing = " + ".join(f"bit_count({bits})" for bits in differences)
+        return self.reached_by(f"((x.size + y.size - ({differing})) div 2)", "x.size", "y.size")
+
     def prefix_length(self, size: str) -> str:
         """How many of a set's first tokens ``candidate_pairs`` needs."""
         may_miss = f"{self._q - self._p}L * {size} div {self._q}"
