@@ -4,30 +4,35 @@ Everything here is built-in DataFrame functions.
 
 1. Count all tokens, to order them by rarity.
 2. Reduce the lines to their distinct token sets, each with its first place and its rarest tokens.
-3. Compare each large family of look-alike sets with its earliest member. Those that match are
-   settled, since one earlier match is enough; otherwise a family would be joined with itself.
+3. Compare all sets with a few *pivots* from each large family of look-alike lines. A set that
+   matches an earlier pivot is settled; otherwise a family would be joined with itself.
 4. Find the candidates of all other sets with prefix, positional, length and bitmap filters.
 5. Verify the candidates on their whole sets, and rebuild the texts from the lines that stay.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritline.llm.columns import document_key, quoted
 from meritline.llm.prefix_filter import Jaccard, candidate_pairs
 from meritline.llm.workspace import working_tables
-from meritline.operators.relational import lookup
-from meritline.sources.scratch import Materialize, materialize
+from meritline.operators.relational import lookup, never_broadcast
+from meritline.sources.scratch import Materialize, materialize, materialize_and_measure
+
+# Up to this many prefix tokens of pivots, some 50 MB, are broadcast. More are joined by a shuffle.
+_BROADCAST_ENTRIES = 500_000
 
 
 def remove_similar_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     min_tokens: int = 1,
-    rarity_slots: int = 2**16,
-    large_family: int = 16,
+    rarity_bits: int = 16,
+    large_family: int = 32,
 ) -> DataFrame:
     """Drop each line whose token set has a Jaccard similarity of ``threshold`` to an earlier one.
 
@@ -40,17 +45,18 @@ def remove_similar_lines(
     leave it empty. A null text stays null. Null ids come first, rows with one id are ordered by a
     hash of their text, and rows that repeat both id and text are treated alike, as one document.
 
-    Tokens are counted in ``rarity_slots`` hash slots, which bounds the table that every task gets.
-    More slots tell rare tokens apart better, which pays on a large corpus. ``large_family`` is the
-    size from which look-alike sets are settled early. Both only decide how much is compared.
+    Tokens are counted by the first ``rarity_bits`` of their hash, which bounds the table that every
+    task gets. More bits tell rare tokens apart better, which pays on a large corpus. A family has
+    pivots from ``large_family`` lines on. Both settings only decide how much is compared.
     """
     jaccard, min_tokens = Jaccard(threshold), max(min_tokens, 1)
     slots = ["text" if name == "text" else f"column_{n}" for n, name in enumerate(docs.columns)]
     rows = docs.select(document_key(), *map(quoted, docs.columns)).toDF("document", *slots)
     with working_tables(docs.sparkSession) as keep:
-        sets = keep(_distinct_sets(rows, _rarities(rows, rarity_slots), rarity_slots, jaccard))
+        sets = keep(_distinct_sets(rows, _ranking(rows, rarity_bits), jaccard))
         sets = sets.where(f"size >= {min_tokens}")
-        settled = _later_matches(_family_pairs(sets, large_family, keep), sets, rows, jaccard, keep)
+        near_pivots = _pivot_pairs(sets, large_family, jaccard, keep)
+        settled = _later_matches(near_pivots, sets, rows, jaccard, keep)
         matched = _later_matches(_candidates(sets, settled, jaccard), sets, rows, jaccard, keep)
         staying = materialize(
             sets.join(settled.union(matched), "set_id", "left_anti")
@@ -79,35 +85,39 @@ def _token_set(line: Column) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _slot(token: Column, slots: int) -> Column:
-    return F.pmod(token, F.lit(slots)).cast("int")
+def _ranking(rows: DataFrame, bits: int) -> Callable[[Column], Column]:
+    """A one-to-one renumbering of token hashes after which rarer tokens sort first.
 
+    It replaces a hash's first bits, its slot, by the place of that slot in the order of counts.
+    """
 
-def _rarities(rows: DataFrame, slots: int) -> Column:
-    """A constant array with the logarithm of each slot's count, in the top byte of a long."""
-    counts = (
+    def slot_of(token: Column) -> Column:
+        return F.shiftrightunsigned(token, 64 - bits).cast("int")
+
+    counts = dict(
         rows.select(F.explode(_lines(F.col("text"))).alias("line"))
         .select(F.explode(_words(F.col("line"))).alias("word"))
-        .groupBy(_slot(F.xxhash64("word"), slots))
-        .agg(F.expr("int(least(2.5 * log2(count(*)), 127))"))
+        .groupBy(slot_of(F.xxhash64("word")))
+        .count()
+        .collect()
     )
-    ranks = dict(counts.collect())
+    # Slots and places are the top bits of a long, so they are signed here.
+    signed, flips = range(-(2 ** (bits - 1)), 2 ** (bits - 1)), [0] * 2**bits
+    for place, slot in zip(signed, sorted(signed, key=lambda slot: counts.get(slot % 2**bits, 0))):
+        flips[slot] = (slot ^ place) << (64 - bits)
     # One string is folded into an array constant far faster than so many separate literals.
-    table = ",".join(str(ranks.get(slot, 0) << 56) for slot in range(slots))
-    return F.split(F.lit(table), ",").cast("array<long>")
+    table = F.split(F.lit(",".join(map(str, flips))), ",").cast("array<long>")
+    return lambda token: token.bitwiseXOR(F.coalesce(table[slot_of(token)], F.lit(0)))
 
 
-def _distinct_sets(rows: DataFrame, rarities: Column, slots: int, jaccard: Jaccard) -> DataFrame:
-    """``set_id``, first ``place``, ``size``, ``bitmap``, ``prefix`` and ``family`` of each set.
+def _distinct_sets(
+    rows: DataFrame, ranked: Callable[[Column], Column], jaccard: Jaccard
+) -> DataFrame:
+    """``set_id``, first ``place``, ``copies``, ``size``, ``bitmap``, ``prefix`` and ``family``.
 
     Variants of a line differ in their rarest tokens, so a family is named by the last two tokens
     of the prefix. That cuts the variants into a few families, which is good enough.
     """
-
-    def ranked(token: Column) -> Column:
-        rarity = F.coalesce(F.get(rarities, _slot(token, slots)), F.lit(0))
-        return rarity.bitwiseOR(F.shiftrightunsigned(token, 8))
-
     tokens = F.sort_array(F.transform(_token_set(F.col("line")), ranked))
     return (
         rows.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
@@ -119,11 +129,16 @@ def _distinct_sets(rows: DataFrame, rarities: Column, slots: int, jaccard: Jacca
             "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) bitmap",
             f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')}) AS prefix",
         )
-        .selectExpr("*", "row_number() OVER (PARTITION BY digest, bitmap ORDER BY place) AS copy")
-        .where("copy = 1")
+        .groupBy("digest", "size", "bitmap")
+        .agg(
+            F.expr("min(place) AS place"),
+            F.expr("count(*) AS copies"),
+            F.expr("first(prefix) AS prefix"),
+        )
         .selectExpr(
             "monotonically_increasing_id() AS set_id",
             "place",
+            "copies",
             "size",
             "bitmap",
             "prefix",
@@ -133,27 +148,47 @@ def _distinct_sets(rows: DataFrame, rarities: Column, slots: int, jaccard: Jacca
     )
 
 
-def _family_pairs(sets: DataFrame, large_family: int, keep: Materialize) -> DataFrame:
-    """Pair each member of a large family with its earliest one."""
-    large = keep(sets.groupBy("family").count().where(f"count >= {large_family}"))
-    members = lookup(sets, large, ["family"], "left_semi")
-    earliest = members.groupBy("family").agg(F.expr("min_by(set_id, place) AS a"))
-    pairs = lookup(members.selectExpr("family", "set_id AS b"), earliest, ["family"])
-    return pairs.where("a != b").select("a", "b")
+def _entries(sets: DataFrame) -> DataFrame:
+    return sets.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)")
 
 
-def _candidates(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFrame:
-    flags = settled.withColumn("settled", F.lit(True))
-    entries = sets.join(flags, "set_id", "left").selectExpr(
-        "set_id",
-        "size",
-        "bitmap",
-        "settled IS NOT NULL AS settled",
-        "posexplode(prefix) AS (position, token)",
+def _pivot_pairs(
+    sets: DataFrame, large_family: int, jaccard: Jaccard, keep: Materialize
+) -> DataFrame:
+    """Pair each set with the earlier pivot, if any, that its bitmap says is closest.
+
+    The pivots of a family are its earliest set and its most copied one.
+    """
+    chosen = keep(
+        sets.groupBy("family")
+        .agg(
+            F.expr("sum(copies) AS lines"),
+            F.expr("array(min_by(set_id, place.document.doc_id), max_by(set_id, copies)) AS ids"),
+        )
+        .where(f"lines >= {large_family}")
+        .selectExpr("explode(array_distinct(ids)) AS set_id")
     )
-    # Each bit in which two bitmaps differ stands for a token that only one of the sets has.
-    most_common = "((x.size + y.size - bit_count(x.bitmap ^ y.bitmap)) div 2)"
-    return candidate_pairs(entries, jaccard, jaccard.reached_by(most_common, "x.size", "y.size"))
+    pivots, seen = materialize_and_measure(_entries(sets.join(chosen, "set_id")), keep, n="count(*)")
+    pivots = F.broadcast(pivots) if seen["n"] <= _BROADCAST_ENTRIES else never_broadcast(pivots)
+    may_match = [
+        "x.token = y.token",
+        jaccard.sizes_allow("x.size", "y.size"),
+        jaccard.bitmaps_allow("x.bitmap ^ y.bitmap"),
+        "y.place < x.place",
+    ]
+    return (
+        _entries(sets)
+        .alias("x")
+        .join(pivots.alias("y"), list(map(F.expr, may_match)))
+        .groupBy(F.expr("x.set_id AS b"))
+        .agg(F.expr("min_by(y.set_id, bit_count(x.bitmap ^ y.bitmap)) AS a"))
+    )
+
+
+def _candidates(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFrame:
+    flagged = sets.join(settled.withColumn("settled", F.lit(True)), "set_id", "left")
+    entries = _entries(flagged.fillna({"settled": False}))
+    return candidate_pairs(entries, jaccard, jaccard.bitmaps_allow("x.bitmap ^ y.bitmap"))
 
 
 def _later_matches(

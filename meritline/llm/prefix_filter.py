@@ -32,6 +32,11 @@ class Jaccard:
         """The length filter: whether two sets of these sizes can be similar at all."""
         return self.reached_by(f"least({size}, {other_size})", size, other_size)
 
+    def partner_sizes(self, size: str, most_common: str) -> tuple[str, str]:
+        """Bounds on the size of a set that can be similar with so many common tokens at most."""
+        greatest = f"{self._p + self._q}L * least({size}, {most_common}) div {self._p} - {size}"
+        return f"greatest({self._p}L * {size} div {self._q}, 1)", greatest
+
     def bitmaps_allow(self, *differences: str) -> str:
         """The bitmap filter of Sandes, Teodoro and Melo (2020), for the sets ``x`` and ``y``.
 
@@ -59,11 +64,21 @@ def candidate_pairs(entries: DataFrame, jaccard: Jaccard, also: str = "true") ->
     entries = entries.withColumn(
         "reach", F.expr(f"int(size - position + size div {_TOKENS_PER_EXTRA})")
     ).drop("position")
-    probes = entries.where("NOT settled").drop("settled")
-    # The smaller set of a pair is the one looked up, and for it a shorter prefix will do.
-    index = entries.where(f"settled OR {jaccard.reached_by('reach', 'size', 'size')}")
+    # Part of the length filter is in the join key: an entry meets only the probes whose size is in
+    # an octave that it can match. The smaller set of a pair is the one that is looked up, and for
+    # it a shorter prefix will do.
+    probes = entries.where("NOT settled").selectExpr(
+        "*", "xxhash64(token, int(log2(size))) AS posting"
+    )
+    least, greatest = jaccard.partner_sizes("size", "reach")
+    octaves = f"sequence(int(log2(if(settled, {least}, size))), int(log2({greatest})))"
+    index = (
+        entries.where(f"settled OR {jaccard.reached_by('reach', 'size', 'size')}")
+        .selectExpr("*", f"explode({octaves}) AS octave")
+        .selectExpr("*", "xxhash64(token, octave) AS posting")
+    )
     conditions = [
-        "x.token = y.token",
+        "x.posting = y.posting",
         jaccard.reached_by("least(x.reach, y.reach)", "x.size", "y.size"),
         jaccard.sizes_allow("x.size", "y.size"),
         "y.settled OR y.size < x.size OR y.size = x.size AND y.set_id < x.set_id",
