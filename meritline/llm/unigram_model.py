@@ -21,9 +21,10 @@ _COUNTED_BYTES = 8 * 2**20
 def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int = 2**20) -> DataFrame:
     """Score each distinct document by the token counts of ``training``.
 
-    Tokens are those of ``ngram_model``. Returns the ``document`` key, ``n_known`` (tokens seen in
-    training), ``train_tokens`` (N) and ``base_score``, the sum of log10((count + 1) / (N + V + 1))
-    for V distinct training tokens. A null or empty text is the end mark alone.
+    Tokens are those of ``ngram_model``, told apart by 64-bit hashes. Returns the ``document`` key,
+    ``n_known`` (tokens seen in training), ``train_tokens`` (N) and ``base_score``, the sum of
+    log10((count + 1) / (N + V + 1)) for V distinct training tokens. A null or empty text is the end
+    mark alone.
 
     The counts of at most ``broadcast_words`` frequent words are broadcast, which takes care of all
     hot keys. The occurrences of all other words are joined with the table of counts.
@@ -51,7 +52,7 @@ def unigram_scores(docs: DataFrame, training: DataFrame, broadcast_words: int =
             lambda texts: _score_frequent_words(texts, *shared.value, n_texts, denominator),
             "n_known long, base_score double, other_words array<long>",
             ["document"],
-        ).distinct()
+        ).dropDuplicates(["document"])
     )
     others = lookup(
         started.selectExpr("document", "explode(other_words) AS word"),
