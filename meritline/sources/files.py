@@ -51,13 +51,14 @@ class Location:
         """Bytes in the file, or in all files below the folder."""
         return self.file_system.getContentSummary(self.hadoop_path).getLength()
 
+    def info(self) -> FileInfo:
+        """The version of the file that is there now."""
+        return _describe(self.file_system.getFileStatus(self.hadoop_path))
+
     def files(self) -> list[FileInfo]:
         """The files directly in the folder, oldest first, without those that Spark hides."""
-        found = [
-            FileInfo(status.getModificationTime(), status.getPath().getName(), status.getLen())
-            for status in self.file_system.listStatus(self.hadoop_path)
-            if status.isFile()
-        ]
+        statuses = self.file_system.listStatus(self.hadoop_path)
+        found = [_describe(status) for status in statuses if status.isFile()]
         return sorted(file for file in found if _is_visible(file.name))
 
     def folders(self) -> list[str]:
@@ -101,5 +102,9 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _describe(status) -> FileInfo:
+    return FileInfo(status.getModificationTime(), status.getPath().getName(), status.getLen())
+
+
 def _is_visible(name: str) -> bool:
     return not name.startswith(("_", ".")) and not name.endswith("._COPYING_")
