@@ -8,10 +8,12 @@ is a fixed share of the documents, to which later steps can address their answer
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,19 @@ def pack(to: np.ndarray, sender: int = 0, **fields: np.ndarray | pa.Array) -> Co
     return {"to": to[order[offsets[:-1]]], "sender": np.full(len(offsets) - 1, sender), **packets}
 
 
+def compress(packed: pa.Array) -> list[bytes]:
+    """A packed field of binaries as one compressed value per packet, without their lengths."""
+    data, offsets = arrays.bytes_of(packed.flatten())
+    bounds, compressor = offsets[packed.offsets.to_numpy()], zstandard.ZstdCompressor(level=1)
+    return [compressor.compress(data[start:end]) for start, end in pairwise(bounds)]
+
+
+def decompress(packets: pa.Table, field: str, lengths: np.ndarray) -> pa.Array:
+    """The binaries of these lengths in a compressed field of all packets."""
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, packets[field].to_pylist()))
+    return arrays.binaries(np.frombuffer(data, np.uint8), arrays.offsets_of(lengths))
+
+
 def unpack(packets: pa.Table, field: str) -> np.ndarray:
     """The values of a numeric field in all packets, end to end."""
     return pc.list_flatten(packets[field]).to_numpy()

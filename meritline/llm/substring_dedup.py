@@ -32,8 +32,8 @@ from meritline.llm.words import hash_each
 _ANCHORS = "to long, sender long, anchor array<int>, pieces array<int>"
 _SHARED_ANCHORS = "to long, sender long, anchor array<int>, hot array<boolean>"
 _PIECES = (
-    "to long, sender long, piece array<binary>, doc_id array<long>, start array<int>,"
-    " length array<int>"
+    "to long, sender long, piece binary, has_text array<boolean>, doc_id array<long>,"
+    " start array<int>, length array<int>"
 )
 _REPEATS = "to long, start array<int>, length array<int>"
 _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
@@ -178,14 +178,16 @@ def _send_pieces(layout: _Layout, rows: pa.Table, answers: pa.Table) -> Columns:
     _, copy_of, earliest = _distinct_pieces(pieces, doc_ids)
     sent = doc_ids == earliest[copy_of]
     known, known_ends = arrays.merge_intervals(starts[~sent], (starts + lengths - 1)[~sent])
-    return packets.pack(
+    packed = packets.pack(
         np.concatenate([buckets[sent], np.full(len(known), shard.number)]),
         shard.number,
         piece=pa.concat_arrays([pieces.filter(sent), pa.nulls(len(known), pieces.type)]),
+        has_text=np.repeat([True, False], [sent.sum(), len(known)]),
         doc_id=np.concatenate([doc_ids[sent], np.zeros_like(known)]),
         start=np.concatenate([starts[sent], known]),
         length=np.concatenate([lengths[sent], known_ends + 1 - known]),
     )
+    return packed | {"piece": packets.compress(packed["piece"])}
 
 
 def _is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -204,12 +206,12 @@ def _distinct_pieces(
 
 
 def _find_repeats(window: int, received: pa.Table) -> Columns:
-    pieces = pc.list_flatten(received["piece"]).combine_chunks()
     lengths = packets.unpack(received, "length")
     places = packets.senders(received, "start") << 32 | packets.unpack(received, "start")
-    with_text = np.flatnonzero(pieces.is_valid().to_numpy(zero_copy_only=False))
+    with_text = np.flatnonzero(packets.unpack(received, "has_text"))
+    pieces = packets.decompress(received, "piece", lengths[with_text])
     doc_ids = packets.unpack(received, "doc_id")[with_text]
-    distinct, copy_of, earliest = _distinct_pieces(pieces.drop_null(), doc_ids)
+    distinct, copy_of, earliest = _distinct_pieces(pieces, doc_ids)
     data, offsets = arrays.bytes_of(distinct)
     repeated = _repeated_windows(ByteText(data), offsets, earliest, window)
 
