@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from meritline.llm import arrays
 from meritline.llm.blocks import ROW_BYTES, Columns, arrow_schema, to_batch
-from meritline.operators.relational import shuffle_partitions, spread
+from meritline.operators.relational import shuffle_partitions
 from meritline.sources.shipping import ship_library
 
 
@@ -93,5 +93,6 @@ def receive_beside(
 
 
 def _by_destination(rows: DataFrame):
-    # Packets are small for the work that they cause, so Spark must not merge their partitions.
-    return spread(rows, "to").toDF(*rows.columns).groupBy("to")
+    # Destinations are dealt out in turn, since a hash would give some tasks several times the mean.
+    dealt = rows.withColumn("to", F.col("to").cast("int"))
+    return dealt.repartitionById(shuffle_partitions(rows), "to").toDF(*rows.columns).groupBy("to")
