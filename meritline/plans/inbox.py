@@ -69,4 +69,6 @@ def rejected_dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         parsing.rejected_rows(parsing.check_lines(forum.lines(kind), kind), kind)
         for kind in LINE_TABLES
     )
-    return forum.new_store().add(catalog.REJECTED_LINES, rejected.hint("rebalance"))
+    store = forum.new_store()
+    store.add(catalog.REJECTED_LINES, rejected.hint("rebalance"))
+    return store.read(catalog.REJECTED_LINES)
