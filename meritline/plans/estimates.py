@@ -14,7 +14,9 @@ def approx_tag_population(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches, and estimate from them each topic's answerers by year and overall."""
     forum = Forum(spark, data_dir)
     sketches = summaries.monthly_answerer_sketches(forum.posts)
-    return summaries.answerers_by_period(forum.new_store().add(catalog.ANSWERER_SKETCHES, sketches))
+    store = forum.new_store()
+    store.add(catalog.ANSWERER_SKETCHES, sketches)
+    return summaries.answerers_by_period(store.read(catalog.ANSWERER_SKETCHES))
 
 
 def approx_topic_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
