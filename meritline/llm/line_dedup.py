@@ -205,7 +205,7 @@ def _later_matches(
         .agg(F.expr("collect_list(struct(set_id, place)) AS wanted"))
     )
     lines = keep(
-        rows.join(wanted, "document")
+        rows.join(wanted.hint("shuffle_hash"), "document")
         .select("wanted", _lines(F.col("text")).alias("lines"))
         .selectExpr(
             "inline(transform(wanted, w -> struct(w.set_id, w.place, lines[w.place.line_no] line)))"
