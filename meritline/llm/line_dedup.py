@@ -20,11 +20,16 @@ from pyspark.sql import functions as F
 from meritline.llm.columns import document_key, quoted
 from meritline.llm.prefix_filter import Jaccard, candidate_pairs
 from meritline.llm.workspace import working_tables
+from meritline.operators.ranking import top_k
 from meritline.operators.relational import lookup, never_broadcast
 from meritline.sources.scratch import Materialize, materialize, materialize_and_measure
 
 # Up to this many prefix tokens of pivots, some 50 MB, are broadcast. More are joined by a shuffle.
 _BROADCAST_ENTRIES = 500_000
+# Each token flips one bit of its set's ``bitmap``. That tells little about large sets, so for them
+# ``half`` holds the flips of half of all tokens, which makes the bitmap twice as wide.
+_WIDE_BITMAP_FROM = 48
+_PIVOTS_PER_SET = 3
 
 
 def remove_similar_lines(
@@ -113,12 +118,17 @@ def _ranking(rows: DataFrame, bits: int) -> Callable[[Column], Column]:
 def _distinct_sets(
     rows: DataFrame, ranked: Callable[[Column], Column], jaccard: Jaccard
 ) -> DataFrame:
-    """``set_id``, first ``place``, ``copies``, ``size``, ``bitmap``, ``prefix`` and ``family``.
+    """Each set's ``set_id``, first ``place``, ``copies``, ``size``, bitmaps, prefix and family.
 
     Variants of a line differ in their rarest tokens, so a family is named by the last two tokens
     of the prefix. That cuts the variants into a few families, which is good enough.
     """
     tokens = F.sort_array(F.transform(_token_set(F.col("line")), ranked))
+    prefix = f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})"
+    all_flips, half_the_flips = (
+        f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))"
+        for bit in ("1L", "shiftright(token, 6) & 1")
+    )
     return (
         rows.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
         .select(F.struct("document", "line_no").alias("place"), tokens.alias("tokens"))
@@ -126,10 +136,11 @@ def _distinct_sets(
             "place",
             "size(tokens) AS size",
             "xxhash64(tokens) AS digest",
-            "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft(1L, int(token & 63))) bitmap",
-            f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')}) AS prefix",
+            f"{all_flips} AS bitmap",
+            f"if(size(tokens) >= {_WIDE_BITMAP_FROM}, {half_the_flips}, NULL) AS half",
+            f"transform({prefix}, token -> hash(token)) AS prefix",
         )
-        .groupBy("digest", "size", "bitmap")
+        .groupBy("digest", "size", "bitmap", "half")
         .agg(
             F.expr("min(place) AS place"),
             F.expr("count(*) AS copies"),
@@ -141,6 +152,7 @@ def _distinct_sets(
             "copies",
             "size",
             "bitmap",
+            "half",
             "prefix",
             "xxhash64(size, get(prefix, size(prefix) - 1),"
             " if(size(prefix) > 2, get(prefix, size(prefix) - 2), NULL)) AS family",
@@ -155,9 +167,10 @@ def _entries(sets: DataFrame) -> DataFrame:
 def _pivot_pairs(
     sets: DataFrame, large_family: int, jaccard: Jaccard, keep: Materialize
 ) -> DataFrame:
-    """Pair each set with the earlier pivot, if any, that its bitmap says is closest.
+    """Pair each set with the few earlier pivots that its bitmap says are closest.
 
-    The pivots of a family are its earliest set and its most copied one.
+    The pivots of a family are its earliest set and its most copied one. They are looked up by two
+    tokens from the middle of their prefix, which most variants have in theirs too.
     """
     chosen = keep(
         sets.groupBy("family")
@@ -168,7 +181,9 @@ def _pivot_pairs(
         .where(f"lines >= {large_family}")
         .selectExpr("explode(array_distinct(ids)) AS set_id")
     )
-    pivots, seen = materialize_and_measure(_entries(sets.join(chosen, "set_id")), keep, n="count(*)")
+    middle = F.expr("slice(prefix, int((size(prefix) + 1) div 2), 2)")
+    entries = _entries(sets.join(chosen, "set_id").withColumn("prefix", middle))
+    pivots, seen = materialize_and_measure(entries, keep, n="count(*)")
     pivots = F.broadcast(pivots) if seen["n"] <= _BROADCAST_ENTRIES else never_broadcast(pivots)
     may_match = [
         "x.token = y.token",
@@ -176,19 +191,28 @@ def _pivot_pairs(
         jaccard.bitmaps_allow("x.bitmap ^ y.bitmap"),
         "y.place < x.place",
     ]
-    return (
+    pairs = (
         _entries(sets)
         .alias("x")
         .join(pivots.alias("y"), list(map(F.expr, may_match)))
-        .groupBy(F.expr("x.set_id AS b"))
-        .agg(F.expr("min_by(y.set_id, bit_count(x.bitmap ^ y.bitmap)) AS a"))
+        .selectExpr("y.set_id AS a", "x.set_id AS b", "bit_count(x.bitmap ^ y.bitmap) AS distance")
     )
+    return top_k(pairs.distinct(), ["b"], ["distance", "a"], _PIVOTS_PER_SET).select("a", "b")
 
 
 def _candidates(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFrame:
     flagged = sets.join(settled.withColumn("settled", F.lit(True)), "set_id", "left")
-    entries = _entries(flagged.fillna({"settled": False}))
-    return candidate_pairs(entries, jaccard, jaccard.bitmaps_allow("x.bitmap ^ y.bitmap"))
+    described = flagged.fillna({"settled": False}).selectExpr(
+        "*", "place.document.doc_id", "if(settled, place.document.doc_id, NULL) AS settled_at"
+    )
+    halves = ["x.half ^ y.half", "x.half ^ y.half ^ x.bitmap ^ y.bitmap"]
+    conditions = [
+        jaccard.bitmaps_allow("x.bitmap ^ y.bitmap"),
+        f"({jaccard.bitmaps_allow(*halves)}) IS NOT FALSE",
+        # A settled set matters only to later ones.
+        "(y.settled_at > x.doc_id) IS NOT TRUE",
+    ]
+    return candidate_pairs(_entries(described), jaccard, " AND ".join(conditions))
 
 
 def _later_matches(

@@ -67,15 +67,13 @@ def candidate_pairs(entries: DataFrame, jaccard: Jaccard, also: str = "true") ->
     # Part of the length filter is in the join key: an entry meets only the probes whose size is in
     # an octave that it can match. The smaller set of a pair is the one that is looked up, and for
     # it a shorter prefix will do.
-    probes = entries.where("NOT settled").selectExpr(
-        "*", "xxhash64(token, int(log2(size))) AS posting"
-    )
+    probes = entries.where("NOT settled").selectExpr("*", "token ^ int(log2(size)) AS posting")
     least, greatest = jaccard.partner_sizes("size", "reach")
     octaves = f"sequence(int(log2(if(settled, {least}, size))), int(log2({greatest})))"
     index = (
         entries.where(f"settled OR {jaccard.reached_by('reach', 'size', 'size')}")
         .selectExpr("*", f"explode({octaves}) AS octave")
-        .selectExpr("*", "xxhash64(token, octave) AS posting")
+        .selectExpr("*", "token ^ octave AS posting")
     )
     conditions = [
         "x.posting = y.posting",
