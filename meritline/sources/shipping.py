@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from pathlib import Path
 from threading import Lock
@@ -31,7 +32,7 @@ def ship_library(spark: SparkSession) -> None:
             for source in sorted(_PACKAGE.rglob("*.py")):
                 name = source.relative_to(_PACKAGE.parent).as_posix()
                 archive.writestr(name, source.read_bytes())
-        target = Location(spark, scratch_folder(spark)) / "meritline-source.zip"
+        target = Location(spark, scratch_folder(spark)) / f"meritline-{uuid.uuid4().hex}.zip"
         target.create(content.getvalue())
         spark.sparkContext.addPyFile(target.uri())
         _supplied.add(spark.sparkContext)
