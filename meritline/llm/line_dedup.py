@@ -12,8 +12,6 @@ Everything here is built-in DataFrame functions.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +56,7 @@ def remove_similar_lines(
     slots = ["text" if name == "text" else f"column_{n}" for n, name in enumerate(docs.columns)]
     rows = docs.select(document_key(), *map(quoted, docs.columns)).toDF("document", *slots)
     with working_tables(docs.sparkSession) as keep:
-        sets = keep(_distinct_sets(rows, _ranking(rows, rarity_bits), jaccard))
+        sets = keep(_distinct_sets(rows, rarity_bits, jaccard))
         sets = sets.where(f"size >= {min_tokens}")
         near_pivots = _pivot_pairs(sets, large_family, jaccard, keep)
         settled = _later_matches(near_pivots, sets, rows, jaccard, keep)
@@ -90,48 +88,52 @@ def _token_set(line: Column) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _ranking(rows: DataFrame, bits: int) -> Callable[[Column], Column]:
-    """A one-to-one renumbering of token hashes after which rarer tokens sort first.
+def _slot(token: Column, bits: int) -> Column:
+    return F.shiftrightunsigned(token, 64 - bits).cast("int")
 
-    It replaces a hash's first bits, its slot, by the place of that slot in the order of counts.
-    """
 
-    def slot_of(token: Column) -> Column:
-        return F.shiftrightunsigned(token, 64 - bits).cast("int")
+def _ranked_lines(rows: DataFrame, bits: int) -> DataFrame:
+    """The ``place`` of each line and its ``tokens``, rarest first.
 
-    counts = dict(
-        rows.select(F.explode(_lines(F.col("text"))).alias("line"))
-        .select(F.explode(_words(F.col("line"))).alias("word"))
-        .groupBy(slot_of(F.xxhash64("word")))
+    A hash's first bits, its slot, are replaced by the rank of that slot in the order of counts.
+    This renumbers the hashes one to one, and by a single look-up in an array of bit flips.
+    """
+    lines = rows.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
+    used = lines.select(F.explode(_words(F.col("line"))).alias("word")).select(
+        _slot(F.xxhash64("word"), bits).alias("slot")
+    )
+    flip = f"shiftleft(bigint(slot ^ (rank - {2 ** (bits - 1)})), {64 - bits}) AS flip"
+    flips = (
+        used.union(rows.sparkSession.range(2**bits).selectExpr("int(id)"))
+        .groupBy("slot")
         .count()
-        .collect()
+        .selectExpr("sort_array(collect_list(struct(count, slot))).slot AS slots")
+        .selectExpr(f"sort_array(transform(slots, (slot, rank) -> struct(slot, {flip}))).flip")
     )
-    # Slots and places are the top bits of a long, so they are signed here.
-    signed, flips = range(-(2 ** (bits - 1)), 2 ** (bits - 1)), [0] * 2**bits
-    for place, slot in zip(signed, sorted(signed, key=lambda slot: counts.get(slot % 2**bits, 0))):
-        flips[slot] = (slot ^ place) << (64 - bits)
-    # One string is folded into an array constant far faster than so many separate literals.
-    table = F.split(F.lit(",".join(map(str, flips))), ",").cast("array<long>")
-    return lambda token: token.bitwiseXOR(F.coalesce(table[slot_of(token)], F.lit(0)))
 
+    def ranked(token: Column) -> Column:
+        return token.bitwiseXOR(F.coalesce(F.col("flips")[_slot(token, bits)], F.lit(0)))
 
-def _distinct_sets(
-    rows: DataFrame, ranked: Callable[[Column], Column], jaccard: Jaccard
-) -> DataFrame:
+    # Used only once, the array becomes a constant of the expression and is not copied into rows.
+    return lines.withColumn("flips", flips.scalar()).select(
+        F.struct("document", "line_no").alias("place"),
+        F.sort_array(F.transform(_token_set(F.col("line")), ranked)).alias("tokens"),
+    )
+
+
+def _distinct_sets(rows: DataFrame, rarity_bits: int, jaccard: Jaccard) -> DataFrame:
     """Each set's ``set_id``, first ``place``, ``copies``, ``size``, bitmaps, prefix and family.
 
     Variants of a line differ in their rarest tokens, so a family is named by the last two tokens
     of the prefix. That cuts the variants into a few families, which is good enough.
     """
-    tokens = F.sort_array(F.transform(_token_set(F.col("line")), ranked))
     prefix = f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})"
     all_flips, half_the_flips = (
         f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))"
         for bit in ("1L", "shiftright(token, 6) & 1")
     )
     return (
-        rows.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
-        .select(F.struct("document", "line_no").alias("place"), tokens.alias("tokens"))
+        _ranked_lines(rows, rarity_bits)
         .selectExpr(
             "place",
             "size(tokens) AS size",

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import json
 import os
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -24,7 +24,7 @@ _MARKER = "~"
 
 
 class Encoder:
-    """A tokenizer that can be broadcast, since it holds its definition and not a path.
+    """A tokenizer that can be broadcast, since it holds its definition and loads it on first use.
 
     Many tokenizers drop white space, and look neither across it nor from a letter to a following
     full stop or comma. With ``by_word``, such a one sees each distinct word once, and a worker
@@ -36,13 +36,12 @@ class Encoder:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = by_word
         self._cached_words = cached_words
-        self._tokenizer = None
-        tokenizer = self._load()
-        self.dtype = np.dtype(np.uint16 if max(tokenizer.get_vocab().values()) < 2**16 else "u4")
         self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
-        if by_word and not _keeps_words_apart(tokenizer):
-            raise ValueError(f"{path} cannot be applied word by word")
+
+    @cached_property
+    def dtype(self) -> np.dtype:
+        """The narrowest of 16 and 32 bits that holds every id."""
+        return np.dtype("u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "u4")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and their offsets."""
@@ -80,10 +79,6 @@ class Encoder:
         return arrays.lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
     def _encode_each(self, texts: pa.Array) -> pa.Array:
-        if self._tokenizer is None:
-            # Spark already runs one task per core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = self._load()
         ids, lengths = [np.zeros(0, self.dtype)], []
         for first in range(0, len(texts), _TEXTS_PER_CALL):
             part = texts[first : first + _TEXTS_PER_CALL].cast(pa.large_binary())
@@ -94,9 +89,20 @@ class Encoder:
             lengths += map(len, rows)
         return arrays.lists(np.concatenate(ids), arrays.offsets_of(np.array(lengths, np.int64)))
 
-    def _load(self) -> Tokenizer:
-        whole_texts = json.loads(self._definition) | {"truncation": None, "padding": None}
-        return Tokenizer.from_str(json.dumps(whole_texts))
+    @cached_property
+    def _known_ids(self) -> pa.Array:
+        return self._encode_each(self._known_words)
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if self._by_word and not _keeps_words_apart(tokenizer):
+            raise ValueError("this tokenizer cannot be applied word by word")
+        return tokenizer
 
 
 def _detach_stops(texts: pa.Array) -> pa.Array:

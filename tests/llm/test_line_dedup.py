@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from meritline.llm.line_dedup import remove_similar_lines
+from meritline.llm.line_dedup import _ranked_lines, remove_similar_lines
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, sentence, with_clashing_columns
 from tests.support import final_plan, rows
 
@@ -63,5 +63,13 @@ def test_a_dropped_line_still_counts_and_the_threshold_is_inclusive(spark):
     assert found == [(1, "a b c d\n\nx"), (2, "\nX"), (3, ""), (4, "a b c")]
 
 
+def test_rare_tokens_come_first_and_the_table_of_ranks_is_not_copied_into_rows(spark):
+    docs = documents(spark, [(1, "common rare usual\nrare" + "\nusual" * 5 + "\ncommon" * 50)])
+    ranked = _ranked_lines(docs.withColumnRenamed("doc_id", "document"), 16)
+    tokens = [own for _, own in rows(ranked)]
+    assert tokens[0] == tokens[1] + tokens[2] + tokens[-1]
+    assert "AS flips" not in final_plan(ranked)
+
+
 def test_an_empty_table(spark):
     assert rows(remove_similar_lines(documents(spark, []))) == []

@@ -51,7 +51,7 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(forgetful_encoder, plain_i
 def test_a_tokenizer_that_encodes_white_space_sees_whole_texts():
     path, text = tokenizer_path("byte_bpe_50k.json"), "two  spaces\n"
     with pytest.raises(ValueError, match="word by word"):
-        Encoder(path, by_word=True)
+        Encoder(path, by_word=True).encode(pa.array([text]))
     ids, _ = Encoder(path).encode(pa.array([text, None]))
     assert list(ids) == Tokenizer.from_file(path).encode(text).ids
 
