@@ -40,6 +40,8 @@ _RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: lon
 
 # Anchors are computed for this many positions at a time, which fit the processor's cache.
 _STRIDE = 2**15
+# Only periodic text keeps one anchor for longer. Cutting it gives pieces that are mostly copies.
+_WINDOWS_PER_PIECE = 64
 
 
 def remove_repeated_passages(
@@ -86,7 +88,7 @@ class _Shard:
         self.doc_ids = rows["doc_id"].combine_chunks()
         self.data, self.offsets = arrays.bytes_of(rows["text"].combine_chunks())
 
-    def pieces(self, layout: _Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def runs(self, layout: _Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, number of windows and anchor of each run of windows with one anchor.
 
         An anchor is a bucket number in the upper half and a hash in the lower half.
@@ -143,7 +145,7 @@ def _window_minima(data: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarra
 
 def _count_anchors(layout: _Layout, rows: pa.Table) -> Columns:
     shard = _Shard(rows)
-    anchors, pieces = np.unique(shard.pieces(layout)[2], return_counts=True)
+    anchors, pieces = np.unique(shard.runs(layout)[2], return_counts=True)
     return packets.pack(anchors >> 32, shard.number, anchor=anchors.astype(np.int32), pieces=pieces)
 
 
@@ -162,17 +164,20 @@ def _find_shared(hot_pieces: int, received: pa.Table) -> Columns:
 
 def _send_pieces(layout: _Layout, rows: pa.Table, answers: pa.Table) -> Columns:
     shard = _Shard(rows)
-    starts, windows, anchors = shard.pieces(layout)
+    starts, windows, anchors = shard.runs(layout)
     shared = _anchor(packets.senders(answers, "anchor"), packets.unpack(answers, "anchor"))
     is_hot = packets.unpack(answers, "hot").astype(bool)
     whole, hot = _is_in(anchors, shared[~is_hot]), _is_in(anchors, shared[is_hot])
 
-    singles = arrays.ranges(starts[hot], windows[hot])
-    starts = np.concatenate([singles, starts[whole]])
-    lengths = np.concatenate([np.ones_like(singles), windows[whole]]) + layout.window - 1
+    stride = np.where(hot, 1, _WINDOWS_PER_PIECE)
+    n_pieces = (whole | hot) * -(-windows // stride)
+    run = arrays.owners(arrays.offsets_of(n_pieces))
+    skipped = stride[run] * arrays.ranges(np.zeros_like(n_pieces), n_pieces)
+    starts = starts[run] + skipped
+    lengths = np.minimum(stride[run], windows[run] - skipped) + layout.window - 1
     pieces, doc_ids = shard.slices(starts, lengths), shard.doc_id_at(starts)
-    single_buckets = hash_each(pieces[: len(singles)]) % layout.buckets
-    buckets = np.concatenate([single_buckets.astype(np.int64), anchors[whole] >> 32])
+    buckets = anchors[run] >> 32
+    buckets[hot[run]] = hash_each(pieces.filter(hot[run])) % layout.buckets
 
     # Later copies within the shard are known repeats. They pass through one bucket without text.
     _, copy_of, earliest = _distinct_pieces(pieces, doc_ids)
