@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_TOKENS_PER_EXTRA = 48
+_TOKENS_PER_EXTRA = 96
 
 
 class Jaccard:

@@ -31,7 +31,7 @@ def lines_by_brute_force(records, threshold=0.8, min_tokens=1):
 def tangled_corpus():
     chance = random.Random(8)
     lines = [sentence(chance, chance.randint(0, 9), 12) for _ in range(500)]
-    for length in 10, 20, 47, 48, 100, 300:
+    for length in 10, 20, 47, 48, 96, 100, 300:
         original = [f"u{n}" for n in chance.sample(range(2000), length)]
         for _ in range(40):
             lines.append(edited(chance, original, chance.randint(0, length // 7)))
