@@ -56,19 +56,18 @@ def remove_similar_lines(
     slots = ["text" if name == "text" else f"column_{n}" for n, name in enumerate(docs.columns)]
     rows = docs.select(document_key(), *map(quoted, docs.columns)).toDF("document", *slots)
     with working_tables(docs.sparkSession) as keep:
-        sets = keep(_distinct_sets(rows, rarity_bits, jaccard))
-        sets = sets.where(f"size >= {min_tokens}")
+        firsts = keep(_distinct_sets(rows, rarity_bits, min_tokens, jaccard))
+        sets = firsts.where(f"size >= {min_tokens}")
         near_pivots = _pivot_pairs(sets, large_family, jaccard, keep)
         settled = _later_matches(near_pivots, sets, rows, jaccard, keep)
         matched = _later_matches(_candidates(sets, settled, jaccard), sets, rows, jaccard, keep)
         staying = materialize(
-            sets.join(settled.union(matched), "set_id", "left_anti")
+            firsts.join(settled.union(matched), "set_id", "left_anti")
             .groupBy("place.document")
             .agg(F.collect_list("place.line_no").alias("staying"))
         )
-    text = _staying_text(F.col("text"), F.coalesce("staying", F.array()), min_tokens)
-    shortened = rows.join(staying.hint("shuffle_hash"), "document", "left").withColumn("text", text)
-    return shortened.select(*slots).toDF(*docs.columns)
+    judged = rows.join(staying.hint("shuffle_hash"), "document", "left")
+    return _with_staying_text(judged).select(*slots).toDF(*docs.columns)
 
 
 def _lines(text: Column) -> Column:
@@ -121,11 +120,14 @@ def _ranked_lines(rows: DataFrame, bits: int) -> DataFrame:
     )
 
 
-def _distinct_sets(rows: DataFrame, rarity_bits: int, jaccard: Jaccard) -> DataFrame:
+def _distinct_sets(
+    rows: DataFrame, rarity_bits: int, min_tokens: int, jaccard: Jaccard
+) -> DataFrame:
     """Each set's ``set_id``, first ``place``, ``copies``, ``size``, bitmaps, prefix and family.
 
     Variants of a line differ in their rarest tokens, so a family is named by the last two tokens
-    of the prefix. That cuts the variants into a few families, which is good enough.
+    of the prefix. That cuts the variants into a few families, which is good enough. Lines that are
+    too short to take part are not merged, so each of them is the first of its kind.
     """
     prefix = f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})"
     all_flips, half_the_flips = (
@@ -141,8 +143,9 @@ def _distinct_sets(rows: DataFrame, rarity_bits: int, jaccard: Jaccard) -> DataF
             f"{all_flips} AS bitmap",
             f"if(size(tokens) >= {_WIDE_BITMAP_FROM}, {half_the_flips}, NULL) AS half",
             f"transform({prefix}, token -> hash(token)) AS prefix",
+            f"if(size(tokens) < {min_tokens}, place, NULL) AS apart",
         )
-        .groupBy("digest", "size", "bitmap", "half")
+        .groupBy("digest", "size", "bitmap", "half", "apart")
         .agg(
             F.expr("min(place) AS place"),
             F.expr("count(*) AS copies"),
@@ -249,15 +252,9 @@ def _later_matches(
     )
 
 
-def _staying_text(text: Column, staying: Column, min_tokens: int) -> Column:
-    def numbered(line: Column, number: Column) -> Column:
-        return F.struct(number, line)
-
-    def if_it_stays(_: Column, line: Column, listed: Column) -> Column:
-        too_short = F.size(_token_set(line)) < min_tokens
-        return F.when(listed.isNotNull() | too_short, line)
-
-    # Zipping two maps takes linear time, which searching the list for each line would not.
-    lines = F.map_from_entries(F.transform(_lines(text), numbered))
-    judged = F.map_zip_with(lines, F.map_from_arrays(staying, staying), if_it_stays)
-    return F.array_join(F.map_values(judged), "\n")
+def _with_staying_text(judged: DataFrame) -> DataFrame:
+    """Reduce each ``text`` to the lines whose numbers are listed in ``staying``."""
+    picked = "transform(sort_array(coalesce(staying, array())), line_no -> lines[line_no])"
+    # Used twice, ``lines`` is not moved into the lambda, where it would be split for every line.
+    text = F.when(F.col("lines").isNotNull(), F.array_join(F.expr(picked), "\n"))
+    return judged.withColumn("lines", _lines(F.col("text"))).withColumn("text", text)

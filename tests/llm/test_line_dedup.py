@@ -71,5 +71,13 @@ def test_rare_tokens_come_first_and_the_table_of_ranks_is_not_copied_into_rows(s
     assert "AS flips" not in final_plan(ranked)
 
 
+def test_a_text_of_very_many_lines_keeps_its_blank_ones_and_is_split_once(spark):
+    lines = [line for n in range(20_000) for line in (f"entry{n}", "", " \t", "the same footer")]
+    found = remove_similar_lines(documents(spark, [(1, "\n".join(lines))] * 2))
+    staying = lines[:4] + [line for line in lines[4:] if line != "the same footer"]
+    assert rows(found) == [(1, "\n".join(staying))] * 2
+    assert "lambdafunction(split(" not in final_plan(found)
+
+
 def test_an_empty_table(spark):
     assert rows(remove_similar_lines(documents(spark, []))) == []
