@@ -74,11 +74,15 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
 
+def _spaced(text: Column) -> Column:
+    """The text with spaces for tabs and carriage returns; splitting at a pattern is much slower."""
+    has_any = text.contains("\t") | text.contains("\r")
+    spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    return F.when(has_any, spaced).otherwise(text)
+
+
 def _words(line: Column) -> Column:
-    """The tokens of a line, with repeats, and with an empty string for each surplus space."""
-    # Replacing and splitting at single characters is much faster than splitting at a pattern.
-    for separator in "\t\r":
-        line = F.replace(line, F.lit(separator), F.lit(" "))
+    """The tokens of a spaced line, with repeats, and an empty string for each surplus space."""
     return F.split(line, " ")
 
 
@@ -97,7 +101,8 @@ def _ranked_lines(rows: DataFrame, bits: int) -> DataFrame:
     A hash's first bits, its slot, are replaced by the rank of that slot in the order of counts.
     This renumbers the hashes one to one, and by a single look-up in an array of bit flips.
     """
-    lines = rows.select("document", F.posexplode(_lines(F.col("text"))).alias("line_no", "line"))
+    numbered = F.posexplode(_lines(_spaced(F.col("text"))))
+    lines = rows.select("document", numbered.alias("line_no", "line"))
     used = lines.select(F.explode(_words(F.col("line"))).alias("word")).select(
         _slot(F.xxhash64("word"), bits).alias("slot")
     )
@@ -240,7 +245,7 @@ def _later_matches(
             "inline(transform(wanted, w -> struct(w.set_id, w.place, lines[w.place.line_no] line)))"
         )
         .distinct()
-        .select("set_id", "place", _token_set(F.col("line")).alias("tokens"))
+        .select("set_id", "place", _token_set(_spaced(F.col("line"))).alias("tokens"))
     )
     for end in "a", "b":
         pairs = lookup(pairs, lines.toDF(end, f"{end}_place", f"{end}_set"), [end])
