@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritline.llm.columns import document_key
@@ -33,8 +33,9 @@ URL_RULES = (
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 )
-# A page's title is the first line of its text, cut to this many characters.
-TITLE_CHARS = 60
+_ARTICLE = r"(?is)<article\b[^>]*>(.*?)(?:</article>|\z)"
+# An article's heading only repeats the start of its text, so it goes with the tags.
+_MARKUP = r"(?is)<h1\b[^>]*>.*?</h1>|<[^<>]*>"
 # The characters that HTML text escapes; the ampersand has to be restored last.
 _ENTITIES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#x27;": "'", "&amp;": "&"}
 
@@ -118,25 +119,35 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``url`` of each page whose text is labelled, and whether that is ``bad``: poor or toxic.
 
-    Labels belong to documents, and a page is matched with its document by its title. A title that
-    documents with different labels share says nothing.
+    Labels belong to documents, and a page is matched with those whose whole text is that of its
+    article, white space aside. Where copies of a text are labelled differently the majority
+    decides, and a tie is bad. A blank text matches nothing.
     """
     docs, labels, pages = (
         read_corpus_table(spark, data_dir, name) for name in ("documents", "labels", "pages")
     )
-    opening = F.substring_index(F.substring("text", 1, TITLE_CHARS), "\n", 1)
     labels = labels.selectExpr("doc_id", "quality = 0 OR toxic = 1 AS bad").distinct()
-    by_title = (
-        lookup(docs.select("doc_id", opening.alias("title")), labels, ["doc_id"])
-        .groupBy("title")
-        .agg(F.expr("bool_and(bad) AS bad"), F.expr("bool_or(bad) AS any_bad"))
-        .where("title != '' AND bad = any_bad")
+    texts = docs.where(F.col("text").rlike(r"\S")).select("doc_id", _text_digest(F.col("text")))
+    by_text = (
+        lookup(texts, labels.where("bad IS NOT NULL"), ["doc_id"])
+        .groupBy("digest")
+        .agg(F.expr("2 * count_if(bad) >= count(*) AS bad"))
     )
-    title = F.regexp_extract("html", "<title>([^<]*)</title>", 1)
+    articles = pages.select("url", _text_digest(_article_text(F.col("html"))))
+    return lookup(articles, by_text, ["digest"]).select("url", "bad")
+
+
+def _article_text(html: Column) -> Column:
+    articles = F.array_join(F.regexp_extract_all(html, F.lit(_ARTICLE), 1), "")
+    text = F.regexp_replace(articles, _MARKUP, "")
     for entity, character in _ENTITIES.items():
-        title = F.replace(title, F.lit(entity), F.lit(character))
-    titled = pages.select("url", title.alias("title"))
-    return lookup(titled, by_title, ["title"]).select("url", "bad")
+        text = F.replace(text, F.lit(entity), F.lit(character))
+    return text
+
+
+def _text_digest(text: Column) -> Column:
+    """A hash of the text without its white space, which HTML does not preserve."""
+    return F.unhex(F.sha2(F.regexp_replace(text, r"\s+", ""), 256)).alias("digest")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,16 @@
 """URL parts and rules traced by hand, and reputations on made-up hosts."""
 
+import html
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from meritline.llm import queries
 from meritline.llm.url_filter import _prior_strength, judge_urls
 from tests.llm.corpus import with_clashing_columns
-from tests.support import final_plan, frame, rows
+from tests.support import arrow_table, final_plan, frame, rows
 
 OUTCOMES = "url string, bad boolean"
 
@@ -93,3 +95,58 @@ def test_given_pages_find_their_labels_and_all_get_a_verdict(spark, data_dir):
     assert n_pages / 10 < queries.page_outcomes(spark, data_dir).count() < n_pages
     verdicts = rows(queries.url_verdicts(spark, data_dir), "verdict")
     assert len(verdicts) == n_pages and set(verdicts) == {("allow",), ("block",)}
+
+
+def write_site(folder, records):
+    """A document, its label if any, and its page for each ``(url, text, quality)``."""
+
+    def page(text):
+        title = html.escape(text.split("\n")[0][:60])
+        first, *others = map(html.escape, text.split("\n"))
+        body = f"<p><b>{first}<br>" + "".join(f"<p>{line}</p>" for line in others)
+        return f"<title>{title}</title><p>menu</p><article><h1>{title}</h1>{body}</article>footer"
+
+    tables = {
+        "documents": arrow_table(
+            "doc_id bigint, text string", [(n, text) for n, (_, text, _) in enumerate(records)]
+        ),
+        "labels": arrow_table(
+            "doc_id bigint, quality int, toxic int",
+            [(n, quality, 0) for n, (_, _, quality) in enumerate(records) if quality is not None],
+        ),
+        "pages": arrow_table(
+            "page_id bigint, url string, html string",
+            [(-n, url, text and page(text)) for n, (url, text, _) in enumerate(records)],
+        ),
+    }
+    for name, table in tables.items():
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_a_bad_host_is_blocked_though_its_pages_open_like_good_ones(spark, tmp_path):
+    # The hosts and texts are made up for the test.
+    records = [
+        (f"http://{host}.com/{n}", f"Welcome\nPage {n} of {host}", quality)
+        for host, quality in [("poor", 0), ("fine", 1)]
+        for n in range(30)
+    ]
+    verdicts = queries.url_verdicts(spark, write_site(tmp_path, records))
+    assert set(rows(verdicts, "host", "verdict")) == {("poor.com", "block"), ("fine.com", "allow")}
+
+
+def test_a_page_gets_the_label_of_its_whole_text_and_no_other(spark, tmp_path):
+    # The texts are made up for the test.
+    records = [
+        ("escaped", "Hello\n<p> & &lt; \"é\"\r\n\n\tit's </article> ", 0),
+        ("labelled", "Same start\none ending", 1),
+        ("unlabelled", "Same start\nanother ending", None),
+        *[("mostly good", "copied thrice", quality) for quality in (1, 1, 0)],
+        *[("tied", "copied twice", quality) for quality in (1, 0)],
+        ("blank", " \n", 0),
+        ("null", None, 0),
+    ]
+    outcomes = queries.page_outcomes(spark, write_site(tmp_path, records))
+    copies = [("mostly good", False)] * 3 + [("tied", True)] * 2
+    assert rows(outcomes) == [("escaped", True), ("labelled", False), *copies]
+    assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", final_plan(outcomes))
