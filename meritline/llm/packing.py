@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from meritline.llm import arrays, packets
 from meritline.llm.blocks import Columns, annotate
+from meritline.llm.near_dedup import near_duplicate_groups
 from meritline.llm.tokenizing import ENCODED_BYTES, Encoder
 from meritline.llm.words import shingle_hashes
+from meritline.operators.relational import lookup
 from meritline.sources.scratch import materialize_and_measure
 
 
@@ -28,7 +30,8 @@ def measure_for_packing(docs: DataFrame, encoder: Encoder, shingle_words: int =
 
     ``n_tokens`` includes an end token, so a null or empty text has one. ``cluster_id`` is the least
     hash of a shingle, which exact copies always share and near copies as often as they are
-    similar. It is null for a text without words.
+    similar. It is null for a text without words. That is enough once near copies are removed; a
+    corpus that still has them needs ``measure_with_near_copies``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
@@ -44,6 +47,31 @@ def measure_for_packing(docs: DataFrame, encoder: Encoder, shingle_words: int =
     return annotate(docs, measure, added, ["doc_id", "source"], ENCODED_BYTES)
 
 
+def measure_with_near_copies(
+    docs: DataFrame, encoder: Encoder, threshold: float = 0.8
+) -> DataFrame:
+    """Like ``measure_for_packing``, but each of the ``near_duplicate_groups`` is one cluster.
+
+    A row without an id goes by the hash of its text, so that it is kept from its copies too.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+
+    def measure(texts: pa.Array) -> Columns:
+        return {"n_tokens": np.diff(shared.value.encode(texts)[1]) + 1}
+
+    # The hash of a null is its small seed, which could be a real id.
+    node = "coalesce(bigint(doc_id), xxhash64(coalesce(text, ''))) AS node"
+    docs = docs.selectExpr("doc_id", "source", "text", node)
+    clusters = (
+        near_duplicate_groups(docs.selectExpr("node AS doc_id", "text"), threshold)
+        .where("n_shingles > 0")
+        .selectExpr("doc_id AS node", "component_id AS cluster_id")
+        .distinct()
+    )
+    sizes = annotate(docs, measure, "n_tokens long", ["doc_id", "source", "node"], ENCODED_BYTES)
+    return lookup(sizes, clusters, ["node"], "left").drop("node")
+
+
 def pack_documents(docs: DataFrame, capacity: int = 2048, pool_size: int = 4096) -> DataFrame:
     """Place the documents ``(doc_id, n_tokens, source, cluster_id)`` in bins of ``capacity``.
 

@@ -16,7 +16,7 @@ from meritline.llm.decontamination import find_benchmark_matches, words_hit
 from meritline.llm.line_dedup import remove_similar_lines
 from meritline.llm.near_dedup import near_duplicate_groups
 from meritline.llm.ngram_model import score_documents, train_ngram_model
-from meritline.llm.packing import measure_for_packing, pack_documents
+from meritline.llm.packing import measure_with_near_copies, pack_documents
 from meritline.llm.quality import QualityRules, fit_quality_forest, judge_quality
 from meritline.llm.substring_dedup import remove_repeated_passages
 from meritline.llm.token_files import read_token_files, write_token_files
@@ -106,7 +106,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> QualityRules:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return pack_documents(measure_for_packing(docs, word_encoder()))
+    return pack_documents(measure_with_near_copies(docs, word_encoder()))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

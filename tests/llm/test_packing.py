@@ -4,10 +4,12 @@ import random
 from collections import defaultdict
 from itertools import accumulate
 
+import pyarrow.parquet as pq
+
 from meritline.llm import queries
 from meritline.llm.packing import best_fit, measure_for_packing, pack_documents
-from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashing_columns
-from tests.support import frame, rows
+from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, sentence, with_clashing_columns
+from tests.support import arrow_table, frame, rows
 
 SIZES = "doc_id bigint, n_tokens bigint, source string, cluster_id bigint"
 
@@ -81,5 +83,25 @@ def test_copies_share_a_cluster_and_empty_texts_have_an_end_token(spark):
     assert measured[9004].cluster_id == measured[9005].cluster_id != measured[9007].cluster_id
 
 
+def test_near_copies_never_share_a_sequence(spark, tmp_path):
+    chance = random.Random(7)
+    original = sentence(chance, 150)
+    family = [(0, original), (None, original), (None, edited(chance, original, 2))]
+    family += [(n, edited(chance, original, 3)) for n in range(1, 80)]
+    records = [(doc_id, " ".join(words), f"s{n}") for n, (doc_id, words) in enumerate(family)]
+    records += [(doc_id, text, None) for doc_id, text in ODD_ROWS]
+    table = arrow_table("doc_id bigint, text string, source string", records)
+    pq.write_table(table, tmp_path / "documents.parquet")
+
+    pieces = queries.packed_sequences(spark, str(tmp_path)).collect()
+    valid_bins(pieces, 2048)
+    assert len({piece.bin_id for piece in pieces if piece.source}) == len(family)
+    (cluster,) = {piece.cluster_id for piece in pieces if piece.source}
+    assert cluster not in {piece.cluster_id for piece in pieces if not piece.source}
+    assert all((piece.cluster_id is None) == (piece.n_tokens == 1) for piece in pieces)
+    placed = [(piece.doc_id,) for piece in pieces if piece.doc_offset == 0]
+    assert in_order(placed) == in_order(record[:1] for record in records)
+
+
 def test_an_empty_table(spark):
     assert rows(pack_documents(frame(spark, SIZES, []))) == []
