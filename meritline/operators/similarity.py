@@ -3,8 +3,9 @@
 Users with equal sets are handled as one set. The sets are then sorted many times over, each time by
 their tags under another random order of all tags. The more alike two sets are, the longer a prefix
 they tend to share, and so the closer they lie. Each set is compared with a fixed number of its
-neighbours in each order, which keeps the work linear however skewed the tags are: where sets crowd,
-neighbours simply agree on more. Every reported pair is checked exactly.
+neighbours in each order, which is linear work however skewed the tags are: where sets crowd,
+neighbours simply agree on more. Sets that this leaves short of look-alikes get an exact search
+among those that share one of their rarest tags. Every reported pair is checked exactly.
 """
 
 from __future__ import annotations
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.operators.ranking import number_rows, top_k
-from meritline.operators.relational import lookup, spread
+from meritline.operators.relational import lookup, spread, with_group_size
 from meritline.sources.scratch import materialize
 
 # Sets are sorted by this many of their tags, which tells billions of them apart.
 _SORTED_TAGS = 8
 # Absorbs rounding in the filters, which may let a pair through but must never hold one back.
 _SLACK = 1e-9
+_FINGERPRINT = "aggregate(tags, 0L, (bits, t) -> bits | shiftleft(1L, hash(t))) AS bits"
 
 
 def similar_users(
@@ -32,8 +34,9 @@ def similar_users(
 ) -> DataFrame:
     """Up to ``k`` look-alikes for each user with ``min_tags`` or more in ``(user_id, tag)``.
 
-    A look-alike is missed if it shares a cell of ``cell_size`` consecutive sets with the user in
-    none of the ``orders``. Raising either finds more, at a proportional cost.
+    A user gets fewer only if there are no more, but not always the closest. Look-alikes are first
+    sought in a cell of ``cell_size`` consecutive sets in each of the ``orders``. Raising either
+    leaves fewer sets to the exact search, at a proportional cost.
     """
     users = materialize(
         user_tags.distinct()
@@ -51,7 +54,14 @@ def similar_users(
     allowed = f"(n + other_n) * {(1 - threshold) / (1 + threshold) + _SLACK}D"
     near = f"greatest(abs(n - other_n), bit_count(bits ^ other_bits)) <= {allowed}"
     candidates = neighbouring_sets(sets, orders, cell_size).where(near)
-    matches = _verify(candidates.select("set_id", "other_set"), sets, threshold, k)
+    found = materialize(_verify(candidates.select("set_id", "other_set"), sets, threshold, k))
+
+    # Every set matches itself, so none is missing from this count.
+    short = found.groupBy("set_id").count().where(f"count <= {k}").select("set_id")
+    candidates = _sets_sharing_a_rare_tag(sets, short, threshold).where(near)
+    matches = lookup(found, short, ["set_id"], "left_anti").unionByName(
+        _verify(candidates.select("set_id", "other_set"), sets, threshold, k)
+    )
 
     members = lookup(users, sets.drop("owners"), ["tags"]).drop("tags")
     offers = lookup(members, matches, ["set_id"]).where("other_id <> user_id")
@@ -67,7 +77,7 @@ def neighbouring_sets(sets: DataFrame, orders: int, cell_size: int) -> DataFrame
     label = f"slice(sort_array(transform(tags, t -> hash(order_no, t))), 1, {_SORTED_TAGS})"
     labelled = (
         spread(sets, "set_id")
-        .selectExpr("*", "aggregate(tags, 0L, (bits, t) -> bits | shiftleft(1L, hash(t))) AS bits")
+        .selectExpr("*", _FINGERPRINT)
         .selectExpr("*", f"explode(sequence(1, {orders})) AS order_no")
         .selectExpr("set_id", "size(tags) AS n", "bits", "order_no", f"{label} AS label")
         .selectExpr("set_id", "n", "bits", "xxhash64(order_no, label[0]) AS head", "label")
@@ -79,6 +89,27 @@ def neighbouring_sets(sets: DataFrame, orders: int, cell_size: int) -> DataFrame
     return cells.join(others, ["head", "cell"])
 
 
+def _sets_sharing_a_rare_tag(sets: DataFrame, wanted: DataFrame, threshold: float) -> DataFrame:
+    """Like ``neighbouring_sets``, but pair each ``wanted`` set with all that can be similar to it.
+
+    With all tags in one order, rarest first, two sets share no more tags than either has left
+    from their first common one on. So only a set's first few tags need to be joined.
+    """
+    tags = sets.selectExpr("*", _FINGERPRINT).selectExpr(
+        "set_id", "size(tags) AS n", "bits", "explode(tags) AS tag"
+    )
+    left = "row_number() OVER (PARTITION BY set_id ORDER BY n_sets DESC, tag) AS n_left"
+    prefixes = materialize(
+        with_group_size(tags, ["tag"], "n_sets")
+        .selectExpr("tag", "set_id", "n", "bits", left)
+        .where(f"n_left >= n * {threshold - _SLACK}D")
+    )
+    probes = spread(lookup(prefixes, wanted, ["set_id"], "left_semi"), "set_id")
+    others = prefixes.toDF("tag", "other_set", "other_n", "other_bits", "other_left")
+    needed = f"(n + other_n) * {threshold / (1 + threshold) - _SLACK}D"
+    return lookup(probes, others, ["tag"], where=f"least(n_left, other_left) >= {needed}")
+
+
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: float, k: int) -> DataFrame:
     """For each set, the best ``k + 1`` owners of those candidate sets that are truly similar."""
     others = sets.selectExpr("set_id AS other_set", "tags AS other_tags", "owners")

@@ -47,6 +47,19 @@ def test_look_alikes_are_found_among_copies_and_in_crowds(spark):
     check_look_alikes(rows(similar_users(table)), tags_of, 0.99)
 
 
+def test_look_alikes_that_share_no_cell_are_still_found(spark):
+    chance = random.Random(3)
+    tags_of = {
+        user: {str(int(60 ** chance.random())) for _ in range(chance.randint(5, 20))}
+        for user in range(800)
+    }
+    pairs = [(user, tag) for user, tags in tags_of.items() for tag in tags]
+    table = frame(spark, "user_id bigint, tag string", pairs)
+
+    # One order of small cells leaves most pairs to the exact search.
+    check_look_alikes(rows(similar_users(table, orders=1, cell_size=4)), tags_of, 1)
+
+
 def test_comparisons_grow_linearly_on_skewed_tags_and_recall_holds(spark, monkeypatch):
     draw = np.random.default_rng(5)
     keenness = draw.gumbel(size=(20_000, 400)) - np.log(np.arange(1, 401))
