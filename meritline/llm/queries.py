@@ -1,7 +1,8 @@
 """The corpus operators applied to a folder of tables, each reported as one row per input row.
 
 The folder holds ``documents (doc_id, text, source)``, ``labels (doc_id, quality, toxic)``,
-``benchmark (item_id, text)`` and ``pages (page_id, url, html)``, each as ``<name>.parquet``.
+``benchmark (item_id, text)``, ``pages (page_id, url, html)`` and
+``embeddings (vec_id, embedding)``, each as ``<name>.parquet``.
 """
 
 from __future__ import annotations
@@ -12,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meritline.llm.columns import document_key
+from meritline.llm.conversation_trie import build_prefix_trie
 from meritline.llm.decontamination import find_benchmark_matches, words_hit
+from meritline.llm.embedding_dedup import embedding_duplicate_groups
 from meritline.llm.line_dedup import remove_similar_lines
 from meritline.llm.near_dedup import near_duplicate_groups
 from meritline.llm.ngram_model import score_documents, train_ngram_model
 from meritline.llm.packing import measure_with_near_copies, pack_documents
+from meritline.llm.periodic_runs import find_periodic_runs
 from meritline.llm.quality import QualityRules, fit_quality_forest, judge_quality
 from meritline.llm.substring_dedup import remove_repeated_passages
 from meritline.llm.token_files import read_token_files, write_token_files
@@ -179,3 +183,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("size(matches) > 0 AS contaminated"),
         F.expr("coalesce(array_max(matches.length), 0L) AS longest_match"),
     )
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links and its group of near copies, at a cosine of 0.9."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return embedding_duplicate_groups(vectors, threshold=0.9)
+
+
+def periodic_run_report(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all runs and of the collapsed text."""
+    found = find_periodic_runs(docs, min_repeats=4, min_words=6, carry=["doc_id"])
+    longest = "get(runs, int(array_position(runs.length, array_max(runs.length))) - 1) AS longest"
+    lines = "transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, char(10)))"
+    return found.selectExpr("*", longest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length div longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
+def prefix_trie_report(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, with a digest of the ids that end there."""
+    trie = build_prefix_trie(turns, conv_ids)
+    nodes = trie.nodes.drop("n_words").join(trie.ending_digests(), ["conv_id", "depth"], "left")
+    return nodes.withColumn("ends_sha256", F.expr("coalesce(ends_sha256, sha2('', 256))"))
