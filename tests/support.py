@@ -1,19 +1,23 @@
 """Helpers to build small inputs and to compare results."""
 
 import os
-from collections import Counter
+from collections import Counter, namedtuple
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from unittest import mock
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import CALL_COMMAND_NAME
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meritline.sources.tables import SCHEMAS
 
+Cost = namedtuple("Cost", "read written")
+
 
 def day(n):
     """The n-th day, counting from 1 January 2015."""
@@ -114,14 +118,29 @@ def final_plan(result):
     return physical_plan(result)
 
 
-def records_read(spark, action):
-    """How many records Spark reads from files while ``action`` runs."""
-    context = spark.sparkContext._jsc.sc()
-    first = context.dagScheduler().nextStageId()
+def records_moved(spark, action):
+    """How many records Spark reads from files, and how many it writes, while ``action`` runs.
+
+    The executor's own counters cover a whole session, unlike the list of recent stages.
+    """
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+    registry = metrics.getSourcesByName("executor").head().metricRegistry()
+    counters = [registry.getCounters()[name] for name in ("recordsRead", "recordsWritten")]
+    before = [counter.getCount() for counter in counters]
     action()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first, context.dagScheduler().nextStageId())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return Cost(*[counter.getCount() - start for counter, start in zip(counters, before)])
+
+
+def records_read(spark, action):
+    return records_moved(spark, action).read
+
+
+def jvm_calls(spark, action):
+    """How many methods Python calls in the JVM while ``action`` runs."""
+    client = spark.sparkContext._gateway._gateway_client
+    with mock.patch.object(client, "send_command", wraps=client.send_command) as send:
+        action()
+    return sum(call.args[0].startswith(CALL_COMMAND_NAME) for call in send.call_args_list)
 
 
 @contextmanager
