@@ -88,9 +88,10 @@ def build_prefix_trie(
     nodes = union_all([whole, merged])
     below_a_cut = lookup(nodes.drop("parent_conv_id"), parents, ["parent_key"])
     renamed = lookup(cut.drop("conv_id"), merged.select("key", "conv_id"), ["key"])
+    endings = union_all([whole, renamed]).where("size(members) > 0")
     return PrefixTrie(
         union_all([nodes.where("parent_key IS NULL"), below_a_cut]).select(*_NODE),
-        union_all([whole, renamed]).where("size(members) > 0").select("conv_id", "depth", "members"),
+        endings.select("conv_id", "depth", "members"),
     )
 
 
@@ -103,7 +104,8 @@ def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     )
     turn_id = f"left(sha2(concat(length(role), ':', role, text), 256), {2 * _ID_BYTES}) AS id"
     n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")).alias("n_words")
-    steps = plain.select("conv_id", F.struct("turn", "role", F.expr(turn_id), n_words).alias("step"))
+    step = F.struct("turn", "role", F.expr(turn_id), n_words)
+    steps = plain.select("conv_id", step.alias("step"))
     if conv_ids is not None:
         steps = union_all([steps, conv_ids.selectExpr("bigint(conv_id) AS conv_id")])
     return (

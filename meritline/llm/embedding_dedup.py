@@ -59,9 +59,8 @@ def embedding_duplicate_groups(
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    rows = vectors.selectExpr(
-        "bigint(vec_id) AS vec_id", "embedding", f"if({_HAS_DIRECTION}, {_CONTENT}, NULL) AS content"
-    )
+    content = f"if({_HAS_DIRECTION}, {_CONTENT}, NULL) AS content"
+    rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", content)
     directed = rows.where("content IS NOT NULL")
     judged = rows.where("content IS NULL").selectExpr(
         "vec_id", "0L AS n_links", "vec_id AS component_id"
@@ -129,7 +128,8 @@ def _cut_tiles(
         .selectExpr("*", "spark_partition_id() AS run", "monotonically_increasing_id() AS serial")
     )
     keep.release_all_but(runs)
-    return number_runs(runs, [], "node", keep).selectExpr("*", f"(node - 1) div {tile_rows} AS tile")
+    numbered = number_runs(runs, [], "node", keep)
+    return numbered.selectExpr("*", f"(node - 1) div {tile_rows} AS tile")
 
 
 def _passes(

@@ -42,7 +42,7 @@ def trie_by_hand(conversations):
 
 
 def tables(spark, conversations):
-    turns = [(n, 2 * at, *turn) for n, said in conversations.items() for at, turn in enumerate(said)]
+    turns = [(n, at, *turn) for n, said in conversations.items() for at, turn in enumerate(said)]
     ids = frame(spark, "conv_id bigint", [(n,) for n in conversations])
     return frame(spark, TURNS, turns).repartition(3), ids
 
@@ -101,7 +101,7 @@ def test_nulls_ties_repeated_rows_and_long_texts(spark):
 
 def test_very_long_conversations_among_many_short_ones(spark):
     turns = spark.range(60_000).selectExpr(
-        "if(id < 40000, id % 2, id) AS conv_id", "id div 2 AS turn", "'user' AS role", "'a b' AS text"
+        "if(id < 40000, id % 2, id) AS conv_id", "id AS turn", "'user' AS role", "'a b' AS text"
     )
     nodes = build_prefix_trie(turns, turns_per_shard=30_000).nodes
     assert nodes.count() == 20_001
