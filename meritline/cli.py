@@ -9,9 +9,9 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from meritline.jobs import loads, maintenance, publishing, readback
+from meritline.jobs import changes, erasure, loads, maintenance, publishing, readback
 from meritline.plans.registry import REPORTS
-from meritline.session import build_session
+from meritline.session import build_session, local_table
 from meritline.sources import catalog
 from meritline.sources.partitioning import Grain
 from meritline.sources.store import Store
@@ -75,10 +75,28 @@ def _topic(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the folders of a store that its latest revision no longer uses."""
-    for path in Store(spark, args.store).unused_folders():
+    for path in maintenance.unused_folders(Store(spark, args.store)):
         print(path)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fold the revisions of each table into one, so that reads open fewer files."""
+    maintenance.compact(Store(spark, args.store))
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase forum users, and list the folders that hold them until you delete those."""
+    users = local_table(spark, [{"user_id": user} for user in args.user_id], "user_id bigint")
+    for path in erasure.erase_users(Store(spark, args.store), users):
+        print(path)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take in the new loads of a folder of typed input tables, and publish what each changes."""
+    tables = [read_table(spark, args.data, name) for name in ("forum_posts", "forum_votes")]
+    changes.publish_changes(Store(spark, args.store), *tables)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report on a folder of input tables, and show or save it."""
     result = REPORTS[args.name](spark, args.data)
@@ -120,8 +138,13 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("first_day", type=date.fromisoformat)
     backfill.add_argument("last_day", type=date.fromisoformat)
 
+    publish = command("publish", _publish)
+    publish.add_argument("--data", required=True, help="folder of input tables")
+
     command("profile", _profile).add_argument("account", nargs="+")
     command("topic", _topic).add_argument("tag", nargs="+")
+    command("erase", _erase).add_argument("user_id", type=int, nargs="+")
+    command("compact", _compact)
     command("unused", _unused)
 
     commands.add_parser("reports", help="List the reports.")

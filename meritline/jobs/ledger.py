@@ -6,8 +6,8 @@ a new version of a post takes its credit to another owner or other tags.
 
 So each batch picks out the *context*, the stored deliveries whose credit it may change, and runs
 the ordinary batch operators on the context with and without the new rows. The difference is added
-to the stored counts. Every stored table is read by key, so a batch scans and rewrites only the
-partitions that hold its context, however long the history is.
+to the stored counts as a new revision. Every stored table is read by key, so a batch decodes the
+pages that hold its context and writes what it changes, however long the history is.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritline.codes import ANSWER, QUESTION
-from meritline.operators import attribution, links, rollups
+from meritline.operators import attribution, links, privacy, rollups
 from meritline.operators.relational import negate, union_all
 from meritline.session import concurrently
 from meritline.sources import catalog
-from meritline.sources.store import Snapshot, Table, Transaction
+from meritline.sources.partitioning import Table
+from meritline.sources.store import Snapshot, Transaction
 
 
 class _Indexed(NamedTuple):
@@ -75,15 +75,16 @@ def record_activity(
     post index and the unresolved links are always maintained.
     """
     _check_choice(tx, tables)
-    spark, earlier = tx.store.spark, tx.store.snapshot()
+    spark = tx.store.spark
     post_update, tallies = concurrently(
         spark,
         [
-            lambda: None if posts is None else _index_posts(tx, earlier, posts),
+            lambda: None if posts is None else _index_posts(tx, posts),
             lambda: None if votes is None else _tally_votes(tx, votes),
         ],
     )
-    batch = _Batch(earlier, post_update, None if tallies is None else _find_voted(tx, tallies))
+    vote_update = None if tallies is None else _find_voted(tx, tallies, post_update)
+    batch = _Batch(tx.before, post_update, vote_update)
 
     def update(table: Table) -> None:
         if changes := list(_CHANGES[table](batch)):
@@ -99,17 +100,21 @@ def record_activity(
 def add_with_dependants(tx: Transaction, table: Table, changes: DataFrame) -> None:
     """Add changes to a daily table, and to those of the store's rollups that follow from it."""
     written = tx.add(table, changes)
+
+    def derive(dependant: Table, series: dict[str, int] | None) -> None:
+        tx.add(dependant, rollups.all_time(written, **series) if series else written, merged=True)
+
     derived = [
-        partial(tx.add, dependant, derive(written), merged=True)
-        for dependant, derive in _DEPENDANTS.get(table, {}).items()
-        if dependant.name in tx.manifest.settings.get("rollups", ())
+        partial(derive, dependant, series)
+        for dependant, (daily, series) in _DEPENDANTS.items()
+        if daily == table and dependant.name in tx.manifest.settings.get("rollups", ())
     ]
     concurrently(tx.store.spark, derived)
 
 
 def _check_choice(tx: Transaction, tables: Collection[Table]) -> None:
-    for daily, dependants in _DEPENDANTS.items():
-        if daily not in tables and any(table in tables for table in dependants):
+    for dependant, (daily, _) in _DEPENDANTS.items():
+        if dependant in tables and daily not in tables:
             raise ValueError(f"some of the chosen rollups are derived from {daily.name}")
     names = sorted(table.name for table in tables)
     maintained = tx.manifest.settings.setdefault("rollups", names)
@@ -117,7 +122,7 @@ def _check_choice(tx: Transaction, tables: Collection[Table]) -> None:
         raise ValueError(f"this store maintains the rollups {maintained}, not {names}")
 
 
-def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostUpdate:
+def _index_posts(tx: Transaction, posts: DataFrame) -> _PostUpdate:
     """Store the deliveries and bring the index up to date."""
 
     def upsert(entries: DataFrame) -> DataFrame:
@@ -126,12 +131,12 @@ def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostU
     def indexed(rows: DataFrame) -> _Indexed:
         return _Indexed(rows, tx.keep(attribution.post_index(rows)))
 
-    new = tx.add(catalog.POST_DELIVERIES, posts)
-    if not earlier.has(catalog.POST_DELIVERIES):
+    new = tx.add(catalog.POST_DELIVERIES, catalog.honour_erasures(tx, posts, privacy.disown))
+    if not tx.before.has(catalog.POST_DELIVERIES):
         index = upsert(attribution.post_index(new))
         return _PostUpdate(new, None, _Indexed(new, index), index)
 
-    context = _context(tx, earlier, new)
+    context = stored_context(tx, new)
     before, after = concurrently(
         tx.store.spark, [partial(indexed, context), partial(indexed, context.unionByName(new))]
     )
@@ -140,23 +145,25 @@ def _index_posts(tx: Transaction, earlier: Snapshot, posts: DataFrame) -> _PostU
     return _PostUpdate(new, before, after, upsert(changed))
 
 
-def _context(tx: Transaction, earlier: Snapshot, new: DataFrame) -> DataFrame:
+def stored_context(tx: Transaction, new: DataFrame, voted: DataFrame | None = None) -> DataFrame:
     """All earlier deliveries of the posts that the new ones touch, and of their neighbours.
 
     A post is touched if it is delivered again or its question is. Its neighbours are its questions
     and the questions that accept it. A neighbour may lack some of its own context, but then it does
-    so with and without the new rows alike, and cancels out.
+    so with and without the new rows alike, and cancels out. Posts in ``voted`` count as touched.
 
     Each set of ids is written before it is used. Spark then knows its size and, if it is small,
     filters the stored deliveries where they lie instead of shuffling them.
     """
+    earlier = tx.before
 
     def referrers(ids: DataFrame, condition: str) -> DataFrame:
         return _ids(earlier.read(catalog.POST_REFERRERS, ids.toDF("target_id")).where(condition))
 
     answers = referrers(_ids(attribution.owned_questions(new)), "as_parent")
     # The answers that new questions accept need right entries too, so they count as touched.
-    touched = tx.keep(union_all([_ids(new), answers, _ids(new, "accepted_answer_id")]).distinct())
+    touched = [_ids(new), answers, _ids(new, "accepted_answer_id")]
+    touched = tx.keep(union_all(touched if voted is None else [*touched, _ids(voted)]).distinct())
     neighbours = [
         _ids(new, "parent_id"),
         _ids(earlier.read(catalog.POST_DELIVERIES, touched), "parent_id"),
@@ -176,7 +183,9 @@ def _tally_votes(tx: Transaction, votes: DataFrame) -> DataFrame:
     return tx.add(catalog.DAILY_POST_VOTES, tallies, merged=True)
 
 
-def _find_voted(tx: Transaction, tallies: DataFrame) -> _VoteUpdate:
+def _find_voted(tx: Transaction, tallies: DataFrame, posts: _PostUpdate | None) -> _VoteUpdate:
+    if posts and posts.before is None:
+        return _VoteUpdate(tallies, posts.after)
     deliveries, index = concurrently(
         tx.store.spark,
         [
@@ -243,18 +252,7 @@ _CHANGES: dict[Table, Callable[[_Batch], Iterator[DataFrame]]] = {
 }
 
 # Tables that are sums over a daily table, so that they follow from its changes alone.
-_DEPENDANTS: dict[Table, dict[Table, Callable[[DataFrame], DataFrame]]] = {
-    catalog.DAILY_TAG_POSTS: {
-        catalog.TAG_USER_QUESTIONS: partial(rollups.all_time, post_type=QUESTION),
-        catalog.TAG_USER_ANSWERS: partial(rollups.all_time, post_type=ANSWER),
-    },
-    catalog.DAILY_VOTES_BY_USER: {
-        catalog.DAILY_VOTES_BY_TAG: lambda daily: daily,
-        **{
-            catalog.VOTE_BOARD_TABLES[board]: partial(
-                rollups.all_time, post_type=post_type, vote_type=vote_type
-            )
-            for board, (post_type, vote_type) in rollups.VOTE_BOARDS.items()
-        },
-    },
+_DEPENDANTS = {
+    **catalog.ALL_TIME_SERIES,
+    catalog.DAILY_VOTES_BY_TAG: (catalog.DAILY_VOTES_BY_USER, None),
 }

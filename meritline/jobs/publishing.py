@@ -5,11 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meritline.jobs import readback
-from meritline.operators import identity, profiles, topics
-from meritline.operators.relational import negate, union_all
+from meritline.operators import identity, privacy, profiles, topics
+from meritline.operators.relational import select_by_range, union_all
 from meritline.session import concurrently, local_table
 from meritline.sources import catalog
 from meritline.sources.files import escape_glob
@@ -27,25 +26,37 @@ def publish_profiles(store: Store, registrations: DataFrame, ascii_labels: bool
     From then on every load and stream keeps them current, so nothing is written if the store has
     the same accounts already.
     """
-    accounts = identity.resolve_accounts(registrations)
-    accounts, known = accounts.select("account_id", "user_id", "committer_id"), store.snapshot()
+    accounts = catalog.ACCOUNTS.conform(identity.resolve_accounts(registrations))
+    known = store.snapshot()
+    accounts = catalog.honour_erasures(known, accounts, privacy.unlink)
     if known.manifest.settings.get("ascii_labels") == ascii_labels:
         copies = accounts.union(known.read(catalog.ACCOUNTS)).groupBy(*accounts.columns).count()
         if copies.where("count = 1").isEmpty():
             return
     with store.transaction() as tx:
         tx.manifest.settings["ascii_labels"] = ascii_labels
-        inputs = {catalog.ACCOUNTS: accounts, catalog.TOPIC_COUNTS: readback.topic_counts(tx)}
-        concurrently(store.spark, [partial(tx.replace, *table) for table in inputs.items()])
-        tx.replace(catalog.ANSWER_HISTOGRAM, topics.answer_histogram(tx.read(catalog.TOPIC_COUNTS)))
-        tx.replace(catalog.PROFILES, _profiles_of(tx, tx.read(catalog.ACCOUNTS)), in_ranges=True)
+        rebuild_profiles(tx, accounts)
+
+
+def rebuild_profiles(tx: Transaction, accounts: DataFrame) -> None:
+    """Replace the resolved accounts, their profiles and the tables that serve to renew them."""
+    spark = tx.store.spark
+    inputs = {catalog.ACCOUNTS: accounts, catalog.TOPIC_COUNTS: readback.topic_counts(tx)}
+    concurrently(spark, [partial(tx.replace, *table) for table in inputs.items()])
+    counts = tx.read(catalog.TOPIC_COUNTS)
+    derived = {
+        catalog.ANSWER_HISTOGRAM: topics.answer_histogram(counts),
+        catalog.STANDINGS: topics.standings(counts),
+    }
+    concurrently(spark, [partial(tx.replace, *table) for table in derived.items()])
+    tx.replace(catalog.PROFILES, _profiles_of(tx, tx.read(catalog.ACCOUNTS)), in_ranges=True)
 
 
 def refresh_profiles(tx: Transaction) -> None:
     """Renew the profiles that the transaction's changes can affect, if the store has profiles.
 
-    These are the accounts whose user or committer has new rows or other counts, and those whose
-    answers drew votes in a topic where anyone's number of answers changed, which moves percentiles.
+    These are the accounts whose user or committer has new rows or other counts, and those with a
+    percentile that other people's answers have moved. Only their rows are written.
     """
     if not tx.has(catalog.ACCOUNTS):
         return
@@ -67,14 +78,24 @@ def refresh_profiles(tx: Transaction) -> None:
 def _update_topic_counts(tx: Transaction, changes: DataFrame) -> list[DataFrame]:
     """Add the changes, and return rows with the ``user_id`` of everyone whom they concern."""
     changes = tx.add(catalog.TOPIC_COUNTS, changes, merged=True)
-    answered = changes.where("answers <> 0").select("user_id", "tag")
-    before, after = (
-        topics.answer_histogram(state.read(catalog.TOPIC_COUNTS, answered))
-        for state in (tx.store.snapshot(), tx)
+    _, overtaken = concurrently(
+        tx.store.spark,
+        [
+            partial(tx.add, catalog.STANDINGS, topics.standings(changes), merged=True),
+            partial(_shift_histogram, tx, changes.where("answers <> 0")),
+        ],
     )
-    shifted = tx.add(catalog.ANSWER_HISTOGRAM, after.union(negate(before, "n")))
-    in_shifted_topics = tx.read(catalog.TOPIC_COUNTS, shifted.select("tag"))
-    return [changes, in_shifted_topics.where("a_up + a_down > 0")]
+    return [changes, overtaken]
+
+
+def _shift_histogram(tx: Transaction, answered: DataFrame) -> DataFrame:
+    """Move the answerers to their new counts, and return the standings whose percentile moves."""
+    counts = tx.before.read(catalog.TOPIC_COUNTS, answered.select("user_id", "tag"))
+    shifts = tx.add(catalog.ANSWER_HISTOGRAM, topics.histogram_shifts(counts, answered))
+    histogram = tx.before.read(catalog.ANSWER_HISTOGRAM, shifts.select("tag"))
+    moved = tx.keep(topics.moved_standings(histogram, shifts))
+    placed = tx.before.read(catalog.STANDINGS, moved.select("tag"))
+    return select_by_range(placed, moved, ["tag"], "standing")
 
 
 def _profiles_of(tx: Transaction, accounts: DataFrame) -> DataFrame:
@@ -95,9 +116,9 @@ def _profiles_of(tx: Transaction, accounts: DataFrame) -> DataFrame:
 
 
 def fetch_profiles(store: Store, *account_ids: str) -> DataFrame:
-    """The stored profiles of some accounts. Other partitions and row groups are skipped."""
+    """The stored profiles of some accounts. Other partitions and pages are skipped."""
     wanted = local_table(store.spark, [{"account_id": a} for a in account_ids], "account_id string")
-    return store.read(catalog.PROFILES, wanted).where(F.col("account_id").isin(*account_ids))
+    return store.read(catalog.PROFILES, wanted)
 
 
 def write_charts(charts: DataFrame, path: str) -> None:

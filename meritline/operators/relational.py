@@ -76,6 +76,24 @@ def select_by_key(table: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(table, keys.distinct(), keys.columns, "left_semi")
 
 
+def select_by_range(
+    rows: DataFrame, ranges: DataFrame, group: Sequence[str], value: str
+) -> DataFrame:
+    """The rows whose positive ``value`` is ``above`` and ``up_to`` a range of their group.
+
+    A null ``up_to`` leaves the range open. Both sides are also keyed by the value's octave, so that
+    a row of a large group is not tested against all the ranges of that group.
+    """
+    octaves = "sequence(floor(log2(above + 1)), coalesce(floor(log2(up_to)), 63))"
+    return lookup(
+        rows.selectExpr("*", f"floor(log2({value})) AS _octave"),
+        ranges.selectExpr(*group, "above", "up_to", f"explode({octaves}) AS _octave"),
+        [*group, "_octave"],
+        "left_semi",
+        f"{value} > above AND (up_to IS NULL OR {value} <= up_to)",
+    ).drop("_octave")
+
+
 def with_group_size(rows: DataFrame, group: Sequence[str], name: str) -> DataFrame:
     """Add the number of rows in each row's group, without gathering a group in one task."""
     return lookup(rows, rows.groupBy(*group).agg(F.expr(f"count(*) AS {name}")), group)

@@ -212,13 +212,56 @@ def answer_histogram(counts: DataFrame) -> DataFrame:
     return counts.where("answers > 0").groupBy("tag", "answers").agg(F.expr("count(*) AS n"))
 
 
+def standings(counts: DataFrame) -> DataFrame:
+    """The votes on each user's answers per tag, or the changes to them, as ``standing``."""
+    return counts.selectExpr("tag", "user_id", "a_up + a_down AS standing").where("standing <> 0")
+
+
+def histogram_shifts(counts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rows whose ``n`` sums to what adding ``changes`` to ``counts`` does to their histogram."""
+    both = [
+        counts.selectExpr("user_id", "tag", "answers AS old"),
+        changes.selectExpr("user_id", "tag", "answers AS gain"),
+    ]
+    moves = add_up(union_all(both), ["user_id", "tag"])
+    return moves.selectExpr("tag", "stack(2, old, -1L, old + gain, 1L) AS (answers, n)").where(
+        "answers > 0"
+    )
+
+
+def moved_standings(histogram: DataFrame, shifts: DataFrame) -> DataFrame:
+    """Per tag, the ranges of standings whose percentile changes if the histogram is shifted.
+
+    A range runs from ``above``, exclusive, to ``up_to``, which is null if it is open. While a tag
+    keeps its population, these are just the standings between someone's old and new answer count.
+    """
+    both = [
+        histogram.selectExpr("tag", "answers", "n AS old", "n AS new"),
+        shifts.selectExpr("tag", "answers", "n AS new"),
+    ]
+    ascending = "OVER (PARTITION BY tag ORDER BY answers)"
+    old, new = (
+        _percentile(f"sum({n}) {ascending}", f"sum({n}) OVER (PARTITION BY tag)")
+        for n in ("old", "new")
+    )
+    return (
+        add_up(union_all(both), ["tag", "answers"])
+        .selectExpr("tag", "answers", f"{old} <> {new} AS moved")
+        .selectExpr("*", f"moved <> lag(moved, 1, false) {ascending} AS turns")
+        .where("turns")
+        .selectExpr("tag", "moved", "answers AS above", f"lead(answers) {ascending} AS up_to")
+        .where("moved")
+        .drop("moved")
+    )
+
+
 def place_among_answerers(probes: DataFrame, histogram: DataFrame, basis: str) -> DataFrame:
     """Add the ``percentile`` of the expression ``basis`` in the tag's ``answer_histogram``."""
     population = histogram.withColumnRenamed("answers", "standing")
     placed = count_below(
         probes.withColumn("standing", F.expr(basis)), population, ["tag"], "standing"
     )
-    percentile = F.expr("if(n_below = 0, 0D, n_below / n_users * 100)")
+    percentile = F.expr(_percentile("n_below", "n_users"))
     return placed.withColumn("percentile", percentile).drop("standing")
 
 
@@ -231,3 +274,7 @@ def topic_percentile(counts: DataFrame, basis: str = "answer_votes") -> DataFram
     value = {"answer_votes": "a_up + a_down", "answers": "answers"}[basis]
     probes = counts.selectExpr("user_id", "tag", f"{value} AS {basis}").where(f"{basis} > 0")
     return place_among_answerers(probes, answer_histogram(counts), basis)
+
+
+def _percentile(n_below: str, n_users: str) -> str:
+    return f"if({n_below} = 0, 0D, {n_below} / {n_users} * 100)"

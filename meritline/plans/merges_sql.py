@@ -1,5 +1,6 @@
 """The final state of each merge in DuckDB SQL."""
 
+from meritline.plans import rollups_sql
 from meritline.plans.accounts_sql import CURRENT_USERS
 from meritline.plans.credits_sql import POST_INDEX
 from meritline.plans.inbox_sql import DUMPED_POSTS, DUMPED_USERS, INGEST_COMMITTERS
@@ -53,3 +54,44 @@ UPSERT_DAILY_VIEWS = """
     FROM forum_posts WHERE post_type = 1 AND user_id IS NOT NULL
     GROUP BY user_id, created_on, loaded_at
     QUALIFY loaded_at = max(loaded_at) OVER (PARTITION BY user_id, created_on)"""
+
+# Every load gets a copy of all rows up to it, with ids of its own and its number hidden in the day.
+_DAILY_STATES = f"""
+    WITH forum_posts AS (
+             SELECT p.* REPLACE (n || ':' || post_id AS post_id, n || ':' || parent_id AS parent_id,
+                                 n || ':' || accepted_answer_id AS accepted_answer_id,
+                                 {{n: n, day: created_on}} AS created_on)
+             FROM all_posts p JOIN loads ON p.loaded_at <= loads.loaded_at),
+         forum_votes AS (
+             SELECT v.* REPLACE (n || ':' || post_id AS post_id,
+                                 {{n: n, day: created_on}} AS created_on)
+             FROM all_votes v JOIN loads ON v.loaded_at <= loads.loaded_at)
+    SELECT day.n, * REPLACE (day.day AS day) FROM (
+        SELECT 'daily_question_views' AS table_name, * FROM ({rollups_sql.DAILY_QUESTION_VIEWS})
+        UNION ALL BY NAME
+        SELECT 'daily_tag_posts' AS table_name, * FROM ({rollups_sql.DAILY_TAG_POSTS})
+        UNION ALL BY NAME
+        SELECT 'daily_tag_accepted' AS table_name, * FROM ({rollups_sql.DAILY_TAG_ACCEPTED})
+        UNION ALL BY NAME
+        SELECT 'daily_votes_by_user' AS table_name, * FROM ({rollups_sql.DAILY_TAG_VOTES}))"""
+
+PUBLISH_COUNT_CHANGES = f"""
+    WITH all_posts AS (FROM forum_posts), all_votes AS (FROM forum_votes),
+         loads AS (SELECT loaded_at, row_number() OVER (ORDER BY loaded_at) AS n
+                   FROM (SELECT loaded_at FROM all_posts UNION SELECT loaded_at FROM all_votes)),
+         daily AS MATERIALIZED ({_DAILY_STATES}),
+         states AS (
+             FROM daily UNION ALL BY NAME
+             SELECT n, tag, user_id, sum(cnt)::BIGINT AS cnt,
+                    printf(CASE vote_type WHEN 2 THEN 'tag_%s_upvotes'
+                                          WHEN 3 THEN 'tag_%s_downvotes'
+                                          ELSE 'tag_user_%ss' END,
+                           if(post_type = 1, 'question', 'answer')) AS table_name
+             FROM daily WHERE daily.table_name = 'daily_tag_posts' OR vote_type IN (2, 3)
+             GROUP BY n, tag, user_id, post_type, vote_type)
+    SELECT loaded_at, table_name, day, user_id, tag, post_type, vote_type,
+           max(cnt) FILTER (back = 1) AS old_cnt, max(cnt) FILTER (back = 0) AS new_cnt,
+           if(old_cnt IS NULL, 'inserted', if(new_cnt IS NULL, 'deleted', 'updated')) AS outcome
+    FROM (SELECT *, unnest([0, 1]) AS back FROM states) s JOIN loads ON loads.n = s.n + back
+    GROUP BY loaded_at, table_name, day, user_id, tag, post_type, vote_type
+    HAVING old_cnt IS DISTINCT FROM new_cnt"""

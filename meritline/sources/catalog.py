@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritline.operators import attribution
+from meritline.codes import ANSWER, QUESTION
 from meritline.operators.relational import add_up, latest
-from meritline.operators.rollups import DAILY_VOTE_KEY
-from meritline.sources.partitioning import IdRange, NameBucket, Period
-from meritline.sources.store import Table
+from meritline.operators.rollups import DAILY_VOTE_KEY, VOTE_BOARDS
+from meritline.sources.partitioning import Table, calendar_year, id_range, name_bucket, utc_day
+from meritline.sources.store import Snapshot
 from meritline.sources.tables import SCHEMAS
 
 # Orders deliveries. Every line of a dump is later than every row of the typed history.
@@ -45,22 +45,27 @@ def counts_add_up(*key: str, keep_zero: bool = False) -> Callable[[DataFrame], D
     return merge
 
 
+def honour_erasures(
+    snapshot: Snapshot, rows: DataFrame, rule: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a rule of ``operators.privacy`` to incoming rows, if the store has erased anyone."""
+    return rule(rows, snapshot.read(ERASED_USERS)) if snapshot.has(ERASED_USERS) else rows
+
+
 def _by_id(name: str, schema: str, key: str, *then_by: str, **rule) -> Table:
-    return Table(name, schema, (IdRange(key),), (key, *then_by), **rule)
+    return Table(name, schema, (id_range(key),), (key, *then_by), **rule)
 
 
 def _by_tag_and_user(name: str) -> Table:
     return Table(
         name,
         "tag string, user_id bigint, cnt bigint",
-        partition_by=(NameBucket("tag"), IdRange("user_id")),
+        partition_by=(name_bucket("tag"),),
         layout=("tag", "cnt DESC", "user_id"),
         merge=counts_add_up("tag", "user_id"),
     )
 
 
-_YEAR = Period("day", months=12)
-
 # People.
 
 USERS = _by_id(
@@ -73,18 +78,16 @@ USERS = _by_id(
 MEMBERSHIPS = Table(
     "memberships",
     "committer_id string, project string",
-    partition_by=(NameBucket("committer_id"),),
+    partition_by=(name_bucket("committer_id"),),
     layout=("committer_id", "project"),
     merge=lambda rows: rows.distinct(),
 )
+ERASED_USERS = _by_id("erased_users", "user_id bigint", "user_id", merge=lambda ids: ids.distinct())
 
 # What loads have taken in.
 
 LOADED_FILES = Table(
-    "loaded_files",
-    "kind string, modified_ms bigint, name string, size bigint",
-    partition_by=(NameBucket("name"),),
-    layout=("name",),
+    "loaded_files", "name string, kind string, modified_ms bigint, size bigint", layout=("name",)
 )
 REJECTED_LINES = Table(
     "rejected_lines",
@@ -127,21 +130,21 @@ UNRESOLVED_LINKS = _by_id(
 DAILY_QUESTION_VIEWS = Table(
     "daily_question_views",
     "day date, user_id bigint, cnt bigint",
-    partition_by=(IdRange("user_id"), _YEAR),
+    partition_by=(id_range("user_id"),),
     layout=("user_id", "day DESC"),
     merge=counts_add_up("day", "user_id", keep_zero=True),
 )
 DAILY_TAG_POSTS = Table(
     "daily_tag_posts",
     "day date, user_id bigint, tag string, post_type int, cnt bigint",
-    partition_by=(IdRange("user_id"), _YEAR),
+    partition_by=(id_range("user_id"),),
     layout=("user_id", "day DESC", "tag"),
     merge=counts_add_up("day", "user_id", "tag", "post_type"),
 )
 DAILY_TAG_ACCEPTED = Table(
     "daily_tag_accepted",
     "day date, user_id bigint, tag string, cnt bigint",
-    partition_by=(IdRange("user_id"), _YEAR),
+    partition_by=(id_range("user_id"),),
     layout=("user_id", "day DESC", "tag"),
     merge=counts_add_up("day", "user_id", "tag"),
 )
@@ -162,14 +165,14 @@ _DAILY_VOTES = "day date, user_id bigint, tag string, post_type int, vote_type i
 DAILY_VOTES_BY_USER = Table(
     "daily_votes_by_user",
     _DAILY_VOTES,
-    partition_by=(IdRange("user_id"), Period("day")),
+    partition_by=(id_range("user_id"), calendar_year("day")),
     layout=("user_id", "day DESC", "tag"),
     merge=counts_add_up(*DAILY_VOTE_KEY),
 )
 DAILY_VOTES_BY_TAG = Table(
     "daily_votes_by_tag",
     _DAILY_VOTES,
-    partition_by=(NameBucket("tag"), IdRange("user_id"), _YEAR),
+    partition_by=(name_bucket("tag"),),
     layout=("tag", "day DESC", "user_id"),
     merge=counts_add_up(*DAILY_VOTE_KEY),
 )
@@ -183,6 +186,15 @@ VOTE_BOARD_TABLES = {
 VOTE_ROLLUPS = (DAILY_VOTES_BY_USER, DAILY_VOTES_BY_TAG, *VOTE_BOARD_TABLES.values())
 
 ROLLUPS = (*POST_ROLLUPS, *VOTE_ROLLUPS)
+# Each all-time table is one series of a daily table, summed over the days.
+ALL_TIME_SERIES = {
+    TAG_USER_QUESTIONS: (DAILY_TAG_POSTS, {"post_type": QUESTION}),
+    TAG_USER_ANSWERS: (DAILY_TAG_POSTS, {"post_type": ANSWER}),
+    **{
+        VOTE_BOARD_TABLES[board]: (DAILY_VOTES_BY_USER, {"post_type": posts, "vote_type": votes})
+        for board, (posts, votes) in VOTE_BOARDS.items()
+    },
+}
 # The thirteen tables that a full load fills for its readers.
 PUBLISHED = (USERS, MEMBERSHIPS, *ROLLUPS)
 # The rollups from which profiles are made.
@@ -193,14 +205,14 @@ DAILY_CREDIT = (DAILY_TAG_POSTS, DAILY_TAG_ACCEPTED, DAILY_VOTES_BY_USER)
 ACCOUNTS = Table(
     "accounts",
     "account_id string, user_id bigint, committer_id string",
-    partition_by=(IdRange("user_id"), NameBucket("committer_id")),
+    partition_by=(id_range("user_id"), name_bucket("committer_id")),
     layout=("user_id", "account_id"),
 )
 TOPIC_COUNTS = Table(
     "topic_counts",
     "user_id bigint, tag string, questions bigint, answers bigint, accepted bigint,"
     " q_up bigint, q_down bigint, a_up bigint, a_down bigint",
-    partition_by=(IdRange("user_id"), NameBucket("tag")),
+    partition_by=(id_range("user_id"),),
     layout=("user_id", "tag"),
     merge=counts_add_up("user_id", "tag"),
 )
@@ -208,10 +220,18 @@ TOPIC_COUNTS = Table(
 ANSWER_HISTOGRAM = Table(
     "answer_histogram",
     "tag string, answers bigint, n bigint",
-    partition_by=(NameBucket("tag"),),
+    partition_by=(name_bucket("tag"),),
     layout=("tag", "answers"),
     merge=counts_add_up("tag", "answers"),
 )
+# The votes on each user's answers in a tag, which is what a profile places in that histogram.
+STANDINGS = Table(
+    "standings",
+    "tag string, user_id bigint, standing bigint",
+    partition_by=(name_bucket("tag"),),
+    layout=("tag", "user_id"),
+    merge=counts_add_up("tag", "user_id"),
+)
 _SERIES = "array<struct<tag:string,cnt:bigint>>"
 PROFILES = Table(
     "profiles",
@@ -225,7 +245,7 @@ PROFILES = Table(
     " array<struct<tag:string,question_votes:bigint,answer_votes:bigint,accepted:bigint>>,"
     " shares array<struct<tag:string,pct:double>>,"
     " percentiles array<struct<tag:string,percentile:double>>",
-    partition_by=(NameBucket("account_id"),),
+    partition_by=(name_bucket("account_id"),),
     layout=("account_id",),
     replace_by=("account_id",),
 )
@@ -238,6 +258,13 @@ LATEST_DAILY_VIEWS = _by_id(
     "user_id",
     merge=newest_wins("user_id", "day", version="loaded_at"),
 )
+COUNT_CHANGES = Table(
+    "count_changes",
+    "loaded_at timestamp, table_name string, day date, user_id bigint, tag string, post_type int,"
+    " vote_type int, old_cnt bigint, new_cnt bigint, outcome string",
+    partition_by=(utc_day("loaded_at"),),
+    layout=("loaded_at", "table_name", "user_id"),
+)
 ANSWERER_SKETCHES = Table(
     "answerer_sketches", "tag string, month_start date, answers bigint, answerers binary"
 )
@@ -253,9 +280,6 @@ CURRENT_POSTS = _by_id(
 INGESTED_VOTES = Table(
     "ingested_votes", f"file_name string, line_no bigint, {VOTE_DELIVERIES.schema}"
 )
-CURRENT_VOTES = _by_id(
-    "current_votes", SCHEMAS["forum_votes"], "vote_id", merge=attribution.distinct_votes
-)
 VOTE_TALLIES = _by_id(
     "vote_tallies",
     "post_id bigint, upvotes bigint, downvotes bigint, other_votes bigint, net bigint",
@@ -266,34 +290,26 @@ ACCOUNT_SCORES = Table(
     "account_scores",
     "account_id string, reputation bigint, score bigint, snapshot_at timestamp,"
     " user_id bigint, n_projects bigint",
-    partition_by=(IdRange("user_id"),),
+    partition_by=(id_range("user_id"),),
     layout=("user_id", "account_id"),
     replace_by=("account_id",),
 )
-ANSWERER_UPVOTES = _by_id(
-    "answerer_upvotes",
-    "tag string, user_id bigint, cnt bigint",
-    "user_id",
-    merge=counts_add_up("tag", "user_id"),
-)
 TAG_LEADERBOARD = Table(
     "tag_leaderboard",
     "tag string, pos bigint, user_id bigint, cnt bigint",
-    partition_by=(NameBucket("tag"),),
+    partition_by=(name_bucket("tag"),),
     layout=("tag", "pos"),
     replace_by=("tag",),
 )
-PERIOD_UPVOTES = Table(
-    "period_upvotes",
-    "period_start date, tag string, upvotes bigint",
-    partition_by=(Period("period_start", months=3),),
-    layout=("period_start", "tag"),
-    merge=counts_add_up("period_start", "tag"),
-)
 TRENDING_TAGS = Table(
     "trending_tags",
     "period_start date, pos bigint, tag string, upvotes bigint",
-    partition_by=(Period("period_start", months=12),),
+    partition_by=(calendar_year("period_start"),),
     layout=("period_start", "pos"),
     replace_by=("period_start",),
 )
+
+ALL_TABLES = (
+    *[value for value in globals().copy().values() if isinstance(value, Table)],
+    *VOTE_BOARD_TABLES.values(),
+)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,7 +74,11 @@ class Location:
         finally:
             stream.close()
 
-    def create(self, content: bytes) -> None:
+    def claim(self) -> bool:
+        """Create an empty file, unless there is one. Tells whether this call did."""
+        return self.file_system.createNewFile(self.hadoop_path)
+
+    def create(self, content: bytes, modified_ms: int | None = None) -> None:
         """Create the file so that readers see all of it or nothing. It must not exist yet."""
         draft = self.parent / f"_draft-{uuid.uuid4().hex}"
         stream = self.file_system.create(draft.hadoop_path, False)
@@ -81,6 +86,8 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
+        if modified_ms is not None:
+            self.file_system.setTimes(draft.hadoop_path, modified_ms, -1)
         draft.move_to(self)
 
     def move_to(self, target: Location) -> None:
@@ -91,10 +98,28 @@ class Location:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
-def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: Mapping | None = None
+) -> None:
     """Write a new folder. It needs no marker file, since its path is passed on only on success."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.parquet(path, partitionBy=partition_by or None)
+    writer.options(**options or {}).parquet(path, partitionBy=partition_by or None)
+
+
+def read_text_files(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
+    """``spark.read.text``, but all paths reach the JVM with one call and not with one each."""
+    splitter = getattr(spark._jvm, "java.util.regex.Pattern").compile("\0")
+    array = splitter.split("\0".join(map(escape_glob, paths)))
+    return DataFrame(spark._jsparkSession.read().text(array), spark)
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of each file that a scan has listed, empty ones too. They stay in the JVM."""
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    paths = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, strings), spark).toDF("path")
 
 
 def escape_glob(path: str) -> str:

@@ -1,11 +1,15 @@
-"""How the rows of a stored table are divided into partitions."""
+"""How a stored table is declared: its partition columns, its order and how its changes add up."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import asdict, dataclass
+from functools import cached_property
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
+
+from meritline.operators.ranking import sort_columns
 
 
 @dataclass(frozen=True)
@@ -13,45 +17,91 @@ class Grain:
     """How finely a store cuts its tables. It is fixed when the store is first written.
 
     Ranges of ids or days are numbered modulo ``max_ranges``, so that scattered values cannot make
-    countless partitions. Choose all three so that a partition stays within a few gigabytes.
+    countless partitions. A Parquet page is the least that a read by key has to decode.
     """
 
-    ids_per_range: int = 2**16
+    ids_per_range: int = 2**20
     max_ranges: int = 1024
     name_buckets: int = 8
+    rows_per_page: int = 256
 
 
 @dataclass(frozen=True)
-class IdRange:
-    """Consecutive ids share a partition, so that new ids touch few of them."""
+class Axis:
+    """A partition column, as a ``formula`` of one ``column`` and the fields of a ``Grain``."""
 
+    name: str
     column: str
+    formula: str
 
-    def number(self, grain: Grain) -> Column:
-        position = f"greatest(bigint({self.column}), 0L)"
-        return F.expr(f"{position} div {grain.ids_per_range} % {grain.max_ranges}")
 
+def id_range(column: str) -> Axis:
+    """Consecutive ids share a partition, so that new ids touch few of them."""
+    formula = f"greatest(bigint({column}), 0L) div {{ids_per_range}} % {{max_ranges}}"
+    return Axis(f"{column}_range", column, formula)
 
-@dataclass(frozen=True)
-class Period:
-    """The days of some calendar months share a partition."""
 
-    column: str
-    months: int = 1
+def name_bucket(column: str) -> Axis:
+    """Strings are dealt out by their hash."""
+    return Axis(f"{column}_bucket", column, f"pmod(xxhash64(string({column})), {{name_buckets}})")
 
-    def number(self, grain: Grain) -> Column:
-        month = f"coalesce(12 * year({self.column}) + month({self.column}) - 1, 0)"
-        return F.expr(f"pmod({month} div {self.months}, {grain.max_ranges})")
 
+def calendar_year(column: str) -> Axis:
+    """The dates of a year share a partition."""
+    return Axis(f"{column}_year", column, f"pmod(coalesce(year({column}), 0), {{max_ranges}})")
 
-@dataclass(frozen=True)
-class NameBucket:
-    """Strings are dealt out by their hash."""
 
-    column: str
+def utc_day(column: str) -> Axis:
+    """The timestamps of a day share a partition, whatever the session's time zone."""
+    formula = f"pmod(coalesce(unix_seconds({column}) div 86400, 0), {{max_ranges}})"
+    return Axis(f"{column}_day", column, formula)
 
-    def number(self, grain: Grain) -> Column:
-        return F.expr(f"pmod(xxhash64(string({self.column})), {grain.name_buckets})")
 
+@dataclass(frozen=True)
+class Table:
+    """The declaration of a stored table. Without ``merge`` or ``replace_by`` it is a log.
+
+    It may be read by any columns that all versions of a row have in common.
+    """
 
-Axis = IdRange | Period | NameBucket
+    name: str
+    schema: str
+    partition_by: tuple[Axis, ...] = ()
+    # Sort order within a file. A read by the first column skips the pages of other values.
+    layout: tuple[str, ...] = ()
+    # Reduces the rows of all revisions to one per key.
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    # The rows of a revision displace all earlier ones that agree with them in these columns.
+    replace_by: tuple[str, ...] = ()
+
+    @cached_property
+    def fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    @property
+    def partition_columns(self) -> list[str]:
+        return [axis.name for axis in self.partition_by]
+
+    def sort_order(self) -> list[Column]:
+        return sort_columns([*self.partition_columns, *self.layout])
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of some rows, with the declared types."""
+        return rows.selectExpr(
+            *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.fields]
+        )
+
+    def place(self, rows: DataFrame, grain: Grain) -> DataFrame:
+        """Add those partition columns that follow from the columns of the rows."""
+        axes = [axis for axis in self.partition_by if axis.column in rows.columns]
+        return rows.selectExpr(
+            "*", *[f"int({axis.formula.format(**asdict(grain))}) AS {axis.name}" for axis in axes]
+        )
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        """What rows of more than one ``revision`` amount to."""
+        if self.replace_by:
+            age = f"rank() OVER (PARTITION BY {', '.join(self.replace_by)} ORDER BY revision DESC)"
+            rows = rows.selectExpr("*", f"{age} AS _age").where("_age = 1")
+        rows = rows.selectExpr(*self.fields.names)
+        return self.merge(rows).selectExpr(*self.fields.names) if self.merge else rows

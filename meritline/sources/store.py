@@ -1,9 +1,9 @@
-"""A folder of partitioned Parquet tables that change together or not at all.
+"""A folder of Parquet tables that change together or not at all.
 
-Adding rows to a table has Spark rewrite the partitions that they touch, into new folders, and a
-read by key scans only the partitions that can hold the keys. A transaction ends by publishing one
-small JSON manifest that names the current folder of every partition. Until then readers see the
-earlier tables, and the folders of a failed attempt are never read.
+A table is an ordinary partitioned folder whose outermost partition column is ``revision``. Adding
+rows writes just those rows as a new revision, and a reader sums or ranks the revisions as the table
+declares. Spark discovers and prunes the partitions. All that this module adds is the commit: one
+small manifest that says up to which revision the tables count.
 
 Threads that share a ``Store`` take turns. Of two applications that write at once, the slower fails.
 """
@@ -11,48 +11,31 @@ Threads that share a ``Store`` take turns. Of two applications that write at onc
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from meritline.operators.ranking import sort_columns
-from meritline.operators.relational import lookup, select_by_key
+from meritline.operators.skipping import fetch_by_key
 from meritline.sources.files import Location, escape_glob, write_parquet
-from meritline.sources.partitioning import Axis, Grain
-from meritline.sources.scratch import Materialize, materialize_and_measure, temporary_tables
-
-
-@dataclass(frozen=True)
-class Table:
-    """The declaration of a stored table."""
-
-    name: str
-    schema: str
-    # A table without partitions is a log: rows are appended to it and never written again.
-    partition_by: tuple[Axis, ...] = ()
-    # Sort order within a partition. A hot value is cut over several files.
-    layout: tuple[str, ...] = ()
-    # Reduces stored and added rows to one per key.
-    merge: Callable[[DataFrame], DataFrame] | None = None
-    # Added rows displace all stored rows that agree with them in these columns.
-    replace_by: tuple[str, ...] = ()
+from meritline.sources.partitioning import Grain, Table
+from meritline.sources.scratch import Materialize, temporary_tables
 
 
 @dataclass
 class Manifest:
-    """What one revision of a store consists of. Its size does not depend on how it came about."""
+    """The committed state of a store. Its size depends on neither the data nor the history."""
 
+    commits: int = 0
     revision: int = 0
-    # For each table that was ever written, the folder that holds each of its partitions.
-    partitions: dict[str, dict[str, str]] = field(default_factory=dict)
-    # The folders that this very revision appended to each log.
-    appended: dict[str, list[str]] = field(default_factory=dict)
+    # Revisions that were begun and never committed. Whatever they wrote does not count.
+    abandoned: list[int] = field(default_factory=list)
+    # For each table, the revision that created or replaced it, and the last that added to it.
+    first: dict[str, int] = field(default_factory=dict)
+    last: dict[str, int] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
     settings: dict = field(default_factory=dict)
 
@@ -67,111 +50,93 @@ class Snapshot:
 
     def has(self, table: Table) -> bool:
         """Whether anything, even no rows, was ever written to the table."""
-        return table.name in self.manifest.partitions
+        return table.name in self.manifest.first
+
+    def folder(self, name: str) -> str:
+        """Where the revisions of a table lie. Replacing the table starts a new folder."""
+        return f"{self.store.root}/{name}/{self.manifest.first[name]:08d}"
 
     def read(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that match a row of ``keys`` on all the columns of ``keys``.
 
-        The keys are evaluated twice, first to find their partitions, so they should be cheap.
+        The keys are evaluated twice, so they should be cheap. Most is skipped if their first
+        column is the first of the table's layout.
         """
-        rows = self._scan(table, self.folders(table, keys))
-        return rows if keys is None else select_by_key(rows, keys)
-
-    def folders(self, table: Table, keys: DataFrame | None = None) -> list[str]:
-        """The table's folders, below the root, that can hold rows with these keys."""
-        if not table.partition_by:
-            history = [*self.store.manifests(before=self.manifest.revision), self.manifest]
-            return [folder for past in history for folder in past.appended.get(table.name, [])]
-        names = list(self.manifest.partitions.get(table.name, {}))
-        known = [] if keys is None else keys.columns
-        axes = {n: axis for n, axis in enumerate(table.partition_by) if axis.column in known}
-        if axes and len(names) > 1:
-            touched = keys.select(self._partition(list(axes.values()))).distinct().collect()
-            wanted = {name for (name,) in touched}
-            names = [name for name in names if "_".join(name.split("_")[n] for n in axes) in wanted]
-        return self._folders_of(table, names)
-
-    def _folders_of(self, table: Table, partitions: Collection[str]) -> list[str]:
-        current = self.manifest.partitions.get(table.name, {})
-        return [f"{current[name]}/part={name}" for name in partitions if name in current]
-
-    def _partition(self, axes: Sequence[Axis]) -> Column:
-        return F.concat_ws("_", *[axis.number(self.grain) for axis in axes]).alias("part")
-
-    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
-        paths = [escape_glob(f"{self.store.root}/{folder}") for folder in folders]
-        rows = self.store.spark.read.schema(table.schema).parquet(*paths)
+        if not self.has(table):
+            return self._scan(table)
+        first, last = self.manifest.first[table.name], self.manifest.last[table.name]
+        committed = [f"revision <= {last}"]
+        if abandoned := [str(n) for n in self.manifest.abandoned if first < n < last]:
+            committed.append(f"revision NOT IN ({', '.join(abandoned)})")
+        rows = self._scan(table, self.folder(table.name), "revision", *table.partition_columns)
+        rows = rows.where(" AND ".join(committed))
+        if keys is not None:
+            placed = table.place(keys, self.grain)
+            rows = fetch_by_key(rows, placed, placed.columns[len(keys.columns) :])
+        return rows.selectExpr(*table.fields.names) if first == last else table.current(rows)
+
+    def _scan(self, table: Table, folder: str | None = None, *partitions: str) -> DataFrame:
+        reader = self.store.spark.read.schema(
+            ", ".join([table.schema, *[f"{name} int" for name in partitions]])
+        )
         # Knowing that a table is empty lets Catalyst drop the joins that involve it.
-        return rows if folders else rows.limit(0)
+        return reader.parquet(escape_glob(folder)) if folder else reader.parquet().limit(0)
 
 
 class Transaction(Snapshot):
-    """Changes that only this object sees until they are published together."""
+    """Changes that only this object sees until they are published. It writes a table once."""
 
-    def __init__(self, store: Store, manifest: Manifest, keep: Materialize):
-        super().__init__(store, manifest)
+    def __init__(self, before: Snapshot, manifest: Manifest, keep: Materialize):
+        super().__init__(before.store, manifest)
+        # The store without these changes.
+        self.before = before
         # Writes an intermediate result that lasts as long as the transaction.
         self.keep = keep
-        # The rows last added to each table in this transaction.
         self.added: dict[Table, DataFrame] = {}
 
     def add(self, table: Table, rows: DataFrame, merged: bool = False) -> DataFrame:
-        """Upsert, accumulate or append the rows, as the table declares.
+        """Upsert, accumulate or append the rows, as the table declares. No stored row is touched.
 
-        Returns them as a written table that lasts as long as the transaction. ``merged`` vouches
-        that the table's merge rule would not change them, which saves a shuffle.
+        Returns them as written. ``merged`` vouches that the table's merge rule would not change
+        them, which saves a shuffle.
         """
-        rows = _conform(rows, table)
+        rows = table.conform(rows)
         if table.merge and not merged:
             rows = table.merge(rows)
-        if self.manifest.partitions.setdefault(table.name, {}):
-            self.added[table] = self._rewrite_touched_partitions(table, rows)
-        else:
-            self.added[table] = self._scan(table, self._write(table, rows))
+        rows = table.place(rows, self.grain)
+        if table.partition_by:
+            rows = rows.hint("rebalance", *table.partition_columns)
+        self.manifest.first.setdefault(table.name, self.manifest.revision)
+        written = self._scan(table, self._write(table, rows))
+        self.added[table] = written.selectExpr(*table.fields.names)
         return self.added[table]
 
     def changes(self, table: Table) -> DataFrame:
-        """The rows last added to the table in this transaction, which may be none."""
-        return self.added[table] if table in self.added else self._scan(table, [])
+        """The rows added to the table in this transaction, which may be none."""
+        return self.added[table] if table in self.added else self._scan(table)
 
     def replace(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> None:
-        """Put the rows in place of a whole partitioned table.
+        """Put the rows in place of a whole table, in files that hold disjoint ranges of keys.
 
         ``in_ranges`` vouches that they are range-partitioned by its layout, which saves a shuffle.
         """
-        if not table.partition_by:
-            raise ValueError(f"{table.name} is a log and cannot be replaced")
-        self.manifest.partitions[table.name] = {}
-        self._write(table, _conform(rows, table), in_ranges)
-
-    def _rewrite_touched_partitions(self, table: Table, rows: DataFrame) -> DataFrame:
-        placed = rows.select("*", self._partition(table.partition_by))
-        new, seen = materialize_and_measure(placed, self.keep, touched="collect_set(part)")
-        new = new.drop("part")
-        if seen["touched"]:
-            old = self._scan(table, self._folders_of(table, seen["touched"]))
-            if key := table.replace_by:
-                old = lookup(old, new.select(*key).distinct(), key, "left_anti")
-            # A partition whose rows are all withdrawn gets no new folder.
-            for name in seen["touched"]:
-                self.manifest.partitions[table.name].pop(name, None)
-            both = old.unionByName(new)
-            self._write(table, table.merge(both) if table.merge else both)
-        return new
-
-    def _write(self, table: Table, rows: DataFrame, in_ranges: bool = False) -> list[str]:
-        folder = f"{table.name}/{self.manifest.revision:08d}-{uuid.uuid4().hex[:12]}"
-        target = Location(self.store.spark, f"{self.store.root}/{folder}")
-        if not table.partition_by:
-            write_parquet(rows, target.path)
-            self.manifest.appended.setdefault(table.name, []).append(folder)
-            return [folder]
-        rows = rows.select("*", self._partition(table.partition_by))
-        sort = rows.sortWithinPartitions if in_ranges else rows.orderBy
-        write_parquet(sort(*sort_columns(["part", *table.layout])), target.path, "part")
-        names = [name.removeprefix("part=") for name in target.folders()]
-        self.manifest.partitions[table.name].update(dict.fromkeys(names, folder))
-        return self._folders_of(table, names)
+        rows = table.place(table.conform(rows), self.grain)
+        if not in_ranges:
+            order = table.sort_order()
+            rows = rows.repartitionByRange(*order) if table.layout else rows.hint("rebalance")
+        self.manifest.first[table.name] = self.manifest.revision
+        self._write(table, rows)
+
+    def _write(self, table: Table, rows: DataFrame) -> str:
+        self.manifest.last[table.name] = self.manifest.revision
+        folder = f"{self.folder(table.name)}/revision={self.manifest.revision}"
+        options = {}
+        if table.layout:
+            rows = rows.sortWithinPartitions(table.sort_order())
+            options["parquet.page.row.count.limit"] = self.grain.rows_per_page
+        write_parquet(rows, folder, table.partition_columns, options)
+        self.store.written_here.add(folder)
+        return folder
 
 
 class Store:
@@ -183,9 +148,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, grain: Grain = Grain()):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        # The revision folders that this very object has made.
+        self.written_here: set[str] = set()
         self._grain = grain
         self._manifests = Location(spark, f"{self.root}/_manifests")
-        self._revision = 0
+        self._commits = 0
         self._writing = Lock()
 
     def snapshot(self) -> Snapshot:
@@ -210,63 +177,34 @@ class Store:
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's changes at its end, unless it raises. Transactions do not nest."""
         with self._writing, temporary_tables(self.spark) as keep:
-            manifest = self._latest_manifest()
+            before = self.snapshot()
+            manifest = deepcopy(before.manifest)
+            manifest.commits += 1
             manifest.revision += 1
-            manifest.appended = {}
-            yield Transaction(self, manifest, keep)
+            # No two attempts get one number, so nothing that a failed one left is ever reused.
+            while not (self._manifests / f"{manifest.revision:08d}.begun").claim():
+                manifest.abandoned.append(manifest.revision)
+                manifest.revision += 1
+            yield Transaction(before, manifest, keep)
             self.publish(manifest)
 
     def publish(self, manifest: Manifest) -> None:
         """Make a revision visible. Raises ``FileExistsError`` if another writer was faster."""
-        self._manifest_file(manifest.revision).create(json.dumps(asdict(manifest)).encode())
-
-    def manifests(self, before: int) -> Iterator[Manifest]:
-        """The manifests of all earlier revisions, oldest first."""
-        return map(self._read_manifest, range(1, before))
+        self._manifest_file(manifest.commits).create(json.dumps(asdict(manifest)).encode())
 
-    def unused_folders(self) -> list[str]:
-        """Folders that the latest revision does not use.
-
-        The store never deletes. These may go once no reader or writer is running.
-        """
-        latest = self._latest_manifest()
-        history = [*self.manifests(before=latest.revision), latest]
-        logs = {folder for past in history for added in past.appended.values() for folder in added}
-        root, unused = Location(self.spark, self.root), []
-        tables = [name for name in root.folders() if name[0] != "_"] if root.exists() else []
-        for table in tables:
-            current = latest.partitions.get(table, {})
-            for folder in (f"{table}/{name}" for name in (root / table).folders()):
-                if folder in current.values():
-                    names = [name.removeprefix("part=") for name in (root / folder).folders()]
-                    unused += [f"{folder}/part={n}" for n in names if current.get(n) != folder]
-                elif folder not in logs:
-                    unused.append(folder)
-        return [f"{self.root}/{folder}" for folder in unused]
-
-    def _manifest_file(self, revision: int) -> Location:
-        return self._manifests / f"{revision:08d}.json"
-
-    def _read_manifest(self, revision: int) -> Manifest:
-        if not revision:
-            return Manifest(settings={"grain": asdict(self._grain)})
-        return Manifest(**json.loads(self._manifest_file(revision).read_text()))
+    def _manifest_file(self, commit: int) -> Location:
+        return self._manifests / f"{commit:08d}.json"
 
     def _latest_manifest(self) -> Manifest:
-        """Revisions have no gaps, so the latest is found by striding on from the last one seen."""
-        revision, stride = self._revision, 1
+        """Commits have no gaps, so the latest is found by striding on from the last one seen."""
+        commits, stride = self._commits, 1
         while stride:
-            if self._manifest_file(revision + stride).exists():
-                revision += stride
+            if self._manifest_file(commits + stride).exists():
+                commits += stride
                 stride *= 2
             else:
                 stride //= 2
-        self._revision = revision
-        return self._read_manifest(revision)
-
-
-def _conform(rows: DataFrame, table: Table) -> DataFrame:
-    fields = StructType.fromDDL(table.schema)
-    return rows.selectExpr(
-        *[f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields]
-    )
+        self._commits = commits
+        if not commits:
+            return Manifest(settings={"grain": asdict(self._grain)})
+        return Manifest(**json.loads(self._manifest_file(commits).read_text()))

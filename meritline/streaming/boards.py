@@ -1,57 +1,63 @@
 """Leaderboards that follow a stream of votes.
 
-Votes are credited by the store's ``POST_INDEX``, which must be filled beforehand. A batch reads
-only the partitions of the index, the totals and the board that its upvotes touch.
+Votes are credited by the store's ``POST_INDEX``, which must be filled beforehand. A batch fetches
+the entries of its posts, updates its own totals in the state store, and writes the boards that
+these change.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from meritline.codes import UPVOTE
 from meritline.operators import attribution, rollups
 from meritline.operators.ranking import top_k
 from meritline.operators.relational import add_up
 from meritline.sources import catalog
-from meritline.sources.store import Store, Table, Transaction
-from meritline.streaming.runner import follow
+from meritline.sources.partitioning import Table
+from meritline.sources.store import Store, Transaction
+from meritline.streaming.runner import Relay, follow_counters
 
 
 def follow_tag_leaderboard(
     store: Store, votes: DataFrame, k: int = 10, every: str | None = None
-) -> StreamingQuery:
+) -> Relay:
     """Publish each tag's ``k`` most upvoted answerers after every batch."""
 
-    def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        gains = rollups.tag_user_votes(batch, _entries_for(tx, batch), "answer_up")
-        _advance_board(tx, catalog.ANSWERER_UPVOTES, catalog.TAG_LEADERBOARD, gains, k)
+    def gains_of(batch: DataFrame) -> DataFrame:
+        return rollups.tag_user_votes(batch, _entries_for(store, batch), "answer_up").drop("board")
 
-    return follow(store, "tag_leaderboard", _upvotes(store, votes), apply_batch, every)
+    upvotes, schema = _upvotes(store, votes), "tag string, user_id bigint, cnt bigint"
+    publish = partial(_advance_board, catalog.TAG_LEADERBOARD, k)
+    return follow_counters(store, "tag_leaderboard", upvotes, gains_of, schema, publish, every)
 
 
 def follow_trending_tags(
     store: Store, votes: DataFrame, k: int = 10, weeks: int = 4, every: str | None = None
-) -> StreamingQuery:
+) -> Relay:
     """Publish the ``k`` most upvoted tags of each period of ``weeks`` weeks from a Monday.
 
     A late vote revises the periods of its own day, however long ago they ended.
     """
 
-    def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        upvotes = attribution.attribute_daily_tallies(batch, _entries_for(tx, batch))
+    def gains_of(batch: DataFrame) -> DataFrame:
+        credited = attribution.attribute_daily_tallies(batch, _entries_for(store, batch))
         weekly = add_up(
-            upvotes.selectExpr("trunc(day, 'week') AS week", "explode(tags) AS tag", "cnt"),
+            credited.selectExpr("trunc(day, 'week') AS week", "explode(tags) AS tag", "cnt"),
             ["week", "tag"],
         )
         starts = ", ".join(f"week - {7 * back}" for back in range(weeks))
         gains = weekly.selectExpr(
             f"explode(array({starts})) AS period_start", "tag", "cnt AS upvotes"
         )
-        _advance_board(tx, catalog.PERIOD_UPVOTES, catalog.TRENDING_TAGS, gains, k)
+        return add_up(gains, ["period_start", "tag"])
 
-    return follow(store, "trending_tags", _upvotes(store, votes), apply_batch, every)
+    upvotes, schema = _upvotes(store, votes), "period_start date, tag string, upvotes bigint"
+    publish = partial(_advance_board, catalog.TRENDING_TAGS, k)
+    return follow_counters(store, "trending_tags", upvotes, gains_of, schema, publish, every)
 
 
 def _upvotes(store: Store, votes: DataFrame) -> DataFrame:
@@ -60,23 +66,23 @@ def _upvotes(store: Store, votes: DataFrame) -> DataFrame:
     return votes.where(f"vote_type = {UPVOTE}")
 
 
-def _entries_for(tx: Transaction, votes: DataFrame) -> DataFrame:
-    return tx.read(catalog.POST_INDEX, votes.select("post_id"))
+def _entries_for(store: Store, votes: DataFrame) -> DataFrame:
+    return store.read(catalog.POST_INDEX, votes.select("post_id"))
 
 
-def _advance_board(tx: Transaction, totals: Table, board: Table, gains: DataFrame, k: int) -> None:
-    """Add ``gains`` to ``totals``, a table of group, member and count, and renew their groups.
+def _advance_board(board: Table, k: int, tx: Transaction, totals: DataFrame) -> None:
+    """Renew the groups whose board is changed by new ``totals`` of group, member and count.
 
     Counts only grow, so a member can be on the new board only if it was on the old one or has
-    just gained. All other totals are neither summed nor ranked.
+    just gained. All other totals are neither read nor ranked.
     """
-    gained = tx.add(totals, gains)
-    group, member, count = gained.columns
-    leaders = tx.read(board, gained.select(group)).select(*gained.columns)
+    group, member, count = totals.columns
+    leaders = tx.read(board, totals.select(group)).selectExpr(*totals.columns, "false AS gained")
     contenders = (
-        tx.read(totals, gained.drop(count))
-        .union(leaders)
+        leaders.union(totals.selectExpr("*", "true"))
         .groupBy(group, member)
-        .agg(F.max(count).alias(count))
+        .agg(F.max(count).alias(count), F.max("gained").alias("gained"))
     )
-    tx.add(board, top_k(contenders, [group], [f"{count} DESC", member], k))
+    best = top_k(contenders, [group], [f"{count} DESC", member], k)
+    changed = f"any(gained) OVER (PARTITION BY {group}) AS changed"
+    tx.add(board, best.selectExpr("*", changed).where("changed"))

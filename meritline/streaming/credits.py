@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meritline.codes import DOWNVOTE, UPVOTE
@@ -12,8 +13,9 @@ from meritline.jobs.ledger import record_activity
 from meritline.operators import identity, parsing
 from meritline.operators.relational import lookup, union_all
 from meritline.sources import catalog
-from meritline.sources.store import Store, Table, Transaction
-from meritline.streaming.runner import follow
+from meritline.sources.partitioning import Table
+from meritline.sources.store import Store, Transaction
+from meritline.streaming.runner import follow, follow_state
 
 
 def follow_activity(
@@ -40,15 +42,23 @@ def follow_activity(
 
 
 def follow_vote_tallies(store: Store, votes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Tally votes per post, each vote once: a later delivery withdraws the one counted before."""
+    """Tally votes per post, each vote once: a later delivery withdraws the one counted before.
 
-    def apply_batch(tx: Transaction, batch: DataFrame) -> None:
-        counted = tx.store.snapshot()
-        incoming = tx.add(catalog.CURRENT_VOTES, batch)
-        known = counted.read(catalog.CURRENT_VOTES, incoming.selectExpr("vote_id"))
-        news = incoming.join(known.selectExpr("vote_id", "struct(*) AS old"), "vote_id", "left")
-        signed = news.where("old IS NULL OR loaded_at > old.loaded_at").selectExpr(
-            "stack(2, post_id, vote_type, 1, old.post_id, old.vote_type, -1)"
+    The state store remembers each vote's deliveries with the time of the batch that brought them,
+    which tells what was counted before the present batch.
+    """
+    deliveries = (
+        votes.selectExpr("*", "current_timestamp() AS batch")
+        .groupBy("vote_id")
+        .agg(F.expr("collect_set(struct(loaded_at, post_id, vote_type, batch)) AS seen"))
+        .selectExpr("seen", "current_timestamp() AS present")
+    )
+
+    def apply_updates(tx: Transaction, updated: DataFrame) -> None:
+        signed = updated.selectExpr(
+            "array_max(seen) AS new", "array_max(filter(seen, d -> d.batch <> present)) AS old"
+        ).selectExpr(
+            "stack(2, new.post_id, new.vote_type, 1, old.post_id, old.vote_type, -1)"
             " AS (post_id, vote_type, sign)"
         )
         tallies = signed.where("post_id IS NOT NULL").selectExpr(
@@ -59,7 +69,7 @@ def follow_vote_tallies(store: Store, votes: DataFrame, every: str | None = None
         )
         tx.add(catalog.VOTE_TALLIES, tallies.selectExpr("*", "upvotes - downvotes AS net"))
 
-    return follow(store, "vote_tallies", votes, apply_batch, every)
+    return follow_state(store, "vote_tallies", deliveries, apply_updates, every)
 
 
 def follow_scores(

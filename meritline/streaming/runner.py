@@ -1,38 +1,80 @@
 """Apply each micro-batch of a stream to a store exactly once.
 
-A vote can refer to a post of any age, so no watermark could drop state without losing counts. All
-state therefore lives in store tables, where a batch can also be aggregated before it is joined and
-a hot key can be split, neither of which Spark allows ahead of a stateful streaming operator.
+A vote can refer to a post of any age, so no watermark could drop state without losing counts.
+Running totals are therefore kept for good in Spark's state store, on RocksDB, where a batch reads
+and writes only the keys that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from meritline.sources.files import escape_glob
+from meritline.operators.relational import add_up
+from meritline.sources.files import Location, escape_glob, write_parquet
 from meritline.sources.store import Store, Transaction
 from meritline.sources.tables import SCHEMAS
 
+ApplyBatch = Callable[[Transaction, DataFrame], object]
+
+# By default Spark skips a file that is over a week older than the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
+_ROCKSDB = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # A batch then checkpoints its own changes, and not a snapshot of the state.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the keys would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
+
+
+@dataclass(frozen=True)
+class Relay:
+    """Two running queries, of which the second takes in what the first writes."""
+
+    first: StreamingQuery
+    second: StreamingQuery
+
+    def awaitTermination(self, timeout: float | None = None) -> bool:
+        """Wait for the first to end and for the second to catch up. False if time ran out."""
+        try:
+            ended = self.first.awaitTermination(timeout) is not False
+            if ended:
+                self.second.processAllAvailable()
+        except Exception:
+            self.stop()
+            raise
+        if ended:
+            self.stop()
+        return ended
+
+    def stop(self) -> None:
+        self.first.stop()
+        self.second.stop()
+
 
 def watch_table(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder and hold rows of the input table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(escape_glob(path))
 
 
 def follow(
-    store: Store,
-    name: str,
-    stream: DataFrame,
-    apply_batch: Callable[[Transaction, DataFrame], object],
-    every: str | None = None,
+    store: Store, name: str, stream: DataFrame, apply_batch: ApplyBatch, every: str | None = None
 ) -> StreamingQuery:
     """``start`` a query that runs ``apply_batch`` on each micro-batch inside a transaction.
 
@@ -41,20 +83,69 @@ def follow(
     """
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if number > store.snapshot().manifest.last_batches.get(name, -1):
-            with store.transaction() as tx:
-                apply_batch(tx, batch)
-                tx.manifest.last_batches[name] = number
+        _apply_once(store, name, number, lambda tx: apply_batch(tx, batch))
 
     return start(store, name, stream, on_batch, every)
 
 
+def follow_state(
+    store: Store, name: str, totals: DataFrame, apply_updates: ApplyBatch, every: str | None = None
+) -> StreamingQuery:
+    """``follow`` a streaming aggregation, whose batches are the rows that have been updated."""
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        if not _apply_once(store, name, number, lambda tx: apply_updates(tx, tx.keep(batch))):
+            # Spark has rolled the state back, and only running the batch brings it forward.
+            batch.write.format("noop").mode("append").save()
+
+    with _on_rocksdb(totals.sparkSession):
+        return start(store, name, totals, on_batch, every, "update")
+
+
+def follow_counters(
+    store: Store,
+    name: str,
+    stream: DataFrame,
+    gains_of: Callable[[DataFrame], DataFrame],
+    schema: str,
+    apply_totals: ApplyBatch,
+    every: str | None = None,
+) -> Relay:
+    """Keep all-time sums of the ``gains_of`` each batch, and pass on the sums that have changed.
+
+    Gains have the columns of ``schema``: a key and, last, a count. They are worked out as a batch
+    job, which unlike a stream can read stored tables by key and aggregate before it joins. Each
+    batch lands them in a folder, once, from which a second query adds them to its state.
+    """
+    spark, relay = store.spark, stream_folder(store, name) / "gains"
+    relay.make_folder()
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **ANY_AGE)
+    gains = reader.parquet(escape_glob(relay.path))
+    sums, poll = add_up(gains, gains.columns[:-1]), "5 seconds" if every else "50 milliseconds"
+    adding = follow_state(store, f"{name}_totals", sums, apply_totals, poll)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        if not (landed := relay / f"{number:08d}").exists():
+            draft = relay / f"_draft-{uuid.uuid4().hex}"
+            write_parquet(gains_of(batch), draft.path)
+            # Each batch of gains is added, and its totals are passed on, before the next lands.
+            adding.processAllAvailable()
+            draft.move_to(landed)
+
+    try:
+        return Relay(start(store, name, stream, on_batch, every), adding)
+    except Exception:
+        adding.stop()
+        raise
+
+
 def start(
     store: Store,
     name: str,
     stream: DataFrame,
     on_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Start a query whose checkpoint lies in the store, so that the two cannot be separated.
 
@@ -64,7 +155,36 @@ def start(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.foreachBatch(on_batch)
-        .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
+        .outputMode(mode)
+        .option("checkpointLocation", f"{stream_folder(store, name).path}/checkpoint")
         .trigger(**trigger)
         .start()
     )
+
+
+def stream_folder(store: Store, name: str) -> Location:
+    """Where the stream of that name keeps whatever is not a table."""
+    return Location(store.spark, f"{store.root}/streams/{name}")
+
+
+def _apply_once(store: Store, name: str, number: int, apply: Callable) -> bool:
+    if number <= store.snapshot().manifest.last_batches.get(name, -1):
+        return False
+    with store.transaction() as tx:
+        apply(tx)
+        tx.manifest.last_batches[name] = number
+    return True
+
+
+@contextmanager
+def _on_rocksdb(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they can be put back at once."""
+    with _starting:
+        before = {key: spark.conf.get(key, None) for key in _ROCKSDB}
+        for key, value in _ROCKSDB.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)

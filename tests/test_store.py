@@ -1,28 +1,37 @@
 """Merging, atomicity and layout of stored tables."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from meritline.jobs.maintenance import compact, unused_folders
+from meritline.operators import skipping
 from meritline.sources.catalog import counts_add_up, newest_wins
-from meritline.sources.partitioning import Grain, IdRange, NameBucket, Period
-from meritline.sources.store import Store, Table
-from tests.support import day, frame, records_read, rows, settings
+from meritline.sources.files import Location
+from meritline.sources.partitioning import Grain, Table, calendar_year, id_range, name_bucket
+from meritline.sources.store import Store
+from tests.support import day, final_plan, frame, records_moved, records_read, rows, settings
 
-BY_ID = (IdRange("id"),)
+BY_ID = (id_range("id"),)
 NAMES = Table("names", "id bigint, name string, version int", BY_ID, merge=newest_wins("id"))
-COUNTS = Table("counts", "id bigint, cnt bigint", BY_ID, merge=counts_add_up("id"))
+COUNTS = Table("counts", "id bigint, cnt bigint", BY_ID, ("id",), counts_add_up("id"))
 
 
 def add(store, table, *records):
     store.add(table, frame(store.spark, table.schema, records))
 
 
+def partition_filters(result):
+    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", final_plan(result))[1]
+
+
 def test_a_table_that_was_never_written_is_empty(store):
     assert store.read(NAMES).columns == ["id", "name", "version"]
     assert rows(store.read(NAMES)) == []
-    assert store.unused_folders() == []
+    assert unused_folders(store) == []
 
 
 def test_upsert_replaces_whole_rows_but_never_with_an_older_version(store):
@@ -48,19 +57,25 @@ def test_a_failed_transaction_leaves_all_tables_as_they_were(spark, store):
         tx.add(NAMES, failing)
     reopened = Store(spark, store.root)
     assert (rows(reopened.read(COUNTS)), rows(reopened.read(NAMES))) == ([(1, 1)], [])
-    unused = {Path(folder) for folder in reopened.unused_folders()}
-    assert unused and unused == set(Path(store.root).glob("*/00000002-*"))
+    unused = {Path(folder) for folder in unused_folders(reopened)}
+    assert unused and unused == set(Path(store.root).glob("*/*/revision=2"))
+
+    add(reopened, COUNTS, (1, 100))
+    assert rows(reopened.read(COUNTS)) == [(1, 101)]
+    assert {Path(folder) for folder in unused_folders(reopened)} == unused
 
 
 def test_a_reader_keeps_its_snapshot(store):
     add(store, COUNTS, (1, 1))
-    before = store.read(COUNTS)
+    before = store.snapshot()
+    add(store, COUNTS, (1, 5))
     store.replace(COUNTS, frame(store.spark, COUNTS.schema, [(2, 2)]))
-    assert (rows(before), rows(store.read(COUNTS))) == ([(1, 1)], [(2, 2)])
+    assert (rows(before.read(COUNTS)), rows(store.read(COUNTS))) == ([(1, 1)], [(2, 2)])
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
-    with pytest.raises(FileExistsError), store.transaction():
+    with pytest.raises(FileExistsError), store.transaction() as tx:
+        tx.add(COUNTS, frame(spark, COUNTS.schema, [(1, 10)]))
         add(Store(spark, store.root), COUNTS, (1, 1))
     assert rows(store.read(COUNTS)) == [(1, 1)]
 
@@ -72,38 +87,45 @@ def test_a_reopened_store_finds_the_latest_revision(spark, store):
         assert Store(spark, store.root).snapshot().manifest.revision == revision
 
 
-def test_adding_rewrites_only_the_touched_partitions(spark, tmp_path):
-    Store(spark, tmp_path, Grain(ids_per_range=100)).add(
-        COUNTS, spark.range(1001).selectExpr("id", "1 AS cnt")
-    )
-    store = Store(spark, tmp_path)
-    before = set(store.snapshot().folders(COUNTS))
-    add(store, COUNTS, (250, 5), (1000, -1))
-    after = set(store.snapshot().folders(COUNTS))
-    assert [Path(folder).name for folder in sorted(before - after)] == ["part=10", "part=2"]
-    assert [Path(folder).name for folder in after - before] == ["part=2"]
-    assert store.unused_folders() == [f"{store.root}/{folder}" for folder in sorted(before - after)]
-    assert rows(store.read(COUNTS)) == [(n, 6 if n == 250 else 1) for n in range(1000)]
+def test_adding_writes_only_the_added_rows_and_compacting_changes_no_row(spark, store):
+    store.add(COUNTS, spark.range(1001).selectExpr("id", "1 AS cnt"))
+    assert records_moved(spark, lambda: add(store, COUNTS, (250, 5), (1000, -1))) == (0, 2)
+    expected = [(n, 6 if n == 250 else 1) for n in range(1000)]
+    assert (rows(store.read(COUNTS)), unused_folders(store)) == (expected, [])
 
+    compact(store, [COUNTS, NAMES])
+    assert rows(store.read(COUNTS)) == expected
+    assert "Exchange" not in final_plan(store.read(COUNTS))
+    assert [Path(folder).name for folder in unused_folders(store)] == ["revision=1", "revision=2"]
 
-def test_a_read_by_any_partition_column_skips_other_rows_after_many_additions(spark, tmp_path):
-    axes = (IdRange("id"), NameBucket("name"), Period("day"))
+
+def test_spark_prunes_a_read_by_any_partition_column_after_many_additions(spark, tmp_path):
+    axes = (id_range("id"), name_bucket("name"), calendar_year("day"))
     table = Table("events", "id bigint, name string, day date", axes)
     store = Store(spark, tmp_path, Grain(ids_per_range=10, name_buckets=4))
-    events = [(n, f"n{m}", day(on)) for n in range(30) for m in range(20) for on in (1, 40, 70)]
+    events = [(n, f"n{m}", day(on)) for n in range(30) for m in range(20) for on in (1, 400, 800)]
     for part in range(3):
         add(store, table, *events[600 * part : 600 * (part + 1)], (None, None, None))
     for at, column in enumerate(table.schema.split(", ")):
         found = store.read(table, frame(spark, column, [(events[-1][at],)]))
         assert records_read(spark, found.collect) < len(events) / 2
         assert rows(found) == sorted(event for event in events if event[at] == events[-1][at])
+        assert re.search(rf"revision#\d+ <= 3.*{axes[at].name}#\d+ = ", partition_filters(found))
     assert store.read(table).count() == len(events) + 3
 
 
+def test_keys_too_many_to_sum_up_still_prune_partitions_through_the_join(spark, store, monkeypatch):
+    monkeypatch.setattr(skipping, "_MAX_SPANS", 3)
+    store.add(COUNTS, spark.range(0, 2**22, 1024).selectExpr("id", "1 AS cnt"))
+    found = store.read(COUNTS, spark.range(0, 2**20, 2048))
+    assert "dynamicpruningexpression(id_range" in partition_filters(found)
+    assert rows(found) == [(n, 1) for n in range(0, 2**20, 2048)]
+
+
 def test_scattered_ids_make_a_bounded_number_of_partitions(spark, tmp_path):
     store = Store(spark, tmp_path, Grain(max_ranges=5))
     store.add(COUNTS, spark.range(500).selectExpr("xxhash64(id) AS id", "1 AS cnt"))
-    assert len(store.snapshot().folders(COUNTS)) == 5
+    assert len(list(tmp_path.glob("counts/*/revision=1/id_range=*"))) == 5
 
 
 def test_added_groups_displace_stored_ones(store):
@@ -113,12 +135,15 @@ def test_added_groups_displace_stored_ones(store):
     assert rows(store.read(table)) == [(1, "d"), (2, "c")]
 
 
-def test_a_log_keeps_every_row_while_the_manifest_stays_as_small(store):
+def test_a_log_keeps_every_row_and_is_read_through_one_small_manifest(store, monkeypatch):
     log = Table("log", "id bigint")
     for n in range(4):
         add(store, log, (n,), (n,))
-    assert rows(store.read(log)) == [(n // 2,) for n in range(8)]
-    assert store.unused_folders() == []
+    opened, read_text = [], Location.read_text
+    monkeypatch.setattr(Location, "read_text", lambda file: opened.append(file) or read_text(file))
+    assert rows(Store(store.spark, store.root).read(log)) == [(n // 2,) for n in range(8)]
+    assert len(opened) == 1
+    assert unused_folders(store) == []
     assert len({path.stat().st_size for path in Path(store.root).glob("_manifests/*.json")}) == 1
 
 
@@ -128,8 +153,8 @@ def test_layout_sorts_rows_and_cuts_a_hot_key_over_files(spark, store):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         store.add(table, hot.where("n % 2 = 0"))
         store.add(table, hot.where("n % 2 = 1"))
-    (folder,) = store.snapshot().folders(table)
-    paths = sorted(Path(store.root, folder).glob("*.parquet"))
+        compact(store, [table])
+    paths = sorted(Path(store.snapshot().folder(table.name)).rglob("*.parquet"))
     files = [pq.read_table(path).to_pylist() for path in paths]
     stored = [(row["id"], -row["n"]) for file in files for row in file]
     assert len(stored) == 9_000 and stored == sorted(stored)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from meritline.jobs import loads
 from meritline.operators import attribution, identity, parsing
 from meritline.sources import catalog
+from meritline.sources.files import Location
 from meritline.sources.store import Store
 from meritline.sources.tables import SCHEMAS
 from meritline.streaming import boards, credits, ingest
@@ -101,6 +102,26 @@ def test_votes_received_off_the_board_still_count(store, votes, index, monkeypat
     assert rows(store.read(catalog.TAG_LEADERBOARD)) == [("a", 1, 9, 4)]
 
 
+def test_gains_that_were_handed_on_before_a_crash_count_once(store, votes, index, monkeypatch):
+    move_to = Location.move_to
+
+    def move_and_stop(self, target):
+        move_to(self, target)
+        if "gains" in Path(target.path).parts:
+            raise OSError("made-up failure")
+
+    votes.land(vote(1, 2), vote(2, 2))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "move_to", move_and_stop)
+        boards.follow_tag_leaderboard(store, votes.stream()).awaitTermination()
+    votes.land(vote(3, 2))
+    boards.follow_tag_leaderboard(store, votes.stream()).awaitTermination()
+    assert rows(store.read(catalog.TAG_LEADERBOARD)) == [("a", 1, 7, 3)]
+    # Only RocksDB keeps its state as change logs.
+    assert list(Path(store.root).rglob("*.changelog"))
+    assert store.spark.streams.active == []
+
+
 def test_late_votes_revise_the_periods_of_their_own_day(store, votes, index, monkeypatch):
     sunday, monday = 11, 12
     votes.land(vote(1, 1, on=monday))
@@ -123,7 +144,7 @@ def test_a_stale_snapshot_never_changes_a_score(spark, store, tmp_path):
     for reputation, load in ((50, 2), (80, 1)):
         snapshots.land({"user_id": 9, "reputation": reputation, "loaded_at": moment(load)})
         credits.follow_scores(store, snapshots.stream(), accounts, members).awaitTermination()
-        written.append(store.snapshot().folders(catalog.ACCOUNT_SCORES))
+        written.append(set(store.read(catalog.ACCOUNT_SCORES).inputFiles()))
     assert written[0] == written[1]
     scores = store.read(catalog.ACCOUNT_SCORES).selectExpr(
         "account_id", "score", "bigint(snapshot_at)"
@@ -179,6 +200,39 @@ def test_a_new_file_under_an_archived_name_is_taken_once(store, tmp_path, monkey
     assert len(list((tmp_path / "in_done").iterdir())) == 4
 
 
+@pytest.mark.parametrize("crashes", [False, True])
+def test_a_reused_name_waits_for_older_files(store, tmp_path, monkeypatch, crashes):
+    taken, listings, listing = [], [], ingest.Inbox.listing
+    monkeypatch.setattr(ingest.Inbox, "listing", lambda box: listings.append(box) or listing(box))
+
+    def note(_, new):
+        taken.extend(rows(new["votes"], "file_name", "vote_id"))
+
+    def start():
+        return ingest.ingest_incrementally(store, {"votes": inbox}, note, ["votes"], 1)
+
+    inbox = write_dump(tmp_path / "in", "Votes.xml", [voted(1, 1)], age=9)
+    start().awaitTermination()
+    for vote_id, name in (4, "Votes.xml"), (3, "b.xml"), (2, "a.xml"):
+        write_dump(tmp_path / "in", name, [voted(vote_id, 1)], age=9 - vote_id)
+    run_with_replay(start, monkeypatch) if crashes else start().awaitTermination()
+    assert taken == [("Votes.xml", 1), ("a.xml", 2), ("b.xml", 3), ("Votes.xml", 4)]
+    assert len(listings) == 2 + crashes
+
+
+def test_a_file_replaced_while_it_waits_counts_in_its_last_version(store, tmp_path, monkeypatch):
+    for name in "kept", "replaced", "withdrawn":
+        inbox = write_dump(tmp_path / "in", name, [voted(1, 1)], age=1)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(Store, "publish")
+        ingest.follow_vote_dumps(store, inbox).awaitTermination()
+    write_dump(tmp_path / "in", "replaced", [voted(2, 1)])
+    Path(inbox, "withdrawn").rename(tmp_path / "elsewhere")
+    ingest.follow_vote_dumps(store, inbox).awaitTermination()
+    stored = rows(store.read(catalog.INGESTED_VOTES), "file_name", "vote_id")
+    assert stored == [("kept", 1), ("replaced", 2)]
+
+
 def test_a_running_stream_notices_a_reused_name_and_writes_nothing_while_idle(store, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
