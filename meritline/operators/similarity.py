@@ -4,21 +4,24 @@ Users with equal sets are handled as one set. The sets are then sorted many time
 their tags under another random order of all tags. The more alike two sets are, the longer a prefix
 they tend to share, and so the closer they lie. Each set is compared with a fixed number of its
 neighbours in each order, which is linear work however skewed the tags are: where sets crowd,
-neighbours simply agree on more. Sets that this leaves short of look-alikes get an exact search
-among those that share one of their rarest tags. Every reported pair is checked exactly.
+neighbours simply agree on more. Every reported pair is checked exactly, and a few may be missed.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meritline.operators.ranking import number_rows, top_k
 from meritline.operators.relational import lookup, spread, with_group_size
-from meritline.sources.scratch import materialize
+from meritline.sources.scratch import materialize, materialize_and_measure
 
 # Sets are sorted by this many of their tags, which tells billions of them apart.
 _SORTED_TAGS = 8
+# The more sets there are, the more of them lie between two look-alikes in any one order.
+_LEAST_ORDERS, _ORDERS_PER_DOUBLING = 64, 5
 # Absorbs rounding in the filters, which may let a pair through but must never hold one back.
 _SLACK = 1e-9
 _FINGERPRINT = "aggregate(tags, 0L, (bits, t) -> bits | shiftleft(1L, hash(t))) AS bits"
@@ -29,14 +32,18 @@ def similar_users(
     threshold: float = 0.5,
     min_tags: int = 5,
     k: int = 5,
-    orders: int = 64,
+    orders: int | None = None,
     cell_size: int = 32,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Up to ``k`` look-alikes for each user with ``min_tags`` or more in ``(user_id, tag)``.
 
-    A user gets fewer only if there are no more, but not always the closest. Look-alikes are first
-    sought in a cell of ``cell_size`` consecutive sets in each of the ``orders``. Raising either
-    leaves fewer sets to the exact search, at a proportional cost.
+    They are not always the closest. They are sought in a cell of ``cell_size`` consecutive sets in
+    each of the ``orders``, whose number by default grows with the logarithm of the number of sets.
+    Raising either finds more, at a proportional cost.
+
+    With ``exhaustive``, sets that are left short are compared with all that share one of their
+    rarest tags. A user then gets fewer only if there are no more, but the work is quadratic.
     """
     users = materialize(
         user_tags.distinct()
@@ -45,23 +52,26 @@ def similar_users(
         .where(f"size(tags) >= {min_tags}")
     )
     # Any k + 1 owners of a set are enough to give every user k look-alikes besides themselves.
-    sets = materialize(
+    sets, seen = materialize_and_measure(
         top_k(users, ["tags"], ["user_id"], k + 1)
         .groupBy("tags")
-        .agg(F.expr("min(user_id) AS set_id"), F.expr("collect_list(user_id) AS owners"))
+        .agg(F.expr("min(user_id) AS set_id"), F.expr("collect_list(user_id) AS owners")),
+        n="count(*)",
     )
+    orders = orders or max(_LEAST_ORDERS, round(_ORDERS_PER_DOUBLING * math.log2(seen["n"] + 1)))
     # Sizes and fingerprints prove most neighbours too different, before their tags are fetched.
     allowed = f"(n + other_n) * {(1 - threshold) / (1 + threshold) + _SLACK}D"
     near = f"greatest(abs(n - other_n), bit_count(bits ^ other_bits)) <= {allowed}"
     candidates = neighbouring_sets(sets, orders, cell_size).where(near)
-    found = materialize(_verify(candidates.select("set_id", "other_set"), sets, threshold, k))
-
-    # Every set matches itself, so none is missing from this count.
-    short = found.groupBy("set_id").count().where(f"count <= {k}").select("set_id")
-    candidates = _sets_sharing_a_rare_tag(sets, short, threshold).where(near)
-    matches = lookup(found, short, ["set_id"], "left_anti").unionByName(
-        _verify(candidates.select("set_id", "other_set"), sets, threshold, k)
-    )
+    matches = _verify(candidates, sets, threshold, k)
+    if exhaustive:
+        found = materialize(matches)
+        # Every set matches itself, so none is missing from this count.
+        short = found.groupBy("set_id").count().where(f"count <= {k}").select("set_id")
+        candidates = _sets_sharing_a_rare_tag(sets, short, threshold).where(near)
+        matches = lookup(found, short, ["set_id"], "left_anti").unionByName(
+            _verify(candidates, sets, threshold, k)
+        )
 
     members = lookup(users, sets.drop("owners"), ["tags"]).drop("tags")
     offers = lookup(members, matches, ["set_id"]).where("other_id <> user_id")
@@ -113,7 +123,8 @@ def _sets_sharing_a_rare_tag(sets: DataFrame, wanted: DataFrame, threshold: floa
 def _verify(candidates: DataFrame, sets: DataFrame, threshold: float, k: int) -> DataFrame:
     """For each set, the best ``k + 1`` owners of those candidate sets that are truly similar."""
     others = sets.selectExpr("set_id AS other_set", "tags AS other_tags", "owners")
-    with_tags = lookup(candidates.distinct(), sets.drop("owners"), ["set_id"])
+    pairs = candidates.select("set_id", "other_set").distinct()
+    with_tags = lookup(pairs, sets.drop("owners"), ["set_id"])
     paired = lookup(with_tags, others, ["other_set"])
     similar = (
         paired.selectExpr("*", "bigint(size(array_intersect(tags, other_tags))) AS n_shared")

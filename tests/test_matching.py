@@ -57,29 +57,35 @@ def test_look_alikes_that_share_no_cell_are_still_found(spark):
     table = frame(spark, "user_id bigint, tag string", pairs)
 
     # One order of small cells leaves most pairs to the exact search.
-    check_look_alikes(rows(similar_users(table, orders=1, cell_size=4)), tags_of, 1)
+    found = similar_users(table, orders=1, cell_size=4, exhaustive=True)
+    check_look_alikes(rows(found), tags_of, 1)
 
 
 def test_comparisons_grow_linearly_on_skewed_tags_and_recall_holds(spark, monkeypatch):
     draw = np.random.default_rng(5)
-    keenness = draw.gumbel(size=(20_000, 400)) - np.log(np.arange(1, 401))
-    has = (-keenness).argsort(axis=1).argsort(axis=1) < draw.integers(5, 13, (20_000, 1))
-    comparisons, neighbours = [], similarity.neighbouring_sets
+    keenness = draw.gumbel(size=(80_000, 400)) - np.log(np.arange(1, 401))
+    least_keen = np.take_along_axis(np.sort(keenness), -draw.integers(5, 13, (80_000, 1)), axis=1)
+    has, comparisons = keenness >= least_keen, Counter()
 
-    def counted(*args):
-        pairs = neighbours(*args)
-        comparisons.append(pairs.count())
-        return pairs
+    def counting(search):
+        def counted(*args):
+            pairs = search(*args)
+            comparisons[n_users] += pairs.count()
+            return pairs
 
-    monkeypatch.setattr(similarity, "neighbouring_sets", counted)
-    for n_users in 5_000, 20_000:
+        return counted
+
+    for search in "neighbouring_sets", "_sets_sharing_a_rare_tag":
+        monkeypatch.setattr(similarity, search, counting(getattr(similarity, search)))
+    for n_users in 20_000, 80_000:
         pairs = [(user, str(tag)) for user, tag in np.argwhere(has[:n_users]).tolist()]
         found = similar_users(frame(spark, "user_id bigint, tag string", pairs))
-    assert comparisons[1] < 5 * comparisons[0]
+    assert comparisons[80_000] < 5 * comparisons[20_000]
 
     sizes, shared = has.sum(axis=1), has[:500].astype("f4") @ has.T.astype("f4")
     alike = (3 * shared >= sizes[:500, None] + sizes).sum(axis=1) - 1
-    assert found.where("user_id < 500").count() >= 0.95 * np.minimum(alike, 5).sum()
+    n_found = found.where("user_id < 500").count()
+    assert n_found >= 0.95 * np.minimum(alike, 5).sum()
 
 
 def edit_distance(a, b):
