@@ -1,12 +1,13 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end mark per text.
-Every n-gram of every training text is counted and stored; nothing is pruned.
+Every n-gram of every training text is counted and stored; nothing is pruned. The filter of the most
+frequent ones has a fixed size and is broadcast. The others are probed in the slices that hold them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from meritline.llm import arrays, packets
-from meritline.llm.blocks import Columns, annotate, map_texts
+from meritline.llm.blocks import Columns, map_texts
 from meritline.llm.bloom import LogFrequencyFilter, LogScale, build_slice, slice_of
 from meritline.llm.words import LOWER_CASE, split_words
+from meritline.llm.workspace import working_tables
 from meritline.operators.relational import shuffle_partitions
 from meritline.sources.scratch import materialize_and_measure
 
 _END_MARK = 1
-_SCORES = "n_tokens long, score double"
 _COUNTED_BYTES = 4 * 2**20
 
 
@@ -39,17 +40,14 @@ class Smoothing:
     n_tokens: int
     n_types: int
 
-    def score(self, levels_of: Callable[[np.ndarray], np.ndarray], texts: pa.Array) -> Columns:
-        keys, position, offsets = _ngram_keys(texts, len(self.weights) + 1)
-        levels = _look_up(levels_of, keys[0])
+    def score(self, stored: np.ndarray, position: np.ndarray, offsets: np.ndarray) -> Columns:
+        """Score texts by the level ``stored[n - 1]`` of the n-gram that ends at each token."""
+        levels = stored[0]
         probability = (self.scale.expected_count(levels) + 1) / (self.n_tokens + self.n_types + 1)
         for history, weight in enumerate(self.weights, start=1):
             context = np.where(position >= history, np.roll(levels, 1), 0)
-            # No n-gram is more frequent than a part of it, which saves probes and false hits.
-            levels = np.minimum(levels, context)
-            possible = np.flatnonzero(levels)
-            stored = _look_up(levels_of, keys[history][possible])
-            levels[possible] = np.minimum(levels[possible], stored)
+            # No n-gram is more frequent than a part of it, which undoes many false hits.
+            levels = np.minimum(np.minimum(levels, context), stored[history])
             context_count = np.maximum(self.scale.expected_count(context), 1)
             frequency = self.scale.expected_count(levels) / context_count
             probability += weight * (context > 0) * (frequency - probability)
@@ -57,13 +55,27 @@ class Smoothing:
         return {"n_tokens": np.diff(offsets), "score": score}
 
 
+@dataclass(frozen=True)
+class FrequentNgrams:
+    """The filter of the n-grams that reach the ``floors`` level of their slice."""
+
+    filter: LogFrequencyFilter
+    floors: np.ndarray
+
+    def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The level of each key; and, by slice, the places and slices of the keys that are rare."""
+        levels, slices = self.filter.levels(keys), slice_of(keys, len(self.floors))
+        rare = np.flatnonzero(levels < self.floors[slices])
+        rare = rare[np.argsort(slices[rare], kind="stable")]
+        return levels, rare, slices[rare]
+
+
 @dataclass(frozen=True)
 class NgramModel:
-    """The filter as a table with one row of ``words`` per slice, and how to read it."""
+    """The frequent n-grams, a table with the ``words`` of each slice of the others, and weights."""
 
+    frequent: FrequentNgrams
     slices: DataFrame
-    n_slices: int
-    n_bytes: int
     smoothing: Smoothing
 
 
@@ -73,11 +85,13 @@ def train_ngram_model(
     scale: LogScale = LogScale(),
     bits_per_entry: int = 12,
     text_bytes_per_slice: int = 8 * 2**20,
+    broadcast_bytes: int = 16 * 2**20,
 ) -> NgramModel:
     """Count the n-grams of all texts, up to the order ``len(weights) + 1``, into a filter.
 
     N-grams are counted per block before they are shuffled, so a frequent one costs a value per
-    block. The filter grows with the corpus by gaining slices, each built by one task.
+    block. The filter grows with the corpus by gaining slices, each built by one task. Every slice
+    gives as many of its most frequent n-grams as fit its share of ``broadcast_bytes``.
 
     A null or empty text is the end mark alone, and a repeated row counts again. An empty table
     gives a model that has no vocabulary, in which every token is certain.
@@ -90,46 +104,46 @@ def train_ngram_model(
         "to long, key array<long>, count array<int>",
         _COUNTED_BYTES,
     )
-    slices, seen = materialize_and_measure(
-        packets.receive(
-            counted,
-            partial(_build_slice, scale, bits_per_entry),
-            "to long, words binary, n_tokens long, n_types long",
-        ),
-        n_bytes="coalesce(sum(octet_length(words)), 0)",
-        n_tokens="coalesce(sum(n_tokens), 0)",
-        n_types="coalesce(sum(n_types), 0)",
-    )
+    with working_tables(docs.sparkSession):
+        slices, seen = materialize_and_measure(
+            packets.receive(
+                counted,
+                partial(_build_slice, scale, bits_per_entry, broadcast_bytes // n_slices),
+                "to long, floor int, frequent binary, words binary, n_tokens long, n_types long",
+            ),
+            n_tokens="coalesce(sum(n_tokens), 0)",
+            n_types="coalesce(sum(n_types), 0)",
+        )
     smoothing = Smoothing(tuple(weights), scale, seen["n_tokens"], seen["n_types"])
-    return NgramModel(slices.select("to", "words"), n_slices, seen["n_bytes"], smoothing)
+    return NgramModel(_gather_frequent(slices, n_slices), slices.select("to", "words"), smoothing)
 
 
-def score_documents(
-    docs: DataFrame, model: NgramModel, max_broadcast_bytes: int = 192 * 2**20
-) -> DataFrame:
+def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     """One row per input row: ``doc_id``, ``text``, ``n_tokens`` and the log10 ``score``.
 
-    A filter of up to ``max_broadcast_bytes`` is broadcast, and nothing is shuffled. A larger one
-    stays in its table, and each shard of documents sends its distinct n-grams to the slices that
-    hold them. The probes, and so the scores, are the same.
+    Each shard of documents probes the broadcast filter, which takes care of all hot keys. It sends
+    its other distinct n-grams to their slices, and gets one byte back for each.
 
-    A null or empty text is the end mark alone. Other columns are ignored.
+    A null or empty text is the end mark alone, and a very long one is scored whole in one task.
+    Null or repeated ids and repeated rows are scored like any others. Other columns are ignored,
+    and an empty table gives no rows.
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    smoothing, n_slices = model.smoothing, model.n_slices
-    if model.n_bytes <= max_broadcast_bytes:
-        shared = docs.sparkSession.sparkContext.broadcast(_collect_filter(model))
-        return annotate(docs, lambda texts: smoothing.score(shared.value.levels, texts), _SCORES)
-
+    smoothing, frequent = model.smoothing, docs.sparkSession.sparkContext.broadcast(model.frequent)
     shards, _ = packets.deal_shards(docs, _COUNTED_BYTES)
     questions = packets.receive(
-        shards, partial(_ask, smoothing, n_slices), "to long, sender long, key array<long>"
+        shards,
+        lambda shard: _ask(smoothing, frequent.value, shard),
+        "to long, sender long, key array<long>",
     )
     answers = packets.receive_beside(
-        model.slices, questions, _answer, "to long, key array<long>, level array<byte>"
+        model.slices, questions, _answer, "to long, sender long, levels binary"
     )
     return packets.receive_beside(
-        shards, answers, partial(_score_shard, smoothing), f"doc_id long, text string, {_SCORES}"
+        shards,
+        answers,
+        lambda shard, received: _score_shard(smoothing, frequent.value, shard, received),
+        "doc_id long, text string, n_tokens long, score double",
     )
 
 
@@ -146,69 +160,78 @@ def _ngram_keys(texts: pa.Array, order: int) -> tuple[list[np.ndarray], np.ndarr
     return keys, arrays.ranges(np.zeros(len(texts), np.int64), words.counts + 1), offsets
 
 
-def _distinct_ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+def _count_block(order: int, n_slices: int, texts: pa.Array) -> Columns:
     keys, position, _ = _ngram_keys(texts, order)
     whole = [of_order[position >= history] for history, of_order in enumerate(keys)]
-    return np.unique(np.concatenate(whole), return_counts=True)
-
-
-def _look_up(levels_of: Callable[[np.ndarray], np.ndarray], keys: np.ndarray) -> np.ndarray:
-    # Frequent n-grams take the most probes, so each distinct one is looked up once.
-    encoded = pa.array(keys).dictionary_encode()
-    return levels_of(encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
-
-
-def _count_block(order: int, n_slices: int, texts: pa.Array) -> Columns:
-    keys, counts = _distinct_ngrams(texts, order)
+    keys, counts = np.unique(np.concatenate(whole), return_counts=True)
     return packets.pack(slice_of(keys, n_slices), key=keys.view(np.int64), count=counts)
 
 
-def _build_slice(scale: LogScale, bits_per_entry: int, received: pa.Table) -> Columns:
+def _build_slice(scale: LogScale, bits_per_entry: int, share: int, received: pa.Table) -> Columns:
     keys, group = np.unique(packets.unpack(received, "key").view(np.uint64), return_inverse=True)
     counts = np.bincount(group, packets.unpack(received, "count"))
-    unigrams = counts[keys & 1 == 0]
+    levels, unigrams = scale.quantise(counts), counts[keys & 1 == 0]
+    entries_from_level = np.cumsum(np.bincount(levels, levels)[::-1])[::-1]
+    floor = np.count_nonzero(entries_from_level * bits_per_entry > 8 * share)
+    frequent = levels >= floor
     return {
         "to": [received["to"][0].as_py()],
-        "words": [build_slice(keys, scale.quantise(counts), bits_per_entry).tobytes()],
+        "floor": [floor],
+        "frequent": [build_slice(keys[frequent], levels[frequent], bits_per_entry).tobytes()],
+        "words": [build_slice(keys[~frequent], levels[~frequent], bits_per_entry).tobytes()],
         "n_tokens": [int(unigrams.sum())],
         "n_types": [len(unigrams)],
     }
 
 
-def _collect_filter(model: NgramModel) -> LogFrequencyFilter:
-    """Copy the slices into one array, one partition at a time, so that no second copy is held."""
-    sizes = np.zeros(model.n_slices, np.int64)
-    for number, size in model.slices.selectExpr("to", "octet_length(words) div 8").collect():
-        sizes[number] = size
-    offsets = arrays.offsets_of(sizes)
-    words = np.zeros(offsets[-1], np.uint64)
-    for number, content in model.slices.toLocalIterator(prefetchPartitions=True):
-        words[offsets[number] : offsets[number + 1]] = np.frombuffer(content, np.uint64)
-    return LogFrequencyFilter(words, offsets)
+def _gather_frequent(slices: DataFrame, n_slices: int) -> FrequentNgrams:
+    """A slice that got no n-gram has a floor of 0, so that nothing is ever asked of it."""
+    built = slices.select("to", "floor", "frequent").toArrow().sort_by("to")
+    data, offsets = arrays.bytes_of(built["frequent"].combine_chunks())
+    sizes, floors = np.zeros((2, n_slices), np.int64)
+    numbers = built["to"].to_numpy()
+    sizes[numbers], floors[numbers] = np.diff(offsets) // 8, built["floor"].to_numpy()
+    words = data.view(np.uint64)
+    return FrequentNgrams(LogFrequencyFilter(words, arrays.offsets_of(sizes)), floors)
 
 
-def _ask(smoothing: Smoothing, n_slices: int, shard: pa.Table) -> Columns:
-    keys, _ = _distinct_ngrams(shard["text"].combine_chunks(), len(smoothing.weights) + 1)
-    return packets.pack(slice_of(keys, n_slices), shard["to"][0].as_py(), key=keys.view(np.int64))
+def _distinct(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys by first appearance, and for each order the index of each token's key."""
+    encoded = pa.array(np.concatenate(keys)).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy().reshape(len(keys), -1)
 
 
-def _answer(filter_slice: pa.Table, questions: pa.Table) -> Columns:
-    words = np.frombuffer(filter_slice["words"][0].as_py(), np.uint64)
-    keys = packets.unpack(questions, "key")
-    levels = LogFrequencyFilter(words, np.array([0, len(words)])).levels(keys.view(np.uint64))
-    known = levels > 0
-    asked_by = packets.senders(questions, "key")
-    return packets.pack(asked_by[known], key=keys[known], level=levels[known])
+def _in_fixed_order(shard: pa.Table) -> dict[str, pa.Array]:
+    """Answers are matched by position, and a shuffle need not deliver rows in one order twice."""
+    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return {name: shard[name].combine_chunks() for name in ("doc_id", "text")}
+
 
+def _ask(smoothing: Smoothing, frequent: FrequentNgrams, shard: pa.Table) -> Columns:
+    keys, _, _ = _ngram_keys(_in_fixed_order(shard)["text"], len(smoothing.weights) + 1)
+    keys, _ = _distinct(keys)
+    _, rare, slices = frequent.look_up(keys)
+    return packets.pack(slices, shard["to"][0].as_py(), key=keys[rare].view(np.int64))
 
-def _score_shard(smoothing: Smoothing, shard: pa.Table, answers: pa.Table) -> Columns:
-    known = packets.unpack(answers, "key").view(np.uint64)
-    order = np.argsort(known)
-    known, levels = known[order], np.append(packets.unpack(answers, "level")[order], np.int8(0))
 
-    def levels_of(keys: np.ndarray) -> np.ndarray:
-        at = np.searchsorted(known, keys)
-        return levels[at] * (np.searchsorted(known, keys, side="right") > at)
+def _answer(filter_slice: pa.Table, questions: pa.Table) -> Columns:
+    words = np.frombuffer(filter_slice["words"][0].as_py(), np.uint64)
+    stored = LogFrequencyFilter(words, np.array([0, len(words)]))
+    levels = stored.levels(packets.unpack(questions, "key").view(np.uint64))
+    asked = questions["key"].combine_chunks().value_lengths().to_numpy()
+    return {
+        "to": questions["sender"].to_numpy(),
+        "sender": questions["to"].to_numpy(),
+        "levels": arrays.binaries(levels, arrays.offsets_of(asked)),
+    }
+
 
-    rows = {name: shard[name].combine_chunks() for name in ("doc_id", "text")}
-    return rows | smoothing.score(levels_of, rows["text"])
+def _score_shard(
+    smoothing: Smoothing, frequent: FrequentNgrams, shard: pa.Table, answers: pa.Table
+) -> Columns:
+    rows = _in_fixed_order(shard)
+    keys, position, offsets = _ngram_keys(rows["text"], len(smoothing.weights) + 1)
+    keys, index = _distinct(keys)
+    levels, rare, _ = frequent.look_up(keys)
+    levels[rare], _ = arrays.bytes_of(answers.sort_by("sender")["levels"].combine_chunks())
+    return rows | smoothing.score(levels[index], position, offsets)

@@ -1,6 +1,7 @@
 """The Bloom filter and both language models against dictionaries of exact counts."""
 
 import random
+import re
 import zlib
 from collections import Counter
 from math import log10
@@ -21,7 +22,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 WEIGHTS = (0.4, 0.2)
 
@@ -87,9 +88,14 @@ def test_levels_double():
     assert list(LogScale().expected_count(np.arange(4))) == [0, 1, 2.5, 5.5]
 
 
-def test_a_roomy_filter_scores_like_exact_quantised_counts(spark, records):
+@pytest.mark.parametrize("broadcast_bytes", [0, 100_000, 2**30])
+def test_a_roomy_filter_scores_like_exact_counts_however_much_is_broadcast(
+    spark, records, broadcast_bytes
+):
     training = records[::2]
-    model = train_ngram_model(documents(spark, training), WEIGHTS, bits_per_entry=1000)
+    model = train_ngram_model(
+        documents(spark, training), WEIGHTS, bits_per_entry=1000, broadcast_bytes=broadcast_bytes
+    )
     docs = with_clashing_columns(documents(spark, records), "score", "to")
     score = ngram_by_hand(training)
     assert rows(score_documents(docs, model)) == [
@@ -98,10 +104,15 @@ def test_a_roomy_filter_scores_like_exact_quantised_counts(spark, records):
     ]
 
 
-def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, records):
-    docs = documents(spark, records)
-    model = train_ngram_model(documents(spark, records[::2]), WEIGHTS, bits_per_entry=4)
-    assert rows(score_documents(docs, model, 0)) == rows(score_documents(docs, model))
+def test_the_broadcast_is_bounded_and_the_plan_is_the_same_at_every_size(spark, records):
+    steps = []
+    for training in records[-3:], records:
+        docs = documents(spark, training)
+        model = train_ngram_model(docs, WEIGHTS, broadcast_bytes=8000)
+        assert 0 < model.frequent.filter.words.nbytes <= 8000 + 8 * len(model.frequent.floors)
+        steps.append(re.findall(r"\w+InArrow", physical_plan(score_documents(docs, model))))
+    assert steps[0] == steps[1] and model.frequent.floors.min() > 1
+    assert rows(score_documents(docs, model)) == rows(score_documents(docs.repartition(7), model))
 
 
 @pytest.mark.parametrize("broadcast_words", [0, 30, 10**6])
