@@ -19,8 +19,8 @@ from meritline.llm.columns import ascii_lower, columns_except, quoted
 from meritline.operators.relational import lookup, salted_lookup
 from meritline.sources.scratch import materialize
 
-# Common public suffixes of more than one label. Pass a fuller list where it matters.
-LONG_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.nz", "co.uk", "com.au", "com.br", "org.uk")
+# Labels that form a public suffix together with a two-letter country code, as in co.uk or com.cn.
+SECOND_LEVELS = "ac co com edu go gob gouv gov govt ltd mil ne net nom or org plc sch".split()
 
 # A prior is worth at least one labelled page, and never so many that a host cannot outweigh it.
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 1.0, 200.0
@@ -41,19 +41,20 @@ def judge_urls(
     rules: Sequence[Rule] = (),
     max_bad_rate: float = 0.5,
     confidence: float = 0.95,
-    long_suffixes: Sequence[str] = LONG_SUFFIXES,
+    long_suffixes: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``bad_rate`` and ``bad_rate_bound``.
 
     The longest fitting rule decides; of two as long, the one with the longer host, and then the
     first. Without one, a page is blocked if its host's share of bad pages is above
     ``max_bad_rate`` with the given ``confidence``, as learned from ``outcomes (url, bad)``. A host
-    without outcomes has the prior of its domain or suffix.
+    without outcomes has the prior of its domain or suffix. The suffix is the longest fitting one of
+    ``long_suffixes``, else a country's ``SECOND_LEVELS``, else the last label.
 
     The host follows the first ``://`` of ``url``, with A-Z lower-cased. A null URL, or one without,
     has an empty host and path, is nobody's evidence, and has the overall prior. Null outcomes are
     ignored and repeated ones count again. Every page gives one row; its columns are kept unless
-    they are replaced.
+    they are replaced. A URL may have any length, and an empty table gives no rows.
     """
     overall, levels = _reputations(outcomes, long_suffixes)
     host, path = _host_and_path(F.col("url"))
@@ -105,6 +106,7 @@ def _with_hierarchy(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame
     """
     site = F.regexp_replace("host", r"^.*@|\.?(:[0-9]*)?$", "")
     lengths = sorted({suffix.count(".") + 1 for suffix in long_suffixes}, reverse=True)
+    under_a_country = site.rlike(rf"(^|\.)({'|'.join(SECOND_LEVELS)})\.[a-z]{{2}}$")
 
     def last_labels(beyond_suffix: int) -> Column:
         listed = [
@@ -114,7 +116,8 @@ def _with_hierarchy(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame
             )
             for length in lengths
         ]
-        return F.coalesce(*listed, F.substring_index(site, ".", -1 - beyond_suffix))
+        by_rule = F.when(under_a_country, F.substring_index(site, ".", -2 - beyond_suffix))
+        return F.coalesce(*listed, by_rule, F.substring_index(site, ".", -1 - beyond_suffix))
 
     is_address = site.rlike(r"^([0-9.]+|\[.*\])$")
     return hosts.withColumns(

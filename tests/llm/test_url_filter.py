@@ -3,7 +3,9 @@
 import html
 import random
 import re
+from collections import defaultdict
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -135,6 +137,69 @@ def test_a_bad_host_is_blocked_though_its_pages_open_like_good_ones(spark, tmp_p
     assert set(rows(verdicts, "host", "verdict")) == {("poor.com", "block"), ("fine.com", "allow")}
 
 
+def posteriors_by_hand(outcomes):
+    """A function from (suffix, domain, host) to the mean and the weight of its beta posterior."""
+    overall = (sum(bad for _, bad in outcomes) + 0.5) / (len(outcomes) + 1)
+    seen, strengths = defaultdict(list), []
+    for names, bad in outcomes:
+        for depth in 1, 2, 3:
+            seen[names[:depth]].append(bad)
+
+    def posterior(names):
+        if not names:
+            return overall, None
+        own, strength = seen.get(names, []), strengths[len(names) - 1]
+        weight = len(own) + strength
+        return (sum(own) + strength * posterior(names[:-1])[0]) / weight, weight
+
+    for depth in 1, 2, 3:
+        groups = [
+            (len(own), sum(own), posterior(names[:-1])[0])
+            for names, own in seen.items()
+            if len(names) == depth
+        ]
+        excess = sum(((k - n * p) ** 2 / (n * p * (1 - p)) - 1) / n for n, k, p in groups)
+        expected = sum((n - 1) / n for n, _, _ in groups)
+        strengths.append(min(max(expected / excess - 1, 1), 200) if excess > 0 else 200)
+    return posterior
+
+
+def test_rates_bounds_and_verdicts_match_a_plain_computation(spark, tmp_path):
+    # The hosts and texts are made up for the test.
+    chance, hosts, records = random.Random(6), [], []
+    for suffix in "com", "io", "com.cn", "gov.uk":
+        for domain in (f"d{n}.{suffix}" for n in range(6)):
+            usual = chance.betavariate(1, 1)
+            for host in (f"h{n}.{domain}" for n in range(4)):
+                rate = chance.betavariate(20 * usual, 20 * (1 - usual))
+                labels = [int(chance.random() > rate) for _ in range(chance.choice([0, 2, 30]))]
+                for quality in [*labels, None]:
+                    hosts.append((suffix, domain, host))
+                    records.append((f"http://{host}/", f"page {len(records)}", quality))
+    labelled = [(names, not r[2]) for names, r in zip(hosts, records) if r[2] is not None]
+    posterior, draw = posteriors_by_hand(labelled), np.random.default_rng(6)
+
+    found = queries.url_verdicts(spark, write_site(tmp_path, records)).collect()
+    assert len(found) == len(records)
+    for row in found:
+        mean, weight = posterior(hosts[-row.page_id])
+        quantile = np.quantile(draw.beta(mean * weight, (1 - mean) * weight, 4000), 0.05)
+        assert row.bad_rate == pytest.approx(mean)
+        # Wilson's bound is cautious where the rate is near 1.
+        assert quantile - 0.13 < row.bad_rate_bound < quantile + 0.03
+        assert row.verdict == ("block" if row.bad_rate_bound > 0.5 else "allow")
+    assert 0.1 < sum(row.verdict == "block" for row in found) / len(found) < 0.6
+
+
+def test_outcomes_of_empty_tables_and_of_tables_with_clashing_columns(spark, tmp_path):
+    assert rows(queries.page_outcomes(spark, write_site(tmp_path, []))) == []
+    write_site(tmp_path, [("a", "some text", 0)])
+    for name in "documents", "labels", "pages":
+        table = queries.read_corpus_table(spark, str(tmp_path), name)
+        with_clashing_columns(table, "bad", "digest").write.parquet(f"{tmp_path}/b/{name}.parquet")
+    assert rows(queries.page_outcomes(spark, f"{tmp_path}/b")) == [("a", True)]
+
+
 def test_a_page_gets_the_label_of_its_whole_text_and_no_other(spark, tmp_path):
     # The texts are made up for the test.
     records = [
