@@ -21,6 +21,8 @@ from meritline.llm.near_dedup import near_duplicate_groups
 from meritline.llm.ngram_model import score_documents, train_ngram_model
 from meritline.llm.packing import measure_with_near_copies, pack_documents
 from meritline.llm.periodic_runs import find_periodic_runs
+from meritline.llm.pii import find_personal_data, fit_tagger, span_report
+from meritline.llm.pii_examples import EXAMPLES, labelled_examples
 from meritline.llm.quality import QualityRules, fit_quality_forest, judge_quality
 from meritline.llm.substring_dedup import remove_repeated_passages
 from meritline.llm.token_files import read_token_files, write_token_files
@@ -185,6 +187,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document, by the patterns and a tagger trained on examples."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    tagger = fit_tagger(labelled_examples(docs), max_training_rows=EXAMPLES)
+    return span_report(find_personal_data(docs, tagger, carry=["doc_id"]))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and its group of near copies, at a cosine of 0.9."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")

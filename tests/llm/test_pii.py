@@ -13,8 +13,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meritline.llm import arrays, crf
+from meritline.llm import arrays, crf, queries
 from meritline.llm.pii import find_personal_data, fit_tagger, mask_personal_data, span_report
+from meritline.llm.pii_examples import _fill, labelled_examples
 from meritline.llm.pii_patterns import PATTERNS, passes_luhn
 from tests.llm.corpus import ODD_ROWS, documents, in_order, with_clashing_columns
 from tests.support import frame, rows
@@ -26,6 +27,8 @@ PLAIN_PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
+# What the sample documents hold: emails, addresses, cards, phones and secrets.
+PLANTED = r"[a-z.0-9]+@[a-z.0-9]+com|\d+(\.\d+){3}|\b\d{16}\b|\+1 \(\d+\) [\d-]+|\b[0-9a-f]{40}\b"
 
 
 def is_valid(kind, match):
@@ -159,3 +162,34 @@ def test_odd_rows_and_empty_tables(spark, tagger):
     assert rows(mask_personal_data(documents(spark, ODD_ROWS), untrained)) == in_order(ODD_ROWS)
     assert find_personal_data(documents(spark, ODD_ROWS, 20), tagger).count() == len(ODD_ROWS)
     assert rows(find_personal_data(documents(spark, []), tagger)) == []
+
+
+def test_the_report_has_the_patterns_spans_covers_the_rest_and_spares_plain_texts(spark, data_dir):
+    docs = queries.read_corpus_table(spark, data_dir, "documents")
+    found = queries.personal_data(spark, data_dir).join(docs, "doc_id").collect()
+    for row in found:
+        base = [
+            (kind, *match.span())
+            for kind, pattern in PLAIN_PATTERNS.items()
+            for match in re.finditer(pattern, row.text)
+            if is_valid(kind, match[0])
+        ]
+        listed = ",".join("{}:{}:{}".format(*span) for span in sorted(base, key=lambda s: s[1]))
+        counts = [sum(span[0] == kind for span in base) for kind in PLAIN_PATTERNS]
+        assert row[1:6] == (*counts, hashlib.sha256(listed.encode()).hexdigest())
+        spans = [tuple(map(int, span.split(":")[1:])) for span in row.spans.split(",") if span]
+        for match in re.finditer(PLANTED, row.text):
+            assert any(start <= match.start() and match.end() <= end for start, end in spans)
+    plain = [row for row in found if not re.search(r"\d", row.text)]
+    assert sum(bool(row.spans) for row in plain) <= len(plain) / 500
+
+
+@pytest.mark.xfail(strict=True, reason="the tagger notices only a quarter of these values")
+def test_formats_that_no_example_has_are_often_still_noticed(spark, tiny_dir):
+    unseen = ["###.###.####", "### ### ####", "#### ###### #####", "api_key=" + "_" * 24, "Ms ^~"]
+    chance, docs = random.Random(12), queries.read_corpus_table(spark, tiny_dir, "documents")
+    values = [_fill(form, chance) for form in unseen for _ in range(40)]
+    texts = documents(spark, [(n, f"they wrote {v} on a note") for n, v in enumerate(values)])
+    found = rows(find_personal_data(texts, fit_tagger(labelled_examples(docs))), "doc_id", "spans")
+    noticed = np.reshape([bool(spans) for _, spans in found], (len(unseen), -1))
+    assert noticed.mean() > 0.3
