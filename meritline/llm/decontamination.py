@@ -44,7 +44,8 @@ def find_benchmark_matches(
 
     Every row is judged on its own text, so repeated rows and null ids need no rule. A null text
     has no words, and an item without words matches nothing. The columns in ``carry`` are kept, by
-    default all that the new ones do not replace.
+    default all that the new ones do not replace. A very long text is searched whole, and an empty
+    table gives no rows.
 
     About ``benchmark_bytes`` of items are broadcast at a time; more take further passes.
     """

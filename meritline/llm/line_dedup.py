@@ -47,6 +47,7 @@ def remove_similar_lines(
     Returns every row with all its columns, and ``text`` reduced to the remaining lines, which may
     leave it empty. A null text stays null. Null ids come first, rows with one id are ordered by a
     hash of their text, and rows that repeat both id and text are treated alike, as one document.
+    Very long texts and lines are compared whole, and an empty table gives no rows.
 
     Tokens are counted by the first ``rarity_bits`` of their hash, which bounds the table that every
     task gets. More bits tell rare tokens apart better, which pays on a large corpus. A family has

@@ -8,7 +8,9 @@ by further digits until its parts are small.
 - In a region that is not crowded, all neighbours are compared.
 - In a crowd, each document is compared with its longest-common-prefix neighbour and with the
   crowd's most typical member. An exact prefix-filter join then finds any link between the groups
-  that those comparisons leave, so a crowd costs no link and is never paired with itself.
+  that those comparisons leave, so a crowd costs no link. One that those comparisons connect is not
+  paired with itself. In one whose members all stay just below the threshold, the filters of that
+  join do take time quadratic in its size.
 """
 
 from __future__ import annotations
@@ -65,6 +67,7 @@ def near_duplicate_groups(
     A text with fewer words than a shingle is one shingle. A null text, or one without words, is
     linked with nothing. So is a row without an id, which is kept and has a null component. Rows
     with the same id are one document that any of their texts can link. Other columns are ignored.
+    A very long text is compared whole, and an empty table gives no rows.
     """
     jaccard = Jaccard(threshold)
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")

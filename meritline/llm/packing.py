@@ -53,6 +53,7 @@ def measure_with_near_copies(
     """Like ``measure_for_packing``, but each of the ``near_duplicate_groups`` is one cluster.
 
     A row without an id goes by the hash of its text, so that it is kept from its copies too.
+    Other columns are ignored, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
@@ -82,9 +83,10 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, pool_size: int = 4096)
     A null source or cluster conflicts with nothing. A document whose length is null or not
     positive has nothing to place, and gives one empty piece with a null bin. Repeated rows and
     null ids are packed like any others. Ties are broken by the rows' values, so the result does
-    not depend on partitioning. Other columns are ignored.
+    not depend on partitioning. Other columns are ignored, and an empty table gives no rows.
 
-    A task holds one pool of about ``pool_size`` pieces. Larger pools fill slightly better.
+    A task holds one pool of about ``pool_size`` pieces. Larger pools fill slightly better. There
+    are at least as many bins as the largest source has pieces, so a dominant source fills poorly.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")

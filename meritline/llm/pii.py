@@ -102,7 +102,7 @@ def find_personal_data(
 
     Every row is searched on its own whole text, without a shuffle, so repeated rows and null ids
     need no rule. A null or empty text has no spans. The columns in ``carry`` are kept, by default
-    all but one named ``spans``.
+    all but one named ``spans``. An empty table gives no rows.
     """
     return annotate(docs, lambda texts: {"spans": _find_spans(tagger, texts)}, _SPANS, carry)
 

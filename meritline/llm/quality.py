@@ -78,7 +78,7 @@ def judge_quality(
 
     Every row is judged on its own whole text, without a shuffle, so repeated rows and null ids
     need no rule. A null or empty text has no words and fails. The columns in ``carry`` are kept,
-    by default all that the new ones do not replace.
+    by default all that the new ones do not replace. An empty table gives no rows.
     """
     return annotate(docs, rules.judge, _VERDICT, carry)
 

@@ -54,7 +54,8 @@ def remove_repeated_passages(
     end inside a character. Matches never cross documents, and are all judged on the input.
 
     A null text counts as empty. Rows with the same id take nothing from each other, and a row
-    without an id neither loses a passage nor causes a loss. Other columns are ignored.
+    without an id neither loses a passage nor causes a loss. Other columns are ignored, and an empty
+    table gives no rows.
 
     A task holds ``shard_bytes`` of text or one long document. Copies of a piece merge before the
     shuffle, and an anchor with over ``hot_pieces`` pieces is spread over all buckets, window by

@@ -49,7 +49,7 @@ def write_token_files(
 
     A null or empty text is the end id alone. Every row is written: null ids come first, and rows
     with one id are ordered by a hash of their text. Other columns are ignored. An empty table
-    gives an empty manifest.
+    gives an empty manifest. A very long text is encoded whole and runs on over many sequences.
     """
     spark = docs.sparkSession
     target = Location(spark, folder)

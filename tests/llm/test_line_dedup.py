@@ -6,6 +6,7 @@ from fractions import Fraction
 
 import pytest
 
+from meritline.llm import queries
 from meritline.llm.line_dedup import _ranked_lines, remove_similar_lines
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, sentence, with_clashing_columns
 from tests.support import final_plan, rows
@@ -79,5 +80,15 @@ def test_a_text_of_very_many_lines_keeps_its_blank_ones_and_is_split_once(spark)
     assert "lambdafunction(split(" not in final_plan(found)
 
 
+def test_the_report_counts_the_removed_characters(spark, tiny_dir):
+    records = rows(queries.read_corpus_table(spark, tiny_dir, "documents"), "doc_id", "text")
+    expected = [
+        (doc_id, len(text), len(text) - len(left), left)
+        for (doc_id, text), (_, left) in zip(records, lines_by_brute_force(records))
+    ]
+    assert rows(queries.line_dedup(spark, tiny_dir)) == expected
+    assert any(removed for _, _, removed, _ in expected)
+
+
 def test_an_empty_table(spark):
     assert rows(remove_similar_lines(documents(spark, []))) == []

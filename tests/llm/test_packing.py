@@ -1,13 +1,20 @@
 """Packing places every token once, respects conflicts, and picks the tightest bin."""
 
+import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 from meritline.llm import queries
-from meritline.llm.packing import best_fit, measure_for_packing, pack_documents
+from meritline.llm.packing import (
+    best_fit,
+    measure_for_packing,
+    measure_with_near_copies,
+    pack_documents,
+)
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, sentence, with_clashing_columns
 from tests.support import arrow_table, frame, rows
 
@@ -90,7 +97,8 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     family += [(n, edited(chance, original, 3)) for n in range(1, 80)]
     records = [(doc_id, " ".join(words), f"s{n}") for n, (doc_id, words) in enumerate(family)]
     records += [(doc_id, text, None) for doc_id, text in ODD_ROWS]
-    table = arrow_table("doc_id bigint, text string, source string", records)
+    schema = "doc_id bigint, text string, source string, node int, cluster_id int, n_tokens int"
+    table = arrow_table(schema, [(*record, 1, 1, 1) for record in records])
     pq.write_table(table, tmp_path / "documents.parquet")
 
     pieces = queries.packed_sequences(spark, str(tmp_path)).collect()
@@ -102,6 +110,16 @@ def test_near_copies_never_share_a_sequence(spark, tmp_path):
     placed = [(piece.doc_id,) for piece in pieces if piece.doc_offset == 0]
     assert in_order(placed) == in_order(record[:1] for record in records)
 
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    unplaced = Counter()
+    for doc_id, text, *_ in records:
+        unplaced[doc_id] += len(tokenizer.encode(text or "", add_special_tokens=False)) + 1
+    for piece in pieces:
+        unplaced[piece.doc_id] -= piece.n_tokens
+    assert set(unplaced.values()) == {0}
+
 
 def test_an_empty_table(spark):
     assert rows(pack_documents(frame(spark, SIZES, []))) == []
+    nothing = frame(spark, "doc_id bigint, text string, source string", [])
+    assert rows(measure_with_near_copies(nothing, queries.word_encoder())) == []

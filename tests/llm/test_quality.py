@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from meritline.llm import queries
@@ -14,6 +15,7 @@ from meritline.llm.quality import (
     judge_quality,
     keep_good_documents,
 )
+from meritline.llm.text_statistics import text_statistics
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
@@ -112,3 +114,20 @@ def test_accuracy_on_documents_that_the_trees_never_saw(spark, data_dir):
     outcomes = Counter(rows(unseen, "quality", "kept"))
     assert outcomes[1, True] > 30 * outcomes[1, False]
     assert outcomes[0, False] > 4 * outcomes[0, True]
+
+
+def test_the_report_matches_plain_counts_and_a_plain_walk_down_each_tree(spark, tiny_dir):
+    records = rows(queries.read_corpus_table(spark, tiny_dir, "documents"), "doc_id", "text")
+    forest = queries.quality_rules(spark, tiny_dir).forest
+
+    def leaf_value(node, features):
+        while forest.left[node] != node:
+            node = forest.left[node] + (features[forest.feature[node]] > forest.threshold[node])
+        return forest.value[node]
+
+    def verdict(text):
+        (features,), counts = text_statistics(pa.array([text]))[1], counts_by_hand(text)
+        margin = forest.prior + sum(leaf_value(root, features) for root in forest.roots)
+        return *counts, not counts[-1] and margin >= 0, pytest.approx(1 / (1 + np.exp(-margin)))
+
+    assert rows(queries.quality_verdicts(spark, tiny_dir)) == [(n, *verdict(t)) for n, t in records]
