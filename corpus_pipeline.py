@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of input tables, and
 works on everything that the stage before it kept. All but the last return the columns of ``docs``.
+
+In every stage, texts of any length are processed whole and an empty table gives an empty one. Rows
+that repeat both id and text share one fate, and are packed once each. Between copies the least id
+wins. Extra columns pass through the filters whatever their names, and packing ignores them.
 """
 
 from __future__ import annotations
