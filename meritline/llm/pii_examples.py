@@ -1,8 +1,8 @@
 """A small labelled table to train the personal-data tagger on, for a corpus that has none.
 
 The examples are stretches of plain words from the corpus, each with one made-up value in the
-middle: personal data of a known kind, or a look-alike that is none. The tagger seldom finds a format
-that no example has, so add templates for those that matter to you.
+middle: personal data of a known kind, or a look-alike that is none. The tagger seldom finds a
+format that no example has, so add templates for those that matter to you.
 """
 
 from __future__ import annotations
