@@ -1,28 +1,30 @@
 """Fetching rows by key from sorted Parquet, at a cost that follows the keys and not the table.
 
-A join alone makes Spark decode every row. So the keys are also summed up as a literal condition of
+A join alone makes Spark decode every row. So the keys are also summed up as literal conditions of
 bounded size, from which Spark prunes partitions and Parquet skips row groups and pages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from heapq import nlargest
 from itertools import batched, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
-from meritline.operators.relational import select_by_key
+from meritline.operators.relational import select_by_key, union_all
 
 # Ids this close are likely to share a page, and are summed up together.
 _NEAR = 256
 # Bounds the summary that comes to the driver.
 _MAX_SPANS = 2**15
-# Bounds the ranges or values in a condition. More would take longer to compile than they save.
+# Bounds the ranges or values in the condition of a scan, which Spark has to compile.
 _MAX_TERMS = 256
+# A large table is worth several scans, each for its own stretch of ids.
+_BYTES_PER_SCAN, _MAX_SCANS = 128 * 2**20, 64
 # Spark hands longer lists to Parquet as sets, by which it cannot skip the pages between them.
 _LIST_LENGTH = 10
 
@@ -36,14 +38,14 @@ def fetch_by_key(table: DataFrame, keys: DataFrame, partitions: Sequence[str] =
     for name in partitions:
         # Spark prunes by a join only if the other side has a filter.
         keys = keys.where(f"{name} >= 0")
-    return select_by_key(table.where(_condition(keys, partitions)), keys)
+    return select_by_key(union_all(map(table.where, _conditions(table, keys, partitions))), keys)
 
 
-def covering_ranges(spans: Collection[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Few closed ranges that hold all the spans, leaving out the widest gaps."""
+def covering_ranges(spans: Collection[tuple[int, int]], most: int) -> list[tuple[int, int]]:
+    """Up to ``most`` closed ranges that hold all the spans, leaving out the widest gaps."""
     spans = _disjoint(spans)
     gaps = [(b[0] - a[1], n) for n, (a, b) in enumerate(pairwise(spans), 1) if b[0] - a[1] > _NEAR]
-    gaps = nlargest(_MAX_TERMS - 1, gaps)
+    gaps = nlargest(most - 1, gaps)
     # Skipping less than a quarter is not worth a long condition.
     if 4 * sum(width for width, _ in gaps) < spans[-1][1] - spans[0][0]:
         gaps = []
@@ -51,26 +53,43 @@ def covering_ranges(spans: Collection[tuple[int, int]]) -> list[tuple[int, int]]
     return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
 
 
-def _condition(keys: DataFrame, partitions: Sequence[str]) -> str:
-    """SQL that holds for every key, and for as little else as its size allows."""
+def _conditions(table: DataFrame, keys: DataFrame, partitions: Sequence[str]) -> list[str]:
+    """SQL conditions of which exactly one holds for each key, and none for most other rows."""
     column, kind = keys.schema[0].name, keys.schema[0].dataType
     is_id = isinstance(kind, IntegralType)
+    value = f"binary({column})" if isinstance(kind, StringType) else column
+    most = _MAX_SPANS if is_id else _MAX_TERMS
     spans = (
         keys.where(f"{column} IS NOT NULL")
         .groupBy(*partitions, F.expr(f"{column} div {_NEAR}" if is_id else column))
-        .agg(F.expr(f"min({column}) AS low"), F.expr(f"max({column}) AS high"))
-        .take(_MAX_SPANS + 1)
+        .agg(F.expr(f"min({value}) AS low"), F.expr(f"max({value}) AS high"))
+        .take(most + 1)
     )
-    if not 0 < len(spans) <= _MAX_SPANS:
-        return "true" if spans else "false"
-    terms = [_one_of(name, {span[name] for span in spans}) for name in partitions]
-    if is_id:
-        ranges = covering_ranges([(span.low, span.high) for span in spans])
-        terms.append(" OR ".join(_between(column, *ends) for ends in ranges))
-    elif isinstance(kind, StringType | DateType) and len(spans) <= _MAX_TERMS:
+    if not 0 < len(spans) <= most:
+        return ["true" if spans else "false"]
+    if isinstance(kind, StringType | DateType):
         lists = batched(sorted(span.low for span in spans), _LIST_LENGTH)
-        terms.append(" OR ".join(_one_of(column, values) for values in lists))
-    return " AND ".join(f"({term})" for term in terms) or "true"
+        return [_any_of((_one_of(column, values) for values in lists), partitions, spans)]
+    if not is_id:
+        return [_any_of(["true"], partitions, spans)]
+
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    scans = min(size // _BYTES_PER_SCAN + 1, _MAX_SCANS)
+    ranges = covering_ranges([(span.low, span.high) for span in spans], scans * _MAX_TERMS)
+    return [
+        _any_of(
+            (_between(column, *ends) for ends in stretch),
+            partitions,
+            [span for span in spans if stretch[0][0] <= span.low <= stretch[-1][1]],
+        )
+        for stretch in batched(ranges, _MAX_TERMS)
+    ]
+
+
+def _any_of(terms: Iterable[str], partitions: Sequence[str], spans: Collection[Row]) -> str:
+    """Whether one of the terms holds, in a partition that has one of the spans."""
+    touched = [_one_of(name, {span[name] for span in spans}) for name in partitions]
+    return " AND ".join([*touched, f"({' OR '.join(terms)})"])
 
 
 def _disjoint(spans: Collection[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -87,11 +106,11 @@ def _between(column: str, low: int, high: int) -> str:
     return f"{column} = {low}L" if low == high else f"({column} >= {low}L AND {column} <= {high}L)"
 
 
-def _one_of(column: str, values: Collection[int | str | date]) -> str:
+def _one_of(column: str, values: Collection[int | bytes | date]) -> str:
     return f"{column} IN ({', '.join(map(_literal, sorted(values)))})"
 
 
-def _literal(value: int | str | date) -> str:
-    if isinstance(value, str):
-        return f"string(X'{value.encode().hex()}')"
+def _literal(value: int | bytes | date) -> str:
+    if isinstance(value, bytes | bytearray):
+        return f"string(X'{value.hex()}')"
     return f"DATE '{value}'" if isinstance(value, date) else str(value)

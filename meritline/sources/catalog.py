@@ -12,7 +12,6 @@ from meritline.operators.relational import add_up, latest
 from meritline.operators.rollups import DAILY_VOTE_KEY, VOTE_BOARDS
 from meritline.sources.partitioning import Table, calendar_year, id_range, name_bucket, utc_day
 from meritline.sources.store import Snapshot
-from meritline.sources.tables import SCHEMAS
 
 # Orders deliveries. Every line of a dump is later than every row of the typed history.
 _VERSION = "version struct<from_dump:boolean,at:timestamp,file_name:string,line_no:bigint>"

@@ -4,22 +4,23 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from meritline.operators import skipping
 from meritline.operators.relational import select_by_range
 from meritline.operators.skipping import covering_ranges, fetch_by_key
-from meritline.sources.partitioning import Table
+from meritline.sources.partitioning import Table, id_range
 from tests.support import day, frame, moment, records_read, rows
 
 
 @given(st.lists(st.tuples(st.integers(-(10**6), 10**6), st.integers(0, 999)), min_size=1))
 def test_ranges_cover_every_span(starts_and_widths):
     spans = [(start, start + width) for start, width in starts_and_widths]
-    ranges = covering_ranges(spans)
+    ranges = covering_ranges(spans, 5)
     assert all(any(a <= low and high <= b for a, b in ranges) for low, high in spans)
 
 
 def test_ranges_are_few_and_leave_out_the_widest_gaps():
     clusters = [10**9 * n + 1000 * m for n in range(200) for m in range(10)]
-    ranges = covering_ranges([(key, key) for key in clusters])
+    ranges = covering_ranges([(key, key) for key in clusters], 256)
     assert len(ranges) == 256 and max(high - low for low, high in ranges) == 9000
 
 
@@ -48,6 +49,23 @@ def test_many_recent_ids_and_a_few_old_ones_skip_the_pages_between(spark, store)
     assert rows(found) == [(key,) for key in keys]
 
 
+def test_a_large_table_is_worth_several_scans_for_more_scattered_ids(spark, store, monkeypatch):
+    monkeypatch.setattr(skipping, "_BYTES_PER_SCAN", 2**16)
+    table = Table("sorted", "id bigint", (id_range("id"),), ("id",))
+    store.add(table, spark.range(0, 2**22, 4, 2))
+    keys = range(0, 2**22, 7000)
+    found = store.read(table, frame(spark, "id bigint", [(key,) for key in keys]))
+    assert records_read(spark, found.collect) <= len(keys) * 256 < 2**20 / 6
+    assert rows(found) == [(key,) for key in keys]
+
+
+def test_a_key_that_is_not_valid_text_still_finds_its_row(spark):
+    # The bytes are deliberately not UTF-8.
+    table = spark.sql("SELECT explode(array(string(X'ff'), string(X'fe'))) AS key")
+    found = fetch_by_key(table, table.where("hex(key) = 'FF'"))
+    assert rows(found.selectExpr("hex(key)")) == [("FF",)]
+
+
 def test_a_range_join_matches_testing_every_range(spark):
     ranges = [("a", 0, 1), ("a", 3, 4), ("a", 7, 40), ("a", 64, None), ("b", 15, 16)]
     records = [(group, n) for group in "abc" for n in [*range(1, 130), 2**63 - 1]]

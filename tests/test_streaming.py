@@ -51,6 +51,20 @@ def run_with_replay(start, monkeypatch):
     start().awaitTermination()
 
 
+def stop_after_a_move_to(folder, start, monkeypatch):
+    """Run a stream until it has renamed something into one of its own folders."""
+    move_to = Location.move_to
+
+    def move_and_stop(self, target):
+        move_to(self, target)
+        if folder in Path(target.path).parts:
+            raise OSError("made-up failure")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Location, "move_to", move_and_stop)
+        start().awaitTermination()
+
+
 @pytest.fixture
 def votes(spark, tmp_path):
     return Feed(spark, tmp_path, "forum_votes")
@@ -103,25 +117,32 @@ def test_votes_received_off_the_board_still_count(store, votes, index, monkeypat
 
 
 def test_gains_that_were_handed_on_before_a_crash_count_once(store, votes, index, monkeypatch):
-    move_to = Location.move_to
-
-    def move_and_stop(self, target):
-        move_to(self, target)
-        if "gains" in Path(target.path).parts:
-            raise OSError("made-up failure")
+    def start():
+        return boards.follow_tag_leaderboard(store, votes.stream())
 
     votes.land(vote(1, 2), vote(2, 2))
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Location, "move_to", move_and_stop)
-        boards.follow_tag_leaderboard(store, votes.stream()).awaitTermination()
+    stop_after_a_move_to("gains", start, monkeypatch)
     votes.land(vote(3, 2))
-    boards.follow_tag_leaderboard(store, votes.stream()).awaitTermination()
+    start().awaitTermination()
     assert rows(store.read(catalog.TAG_LEADERBOARD)) == [("a", 1, 7, 3)]
     # Only RocksDB keeps its state as change logs.
     assert list(Path(store.root).rglob("*.changelog"))
     assert store.spark.streams.active == []
 
 
+def test_a_running_board_is_published_until_it_is_stopped(store, votes, index):
+    votes.land(vote(1, 2))
+    relay = boards.follow_tag_leaderboard(store, votes.stream(), every="1 second")
+    try:
+        deadline = time.time() + 120
+        while not store.snapshot().has(catalog.TAG_LEADERBOARD) and time.time() < deadline:
+            assert not relay.awaitTermination(0.2)
+    finally:
+        relay.stop()
+    assert rows(store.read(catalog.TAG_LEADERBOARD)) == [("a", 1, 7, 1)]
+    assert store.spark.streams.active == []
+
+
 def test_late_votes_revise_the_periods_of_their_own_day(store, votes, index, monkeypatch):
     sunday, monday = 11, 12
     votes.land(vote(1, 1, on=monday))
@@ -266,6 +287,14 @@ def test_a_batch_can_be_replayed_after_its_files_have_moved(store, tmp_path, mon
     assert store.read(catalog.INGESTED_VOTES).count() == 1
 
 
+def test_a_batch_can_be_replayed_after_its_ticket_has_left_the_queue(store, tmp_path, monkeypatch):
+    inbox = write_dump(tmp_path / "in", "a", [voted(1, 1)], age=1)
+    stop_after_a_move_to("served", lambda: ingest.follow_vote_dumps(store, inbox), monkeypatch)
+    write_dump(tmp_path / "in", "a", [voted(2, 1)])
+    ingest.follow_vote_dumps(store, inbox).awaitTermination()
+    assert rows(store.read(catalog.INGESTED_VOTES), "vote_id") == [(1,), (2,)]
+
+
 def test_a_stream_and_a_batch_load_skip_each_others_files(store, tmp_path):
     inbox = write_dump(tmp_path / "in", "a", [row(Id=1), row(Id="x")])
     loads.load_dumps(store, {"users": inbox})
