@@ -150,10 +150,11 @@ class Store:
         self.root = str(root).rstrip("/")
         # The revision folders that this very object has made.
         self.written_here: set[str] = set()
+        # Held for the length of a transaction.
+        self.writing = Lock()
         self._grain = grain
         self._manifests = Location(spark, f"{self.root}/_manifests")
         self._commits = 0
-        self._writing = Lock()
 
     def snapshot(self) -> Snapshot:
         """The latest published state. It stays readable whatever is published later."""
@@ -176,7 +177,7 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish the block's changes at its end, unless it raises. Transactions do not nest."""
-        with self._writing, temporary_tables(self.spark) as keep:
+        with self.writing, temporary_tables(self.spark) as keep:
             before = self.snapshot()
             manifest = deepcopy(before.manifest)
             manifest.commits += 1
