@@ -131,11 +131,14 @@ def _index_posts(tx: Transaction, posts: DataFrame) -> _PostUpdate:
     def indexed(rows: DataFrame) -> _Indexed:
         return _Indexed(rows, tx.keep(attribution.post_index(rows)))
 
-    new = tx.add(catalog.POST_DELIVERIES, catalog.honour_erasures(tx, posts, privacy.disown))
+    posts = catalog.honour_erasures(tx, posts, privacy.disown)
+    deliver = partial(tx.add, catalog.POST_DELIVERIES, posts)
     if not tx.before.has(catalog.POST_DELIVERIES):
-        index = upsert(attribution.post_index(new))
+        first_index = partial(upsert, attribution.post_index(posts))
+        new, index = concurrently(tx.store.spark, [deliver, first_index])
         return _PostUpdate(new, None, _Indexed(new, index), index)
 
+    new = deliver()
     context = stored_context(tx, new)
     before, after = concurrently(
         tx.store.spark, [partial(indexed, context), partial(indexed, context.unionByName(new))]
