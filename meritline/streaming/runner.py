@@ -26,7 +26,7 @@ ApplyBatch = Callable[[Transaction, DataFrame], object]
 # By default Spark skips a file that is over a week older than the newest it has seen.
 ANY_AGE = {"maxFileAge": "36500d"}
 
-_ROCKSDB = {
+_QUERY_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -34,6 +34,9 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Counting the keys would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Spark would refuse for good a checkpoint whose very first write was cut short. No other query
+    # can have used the folder, which is what that test is for.
+    "spark.sql.streaming.verifyCheckpointDirectoryEmptyOnStart": "false",
 }
 _starting = Lock()
 
@@ -98,8 +101,7 @@ def follow_state(
             # Spark has rolled the state back, and only running the batch brings it forward.
             batch.write.format("noop").mode("append").save()
 
-    with _on_rocksdb(totals.sparkSession):
-        return start(store, name, totals, on_batch, every, "update")
+    return start(store, name, totals, on_batch, every, "update")
 
 
 def follow_counters(
@@ -153,13 +155,14 @@ def start(
     is waiting and stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.foreachBatch(on_batch)
         .outputMode(mode)
         .option("checkpointLocation", f"{stream_folder(store, name).path}/checkpoint")
         .trigger(**trigger)
-        .start()
     )
+    with _query_settings(stream.sparkSession):
+        return writer.start()
 
 
 def stream_folder(store: Store, name: str) -> Location:
@@ -171,17 +174,19 @@ def _apply_once(store: Store, name: str, number: int, apply: Callable) -> bool:
     if number <= store.snapshot().manifest.last_batches.get(name, -1):
         return False
     with store.transaction() as tx:
-        apply(tx)
-        tx.manifest.last_batches[name] = number
-    return True
+        # A run that was just stopped may have finished this batch while we waited for our turn.
+        if is_new := number > tx.manifest.last_batches.get(name, -1):
+            apply(tx)
+            tx.manifest.last_batches[name] = number
+    return is_new
 
 
 @contextmanager
-def _on_rocksdb(spark: SparkSession) -> Iterator[None]:
+def _query_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be put back at once."""
     with _starting:
-        before = {key: spark.conf.get(key, None) for key in _ROCKSDB}
-        for key, value in _ROCKSDB.items():
+        before = {key: spark.conf.get(key, None) for key in _QUERY_SETTINGS}
+        for key, value in _QUERY_SETTINGS.items():
             spark.conf.set(key, value)
         try:
             yield

@@ -130,6 +130,15 @@ def test_gains_that_were_handed_on_before_a_crash_count_once(store, votes, index
     assert store.spark.streams.active == []
 
 
+def test_a_stream_restarts_after_its_first_checkpoint_write_was_cut_short(store, votes, index):
+    # Made-up remains of that write.
+    offsets = Path(store.root, "streams/tag_leaderboard_totals/checkpoint/offsets")
+    write_dump(offsets, ".0.unfinished.tmp", [])
+    votes.land(vote(1, 2))
+    boards.follow_tag_leaderboard(store, votes.stream()).awaitTermination()
+    assert rows(store.read(catalog.TAG_LEADERBOARD)) == [("a", 1, 7, 1)]
+
+
 def test_a_running_board_is_published_until_it_is_stopped(store, votes, index):
     votes.land(vote(1, 2))
     relay = boards.follow_tag_leaderboard(store, votes.stream(), every="1 second")
