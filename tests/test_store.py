@@ -25,7 +25,8 @@ def add(store, table, *records):
 
 def partition_filters(result):
     with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", final_plan(result))[1]
+        planned_anew = final_plan(result.select("*"))
+    return re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", planned_anew)[1]
 
 
 def test_a_table_that_was_never_written_is_empty(store):
