@@ -46,10 +46,9 @@ def covering_ranges(spans: Collection[tuple[int, int]], most: int) -> list[tuple
     spans = _disjoint(spans)
     gaps = [(b[0] - a[1], n) for n, (a, b) in enumerate(pairwise(spans), 1) if b[0] - a[1] > _NEAR]
     gaps = nlargest(most - 1, gaps)
-    # Skipping less than a quarter is not worth a long condition.
-    if 4 * sum(width for width, _ in gaps) < spans[-1][1] - spans[0][0]:
-        gaps = []
-    cuts = [0, *sorted(n for _, n in gaps), len(spans)]
+    # A gap is worth a term only if it is not negligible beside what has to be read anyway.
+    covered = spans[-1][1] - spans[0][0] - sum(width for width, _ in gaps)
+    cuts = [0, *sorted(n for width, n in gaps if width * most > covered), len(spans)]
     return [(spans[start][0], spans[end - 1][1]) for start, end in pairwise(cuts)]
 
 

@@ -21,7 +21,8 @@ def test_ranges_cover_every_span(starts_and_widths):
 def test_ranges_are_few_and_leave_out_the_widest_gaps():
     clusters = [10**9 * n + 1000 * m for n in range(200) for m in range(10)]
     ranges = covering_ranges([(key, key) for key in clusters], 256)
-    assert len(ranges) == 256 and max(high - low for low, high in ranges) == 9000
+    assert ranges == [(10**9 * n, 10**9 * n + 9000) for n in range(200)]
+    assert len(covering_ranges([(2**n, 2**n) for n in range(60)], 8)) == 8
 
 
 @pytest.mark.parametrize(
