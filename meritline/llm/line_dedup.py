@@ -2,11 +2,12 @@
 
 Everything here is built-in DataFrame functions.
 
-1. Count all tokens, to order them by rarity.
+1. Count all tokens, and order them by a bounded table of the frequent ones' exact counts.
 2. Reduce the lines to their distinct token sets, each with its first place and its rarest tokens.
 3. Compare all sets with a few *pivots* from each large family of look-alike lines. A set that
    matches an earlier pivot is settled; otherwise a family would be joined with itself.
-4. Find the candidates of all other sets with prefix, positional, length and bitmap filters.
+4. Find the candidates of all other sets with prefix, positional, length and bitmap filters. A rare
+   token is looked up alone, and a frequent one together with a second.
 5. Verify the candidates on their whole sets, and rebuild the texts from the lines that stay.
 """
 
@@ -16,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meritline.llm.columns import document_key, quoted
-from meritline.llm.prefix_filter import Jaccard, candidate_pairs
+from meritline.llm.key_filter import probably_among
+from meritline.llm.prefix_filter import Jaccard, Postings
 from meritline.llm.workspace import working_tables
 from meritline.operators.ranking import top_k
 from meritline.operators.relational import lookup, never_broadcast
@@ -28,19 +30,22 @@ _BROADCAST_ENTRIES = 500_000
 # ``half`` holds the flips of half of all tokens, which makes the bitmap twice as wide.
 _WIDE_BITMAP_FROM = 48
 _PIVOTS_PER_SET = 3
+# Tokens are hashed into 65,536 buckets, of which each lists its four most frequent: 7 MB at most.
+_BUCKET_BITS = 16
+_SEAT_BITS = 2
 
 
 def remove_similar_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     min_tokens: int = 1,
-    rarity_bits: int = 16,
+    frequent_from: int = 10_000,
     large_family: int = 32,
 ) -> DataFrame:
     """Drop each line whose token set has a Jaccard similarity of ``threshold`` to an earlier one.
 
     Lines end at a line feed. Tokens lie between spaces, tabs and carriage returns, and are compared
-    as written, by 64-bit hashes. Earlier means a smaller ``doc_id``, or further up in the same
+    as written, by 63-bit hashes. Earlier means a smaller ``doc_id``, or further up in the same
     text, and an earlier line counts even if it is dropped itself. A line with fewer than
     ``min_tokens`` distinct tokens takes no part, so blank lines always stay.
 
@@ -49,15 +54,15 @@ def remove_similar_lines(
     hash of their text, and rows that repeat both id and text are treated alike, as one document.
     Very long texts and lines are compared whole, and an empty table gives no rows.
 
-    Tokens are counted by the first ``rarity_bits`` of their hash, which bounds the table that every
-    task gets. More bits tell rare tokens apart better, which pays on a large corpus. A family has
-    pivots from ``large_family`` lines on. Both settings only decide how much is compared.
+    A token that occurs ``frequent_from`` times is only looked up together with a second one, which
+    doubles its entries and spares nearly all its comparisons. A family has pivots from
+    ``large_family`` lines on. Both settings only decide how much is compared.
     """
     jaccard, min_tokens = Jaccard(threshold), max(min_tokens, 1)
     slots = ["text" if name == "text" else f"column_{n}" for n, name in enumerate(docs.columns)]
     rows = docs.select(document_key(), *map(quoted, docs.columns)).toDF("document", *slots)
     with working_tables(docs.sparkSession) as keep:
-        firsts = keep(_distinct_sets(rows, rarity_bits, min_tokens, jaccard))
+        firsts = keep(_distinct_sets(rows, frequent_from, min_tokens, jaccard))
         sets = firsts.where(f"size >= {min_tokens}")
         near_pivots = _pivot_pairs(sets, large_family, jaccard, keep)
         settled = _later_matches(near_pivots, sets, rows, jaccard, keep)
@@ -92,56 +97,77 @@ def _token_set(line: Column) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _slot(token: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(token, 64 - bits).cast("int")
+def _bucket(token: Column) -> Column:
+    return F.shiftrightunsigned(token, 64 - _BUCKET_BITS).cast("int")
 
 
-def _ranked_lines(rows: DataFrame, bits: int) -> DataFrame:
+def _token_codes(lines: DataFrame) -> DataFrame:
+    """One row with an array that holds, for each bucket, a map from its listed tokens to codes.
+
+    A code is the token's count followed by its seat and bucket, so codes differ and sort by count.
+    """
+    counts = (
+        lines.select(F.explode(_words(F.col("line"))).alias("word"))
+        .groupBy(F.xxhash64("word").alias("token"))
+        .count()
+        .where("count > 1")
+        .withColumn("bucket", _bucket(F.col("token")))
+    )
+    seat = "row_number() OVER (PARTITION BY bucket ORDER BY count DESC, token)"
+    code = f"shiftleft(shiftleft(count, {_SEAT_BITS}) + seat - 1, {_BUCKET_BITS}) + bucket"
+    return (
+        counts.selectExpr("*", f"{seat} AS seat")
+        .where(f"seat <= {2**_SEAT_BITS}")
+        .selectExpr("bucket", f"struct(token, {code} AS code) AS entry")
+        .union(lines.sparkSession.range(2**_BUCKET_BITS).selectExpr("int(id)", "NULL"))
+        .groupBy("bucket")
+        .agg(F.collect_list("entry").alias("entries"))
+        .selectExpr("sort_array(collect_list(struct(bucket, entries))).entries AS buckets")
+        .selectExpr("transform(buckets, entries -> map_from_entries(entries))")
+    )
+
+
+def _ranked_lines(rows: DataFrame) -> DataFrame:
     """The ``place`` of each line and its ``tokens``, rarest first.
 
-    A hash's first bits, its slot, are replaced by the rank of that slot in the order of counts.
-    This renumbers the hashes one to one, and by a single look-up in an array of bit flips.
+    A listed token becomes its code. Any other counts as rarest: it keeps its hash, made negative.
     """
     numbered = F.posexplode(_lines(_spaced(F.col("text"))))
     lines = rows.select("document", numbered.alias("line_no", "line"))
-    used = lines.select(F.explode(_words(F.col("line"))).alias("word")).select(
-        _slot(F.xxhash64("word"), bits).alias("slot")
-    )
-    flip = f"shiftleft(bigint(slot ^ (rank - {2 ** (bits - 1)})), {64 - bits}) AS flip"
-    flips = (
-        used.union(rows.sparkSession.range(2**bits).selectExpr("int(id)"))
-        .groupBy("slot")
-        .count()
-        .selectExpr("sort_array(collect_list(struct(count, slot))).slot AS slots")
-        .selectExpr(f"sort_array(transform(slots, (slot, rank) -> struct(slot, {flip}))).flip")
-    )
 
     def ranked(token: Column) -> Column:
-        return token.bitwiseXOR(F.coalesce(F.col("flips")[_slot(token, bits)], F.lit(0)))
+        return F.coalesce(F.col("codes")[_bucket(token)][token], token.bitwiseOR(-(2**63)))
 
     # Used only once, the array becomes a constant of the expression and is not copied into rows.
-    return lines.withColumn("flips", flips.scalar()).select(
+    return lines.withColumn("codes", _token_codes(lines).scalar()).select(
         F.struct("document", "line_no").alias("place"),
         F.sort_array(F.transform(_token_set(F.col("line")), ranked)).alias("tokens"),
     )
 
 
 def _distinct_sets(
-    rows: DataFrame, rarity_bits: int, min_tokens: int, jaccard: Jaccard
+    rows: DataFrame, frequent_from: int, min_tokens: int, jaccard: Jaccard
 ) -> DataFrame:
     """Each set's ``set_id``, first ``place``, ``copies``, ``size``, bitmaps, prefix and family.
 
+    If a prefix ends in frequent tokens, ``n_rare`` counts its others, and ``tail`` holds the next
+    tokens, with which those may be paired. Otherwise both are null.
+
     Variants of a line differ in their rarest tokens, so a family is named by the last two tokens
     of the prefix. That cuts the variants into a few families, which is good enough. Lines that are
     too short to take part are not merged, so each of them is the first of its kind.
     """
-    prefix = f"slice(tokens, 1, {jaccard.prefix_length('size(tokens)')})"
+    length = jaccard.prefix_length("size(tokens)")
+    prefix = f"slice(tokens, 1, {length})"
+    tail = f"slice(tokens, {length} + 1, {jaccard.tail_length('size(tokens)')})"
+    least_code = f"{frequent_from << (_SEAT_BITS + _BUCKET_BITS)}L"
+    paired = f"get(tokens, {length} - 1) >= {least_code}"
     all_flips, half_the_flips = (
         f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))"
         for bit in ("1L", "shiftright(token, 6) & 1")
     )
     return (
-        _ranked_lines(rows, rarity_bits)
+        _ranked_lines(rows)
         .selectExpr(
             "place",
             "size(tokens) AS size",
@@ -149,13 +175,15 @@ def _distinct_sets(
             f"{all_flips} AS bitmap",
             f"if(size(tokens) >= {_WIDE_BITMAP_FROM}, {half_the_flips}, NULL) AS half",
             f"transform({prefix}, token -> hash(token)) AS prefix",
+            f"if({paired}, size(filter({prefix}, token -> token < {least_code})), NULL) AS n_rare",
+            f"if({paired}, transform({tail}, token -> hash(token)), NULL) AS tail",
             f"if(size(tokens) < {min_tokens}, place, NULL) AS apart",
         )
         .groupBy("digest", "size", "bitmap", "half", "apart")
         .agg(
             F.expr("min(place) AS place"),
             F.expr("count(*) AS copies"),
-            F.expr("first(prefix) AS prefix"),
+            *[F.first(name).alias(name) for name in ("prefix", "n_rare", "tail")],
         )
         .selectExpr(
             "monotonically_increasing_id() AS set_id",
@@ -165,6 +193,8 @@ def _distinct_sets(
             "bitmap",
             "half",
             "prefix",
+            "n_rare",
+            "tail",
             "xxhash64(size, get(prefix, size(prefix) - 1),"
             " if(size(prefix) > 2, get(prefix, size(prefix) - 2), NULL)) AS family",
         )
@@ -172,7 +202,17 @@ def _distinct_sets(
 
 
 def _entries(sets: DataFrame) -> DataFrame:
-    return sets.selectExpr("* EXCEPT (prefix)", "posexplode(prefix) AS (position, token)")
+    return sets.selectExpr("* EXCEPT (prefix, tail)", "posexplode(prefix) AS (position, token)")
+
+
+def _entries_with_partners(sets: DataFrame) -> DataFrame:
+    """A row for each token of a prefix or tail; a frequent one lists the frequent ones before it."""
+    partners = "if(position >= n_rare, slice(tokens, n_rare + 1, position - n_rare), NULL)"
+    return (
+        sets.selectExpr("*", "if(tail IS NULL, prefix, concat(prefix, tail)) AS tokens")
+        .selectExpr("*", "size AS shareable", "posexplode(tokens) AS (position, token)")
+        .selectExpr("* EXCEPT (prefix, n_rare, tail, tokens)", f"{partners} AS partners")
+    )
 
 
 def _pivot_pairs(
@@ -223,7 +263,8 @@ def _candidates(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFr
         # A settled set matters only to later ones.
         "(y.settled_at > x.doc_id) IS NOT TRUE",
     ]
-    return candidate_pairs(_entries(described), jaccard, " AND ".join(conditions))
+    postings = Postings.of(_entries_with_partners(described), jaccard)
+    return postings.candidate_pairs(" AND ".join(conditions))
 
 
 def _later_matches(
@@ -240,7 +281,8 @@ def _later_matches(
         .agg(F.expr("collect_list(struct(set_id, place)) AS wanted"))
     )
     lines = keep(
-        rows.join(wanted.hint("shuffle_hash"), "document")
+        rows.where(probably_among(wanted, "document.doc_id"))
+        .join(wanted.hint("shuffle_hash"), "document")
         .select("wanted", _lines(F.col("text")).alias("lines"))
         .selectExpr(
             "inline(transform(wanted, w -> struct(w.set_id, w.place, lines[w.place.line_no] line)))"

@@ -10,7 +10,8 @@ by further digits until its parts are small.
   crowd's most typical member. An exact prefix-filter join then finds any link between the groups
   that those comparisons leave, so a crowd costs no link. One that those comparisons connect is not
   paired with itself. In one whose members all stay just below the threshold, the filters of that
-  join do take time quadratic in its size.
+  join take time quadratic in the number of members with few shingles of their own. That work is
+  cut into tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from pyspark.sql import functions as F
 from meritline.graph.components import connected_components
 from meritline.llm import arrays
 from meritline.llm.blocks import Columns, annotate, map_partitions
-from meritline.llm.prefix_filter import Jaccard, candidate_pairs
+from meritline.llm.key_filter import probably_among
+from meritline.llm.prefix_filter import Jaccard, Postings
 from meritline.llm.words import shingle_sets
 from meritline.llm.workspace import working_tables
 from meritline.operators.relational import lookup, never_broadcast
@@ -87,10 +89,11 @@ def near_duplicate_groups(
         pairs = keep(_forest_pairs(members, forest, jaccard))
 
         compared = pairs.selectExpr("explode(array(a, b)) AS doc_id")
-        compared = compared.union(members.where("in_crowd").select("node")).distinct()
+        compared = keep(compared.union(members.where("in_crowd").select("node")).distinct())
+        likely = docs.where(probably_among(compared, "doc_id"))
         sets = keep(
             annotate(
-                lookup(docs, never_broadcast(compared), ["doc_id"], "left_semi"),
+                lookup(likely, never_broadcast(compared), ["doc_id"], "left_semi"),
                 partial(_shingles, shingle_words),
                 ", ".join(["shingles array<long>", *[f"{word} long" for word in _BITMAP]]),
                 ["doc_id"],
@@ -281,17 +284,20 @@ def _links_between_groups(
         .where("frequency > 1")
     )
     # Shingles that occur once pair with nothing, and only shift the positions of the others.
-    from_the_end = Window.partitionBy("set_id", "variant").orderBy(
-        F.desc("frequency"), F.desc("token")
-    )
+    by_set = Window.partitionBy("set_id", "variant")
+    from_the_end = by_set.orderBy(F.desc("frequency"), F.desc("token"))
     prefixes = (
         lookup(tokens, shared, ["token"])
         .withColumn("position", F.col("size") - F.dense_rank().over(from_the_end))
+        .withColumn("shareable", F.least("size", F.count("*").over(by_set)))
         .where(f"position < {jaccard.prefix_length('size')}")
         .withColumn("settled", F.expr("component = main_component"))
     )
     bitmaps = open_sets.select("set_id", "variant", *_BITMAP).distinct()
     entries = keep(lookup(prefixes, bitmaps, ["set_id", "variant"]))
     alike = jaccard.bitmaps_allow(*[f"x.{word} ^ y.{word}" for word in _BITMAP])
-    candidates = candidate_pairs(entries, jaccard, f"x.component != y.component AND {alike}")
+    # A crowd's frequent shingles come together, so a pair of them would select no better than one.
+    unpaired = entries.withColumn("partners", F.lit(None).cast("array<long>"))
+    postings = Postings.of(unpaired, jaccard).tiled(keep)
+    candidates = postings.candidate_pairs(f"x.component != y.component AND {alike}")
     return _confirmed(candidates, sets, jaccard)

@@ -4,16 +4,28 @@ With the tokens of every set in one order, rarest first, two similar sets must s
 their first few (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 Large sets share one rare token by chance too often, so their prefixes are a little longer and must
 share several (Wang, Li and Feng, "Can We Beat the Prefix Filtering?", 2012).
+
+The sets under one join key, a *posting*, are compared with each other, so two things keep postings
+short. Frequent tokens are looked up in pairs (Wang et al., "Local Similarity Search for
+Unstructured Text", 2016). Postings that are long all the same can be cut into tiles.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import accumulate
+from math import ceil, floor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meritline.operators.relational import lookup
+from meritline.sources.scratch import Materialize
+
 _TOKENS_PER_EXTRA = 96
+# Forming pairs takes time quadratic in a prefix, so sets of 2 ** 9 tokens or more probe without.
+_PAIRED_OCTAVES = 9
 
 
 class Jaccard:
@@ -47,51 +59,147 @@ class Jaccard:
         return self.reached_by(f"((x.size + y.size - ({differing})) div 2)", "x.size", "y.size")
 
     def prefix_length(self, size: str) -> str:
-        """How many of a set's first tokens ``candidate_pairs`` needs."""
+        """How many of a set's first tokens ``Postings`` needs, if all of them are rare."""
         may_miss = f"{self._q - self._p}L * {size} div {self._q}"
         return f"int({may_miss} + 1 + {size} div {_TOKENS_PER_EXTRA})"
 
+    def tail_length(self, size: str) -> str:
+        """How many more tokens it needs if the prefix has a frequent one."""
+        octave = f"int(log2(greatest({self._q}L * {size} div {self._p}, 1)))"
+        most = ", ".join(map(str, accumulate(self._classes(), max)))
+        return f"get(array({most}), least({octave}, {_PAIRED_OCTAVES - 1}))"
+
+    def classes(self, octave: str) -> str:
+        """Into how many classes frequent tokens are dealt for probes whose size is in an octave.
+
+        Only tokens of one class are paired. Two similar sets share more tokens than there are
+        classes, so they share such a pair. No classes means that tokens are looked up alone.
+        """
+        return f"coalesce(get(array({', '.join(map(str, self._classes()))}), {octave}), 0)"
+
+    def _classes(self) -> list[int]:
+        threshold, classes = Fraction(self._p, self._q), []
+        for size in (2**octave for octave in range(_PAIRED_OCTAVES)):
+            spare = ceil(threshold * size) - 1 - 2 * size // _TOKENS_PER_EXTRA
+            classes.append(min(max(floor((1 - threshold) * size), 1), spare))
+        return classes
+
+
+@dataclass(frozen=True)
+class Postings:
+    """The two sides of the candidate join, each with its key in ``posting``."""
+
+    probes: DataFrame
+    index: DataFrame
+    jaccard: Jaccard
+
+    @classmethod
+    def of(cls, entries: DataFrame, jaccard: Jaccard) -> Postings:
+        """Key the ``entries``, a row ``(set_id, size, position, token)`` for each prefix token.
+
+        Three more columns steer the search. ``shareable`` bounds how many of the set's tokens any
+        other set has. ``partners`` is null for a rare token, and otherwise lists the frequent
+        tokens before it; rare ones must come first. Two ``settled`` entries are never paired, which
+        keeps a large family of sets, whose fate is already known, from being joined with itself.
+        """
+        # Part of the length filter is in the join key: an entry meets only the probes whose size is
+        # in an octave that it can match. The smaller set of a pair is the one that is looked up,
+        # and for it a shorter prefix will do.
+        probes = entries.where("NOT settled").selectExpr("*", "int(log2(size)) AS octave")
+        farthest = _reach(f"if(partners IS NULL, 0, {jaccard.tail_length('size')})")
+        least, greatest = jaccard.partner_sizes("size", farthest)
+        octaves = f"sequence(int(log2(if(settled, {least}, size))), int(log2({greatest})))"
+        index = entries.where(f"settled OR {jaccard.reached_by(farthest, 'size', 'size')}")
+        index = index.selectExpr("*", f"explode({octaves}) AS octave")
+        least_probe = "greatest(shiftleft(1, octave), if(settled, reach, size))"
+        return cls(_keyed(probes, jaccard, "reach"), _keyed(index, jaccard, least_probe), jaccard)
+
+    def tiled(self, keep: Materialize, side: int = 1024) -> Postings:
+        """Cut every posting into tiles of about ``side`` probes by ``side`` indexed entries.
+
+        Each pair still meets once, but a long posting is spread over many tasks. An entry that the
+        positional filter would reject against all of its posting is left out beforehand.
+        """
+        probing, indexed = (
+            entries.groupBy("posting").agg(
+                F.expr(f"struct(count(*) AS n, min(size) AS size, max(reach) AS reach) AS {name}")
+            )
+            for entries, name in ((self.probes, "probing"), (self.index, "indexed"))
+        )
+        extents = keep(probing.join(indexed, "posting"))
+
+        def dealt(entries: DataFrame, own: str, other: str) -> DataFrame:
+            overlap = f"least(reach, {other}.reach)"
+            return (
+                lookup(entries, extents, ["posting"])
+                .where(self.jaccard.reached_by(overlap, "size", f"{other}.size"))
+                .selectExpr(
+                    "*",
+                    f"pmod(xxhash64(set_id), 1 + {own}.n div {side}) AS {own}_part",
+                    f"explode(sequence(0L, {other}.n div {side})) AS {other}_part",
+                )
+                .withColumn("posting", F.xxhash64("posting", "probing_part", "indexed_part"))
+                .select(*entries.columns)
+            )
+
+        return replace(
+            self,
+            probes=dealt(self.probes, "probing", "indexed"),
+            index=dealt(self.index, "indexed", "probing"),
+        )
+
+    def workload(self) -> DataFrame:
+        """The number of ``comparisons`` that the join makes for each ``posting``."""
+        probing, indexed = (
+            entries.groupBy("posting").count().toDF("posting", name)
+            for entries, name in ((self.probes, "probing"), (self.index, "indexed"))
+        )
+        both = probing.join(indexed, "posting")
+        return both.selectExpr("posting", "probing * indexed AS comparisons")
 
-def candidate_pairs(entries: DataFrame, jaccard: Jaccard, also: str = "true") -> DataFrame:
-    """The pairs of sets ``a < b`` that pass the prefix, positional and length filters.
+    def candidate_pairs(self, also: str = "true") -> DataFrame:
+        """The pairs of sets ``a < b`` that pass the prefix, positional and length filters.
+
+        ``also`` is a further condition on the entries ``x`` and ``y``.
+        """
+        conditions = [
+            "x.posting = y.posting",
+            self.jaccard.reached_by("least(x.reach, y.reach)", "x.size", "y.size"),
+            "y.settled OR y.size < x.size OR y.size = x.size AND y.set_id < x.set_id",
+            also,
+        ]
+        condition = F.expr(" AND ".join(f"({part})" for part in conditions))
+        return (
+            self.probes.alias("x")
+            .join(self.index.hint("merge").alias("y"), condition)
+            .groupBy(
+                F.expr("least(x.set_id, y.set_id) AS a"),
+                F.expr("greatest(x.set_id, y.set_id) AS b"),
+                F.expr(f"least(x.size, y.size) div {_TOKENS_PER_EXTRA} AS extra"),
+            )
+            .count()
+            .where("count > extra")
+            .select("a", "b")
+        )
 
-    ``entries`` has a row ``(set_id, size, position, token, settled)`` for each prefix token. Two
-    settled entries are never paired, which is how a caller keeps a large family of sets, whose
-    fate it already knows, from being joined with itself. ``also`` is a further condition on the
-    entries ``x`` and ``y``.
+
+def _reach(classes: str) -> str:
+    """The most that a set can share with another if an entry is among their first common tokens.
+
+    It never exceeds the set's size, so the positional filter includes the length filter.
     """
-    # The most that a set can share with another if this is one of their first common tokens.
-    entries = entries.withColumn(
-        "reach", F.expr(f"int(size - position + size div {_TOKENS_PER_EXTRA})")
-    ).drop("position")
-    # Part of the length filter is in the join key: an entry meets only the probes whose size is in
-    # an octave that it can match. The smaller set of a pair is the one that is looked up, and for
-    # it a shorter prefix will do.
-    probes = entries.where("NOT settled").selectExpr("*", "token ^ int(log2(size)) AS posting")
-    least, greatest = jaccard.partner_sizes("size", "reach")
-    octaves = f"sequence(int(log2(if(settled, {least}, size))), int(log2({greatest})))"
-    index = (
-        entries.where(f"settled OR {jaccard.reached_by('reach', 'size', 'size')}")
-        .selectExpr("*", f"explode({octaves}) AS octave")
-        .selectExpr("*", "token ^ octave AS posting")
-    )
-    conditions = [
-        "x.posting = y.posting",
-        jaccard.reached_by("least(x.reach, y.reach)", "x.size", "y.size"),
-        jaccard.sizes_allow("x.size", "y.size"),
-        "y.settled OR y.size < x.size OR y.size = x.size AND y.set_id < x.set_id",
-        also,
-    ]
-    condition = F.expr(" AND ".join(f"({part})" for part in conditions))
+    return f"int(least(shareable, size - position + size div {_TOKENS_PER_EXTRA} + {classes}))"
+
+
+def _keyed(entries: DataFrame, jaccard: Jaccard, least_other_size: str) -> DataFrame:
+    """A row for each ``posting`` of the entries whose ``reach`` suffices for such a set."""
+    key = "if(classes = 0, token ^ octave, xxhash64(partner, token, octave))"
     return (
-        probes.alias("x")
-        .join(index.hint("merge").alias("y"), condition)
-        .groupBy(
-            F.expr("least(x.set_id, y.set_id) AS a"),
-            F.expr("greatest(x.set_id, y.set_id) AS b"),
-            F.expr(f"least(x.size, y.size) div {_TOKENS_PER_EXTRA} AS extra"),
-        )
-        .count()
-        .where("count > extra")
-        .select("a", "b")
+        entries.selectExpr("*", f"if(partners IS NULL, 0, {jaccard.classes('octave')}) AS classes")
+        .selectExpr("*", f"{_reach('classes')} AS reach")
+        .where(jaccard.reached_by("reach", "size", least_other_size))
+        .selectExpr("*", "explode_outer(if(classes = 0, NULL, partners)) AS partner")
+        .where("classes = 0 OR try_mod(bigint(partner) - token, classes) = 0")
+        .withColumn("posting", F.expr(key))
+        .drop("position", "token", "shareable", "partners", "partner", "octave", "classes")
     )

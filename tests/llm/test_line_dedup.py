@@ -45,14 +45,19 @@ def tangled_corpus():
 
 
 @pytest.mark.parametrize(
-    "rule, large_family",
-    [({}, 32), ({"threshold": 0.6, "min_tokens": 4}, 2)],
-    ids=["defaults", "looser, with small families"],
+    "rule, tuning",
+    [
+        ({}, {}),
+        ({"threshold": 0.6, "min_tokens": 4}, {"large_family": 2}),
+        ({}, {"frequent_from": 2, "large_family": 10_000}),
+        ({"threshold": 0.45}, {"frequent_from": 70, "large_family": 2}),
+    ],
+    ids=["defaults", "looser, with small families", "all tokens paired", "some tokens paired"],
 )
-def test_exactly_the_lines_like_an_earlier_one_go(spark, rule, large_family):
+def test_exactly_the_lines_like_an_earlier_one_go(spark, rule, tuning):
     records = tangled_corpus()
     docs = with_clashing_columns(documents(spark, records), "document", "row", "staying")
-    found = remove_similar_lines(docs, **rule, large_family=large_family)
+    found = remove_similar_lines(docs, **rule, **tuning)
     assert found.columns == docs.columns
     assert rows(found, "doc_id", "text") == lines_by_brute_force(records, **rule)
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", final_plan(found))
@@ -66,10 +71,10 @@ def test_a_dropped_line_still_counts_and_the_threshold_is_inclusive(spark):
 
 def test_rare_tokens_come_first_and_the_table_of_ranks_is_not_copied_into_rows(spark):
     docs = documents(spark, [(1, "common rare usual\nrare" + "\nusual" * 5 + "\ncommon" * 50)])
-    ranked = _ranked_lines(docs.withColumnRenamed("doc_id", "document"), 16)
+    ranked = _ranked_lines(docs.withColumnRenamed("doc_id", "document"))
     tokens = [own for _, own in rows(ranked)]
     assert tokens[0] == tokens[1] + tokens[2] + tokens[-1]
-    assert "AS flips" not in final_plan(ranked)
+    assert "AS codes" not in final_plan(ranked)
 
 
 def test_a_text_of_very_many_lines_keeps_its_blank_ones_and_is_split_once(spark):
