@@ -2,7 +2,7 @@
 
 Everything here is built-in DataFrame functions.
 
-1. Count all tokens, and order them by a bounded table of the frequent ones' exact counts.
+1. Count all tokens, to order them by rarity.
 2. Reduce the lines to their distinct token sets, each with its first place and its rarest tokens.
 3. Compare all sets with a few *pivots* from each large family of look-alike lines. A set that
    matches an earlier pivot is settled; otherwise a family would be joined with itself.
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from meritline.llm.columns import document_key, quoted
 from meritline.llm.key_filter import probably_among
 from meritline.llm.prefix_filter import Jaccard, Postings
+from meritline.llm.token_order import SlotOrder, TokenOrder
 from meritline.llm.workspace import working_tables
 from meritline.operators.ranking import top_k
 from meritline.operators.relational import lookup, never_broadcast
@@ -30,16 +31,13 @@ _BROADCAST_ENTRIES = 500_000
 # ``half`` holds the flips of half of all tokens, which makes the bitmap twice as wide.
 _WIDE_BITMAP_FROM = 48
 _PIVOTS_PER_SET = 3
-# Tokens are hashed into 65,536 buckets, of which each lists its four most frequent: 7 MB at most.
-_BUCKET_BITS = 16
-_SEAT_BITS = 2
 
 
 def remove_similar_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     min_tokens: int = 1,
-    frequent_from: int = 10_000,
+    order: TokenOrder = SlotOrder(),
     large_family: int = 32,
 ) -> DataFrame:
     """Drop each line whose token set has a Jaccard similarity of ``threshold`` to an earlier one.
@@ -54,15 +52,16 @@ def remove_similar_lines(
     hash of their text, and rows that repeat both id and text are treated alike, as one document.
     Very long texts and lines are compared whole, and an empty table gives no rows.
 
-    A token that occurs ``frequent_from`` times is only looked up together with a second one, which
-    doubles its entries and spares nearly all its comparisons. A family has pivots from
-    ``large_family`` lines on. Both settings only decide how much is compared.
+    ``order`` ranks the tokens; ``ExactOrder`` tells them apart better in a large vocabulary. A token
+    that it finds frequent is only looked up together with a second one, which takes more entries
+    and spares most comparisons. A family has pivots from ``large_family`` lines on. Both settings
+    only decide how much is compared.
     """
     jaccard, min_tokens = Jaccard(threshold), max(min_tokens, 1)
     slots = ["text" if name == "text" else f"column_{n}" for n, name in enumerate(docs.columns)]
     rows = docs.select(document_key(), *map(quoted, docs.columns)).toDF("document", *slots)
     with working_tables(docs.sparkSession) as keep:
-        firsts = keep(_distinct_sets(rows, frequent_from, min_tokens, jaccard))
+        firsts = keep(_distinct_sets(rows, order, min_tokens, jaccard))
         sets = firsts.where(f"size >= {min_tokens}")
         near_pivots = _pivot_pairs(sets, large_family, jaccard, keep)
         settled = _later_matches(near_pivots, sets, rows, jaccard, keep)
@@ -92,61 +91,32 @@ def _words(line: Column) -> Column:
     return F.split(line, " ")
 
 
-def _token_set(line: Column) -> Column:
+def _hashes(line: Column) -> Column:
     hashes = F.transform(_words(line), lambda word: F.xxhash64(word))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
-
-
-def _bucket(token: Column) -> Column:
-    return F.shiftrightunsigned(token, 64 - _BUCKET_BITS).cast("int")
-
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
-def _token_codes(lines: DataFrame) -> DataFrame:
-    """One row with an array that holds, for each bucket, a map from its listed tokens to codes.
-
-    A code is the token's count followed by its seat and bucket, so codes differ and sort by count.
-    """
-    counts = (
-        lines.select(F.explode(_words(F.col("line"))).alias("word"))
-        .groupBy(F.xxhash64("word").alias("token"))
-        .count()
-        .where("count > 1")
-        .withColumn("bucket", _bucket(F.col("token")))
-    )
-    seat = "row_number() OVER (PARTITION BY bucket ORDER BY count DESC, token)"
-    code = f"shiftleft(shiftleft(count, {_SEAT_BITS}) + seat - 1, {_BUCKET_BITS}) + bucket"
-    return (
-        counts.selectExpr("*", f"{seat} AS seat")
-        .where(f"seat <= {2**_SEAT_BITS}")
-        .selectExpr("bucket", f"struct(token, {code} AS code) AS entry")
-        .union(lines.sparkSession.range(2**_BUCKET_BITS).selectExpr("int(id)", "NULL"))
-        .groupBy("bucket")
-        .agg(F.collect_list("entry").alias("entries"))
-        .selectExpr("sort_array(collect_list(struct(bucket, entries))).entries AS buckets")
-        .selectExpr("transform(buckets, entries -> map_from_entries(entries))")
-    )
 
+def _token_set(line: Column) -> Column:
+    return F.array_distinct(_hashes(line))
 
-def _ranked_lines(rows: DataFrame) -> DataFrame:
-    """The ``place`` of each line and its ``tokens``, rarest first.
 
-    A listed token becomes its code. Any other counts as rarest: it keeps its hash, made negative.
-    """
+def _ranked_lines(rows: DataFrame, order: TokenOrder) -> DataFrame:
+    """The ``place`` of each line and the codes of its distinct ``tokens``, rarest first."""
     numbered = F.posexplode(_lines(_spaced(F.col("text"))))
     lines = rows.select("document", numbered.alias("line_no", "line"))
-
-    def ranked(token: Column) -> Column:
-        return F.coalesce(F.col("codes")[_bucket(token)][token], token.bitwiseOR(-(2**63)))
-
-    # Used only once, the array becomes a constant of the expression and is not copied into rows.
-    return lines.withColumn("codes", _token_codes(lines).scalar()).select(
+    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
+    table = order.table(words.select(F.xxhash64("word").alias("token")))
+    coded = F.transform(_hashes(F.col("line")), lambda token: order.code(F.col("codes"), token))
+    # Used only once, the table becomes a constant of the expression and is not copied into rows.
+    # Spark interprets whatever feeds a lambda, so the set is formed last, in generated code.
+    return lines.withColumn("codes", table.scalar()).select(
         F.struct("document", "line_no").alias("place"),
-        F.sort_array(F.transform(_token_set(F.col("line")), ranked)).alias("tokens"),
+        F.sort_array(F.array_distinct(coded)).alias("tokens"),
     )
 
 
 def _distinct_sets(
-    rows: DataFrame, frequent_from: int, min_tokens: int, jaccard: Jaccard
+    rows: DataFrame, order: TokenOrder, min_tokens: int, jaccard: Jaccard
 ) -> DataFrame:
     """Each set's ``set_id``, first ``place``, ``copies``, ``size``, bitmaps, prefix and family.
 
@@ -160,14 +130,14 @@ def _distinct_sets(
     length = jaccard.prefix_length("size(tokens)")
     prefix = f"slice(tokens, 1, {length})"
     tail = f"slice(tokens, {length} + 1, {jaccard.tail_length('size(tokens)')})"
-    least_code = f"{frequent_from << (_SEAT_BITS + _BUCKET_BITS)}L"
+    least_code = f"{order.least_frequent_code}L"
     paired = f"get(tokens, {length} - 1) >= {least_code}"
     all_flips, half_the_flips = (
         f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))"
         for bit in ("1L", "shiftright(token, 6) & 1")
     )
     return (
-        _ranked_lines(rows)
+        _ranked_lines(rows, order)
         .selectExpr(
             "place",
             "size(tokens) AS size",
@@ -206,7 +176,7 @@ def _entries(sets: DataFrame) -> DataFrame:
 
 
 def _entries_with_partners(sets: DataFrame) -> DataFrame:
-    """A row for each token of a prefix or tail; a frequent one lists the frequent ones before it."""
+    """A row for each token of a prefix or tail; a frequent one lists those before it."""
     partners = "if(position >= n_rare, slice(tokens, n_rare + 1, position - n_rare), NULL)"
     return (
         sets.selectExpr("*", "if(tail IS NULL, prefix, concat(prefix, tail)) AS tokens")

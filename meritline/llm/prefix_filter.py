@@ -193,7 +193,7 @@ def _reach(classes: str) -> str:
 
 def _keyed(entries: DataFrame, jaccard: Jaccard, least_other_size: str) -> DataFrame:
     """A row for each ``posting`` of the entries whose ``reach`` suffices for such a set."""
-    key = "if(classes = 0, token ^ octave, xxhash64(partner, token, octave))"
+    key = "if(classes = 0, token ^ octave, hash(partner, token, octave))"
     return (
         entries.selectExpr("*", f"if(partners IS NULL, 0, {jaccard.classes('octave')}) AS classes")
         .selectExpr("*", f"{_reach('classes')} AS reach")

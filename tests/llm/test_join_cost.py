@@ -11,6 +11,7 @@ from meritline.llm.key_filter import probably_among
 from meritline.llm.line_dedup import _ranked_lines, remove_similar_lines
 from meritline.llm.near_dedup import near_duplicate_groups
 from meritline.llm.prefix_filter import Jaccard, Postings
+from meritline.llm.token_order import ExactOrder
 from meritline.sources.scratch import materialize
 from tests.llm.corpus import documents
 from tests.support import rows
@@ -50,7 +51,7 @@ def line_comparisons(spark):
     with counting_comparisons() as counted:
         for n_lines, frequent_from in (4000, 10), (16_000, 10), (16_000, 10**9):
             docs = lines_of_a_fixed_vocabulary(spark, n_lines)
-            remove_similar_lines(docs, frequent_from=frequent_from)
+            remove_similar_lines(docs, order=ExactOrder(frequent_from))
     return counted
 
 
@@ -59,7 +60,7 @@ def test_pairs_of_frequent_tokens_spare_most_comparisons_of_lines(line_compariso
     assert large < unpaired / 5
 
 
-@pytest.mark.xfail(strict=True, reason="a fixed vocabulary leaves a small quadratic term: 6.4 times")
+@pytest.mark.xfail(strict=True, reason="a fixed vocabulary leaves a quadratic term: 6.4 times")
 def test_four_times_the_lines_cost_under_six_times_the_comparisons(line_comparisons):
     small, large, _ = line_comparisons
     assert large < 6 * small
@@ -94,7 +95,7 @@ def test_a_large_vocabulary_does_not_blur_the_order_of_tokens(spark):
     counted = [f"w{count}" for count in range(2, 40)]
     repeats = " ".join(f"w{count}" for count in range(2, 40) for _ in range(count - 1))
     docs = documents(spark, [(1, "\n".join(counted)), (2, repeats), (3, once)])
-    ranked = _ranked_lines(docs.withColumnRenamed("doc_id", "document"))
+    ranked = _ranked_lines(docs.withColumnRenamed("doc_id", "document"), ExactOrder())
     codes = [tokens[0] for _, tokens in rows(ranked.where("place.document = 1"))]
     assert codes == sorted(set(codes)) and len(codes) == len(counted)
 

@@ -8,6 +8,7 @@ import pytest
 
 from meritline.llm import queries
 from meritline.llm.line_dedup import _ranked_lines, remove_similar_lines
+from meritline.llm.token_order import ExactOrder, SlotOrder
 from tests.llm.corpus import ODD_ROWS, documents, edited, in_order, sentence, with_clashing_columns
 from tests.support import final_plan, rows
 
@@ -49,8 +50,8 @@ def tangled_corpus():
     [
         ({}, {}),
         ({"threshold": 0.6, "min_tokens": 4}, {"large_family": 2}),
-        ({}, {"frequent_from": 2, "large_family": 10_000}),
-        ({"threshold": 0.45}, {"frequent_from": 70, "large_family": 2}),
+        ({}, {"order": ExactOrder(frequent_from=2), "large_family": 10_000}),
+        ({"threshold": 0.45}, {"order": SlotOrder(frequent_from=70), "large_family": 2}),
     ],
     ids=["defaults", "looser, with small families", "all tokens paired", "some tokens paired"],
 )
@@ -69,9 +70,10 @@ def test_a_dropped_line_still_counts_and_the_threshold_is_inclusive(spark):
     assert found == [(1, "a b c d\n\nx"), (2, "\nX"), (3, ""), (4, "a b c")]
 
 
-def test_rare_tokens_come_first_and_the_table_of_ranks_is_not_copied_into_rows(spark):
+@pytest.mark.parametrize("order", [SlotOrder(), ExactOrder()], ids=["slots", "exact"])
+def test_rare_tokens_come_first_and_the_table_of_ranks_is_not_copied_into_rows(spark, order):
     docs = documents(spark, [(1, "common rare usual\nrare" + "\nusual" * 5 + "\ncommon" * 50)])
-    ranked = _ranked_lines(docs.withColumnRenamed("doc_id", "document"))
+    ranked = _ranked_lines(docs.withColumnRenamed("doc_id", "document"), order)
     tokens = [own for _, own in rows(ranked)]
     assert tokens[0] == tokens[1] + tokens[2] + tokens[-1]
     assert "AS codes" not in final_plan(ranked)
