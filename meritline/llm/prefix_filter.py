@@ -20,7 +20,7 @@ from math import ceil, floor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meritline.operators.relational import lookup
+from meritline.operators.relational import lookup, never_broadcast
 from meritline.sources.scratch import Materialize
 
 _TOKENS_PER_EXTRA = 96
@@ -131,7 +131,7 @@ class Postings:
         def dealt(entries: DataFrame, own: str, other: str) -> DataFrame:
             overlap = f"least(reach, {other}.reach)"
             return (
-                lookup(entries, extents, ["posting"])
+                lookup(entries, never_broadcast(extents), ["posting"])
                 .where(self.jaccard.reached_by(overlap, "size", f"{other}.size"))
                 .selectExpr(
                     "*",
