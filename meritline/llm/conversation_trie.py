@@ -1,9 +1,9 @@
 """The prefix trie of a table of conversations: where they branch, and what sharing would save.
 
 Each conversation becomes a path of 128-bit turn ids, so texts are read once and never shuffled.
-Paths are range-partitioned, which cuts even a crowd of equal ones into shards, and a task builds
-the trie of its shard. Only the nodes on a shard's first and last path can go on in another shard.
-These few are merged afterwards; all others are final.
+Paths are range-partitioned, which spreads even a crowd of equal ones. A task cuts its sorted range
+into shards by their number of turns, and builds the trie of one at a time. Only the nodes on a
+shard's first and last path can go on in another. These few are merged; all others are final.
 """
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, batched, groupby
+from functools import partial
+from itertools import accumulate, batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ _NODE = ("conv_id", "depth", "parent_conv_id", *_SUMS, "n_words")
 # ``key`` names a node that other shards may have too, and ``parent_key`` such a parent.
 _PIECE = (
     f"{', '.join(f'{name} long' for name in _NODE)},"
-    " shard int, key binary, parent_key binary, members array<long>"
+    " shard long, key binary, parent_key binary, members array<long>"
 )
 _DIGESTS_PER_BATCH = 10_000
 
@@ -66,8 +68,8 @@ def build_prefix_trie(
     """The trie of the conversations in ``(conv_id, turn, role, text)``, under a root of depth 0.
 
     Turns are equal if role and text are, and words lie between ASCII white space. ``conv_ids`` may
-    name more conversations, which have no turns unless ``turns`` does. Shards hold about
-    ``turns_per_shard`` on average, and their number does not change the result.
+    name more conversations, which have no turns unless ``turns`` does. A task holds at most
+    ``turns_per_shard`` and one more conversation at a time, which does not change the result.
 
     A null role or text is empty, a text may have any length, and a row without ``conv_id`` is left
     out. A null ``turn`` comes first, ties go by role and then by a hash of the text, and a repeated
@@ -78,9 +80,12 @@ def build_prefix_trie(
         paths, seen = materialize_and_measure(
             _paths(turns, conv_ids), keep, cells="coalesce(sum(size(n_words) + 1), 0)"
         )
-        shards = paths.repartitionByRange(seen["cells"] // turns_per_shard + 1, "path", "conv_id")
-        numbered = shards.withColumn("shard", F.spark_partition_id())
-        pieces = materialize(map_partitions(numbered, _shard_pieces, _PIECE))
+        ordered = (
+            paths.repartitionByRange(seen["cells"] // turns_per_shard + 1, "path", "conv_id")
+            .sortWithinPartitions("path", "conv_id")
+            .withColumn("serial", F.monotonically_increasing_id())
+        )
+        pieces = materialize(map_partitions(ordered, partial(_pieces, turns_per_shard), _PIECE))
     whole, cut = pieces.where("key IS NULL"), pieces.where("key IS NOT NULL")
     merged = materialize(_recombine(cut))
 
@@ -116,10 +121,30 @@ def _paths(turns: DataFrame, conv_ids: DataFrame | None) -> DataFrame:
     )
 
 
-def _shard_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    if not (filled := [batch for batch in batches if len(batch)]):
-        return
-    shard = pa.concat_batches(filled)
+def _pieces(turns_per_shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    return map(_shard_pieces, _shards(batches, turns_per_shard))
+
+
+def _shards(batches: Iterator[pa.RecordBatch], turns_per_shard: int) -> Iterator[pa.RecordBatch]:
+    """Regroup a range of paths by their turns, with the root counting as one.
+
+    Spark gives all ranges equally many paths, so one that lies among long ones is far larger.
+    """
+
+    def numbered_slices() -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed = 0
+        for batch in batches:
+            lengths = pc.list_value_length(batch["n_words"]).to_numpy()
+            offsets = passed + arrays.offsets_of(lengths + 1)
+            numbers, passed = offsets[:-1] // turns_per_shard, offsets[-1]
+            for first, end in pairwise(arrays.run_offsets(numbers)):
+                yield numbers[first], batch.slice(first, end - first)
+
+    for _, slices in groupby(numbered_slices(), key=lambda numbered: numbered[0]):
+        yield pa.concat_batches([paths for _, paths in slices])
+
+
+def _shard_pieces(shard: pa.RecordBatch) -> Columns:
     conv_ids = shard["conv_id"].to_numpy()
     data, offsets = arrays.bytes_of(shard["path"])
     turn_ids, offsets = data.reshape(-1, _ID_BYTES), offsets // _ID_BYTES
@@ -135,7 +160,7 @@ def _shard_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     by_end = np.lexsort((conv_ids, trie.end))
     ends = np.searchsorted(trie.end[by_end], np.arange(len(keys) + 1))
     keys = pa.array(keys, pa.binary())
-    yield {
+    return {
         "conv_id": figures["name"],
         "depth": figures["depth"],
         "parent_conv_id": pa.array(figures["name"]).take(parent),
@@ -144,7 +169,7 @@ def _shard_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         "n_leaves": figures["leaves"],
         "saved_tokens": figures["saved"],
         "n_words": figures["weight"],
-        "shard": np.full(len(keys), shard["shard"][0].as_py()),
+        "shard": np.full(len(keys), shard["serial"][0].as_py()),
         "key": keys,
         "parent_key": keys.take(parent),
         "members": arrays.lists(conv_ids[by_end], ends),

@@ -6,12 +6,13 @@ from hashlib import sha256
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from meritline.llm import arrays
-from meritline.llm.conversation_trie import build_prefix_trie
+from meritline.llm.conversation_trie import _shards, build_prefix_trie
 from meritline.llm.queries import prefix_trie_report
 from meritline.llm.shard_trie import sort_sequences
 from tests.llm.corpus import in_order, with_clashing_columns, words_of
@@ -82,6 +83,31 @@ def test_nodes_match_brute_force_however_the_shards_are_cut(spark, conversations
     assert max(len(members) for (members,) in rows(trie.endings, "members")) < 250
 
 
+def test_copies_of_a_long_conversation_do_not_swell_a_shard(spark):
+    long = [("user", f"turn {n}") for n in range(99)]
+    conversations = {n: long if n % 3 == 0 else [("user", f"hi {n % 7}")] for n in range(300)}
+    trie = build_prefix_trie(*tables(spark, conversations), turns_per_shard=1000)
+    expected = trie_by_hand(conversations)
+    assert rows(trie.nodes.drop("n_words")) == [node[:-1] for node in expected]
+    assert rows(trie.ending_digests().where("depth = 99"), "ends_sha256") == [
+        node[-1:] for node in expected if node[1] == 99
+    ]
+    # An ending has a row per shard, and ten of these conversations fill one.
+    assert max(len(ids) for (ids,) in rows(trie.endings.where("depth = 99"), "members")) == 10
+
+
+@given(st.lists(st.lists(st.integers(0, 30), max_size=6), max_size=6))
+def test_shards_are_bounded_and_keep_the_order_whatever_the_batches(batches):
+    kind = pa.list_(pa.int32())
+    given_batches = (
+        pa.record_batch({"n_words": pa.array([[1] * n for n in lengths], kind)})
+        for lengths in batches
+    )
+    shards = [list(map(len, shard["n_words"])) for shard in _shards(given_batches, 20)]
+    assert sum(shards, []) == sum(batches, [])
+    assert all(shard and sum(n + 1 for n in shard[:-1]) < 20 for shard in shards)
+
+
 def test_the_report_matches_brute_force(spark, conversations):
     assert rows(prefix_trie_report(*tables(spark, conversations))) == trie_by_hand(conversations)
 
