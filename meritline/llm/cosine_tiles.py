@@ -64,12 +64,13 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def similar_pairs(
+def linked_panels(
     vectors: np.ndarray, n_left: int, first_right: int, basis: PrincipalAxes, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """All rows ``a < b``, ``a < n_left`` and ``b >= first_right``, at or above the threshold.
 
-    They come one panel at a time, so that a crowd of near copies takes bounded memory.
+    They come one panel at a time, as some ``a``, some ``b`` and a matrix of which are linked. So a
+    crowd of near copies takes bounded memory, and its pairs are never listed.
     """
     norms = np.linalg.norm(vectors, axis=1)
     steps = _bound_steps(basis.coordinates(vectors), basis.stops)
@@ -80,8 +81,7 @@ def similar_pairs(
             a, b = _survivors(steps, rows, columns, threshold - _SLACK)
             if len(a):
                 cosines = vectors[a] @ vectors[b].T / np.outer(norms[a], norms[b])
-                row, column = np.nonzero((cosines >= threshold) & (a[:, None] < b))
-                yield a[row], b[column]
+                yield a, b, (cosines >= threshold) & (a[:, None] < b)
 
 
 def _bound_steps(coordinates: np.ndarray, stops: tuple[int, ...]) -> list[tuple[np.ndarray, ...]]:

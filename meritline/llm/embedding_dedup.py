@@ -3,7 +3,7 @@
 Copies of a vector are merged first. The distinct vectors are sorted along their first principal
 axis and cut into tiles of equal size, however they crowd. A tile is compared with itself and with
 the later tiles that lie within reach on that axis. Each comparison returns link counts and a
-spanning forest, never the pairs, and the forests are joined into components.
+spanning forest, never the pairs, and these are folded into one row per vector as they come.
 
 No link is missed. The price is that vectors which spread evenly in all directions leave every tile
 within reach of every other, and then the work grows with the square of their number.
@@ -25,12 +25,17 @@ from pyspark.sql.types import StructType
 from meritline.graph.components import connected_components
 from meritline.llm import packets
 from meritline.llm.blocks import Columns, map_partitions
-from meritline.llm.cosine_tiles import PrincipalAxes, directions, matrices, similar_pairs
+from meritline.llm.cosine_tiles import PrincipalAxes, directions, linked_panels, matrices
 from meritline.llm.workspace import working_tables
 from meritline.operators.ranking import number_runs
 from meritline.operators.relational import add_up, lookup, union_all
 from meritline.session import local_table
-from meritline.sources.scratch import TemporaryTables, materialize, materialize_and_measure
+from meritline.sources.scratch import (
+    TemporaryTables,
+    materialize,
+    materialize_and_measure,
+    temporary_tables,
+)
 
 # NaN is greater than infinity, and a fruitless search gives null if an element is null.
 _HAS_DIRECTION = """
@@ -40,6 +45,8 @@ _HAS_DIRECTION = """
 _CONTENT = "struct(xxhash64(embedding) AS high, xxhash64(size(embedding), embedding) AS low)"
 # Bounds the covariance matrix that is gathered on the driver.
 _MAX_ROTATED = 1024
+# Bounds the tables of links that wait on disk.
+_PASSES_PER_FOLD = 8
 
 
 def embedding_duplicate_groups(
@@ -65,7 +72,8 @@ def embedding_duplicate_groups(
     judged = rows.where("content IS NULL").selectExpr(
         "vec_id", "0L AS n_links", "vec_id AS component_id"
     )
-    with working_tables(vectors.sparkSession) as keep:
+    spark = vectors.sparkSession
+    with working_tables(spark) as keep, temporary_tables(spark) as keep_links:
         distinct, seen = materialize_and_measure(
             directed.groupBy("content").agg(
                 F.first("embedding").alias("embedding"),
@@ -78,8 +86,8 @@ def embedding_duplicate_groups(
         if length := seen["length"]:
             basis = _principal_axes(distinct, min(length, _MAX_ROTATED))
             tiles = _cut_tiles(distinct, basis, max(tile_bytes // (8 * length), 1), keep)
-            links = union_all(map(keep, _passes(tiles, basis, threshold, tiles_per_pass)))
-            groups = materialize(_groups(tiles, links, keep))
+            links = _fold(_passes(tiles, basis, threshold, tiles_per_pass), keep_links)
+            groups = materialize(_groups(tiles, links))
             linked = lookup(directed.drop("embedding"), groups, ["content"])
             judged = judged.unionByName(linked.drop("content"))
     return judged.withColumn("kept", F.expr("vec_id <=> component_id"))
@@ -166,15 +174,27 @@ def _compare(basis: PrincipalAxes, threshold: float, with_itself: bool, met: pa.
     n_links, root = np.zeros(len(met), np.int64), np.arange(len(met))
     for rows, matrix in matrices(met["embedding"].combine_chunks()):
         hosts = int(at_home[rows].sum())
-        for a, b in similar_pairs(matrix, hosts, 0 if with_itself else hosts, basis, threshold):
+        first_guest = 0 if with_itself else hosts
+        for a, b, panel in linked_panels(matrix, hosts, first_guest, basis, threshold):
             a, b = rows[a], rows[b]
-            np.add.at(n_links, a, copies[b])
-            np.add.at(n_links, b, copies[a])
-            _unite(root, a, b)
+            n_links[a] += np.einsum("ab,b->a", panel, copies[b])
+            n_links[b] += np.einsum("ab,a->b", panel, copies[a])
+            _span(root, a, b, panel)
     linked = n_links > 0
     return {"node": node[linked], "n_links": n_links[linked], "root": node[root[linked]]}
 
 
+def _span(root: np.ndarray, a: np.ndarray, b: np.ndarray, panel: np.ndarray) -> None:
+    """Unite all that a panel links, by one link per row and column at a time.
+
+    Each time every tree that still has a link to another is joined to one, so few times suffice.
+    """
+    while (apart := panel & (root[a, None] != root[b])).any():
+        rows, columns = apart.any(axis=1), apart.any(axis=0)
+        _unite(root, a[rows], b[apart.argmax(axis=1)[rows]])
+        _unite(root, a[apart.argmax(axis=0)[columns]], b[columns])
+
+
 def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Add edges to a forest in which every node points straight at the least of its tree."""
     while (apart := root[a] != root[b]).any():
@@ -184,21 +204,31 @@ def _unite(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             root[:] = above
 
 
-def _groups(tiles: DataFrame, links: DataFrame, keep: TemporaryTables) -> DataFrame:
+def _fold(passes: Iterator[DataFrame], keep: TemporaryTables) -> DataFrame:
+    """Each linked ``node``, its ``n_links`` in all passes, and the least ``root`` that it reaches.
+
+    A member of a crowd has rows in every pass, so keeping them all would take quadratic space.
+    """
+    folded = []
+    for latest in batched(map(keep, passes), _PASSES_PER_FOLD):
+        links = union_all([*folded, *latest])
+        edges = links.where("node <> root").selectExpr("node AS a", "root AS b")
+        facts = union_all([links.drop("root"), connected_components(edges, keep)])
+        totals = F.expr("sum(n_links) AS n_links"), F.expr("min(component) AS root")
+        folded = [keep(facts.groupBy("node").agg(*totals))]
+        keep.release_all_but(*folded)
+    return folded[0]
+
+
+def _groups(tiles: DataFrame, links: DataFrame) -> DataFrame:
     """The ``n_links`` and ``component_id`` of each distinct ``content``."""
-    edges = links.where("node <> root").selectExpr("node AS a", "root AS b")
-    facts = union_all(
-        [
-            tiles.selectExpr("node", "content.*", "least_id", "copies - 1 AS n_links"),
-            links.drop("root"),
-            connected_components(edges, keep),
-        ]
-    )
+    among_copies = tiles.selectExpr("node", "content.*", "least_id", "copies - 1 AS n_links")
+    facts = union_all([among_copies, links])
     nodes = facts.groupBy("node").agg(
         F.expr("struct(max(high) AS high, max(low) AS low) AS content"),
         F.expr("min(least_id) AS least_id"),
         F.expr("sum(n_links) AS n_links"),
-        F.expr("coalesce(min(component), node) AS component"),
+        F.expr("coalesce(min(root), node) AS component"),
     )
     names = nodes.groupBy("component").agg(F.expr("min(least_id) AS component_id"))
     return lookup(nodes, names, ["component"]).select("content", "n_links", "component_id")

@@ -3,8 +3,8 @@
 import numpy as np
 import pytest
 
-from meritline.llm import cosine_tiles, packets, queries
-from meritline.llm.cosine_tiles import PrincipalAxes, directions, similar_pairs
+from meritline.llm import cosine_tiles, embedding_dedup, packets, queries
+from meritline.llm.cosine_tiles import PrincipalAxes, directions, linked_panels
 from meritline.llm.embedding_dedup import embedding_duplicate_groups
 from tests.llm.corpus import in_order, with_clashing_columns
 from tests.support import frame, rows
@@ -35,8 +35,8 @@ def mixed_vectors(draw):
 def test_early_termination_loses_no_pair(threshold):
     matrix = mixed_vectors(np.random.default_rng(1))
     basis = PrincipalAxes.of(np.cov(directions(matrix).T))
-    panels = similar_pairs(matrix, len(matrix), 0, basis, threshold)
-    found = sorted(pair for a, b in panels for pair in zip(a.tolist(), b.tolist()))
+    panels = linked_panels(matrix, len(matrix), 0, basis, threshold)
+    found = sorted((a[i], b[j]) for a, b, panel in panels for i, j in np.argwhere(panel).tolist())
     cosines = directions(matrix) @ directions(matrix).T
     assert found == list(map(tuple, np.argwhere(np.triu(cosines >= threshold, 1)).tolist()))
 
@@ -51,7 +51,7 @@ def test_unrelated_vectors_never_reach_the_exact_comparison(monkeypatch):
         return a, b
 
     monkeypatch.setattr(cosine_tiles, "_survivors", counted)
-    list(similar_pairs(matrix, 3000, 0, PrincipalAxes.of(np.cov(matrix.T)), 0.9))
+    list(linked_panels(matrix, 3000, 0, PrincipalAxes.of(np.cov(matrix.T)), 0.9))
     assert compared and not any(compared)
 
 
@@ -65,6 +65,37 @@ def test_groups_match_brute_force_however_the_tiles_are_cut(spark, tile_rows):
     assert rows(found) == groups_by_hand(ids, matrix, 0.9)
 
 
+def test_the_links_of_a_crowd_do_not_pile_up_over_the_passes(spark, monkeypatch):
+    draw = np.random.default_rng(7)
+    crowd = np.ones(8) + 0.3 * draw.normal(size=(240, 8))
+    held, components = [], embedding_dedup.connected_components
+
+    def counted(edges, keep):
+        held.append(edges.count())
+        return components(edges, keep)
+
+    monkeypatch.setattr(embedding_dedup, "connected_components", counted)
+    monkeypatch.setattr(embedding_dedup, "_PASSES_PER_FOLD", 1)
+    vectors = frame(spark, VECTORS, list(enumerate(crowd.tolist())))
+    found = embedding_duplicate_groups(vectors, tile_bytes=60 * 8 * 8, tiles_per_pass=1)
+    assert rows(found) == groups_by_hand(np.arange(240), crowd, 0.9)
+    # A vector has one edge so far, and one each as a host and as a guest.
+    assert len(held) == 3 and max(held) < 3 * 240 and held[-1] < held[-2]
+
+
+@pytest.mark.parametrize("density", [0.002, 0.01, 0.9])
+def test_a_few_links_of_a_panel_unite_what_all_of_them_do(density):
+    draw = np.random.default_rng(8)
+    a, b = np.split(draw.permutation(400), 2)
+    panel = draw.random((200, 200)) < density
+    spanned, expected = np.arange(400), np.arange(400)
+    embedding_dedup._span(spanned, a, b, panel)
+    for row, column in np.argwhere(panel):
+        least, other = sorted(expected[[a[row], b[column]]])
+        expected[expected == other] = least
+    assert spanned.tolist() == expected.tolist()
+
+
 def test_tiles_out_of_reach_never_meet(spark, monkeypatch):
     noise = np.random.default_rng(4).normal(size=(400, 8)) * 0.02
     angles = np.repeat([0.3, 1.2, 1.9, 2.8], 100)[:, None]
