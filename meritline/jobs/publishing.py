@@ -5,14 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meritline.jobs import readback
 from meritline.operators import identity, privacy, profiles, topics
-from meritline.operators.relational import select_by_range, union_all
+from meritline.operators.relational import lookup, select_by_range, union_all
 from meritline.session import concurrently, local_table
 from meritline.sources import catalog
 from meritline.sources.files import escape_glob
-from meritline.sources.store import Store, Transaction
+from meritline.sources.store import Snapshot, Store, Transaction
 
 CHART_SCHEMA = (
     "account_id string, labels array<string>, question_votes array<bigint>,"
@@ -23,19 +24,55 @@ CHART_SCHEMA = (
 def publish_profiles(store: Store, registrations: DataFrame, ascii_labels: bool = False) -> None:
     """Build the profiles of these accounts from the store's users, memberships and daily tables.
 
-    From then on every load and stream keeps them current, so nothing is written if the store has
-    the same accounts already.
+    From then on every load and stream keeps them current. A later call therefore builds only the
+    profiles of the accounts that are new or claim other ids, and drops those no longer listed.
+    With the same accounts it writes nothing. Changing ``ascii_labels`` builds all profiles anew.
     """
-    accounts = catalog.ACCOUNTS.conform(identity.resolve_accounts(registrations))
+    resolved = catalog.ACCOUNTS.conform(identity.resolve_accounts(registrations))
+
+    def accounts(snapshot: Snapshot) -> DataFrame:
+        return catalog.honour_erasures(snapshot, resolved, privacy.unlink)
+
+    def has_such_profiles(snapshot: Snapshot) -> bool:
+        return snapshot.manifest.settings.get("ascii_labels") == ascii_labels
+
     known = store.snapshot()
-    accounts = catalog.honour_erasures(known, accounts, privacy.unlink)
-    if known.manifest.settings.get("ascii_labels") == ascii_labels:
-        copies = accounts.union(known.read(catalog.ACCOUNTS)).groupBy(*accounts.columns).count()
-        if copies.where("count = 1").isEmpty():
-            return
+    if has_such_profiles(known) and _account_changes(known, accounts(known)).isEmpty():
+        return
     with store.transaction() as tx:
+        update = _change_accounts if has_such_profiles(tx) else rebuild_profiles
         tx.manifest.settings["ascii_labels"] = ascii_labels
-        rebuild_profiles(tx, accounts)
+        update(tx, accounts(tx))
+
+
+def _account_changes(snapshot: Snapshot, accounts: DataFrame) -> DataFrame:
+    """The rows that are either among ``accounts``, which is ``is_new``, or stored, but not both."""
+    stored = snapshot.read(catalog.ACCOUNTS).selectExpr("*", "false AS is_new")
+    return (
+        stored.unionByName(accounts.selectExpr("*", "true AS is_new"))
+        .groupBy(*accounts.columns)
+        .agg(F.expr("any(is_new) AS is_new"), F.expr("count(*) AS sides"))
+        .where("sides = 1")
+        .drop("sides")
+    )
+
+
+def _change_accounts(tx: Transaction, accounts: DataFrame) -> None:
+    """Append what is new. A table is copied only if rows have to leave it."""
+    changes = tx.keep(_account_changes(tx, accounts))
+    new, outdated = (changes.where(side).drop("is_new") for side in ("is_new", "NOT is_new"))
+    if outdated.isEmpty():
+        tx.add(catalog.ACCOUNTS, new)
+    else:
+        tx.replace(catalog.ACCOUNTS, accounts)
+
+    built = _profiles_of(tx, new)
+    if lookup(outdated, new.select("account_id"), ["account_id"], "left_anti").isEmpty():
+        tx.add(catalog.PROFILES, built)
+    else:
+        leaving = outdated.select("account_id")
+        staying = lookup(tx.read(catalog.PROFILES), leaving, ["account_id"], "left_anti")
+        tx.replace(catalog.PROFILES, staying.unionByName(catalog.PROFILES.conform(built)))
 
 
 def rebuild_profiles(tx: Transaction, accounts: DataFrame) -> None:

@@ -1,8 +1,9 @@
-"""An answer in a hot tag renews just the profiles whose percentile it moves."""
+"""An answer in a hot tag, or a change of accounts, renews just the profiles that it affects."""
 
 import random
 from collections import Counter
 from itertools import count
+from unittest.mock import patch
 
 from meritline.jobs import ledger, loads, publishing
 from meritline.operators import parsing, topics
@@ -48,9 +49,9 @@ def test_moved_standings_are_exactly_those_with_another_percentile(spark):
     )
 
 
-def test_one_answer_in_a_hot_tag_renews_and_writes_few_profiles(spark, store, tmp_path):
+def publish_hot_tag(spark, store, ids):
     """Every user has one to three answers in the tag, which drew ``1 + user % 20`` votes."""
-    ids, posts, votes = count(2), [question(1, 9999, "<hot>")], []
+    posts, votes = [question(1, 9999, "<hot>")], []
     for user in USERS:
         posts += [answer(next(ids), user, 1) for _ in range(1 + user % 3)]
         votes += [vote(next(ids), posts[-1]["post_id"]) for _ in range(1 + user % 20)]
@@ -58,6 +59,56 @@ def test_one_answer_in_a_hot_tag_renews_and_writes_few_profiles(spark, store, tm
     history = frame(spark, "forum_posts", posts), frame(spark, "forum_votes", votes)
     loads.import_history(store, *history, tables=catalog.DAILY_CREDIT)
     publishing.publish_profiles(store, frame(spark, "accounts", accounts))
+    return posts, votes, accounts
+
+
+def test_changes_of_accounts_build_only_their_own_profiles(spark, store, tmp_path):
+    ids = count(2)
+    posts, votes, accounts = publish_hot_tag(spark, store, ids)
+
+    def assert_profiles_are_right():
+        tables = {"forum_posts": posts, "forum_votes": votes, "accounts": accounts}
+        folder = write_tables(tmp_path / str(next(ids)), **tables)
+        assert_matches_sql(store.read(catalog.PROFILES), profiles_sql.BUILD_USER_PROFILES, folder)
+
+    def publish():
+        """The accounts whose profile gets built, and the number of rows written."""
+        built, build = [], publishing._profiles_of
+
+        def noting(tx, chosen):
+            built.extend(account for (account,) in rows(chosen, "account_id"))
+            return build(tx, chosen)
+
+        listed = frame(spark, "accounts", accounts)
+        with patch.object(publishing, "_profiles_of", noting):
+            cost = records_moved(spark, lambda: publishing.publish_profiles(store, listed))
+        assert_profiles_are_right()
+        return built, cost.written
+
+    accounts[0] = ("1", None, moment(1), "8", None)
+    assert publish()[0] == ["1"]
+
+    accounts[1:3] = [("2", None, moment(1), "no number", None)]
+    assert publish()[0] == ["2"]
+
+    # The account and its profile, and a working copy of the account and of its one topic.
+    accounts.append(("newcomer", None, moment(2), "8", None))
+    assert publish() == (["newcomer"], 4)
+
+    # Later credit follows the accounts as they are now.
+    eighth = next(post["post_id"] for post in posts if post["user_id"] == 8)
+    votes += [vote(next(ids), post_id) for post_id in (posts[1]["post_id"], eighth)]
+    with store.transaction() as tx:
+        new = frame(spark, "forum_votes", votes[-2:])
+        ledger.record_activity(tx, votes=new, tables=catalog.DAILY_CREDIT)
+        publishing.refresh_profiles(tx)
+        assert rows(tx.added[catalog.PROFILES], "account_id") == [("1",), ("8",), ("newcomer",)]
+    assert_profiles_are_right()
+
+
+def test_one_answer_in_a_hot_tag_renews_and_writes_few_profiles(spark, store, tmp_path):
+    ids = count(2)
+    posts, votes, accounts = publish_hot_tag(spark, store, ids)
 
     # User 3 goes from one answer to two, and so is no longer below those with two votes.
     posts.append(answer(next(ids), 3, 1, load=2))
