@@ -88,6 +88,24 @@ def test_comparisons_grow_linearly_on_skewed_tags_and_recall_holds(spark, monkey
     assert n_found >= 0.95 * np.minimum(alike, 5).sum()
 
 
+def test_large_sets_that_differ_are_ruled_out_before_their_tags_are_fetched(spark, monkeypatch):
+    chance = random.Random(6)
+    tags_of = {user: set(map(str, chance.sample(range(2000), 300))) for user in range(60)}
+    tags_of[60] = set(sorted(tags_of[0])[:150])
+    pairs = [(user, tag) for user, tags in tags_of.items() for tag in tags]
+    fetched, lookup = [], similarity.lookup
+
+    def watched(left, *args, **more):
+        if left.columns == ["set_id", "other_set"]:
+            fetched.extend(rows(left))
+        return lookup(left, *args, **more)
+
+    monkeypatch.setattr(similarity, "lookup", watched)
+    found = similar_users(frame(spark, "user_id bigint, tag string", pairs))
+    assert rows(found) == [(0, 60, 150, 0.5), (60, 0, 150, 0.5)]
+    assert fetched == [(60, 0)]
+
+
 def edit_distance(a, b):
     above = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
