@@ -50,7 +50,7 @@ class _PostUpdate(NamedTuple):
 
 
 class _VoteUpdate(NamedTuple):
-    """The daily tallies of new votes, and their posts as stored after the batch."""
+    """The daily tallies of new votes, and their posts' entries, or else deliveries, by now."""
 
     tallies: DataFrame
     voted: _Indexed
@@ -189,13 +189,11 @@ def _tally_votes(tx: Transaction, votes: DataFrame) -> DataFrame:
 def _find_voted(tx: Transaction, tallies: DataFrame, posts: _PostUpdate | None) -> _VoteUpdate:
     if posts and posts.before is None:
         return _VoteUpdate(tallies, posts.after)
-    deliveries, index = concurrently(
-        tx.store.spark,
-        [
-            lambda: tx.read(catalog.POST_DELIVERIES, _ids(tallies)),
-            lambda: tx.keep(tx.read(catalog.POST_INDEX, _ids(tallies))),
-        ],
-    )
+    voted = tx.keep(_ids(tallies).distinct())
+    index = tx.keep(tx.read(catalog.POST_INDEX, voted))
+    # Deliveries only tell why a post has no entry.
+    unindexed = tx.keep(voted.join(index, "post_id", "left_anti"))
+    deliveries = tx.read(catalog.POST_DELIVERIES, unindexed)
     return _VoteUpdate(tallies, _Indexed(deliveries, index))
 
 
