@@ -1,7 +1,7 @@
 """Large intermediate results are shuffled as seldom as possible, and into tasks of bounded size."""
 
-from meritline.operators import history
-from tests.support import frame, physical_plan, rows
+from meritline.operators import attribution, history, relational
+from tests.support import frame, physical_plan, rows, vote
 
 
 def test_steps_become_changes_in_one_shuffle(spark):
@@ -9,3 +9,14 @@ def test_steps_become_changes_in_one_shuffle(spark):
     changes = history.running_changes(frame(spark, "k int, since long, cnt long", given), ["k"])
     assert physical_plan(changes).count("Exchange") == 1
     assert rows(changes) == [(1, 5, 2, 6, "updated"), (1, 7, 6, None, "deleted")]
+
+
+def test_more_votes_are_made_distinct_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(relational, "_BYTES_PER_TASK", 64)
+    tasks = []
+    for n_votes in 1000, 4000:
+        votes = frame(spark, "forum_votes", [vote(n, 1) for n in range(n_votes)])
+        _, shuffle = physical_plan(attribution.distinct_votes(votes)).split("Exchange")
+        tasks.append(relational.tasks_for(votes))
+        assert "Aggregate" not in shuffle and f", {tasks[-1]})" in shuffle
+    assert tasks[1] > 3.9 * tasks[0]
