@@ -2,27 +2,88 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meritline.graph.propagation import propagate
-from meritline.operators.relational import add_up, lookup
-from meritline.sources.scratch import Materialize, materialize, temporary_tables
+from meritline.operators.relational import add_up, lookup, shuffle_partitions
+from meritline.sources.scratch import (
+    Materialize,
+    materialize,
+    materialize_and_measure,
+    temporary_tables,
+)
 
 # Each step multiplies scores by the total weight at most, so up to a weight of 1e15 they fit
 # a double for this many iterations of two steps.
 _ITERATIONS_PER_RESCALING = 10
+_LINKS_PER_BUNDLE = 250_000
 
 
-def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:
+def hubs_and_authorities(
+    links: DataFrame, iterations: int = 10, links_per_task: int = 1_000_000
+) -> DataFrame:
     """The ``authority`` and ``hub`` of each ``node`` in each ``graph``; both sum to 1 per graph.
 
-    ``links`` has ``(graph, source, target, weight)``. All graphs advance together, by joins.
-    Scaling commutes with the steps, so it is put off for as long as the scores surely fit.
+    ``links`` has ``(graph, source, target, weight)``. A graph of up to ``links_per_task`` links is
+    shuffled once, and one task takes it through all iterations. Larger ones advance by joins.
     """
     if iterations < 1:
         raise ValueError("at least one iteration is needed")
     with temporary_tables(links.sparkSession) as keep:
-        links = keep(links)
+        links = keep(links.select("graph", "source", "target", "weight"))
+        regular = "every(source IS NOT NULL AND target IS NOT NULL AND (weight > 0) IS TRUE)"
+        graphs, seen = materialize_and_measure(
+            links.groupBy("graph").agg(
+                F.expr("count(*) AS n"),
+                F.expr(f"count(*) <= {links_per_task} AND {regular} AS fits"),
+            ),
+            keep,
+            small="coalesce(sum(if(fits, n, 0)), 0)",
+            large="count_if(NOT fits)",
+        )
+        oversized = keep(graphs.where("NOT fits").select("graph"))
+        small, large = (lookup(links, oversized, ["graph"], how) for how in ("anti", "semi"))
+        scores = _score_in_tasks(small.where("graph IS NOT NULL"), seen["small"], iterations)
+        if seen["large"]:
+            scores = scores.unionByName(_score_by_joins(large, iterations, keep))
+        return materialize(scores)
+
+
+def _score_in_tasks(links: DataFrame, n_links: int, iterations: int) -> DataFrame:
+    """Deal whole graphs into bundles, and advance the graphs of a bundle together as arrays."""
+
+    def score(bundle: pd.DataFrame) -> pd.DataFrame:
+        graph, graphs = pd.factorize(bundle["graph"])
+        member, members = pd.factorize(pd.concat([bundle["source"], bundle["target"]]))
+        ends, nodes = pd.factorize(np.tile(graph, 2) * len(members) + member)
+        source, target = np.split(ends, 2)
+        graph, member = np.divmod(nodes, len(members))
+        weight = bundle["weight"].to_numpy(float)
+
+        def step(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+            sums = np.bincount(end, weight * values[start], len(nodes))
+            return sums / pd.Series(sums).groupby(graph).sum().to_numpy()[graph]
+
+        hub = np.ones(len(nodes))
+        for _ in range(iterations):
+            authority = step(hub, source, target)
+            hub = step(authority, target, source)
+        return pd.DataFrame(
+            {"graph": graphs[graph], "node": members[member], "authority": authority, "hub": hub}
+        )
+
+    tasks = max(n_links // _LINKS_PER_BUNDLE, shuffle_partitions(links))
+    schema = links.selectExpr("graph", "source AS node", "0D AS authority", "0D AS hub").schema
+    bundled = links.selectExpr("*", f"pmod(xxhash64(graph), {tasks}) AS bundle")
+    return bundled.repartition(tasks, "bundle").groupBy("bundle").applyInPandas(score, schema)
+
+
+def _score_by_joins(links: DataFrame, iterations: int, keep_result: Materialize) -> DataFrame:
+    """Scaling commutes with the steps, so it is put off for as long as the scores surely fit."""
+    with temporary_tables(links.sparkSession) as keep:
         # One number per node and graph keeps the many joins narrow.
         nodes = keep(
             links.selectExpr("graph", "explode(array(source, target)) AS member")
@@ -42,7 +103,7 @@ def hubs_and_authorities(links: DataFrame, iterations: int = 10) -> DataFrame:
             scores = _rescale(nodes, authority, propagate(authority, [backward], keep), keep)
             keep.release_all_but(nodes, forward, scores)
             hub = scores.selectExpr("node", "hub AS value")
-        return materialize(scores.selectExpr("graph", "member AS node", "authority", "hub"))
+        return keep_result(scores.selectExpr("graph", "member AS node", "authority", "hub"))
 
 
 def _rescale(

@@ -1,5 +1,8 @@
 """Large intermediate results are shuffled as seldom as possible, and into tasks of bounded size."""
 
+import pytest
+
+from meritline.graph import hits
 from meritline.operators import attribution, history, relational
 from tests.support import frame, physical_plan, rows, vote
 
@@ -20,3 +23,22 @@ def test_more_votes_are_made_distinct_by_more_tasks(spark, monkeypatch):
         tasks.append(relational.tasks_for(votes))
         assert "Aggregate" not in shuffle and f", {tasks[-1]})" in shuffle
     assert tasks[1] > 3.9 * tasks[0]
+
+
+def test_only_graphs_too_large_for_a_task_advance_by_joins(spark, monkeypatch):
+    small = [(1, 2, 1), (3, 2, 2), (3, 2**62 + 1, 1)]
+    graphs = {"a": small, "b": small[:2], "large": [*small, (2, 1, 5)]}
+    given = [(name, *link) for name, graph in graphs.items() for link in graph]
+    links = frame(spark, "graph string, source long, target long, weight long", given)
+    by_joins = rows(hits.hubs_and_authorities(links, 2, links_per_task=0))
+    joined, propagate = set(), hits.propagate
+
+    def watched(values, steps, keep):
+        joined.add(steps[0].count())
+        return propagate(values, steps, keep)
+
+    monkeypatch.setattr(hits, "propagate", watched)
+    mixed = rows(hits.hubs_and_authorities(links, 2, links_per_task=3))
+    assert joined == {4}
+    assert [row[:2] for row in mixed] == [row[:2] for row in by_joins]
+    assert [row[2:] for row in mixed] == [pytest.approx(row[2:], rel=1e-12) for row in by_joins]
