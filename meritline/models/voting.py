@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from meritline.codes import UPVOTE
 from meritline.operators import attribution
-from meritline.operators.relational import add_up, lookup, never_broadcast
+from meritline.operators.relational import add_up, lookup, never_broadcast, tasks_for
 from meritline.sources.scratch import materialize
 
 # Every learned effect is shrunk as if it had this many further, perfectly ordinary observations.
@@ -39,6 +39,7 @@ def flag_unusual_voting(
     norm, on a logarithmic scale. ``suspicion`` is the larger of these two relative to its minimum,
     ``pattern`` tells which, and from 1 on the user is ``flagged``. Each vote counts once.
     """
+    index = materialize(index.select("post_id", "post_type", "user_id", "created_on", "tags"))
     per_tag = attribution.attribute_daily_tallies(
         attribution.distinct_votes(votes).where(f"vote_type = {UPVOTE}"), index
     ).selectExpr(
@@ -48,7 +49,9 @@ def flag_unusual_voting(
         "cnt AS upvotes",
         f"if(datediff(day, posted_on) > {settle_days}, cnt, 0) AS late",
     )
-    days = _with_surprise(materialize(add_up(per_tag, ["user_id", "tag", "day"])))
+    # Keeping the days of a user and tag together makes every later shuffle compress well.
+    series = _late_days(per_tag.repartition(tasks_for(votes), "user_id", "tag"))
+    days = _with_surprise(materialize(series.sortWithinPartitions("user_id", "tag", "day")))
     unusual = f"surprise >= {min_surprise}"
     per_topic = days.groupBy("user_id", "tag").agg(
         F.expr("sum(upvotes) AS upvotes"),
@@ -75,6 +78,25 @@ def flag_unusual_voting(
     )
 
 
+def _late_days(per_tag: DataFrame) -> DataFrame:
+    """Per user and tag, a row for each day's ``late`` upvotes and one for all other upvotes.
+
+    Only late ones are rated day by day. The others matter by their sum and their last day.
+    """
+    return (
+        per_tag.where("day IS NOT NULL")
+        .groupBy("user_id", "tag", F.expr("if(late > 0, day, NULL) AS late_day"))
+        .agg(F.expr("sum(upvotes) AS upvotes"), F.expr("max(if(late > 0, NULL, day)) AS last_day"))
+        .selectExpr(
+            "user_id",
+            "tag",
+            "coalesce(late_day, last_day) AS day",
+            "upvotes",
+            "if(late_day IS NULL, 0, upvotes) AS late",
+        )
+    )
+
+
 def _with_peer_gap(per_topic: DataFrame, index: DataFrame) -> DataFrame:
     """Rate each user's upvotes per post against those of the topic's other users."""
     posts = (

@@ -3,8 +3,18 @@
 import pytest
 
 from meritline.graph import hits
+from meritline.models import voting
 from meritline.operators import attribution, history, relational
-from tests.support import frame, physical_plan, rows, vote
+from meritline.plans.registry import REPORTS
+from tests.support import day, frame, physical_plan, question, rows, vote, write_tables
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a report on one question with three early upvotes and a late one."""
+    votes = [vote(n, 1, on=n) for n in (1, 2, 3, 40)]
+    folder = write_tables(tmp_path, forum_posts=[question(1, 4, "<a>")], forum_votes=votes)
+    return lambda name: REPORTS[name](spark, folder)
 
 
 def test_steps_become_changes_in_one_shuffle(spark):
@@ -42,3 +52,10 @@ def test_only_graphs_too_large_for_a_task_advance_by_joins(spark, monkeypatch):
     assert joined == {4}
     assert [row[:2] for row in mixed] == [row[:2] for row in by_joins]
     assert [row[2:] for row in mixed] == [pytest.approx(row[2:], rel=1e-12) for row in by_joins]
+
+
+def test_early_upvotes_reach_the_voting_model_as_one_row(report, monkeypatch):
+    rated, rate = [], voting._with_surprise
+    monkeypatch.setattr(voting, "_with_surprise", lambda days: rated.append(days) or rate(days))
+    assert rows(report("flag_unusual_voting"), "upvotes", "peak_day") == [(4, day(40))]
+    assert rows(rated[0], "day", "upvotes", "late") == [(day(3), 3, 0), (day(40), 1, 1)]
