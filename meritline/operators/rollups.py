@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meritline.codes import ANSWER, DOWNVOTE, QUESTION, UPVOTE
 from meritline.operators import attribution
 from meritline.operators.ranking import number_rows, top_k
-from meritline.operators.relational import add_up, union_all
+from meritline.operators.relational import add_up, tasks_for, union_all
 
 # The vote leaderboards, each with the post type and the vote type that it counts.
 VOTE_BOARDS = {
@@ -41,9 +41,13 @@ def daily_tag_accepted(posts: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def daily_tag_votes(votes: DataFrame, index: DataFrame) -> DataFrame:
-    """Votes received per day, post owner, tag, post type and vote type."""
-    tallies = attribution.daily_tallies(votes)
-    return add_up(attribution.vote_tag_tallies(tallies, index), DAILY_VOTE_KEY)
+    """Votes received per day, post owner, tag, post type and vote type.
+
+    Few tallies share a key, so they are summed only after their shuffle. It keeps the days of a
+    user and tag together, and so compresses far better than one by the whole key.
+    """
+    credited = attribution.vote_tag_tallies(attribution.daily_tallies(votes), index)
+    return add_up(credited.repartition(tasks_for(votes), "user_id", "tag"), DAILY_VOTE_KEY)
 
 
 def tag_user_posts(posts: DataFrame, post_type: int) -> DataFrame:

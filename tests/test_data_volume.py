@@ -1,5 +1,7 @@
 """Large intermediate results are shuffled as seldom as possible, and into tasks of bounded size."""
 
+import re
+
 import pytest
 
 from meritline.graph import hits
@@ -59,3 +61,9 @@ def test_early_upvotes_reach_the_voting_model_as_one_row(report, monkeypatch):
     monkeypatch.setattr(voting, "_with_surprise", lambda days: rated.append(days) or rate(days))
     assert rows(report("flag_unusual_voting"), "upvotes", "peak_day") == [(4, day(40))]
     assert rows(rated[0], "day", "upvotes", "late") == [(day(3), 3, 0), (day(40), 1, 1)]
+
+
+def test_daily_votes_are_shuffled_by_series_and_summed_afterwards(report):
+    _, last_shuffle, *_ = physical_plan(report("daily_tag_votes")).split("Exchange")
+    assert re.match(r" hashpartitioning\(user_id#\d+L, tag#\d+, \d+\)", last_shuffle)
+    assert "partial_sum" not in last_shuffle
