@@ -32,7 +32,8 @@ def daily_question_views(posts: DataFrame) -> DataFrame:
 
 def daily_tag_posts(posts: DataFrame) -> DataFrame:
     """Questions and answers per day, author, tag and post type."""
-    return _count(attribution.post_tag_facts(posts), "day", "user_id", "tag", "post_type")
+    facts = attribution.post_tag_facts(posts).repartition(tasks_for(posts), "user_id", "tag")
+    return _count(facts, "day", "user_id", "tag", "post_type")
 
 
 def daily_tag_accepted(posts: DataFrame, index: DataFrame) -> DataFrame:
@@ -121,14 +122,21 @@ def tag_population(posts: DataFrame) -> DataFrame:
 def activity_timeline(series: Mapping[str, DataFrame]) -> DataFrame:
     """Stack named daily tables and number the days of each timeline from the newest.
 
-    A timeline has one row per day at most, so even the busiest user's window is small.
+    A timeline has one row per day at most, so even the busiest user's window is small. Each table
+    is numbered on its own, so one that is partitioned by user and tag is not shuffled again.
     """
-    days = union_all(daily.withColumn("series", F.lit(name)) for name, daily in series.items())
-    details = [column for column in ("tag", "post_type", "vote_type") if column in days.columns]
-    # The user comes first because Spark sorts fastest when the leading key tells rows apart.
-    timeline = ", ".join(["user_id", "series", *details])
-    pos = f"bigint(row_number() OVER (PARTITION BY {timeline} ORDER BY day DESC)) AS pos"
-    return days.selectExpr("series", "user_id", *details, "day", "cnt", pos)
+
+    def details(daily: DataFrame) -> list[str]:
+        return [column for column in ("tag", "post_type", "vote_type") if column in daily.columns]
+
+    def numbered(name: str, daily: DataFrame) -> DataFrame:
+        # The user comes first because Spark sorts fastest when the leading key tells rows apart.
+        timeline = ", ".join(["user_id", *details(daily)])
+        pos = f"bigint(row_number() OVER (PARTITION BY {timeline} ORDER BY day DESC)) AS pos"
+        return daily.selectExpr("*", pos).withColumn("series", F.lit(name))
+
+    days = union_all(numbered(name, daily) for name, daily in series.items())
+    return days.select("series", "user_id", *details(days), "day", "cnt", "pos")
 
 
 def _count(facts: DataFrame, *key: str) -> DataFrame:

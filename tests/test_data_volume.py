@@ -67,3 +67,10 @@ def test_daily_votes_are_shuffled_by_series_and_summed_afterwards(report):
     _, last_shuffle, *_ = physical_plan(report("daily_tag_votes")).split("Exchange")
     assert re.match(r" hashpartitioning\(user_id#\d+L, tag#\d+, \d+\)", last_shuffle)
     assert "partial_sum" not in last_shuffle
+
+
+def test_a_timeline_is_numbered_where_its_votes_were_summed(report):
+    timeline = report("activity_timeline").where("series = 'votes'")
+    numbered, summed = map(physical_plan, (timeline, report("daily_tag_votes")))
+    assert numbered.count("Exchange") == summed.count("Exchange")
+    assert rows(timeline, "pos", "day") == [(1, day(40)), (2, day(3)), (3, day(2)), (4, day(1))]
