@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from meritline.codes import ANSWER, QUESTION
 from meritline.functions.text import BLANK, ascii_label, is_integer
 from meritline.functions.xml import xml_attributes
-from meritline.operators.relational import lookup, never_broadcast, union_all, with_group_size
+from meritline.operators.relational import (
+    lookup,
+    never_broadcast,
+    tasks_for,
+    union_all,
+    with_group_size,
+)
 
 
 def file_manifest(lines_by_kind: Mapping[str, DataFrame]) -> DataFrame:
@@ -92,10 +98,12 @@ def tag_labels(posts: DataFrame) -> DataFrame:
 def load_overlap(deliveries: DataFrame, id_column: str) -> DataFrame:
     """Per load, how many ids were new, delivered again unchanged, or changed.
 
-    Copies are merged before the window, which then holds one row per load of an id.
+    Copies are merged before the window, which then holds one row per load of an id. Both steps
+    share one shuffle, into tasks of bounded size.
     """
     values = [column for column in deliveries.columns if column not in (id_column, "loaded_at")]
-    versions = deliveries.groupBy(id_column, "loaded_at", *values).agg(F.expr("count(*) AS copies"))
+    by_id = deliveries.repartition(tasks_for(deliveries), id_column)
+    versions = by_id.groupBy(id_column, "loaded_at", *values).agg(F.expr("count(*) AS copies"))
     row = f"struct({', '.join(values)})"
     before = f"lag({row}) OVER (PARTITION BY {id_column} ORDER BY loaded_at)"
     compared = versions.selectExpr("loaded_at", "copies", f"{row} = {before} AS same")

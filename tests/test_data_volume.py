@@ -74,3 +74,10 @@ def test_a_timeline_is_numbered_where_its_votes_were_summed(report):
     numbered, summed = map(physical_plan, (timeline, report("daily_tag_votes")))
     assert numbered.count("Exchange") == summed.count("Exchange")
     assert rows(timeline, "pos", "day") == [(1, day(40)), (2, day(3)), (3, day(2)), (4, day(1))]
+
+
+def test_the_overlap_of_loads_takes_one_shuffle_with_nothing_gathered_before(report):
+    overlap = report("load_overlap_audit").where("kind = 'votes'")
+    _, _, by_id = physical_plan(overlap).split("Exchange")
+    assert "vote_id" in by_id and "Aggregate" not in by_id
+    assert rows(overlap, "n_rows", "n_new") == [(4, 4)]
