@@ -86,7 +86,16 @@ def rebuild_profiles(tx: Transaction, accounts: DataFrame) -> None:
         catalog.STANDINGS: topics.standings(counts),
     }
     concurrently(spark, [partial(tx.replace, *table) for table in derived.items()])
-    tx.replace(catalog.PROFILES, _profiles_of(tx, tx.read(catalog.ACCOUNTS)), in_ranges=True)
+    # All accounts together touch every page, so picking their rows out first would skip nothing.
+    people = map(tx.read, (catalog.ACCOUNTS, catalog.USERS, catalog.MEMBERSHIPS))
+    holders = tx.keep(tx.read(catalog.ACCOUNTS).select("user_id").distinct())
+    built = profiles.user_profiles(
+        identity.contributor_score(identity.link_identities(*people)),
+        tx.keep(lookup(counts, holders, ["user_id"], "left_semi")),
+        tx.read(catalog.ANSWER_HISTOGRAM),
+        tx.manifest.settings["ascii_labels"],
+    )
+    tx.replace(catalog.PROFILES, built, in_ranges=True)
 
 
 def refresh_profiles(tx: Transaction) -> None:
