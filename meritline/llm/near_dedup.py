@@ -118,9 +118,15 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """The rows, unchanged, whose id ``near_duplicate_groups`` keeps."""
-    dropped = near_duplicate_groups(docs, threshold).where("NOT kept").select("doc_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """The rows, unchanged, whose id ``near_duplicate_groups`` keeps.
+
+    Only the texts whose id may be a dropped one enter the join. All others are never shuffled.
+    """
+    groups = near_duplicate_groups(docs, threshold)
+    dropped = materialize(groups.where("NOT kept").select("doc_id"))
+    suspect = probably_among(dropped, "bigint(doc_id)")
+    cleared = docs.where(suspect).join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    return docs.where(~suspect).union(cleared)
 
 
 def _sign(forest: LshForest, shingle_words: int, texts: pa.Array) -> Columns:
