@@ -41,7 +41,13 @@ def map_partitions(
     """``mapInArrow`` for a function that yields named columns, which are cast to ``schema``."""
     ship_library(rows.sparkSession)
     target = arrow_schema(schema)
-    return rows.mapInArrow(lambda batches: (to_batch(c, target) for c in compute(batches)), schema)
+
+    def each_partition(batches):
+        yield from (to_batch(columns, target) for columns in compute(batches))
+        # A worker outlives its task, and Arrow's allocator would keep the pages of its peak.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(each_partition, schema)
 
 
 def map_texts(

@@ -33,6 +33,7 @@ from meritline.llm.prefix_filter import Jaccard, Postings
 from meritline.llm.words import shingle_sets
 from meritline.llm.workspace import working_tables
 from meritline.operators.relational import lookup, never_broadcast
+from meritline.session import small_batches
 from meritline.sources.scratch import Materialize, materialize
 
 _DIGIT = np.dtype(np.uint16)
@@ -73,7 +74,7 @@ def near_duplicate_groups(
     """
     jaccard = Jaccard(threshold)
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
-    with working_tables(docs.sparkSession) as keep:
+    with small_batches(docs.sparkSession), working_tables(docs.sparkSession) as keep:
         signed = keep(
             annotate(
                 docs,

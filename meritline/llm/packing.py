@@ -22,6 +22,7 @@ from meritline.llm.near_dedup import near_duplicate_groups
 from meritline.llm.tokenizing import ENCODED_BYTES, Encoder
 from meritline.llm.words import shingle_hashes
 from meritline.operators.relational import lookup
+from meritline.session import small_batches
 from meritline.sources.scratch import materialize_and_measure
 
 
@@ -39,7 +40,7 @@ def measure_for_packing(docs: DataFrame, encoder: Encoder, shingle_words: int =
         shingles, offsets = shingle_hashes(texts, shingle_words)
         least = arrays.reduce_each(np.minimum, shingles, offsets).view(np.int64)
         return {
-            "n_tokens": np.diff(shared.value.encode(texts)[1]) + 1,
+            "n_tokens": shared.value.count(texts) + 1,
             "cluster_id": pa.array(least, mask=np.diff(offsets) == 0),
         }
 
@@ -58,7 +59,7 @@ def measure_with_near_copies(
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
 
     def measure(texts: pa.Array) -> Columns:
-        return {"n_tokens": np.diff(shared.value.encode(texts)[1]) + 1}
+        return {"n_tokens": shared.value.count(texts) + 1}
 
     # The hash of a null is its small seed, which could be a real id.
     node = "coalesce(bigint(doc_id), xxhash64(coalesce(text, ''))) AS node"
@@ -93,11 +94,13 @@ def pack_documents(docs: DataFrame, capacity: int = 2048, pool_size: int = 4096)
     sizes = docs.selectExpr(
         "doc_id", "source", "cluster_id", "greatest(bigint(n_tokens), 0L) AS length"
     )
-    # Identical rows are numbered, so that they too are spread over the pools.
-    distinct, seen = materialize_and_measure(
-        sizes.groupBy(*sizes.columns).agg(F.expr("count(*) AS copies")),
-        pieces=f"sum(copies * greatest(ceil(length / {capacity}), 1))",
-    )
+    # This job computes ``docs``, so it is the one that sends their texts to the tokenizer.
+    with small_batches(docs.sparkSession):
+        # Identical rows are numbered, so that they too are spread over the pools.
+        distinct, seen = materialize_and_measure(
+            sizes.groupBy(*sizes.columns).agg(F.expr("count(*) AS copies")),
+            pieces=f"sum(copies * greatest(ceil(length / {capacity}), 1))",
+        )
     pools = (seen["pieces"] or 0) // pool_size + 1
     offsets = f"sequence(0L, greatest(length - 1, 0L), {capacity}L)"
     pieces = (

@@ -28,6 +28,7 @@ from meritline.llm import arrays
 from meritline.llm.blocks import Columns, map_partitions, text_blocks
 from meritline.llm.tokenizing import ENCODED_BYTES, Encoder
 from meritline.operators.relational import spread
+from meritline.session import small_batches
 from meritline.sources.files import Location, escape_glob
 
 _MANIFEST = "file string, n_sequences long, n_tokens long"
@@ -82,7 +83,8 @@ def write_token_files(
     files = map_partitions(
         rows.withColumn("part", F.spark_partition_id()), write_partition, _MANIFEST
     )
-    files.write.parquet(f"{folder}/manifest")
+    with small_batches(spark):
+        files.write.parquet(f"{folder}/manifest")
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:

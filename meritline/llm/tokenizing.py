@@ -4,23 +4,31 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
-from itertools import chain
+from itertools import chain, product
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from meritline.llm import arrays
 from meritline.llm.words import WHITE_SPACE, split_words
 
 # Every block scans the cache of words once, so blocks to encode are larger than usual.
 ENCODED_BYTES = 6 * 2**20
+# A text without spaces is one word, so a number of words alone would not bound the cache.
+_CACHED_BYTES = 16 * 2**20
+# The two offsets of a cached word, into the text and into the ids.
+_ENTRY_BYTES = 12
 _TEXTS_PER_CALL = 256
 # A call costs as much as a word, so words are encoded in groups, with this word after each.
 _WORDS_PER_TEXT = 32
 _MARKER = "~"
+# Punctuation that may be cut from the word before it. Apostrophes and hyphens often belong to it.
+_MARKS = '!"#$%&()*/:;=?@[]'
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 
 
 class Encoder:
@@ -28,8 +36,8 @@ class Encoder:
 
     Many tokenizers drop white space, and look neither across it nor from a letter to a following
     full stop or comma. With ``by_word``, such a one sees each distinct word once, and a worker
-    remembers the ids of up to ``cached_words`` words. The ids are the same and come several times
-    faster. A tokenizer that visibly behaves otherwise is refused for this.
+    remembers the ids of up to ``cached_words`` words, in 16 MB at most. The ids are the same and
+    come several times faster. A tokenizer that visibly behaves otherwise is refused for this.
     """
 
     def __init__(self, path: str, by_word: bool = False, cached_words: int = 1_000_000):
@@ -48,42 +56,71 @@ class Encoder:
         if not self._by_word:
             ids = self._encode_each(texts.fill_null(""))
             return ids.flatten().to_numpy(), ids.offsets.to_numpy().astype(np.int64)
-        words = split_words(_detach_stops(texts))
+        words = split_words(_detach_stops(texts, self._stops))
         ids = self._encode_words(words.vocabulary).take(words.ids)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets].astype(np.int64)
 
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of ids that ``encode`` gives each text."""
+        if not self._by_word:
+            return np.diff(self.encode(texts)[1])
+        words = split_words(_detach_stops(texts, self._stops))
+        return words.total(self._encode_words(words.vocabulary).value_lengths().to_numpy())
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         # Probing the block's words with the cache builds the smaller of the two hash tables.
         places = pc.index_in(self._known_words, words)
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
+        plain = pc.match_substring_regex(words.take(new), f"^[{_LETTERS}]+$").to_numpy(False)
+        new, n_plain = np.concatenate([new[plain], new[~plain]]), np.count_nonzero(plain)
         new_words = words.take(new)
-        new_ids = self._encode_in_groups(new_words)
+        new_ids = pa.concat_arrays(
+            [self._encode_plain(new_words[:n_plain]), self._encode_in_groups(new_words[n_plain:])]
+        )
         ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
-        if room := self._cached_words - len(self._known_words):
-            self._known_words = pa.concat_arrays([self._known_words, new_words[:room]])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids[:room]])
+        self._remember(new_words, new_ids)
         return ids.take(np.argsort(np.concatenate([known, new])))
 
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        sizes = pc.binary_length(words).to_numpy() + _ENTRY_BYTES
+        sizes += ids.value_lengths().to_numpy() * self.dtype.itemsize
+        free = _CACHED_BYTES - self._known_words.nbytes - self._known_ids.nbytes
+        fitting = np.count_nonzero(np.cumsum(sizes) <= free)
+        if room := min(fitting, self._cached_words - len(self._known_words)):
+            self._known_words = pa.concat_arrays([self._known_words, words[:room]])
+            self._known_ids = pa.concat_arrays([self._known_ids, ids[:room]])
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        """Words of letters alone need no splitting, and no marker if the model marks their end."""
+        if not self._spelling:
+            return self._encode_in_groups(words)
+        model = Tokenizer(self._tokenizer.model)
+        model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        groups = map(bytes.decode, _groups(words, " ").to_numpy(False))
+        spelled = pa.array([group.translate(self._spelling) for group in groups], pa.large_string())
+        ids = self._encode_each(spelled, model).flatten().to_numpy()
+        ends = np.flatnonzero(np.isin(ids, self._word_ends))
+        if len(ends) != len(words):
+            # The model has no token for some word's last letter.
+            return self._encode_in_groups(words)
+        return arrays.lists(ids, np.append(0, ends + 1))
+
     def _encode_in_groups(self, words: pa.Array) -> pa.Array:
-        data, offsets = arrays.bytes_of(words)
-        suffix = np.frombuffer(f" {_MARKER} ".encode(), np.uint8)
-        marked = np.insert(data, np.repeat(offsets[1:], len(suffix)), np.tile(suffix, len(words)))
-        firsts = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
-        groups = arrays.binaries(marked, offsets[firsts] + len(suffix) * firsts)
-        ids = self._encode_each(groups).flatten().to_numpy()
+        ids = self._encode_each(_groups(words, f" {_MARKER} ")).flatten().to_numpy()
         ends = np.flatnonzero(ids == ids[-1:])
         if len(ends) != len(words):
             # Some word gives the marker's id itself.
             return self._encode_each(words)
         return arrays.lists(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
-    def _encode_each(self, texts: pa.Array) -> pa.Array:
+    def _encode_each(self, texts: pa.Array, tokenizer: Tokenizer | None = None) -> pa.Array:
+        tokenizer = tokenizer or self._tokenizer
         ids, lengths = [np.zeros(0, self.dtype)], []
         for first in range(0, len(texts), _TEXTS_PER_CALL):
             part = texts[first : first + _TEXTS_PER_CALL].cast(pa.large_binary())
             strings = [text.decode(errors="replace") for text in part.to_numpy(False)]
-            encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
             rows = [encoding.ids for encoding in encodings]
             ids.append(np.fromiter(chain.from_iterable(rows), self.dtype))
             lengths += map(len, rows)
@@ -93,6 +130,20 @@ class Encoder:
     def _known_ids(self) -> pa.Array:
         return self._encode_each(self._known_words)
 
+    @cached_property
+    def _stops(self) -> bytes:
+        return b".," + bytes(ord(c) for c in _MARKS if _starts_a_word(self._tokenizer, c))
+
+    @cached_property
+    def _word_ends(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab() if suffix and not suffix.isalpha() else {}
+        return np.array([i for token, i in tokens.items() if token.endswith(suffix)], self.dtype)
+
+    @cached_property
+    def _spelling(self) -> list[str] | None:
+        return _letter_spelling(self._tokenizer) if len(self._word_ends) else None
+
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already runs one task per core.
@@ -105,15 +156,63 @@ class Encoder:
         return tokenizer
 
 
-def _detach_stops(texts: pa.Array) -> pa.Array:
-    """Put a space between a small letter and a full stop or comma, for fewer distinct words."""
+def _detach_stops(texts: pa.Array, marks: bytes) -> pa.Array:
+    """Put a space between a small letter and any of the marks, for fewer distinct words."""
     data, offsets = arrays.bytes_of(texts)
-    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_mark = bytes(byte in marks for byte in range(256))
+    stops = np.flatnonzero(np.frombuffer(data.tobytes().translate(is_mark), bool))
     stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
     spaced = np.insert(data, stops, ord(" "))
     return arrays.binaries(spaced, offsets + np.searchsorted(stops, offsets))
 
 
+def _groups(words: pa.Array, after_each: str) -> pa.Array:
+    data, offsets = arrays.bytes_of(words)
+    suffix = np.frombuffer(after_each.encode(), np.uint8)
+    marked = np.insert(data, np.repeat(offsets[1:], len(suffix)), np.tile(suffix, len(words)))
+    firsts = np.append(np.arange(0, len(words), _WORDS_PER_TEXT), len(words))
+    return arrays.binaries(marked, offsets[firsts] + len(suffix) * firsts)
+
+
+def _letter_spelling(tokenizer: Tokenizer) -> list[str] | None:
+    """A table for ``str.translate`` that turns words of letters into what the model gets to see.
+
+    There is none for a tokenizer that visibly does more than respell each letter on its own.
+    """
+    if any(token.strip().isalpha() for token in _added_tokens(tokenizer)):
+        return None
+    table = ["".join(_pieces(tokenizer, c)) if c in _LETTERS else c for c in map(chr, range(256))]
+    pairs = "".join(map("".join, product(_LETTERS, repeat=2)))
+    return table if _pieces(tokenizer, pairs) == [pairs.translate(table)] else None
+
+
+def _starts_a_word(tokenizer: Tokenizer, mark: str) -> bool:
+    """Whether the tokenizer visibly cuts between every small letter and this mark."""
+    added = " ".join(_added_tokens(tokenizer))
+    return f" {mark}" not in f" {added}" and all(
+        c + mark not in added
+        and _pieces(tokenizer, c + rest) == _pieces(tokenizer, c) + _pieces(tokenizer, rest)
+        for c in ascii_lowercase
+        for rest in (mark, mark + c, mark + mark, mark + "1")
+    )
+
+
+def _pieces(tokenizer: Tokenizer, text: str) -> list[str]:
+    """The parts of a text that the tokenizer hands to its model, each on its own."""
+    text, splitter = _normalized(tokenizer, text), tokenizer.pre_tokenizer
+    return [text] if splitter is None else [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    """The strings that are matched ahead of the model, as written and as normalized."""
+    written = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return written + [_normalized(tokenizer, token) for token in written]
+
+
+def _normalized(tokenizer: Tokenizer, text: str) -> str:
+    return text if tokenizer.normalizer is None else tokenizer.normalizer.normalize_str(text)
+
+
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
     def ids(*words: str) -> list[int]:
         return [i for word in words for i in tokenizer.encode(word, add_special_tokens=False).ids]
