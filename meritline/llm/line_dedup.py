@@ -13,6 +13,8 @@ Everything here is built-in DataFrame functions.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ _BROADCAST_ENTRIES = 500_000
 # ``half`` holds the flips of half of all tokens, which makes the bitmap twice as wide.
 _WIDE_BITMAP_FROM = 48
 _PIVOTS_PER_SET = 3
+# The working tables hold hashes, for which Parquet would build dictionaries to no avail.
+_PLAIN_ENCODING = {"parquet.enable.dictionary": "false"}
 
 
 def remove_similar_lines(
@@ -60,17 +64,14 @@ def remove_similar_lines(
     jaccard, min_tokens = Jaccard(threshold), max(min_tokens, 1)
     slots = ["text" if name == "text" else f"column_{n}" for n, name in enumerate(docs.columns)]
     rows = docs.select(document_key(), *map(quoted, docs.columns)).toDF("document", *slots)
-    with working_tables(docs.sparkSession) as keep:
-        firsts = keep(_distinct_sets(rows, order, min_tokens, jaccard))
+    with working_tables(docs.sparkSession) as tables:
+        keep = partial(tables, options=_PLAIN_ENCODING)
+        firsts = _nest_place(keep(_flatten_place(_distinct_sets(rows, order, min_tokens, jaccard))))
         sets = firsts.where(f"size >= {min_tokens}")
         near_pivots = _pivot_pairs(sets, large_family, jaccard, keep)
         settled = _later_matches(near_pivots, sets, rows, jaccard, keep)
         matched = _later_matches(_candidates(sets, settled, jaccard), sets, rows, jaccard, keep)
-        staying = materialize(
-            firsts.join(settled.union(matched), "set_id", "left_anti")
-            .groupBy("place.document")
-            .agg(F.collect_list("place.line_no").alias("staying"))
-        )
+        staying = materialize(_staying_lines(firsts, settled.union(matched)))
     judged = rows.join(staying.hint("shuffle_hash"), "document", "left")
     return _with_staying_text(judged).select(*slots).toDF(*docs.columns)
 
@@ -81,7 +82,8 @@ def _lines(text: Column) -> Column:
 
 def _spaced(text: Column) -> Column:
     """The text with spaces for tabs and carriage returns; splitting at a pattern is much slower."""
-    has_any = text.contains("\t") | text.contains("\r")
+    octets = text.cast("binary")
+    has_any = F.contains(octets, F.lit(b"\t")) | F.contains(octets, F.lit(b"\r"))
     spaced = F.replace(F.replace(text, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
     return F.when(has_any, spaced).otherwise(text)
 
@@ -100,6 +102,16 @@ def _token_set(line: Column) -> Column:
     return F.array_distinct(_hashes(line))
 
 
+def _flatten_place(table: DataFrame) -> DataFrame:
+    """Spell ``place`` out in columns, which Spark stores, reads and sorts faster than structs."""
+    return table.selectExpr("* EXCEPT (place)", "place.document.*", "place.line_no")
+
+
+def _nest_place(table: DataFrame) -> DataFrame:
+    place = "struct(struct(doc_id, text_hash) AS document, line_no) AS place"
+    return table.selectExpr("* EXCEPT (doc_id, text_hash, line_no)", place)
+
+
 def _ranked_lines(rows: DataFrame, order: TokenOrder) -> DataFrame:
     """The ``place`` of each line and the codes of its distinct ``tokens``, rarest first."""
     numbered = F.posexplode(_lines(_spaced(F.col("text"))))
@@ -132,9 +144,10 @@ def _distinct_sets(
     tail = f"slice(tokens, {length} + 1, {jaccard.tail_length('size(tokens)')})"
     least_code = f"{order.least_frequent_code}L"
     paired = f"get(tokens, {length} - 1) >= {least_code}"
+    bit_or_none = ", ".join(f"shiftleft({n >> 6}L, {n & 63})" for n in range(128))
     all_flips, half_the_flips = (
-        f"aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({bit}, int(token & 63)))"
-        for bit in ("1L", "shiftright(token, 6) & 1")
+        f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})"
+        for flip in ("shiftleft(1L, int(token & 63))", f"array({bit_or_none})[token & 127]")
     )
     return (
         _ranked_lines(rows, order)
@@ -204,6 +217,7 @@ def _pivot_pairs(
     )
     middle = F.expr("slice(prefix, int((size(prefix) + 1) div 2), 2)")
     entries = _entries(sets.join(chosen, "set_id").withColumn("prefix", middle))
+    entries = entries.select("set_id", "place", "size", "bitmap", "token")
     pivots, seen = materialize_and_measure(entries, keep, n="count(*)")
     pivots = F.broadcast(pivots) if seen["n"] <= _BROADCAST_ENTRIES else never_broadcast(pivots)
     may_match = [
@@ -222,7 +236,7 @@ def _pivot_pairs(
 
 
 def _candidates(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFrame:
-    flagged = sets.join(settled.withColumn("settled", F.lit(True)), "set_id", "left")
+    flagged = sets.join(settled.selectExpr("set_id", "true AS settled"), "set_id", "left")
     described = flagged.fillna({"settled": False}).selectExpr(
         "*", "place.document.doc_id", "if(settled, place.document.doc_id, NULL) AS settled_at"
     )
@@ -240,13 +254,14 @@ def _candidates(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFr
 def _later_matches(
     pairs: DataFrame, sets: DataFrame, rows: DataFrame, jaccard: Jaccard, keep: Materialize
 ) -> DataFrame:
-    """The ``set_id`` of the later set in each pair whose lines really are similar."""
+    """The later set's ``set_id`` and ``place``, for each pair whose lines really are similar."""
     pairs = keep(pairs)
-    ends = pairs.selectExpr("explode(array(a, b)) AS set_id")
     if pairs.isEmpty():
-        return ends
+        return sets.select("set_id", "place").limit(0)
+    ends = pairs.selectExpr("explode(array(a, b)) AS set_id")
     wanted = keep(
-        sets.join(ends.distinct(), "set_id")
+        sets.where(probably_among(ends, "set_id"))
+        .join(ends.distinct(), "set_id")
         .groupBy("place.document")
         .agg(F.expr("collect_list(struct(set_id, place)) AS wanted"))
     )
@@ -265,11 +280,24 @@ def _later_matches(
     common = "size(array_intersect(a_set, b_set))"
     return keep(
         pairs.where(jaccard.reached_by(common, "size(a_set)", "size(b_set)"))
-        .selectExpr("if(a_place > b_place, a, b) AS set_id")
+        .selectExpr("if(a_place > b_place, a, b) AS set_id", "greatest(a_place, b_place) AS place")
         .distinct()
     )
 
 
+def _staying_lines(firsts: DataFrame, dropped: DataFrame) -> DataFrame:
+    """For each ``document``, the numbers of its ``staying`` lines, found in one shuffle."""
+    places = firsts.selectExpr("place", "false AS goes").union(dropped.selectExpr("place", "true"))
+    staying = "array_except(collect_list(line_no), collect_list(if(goes, line_no, NULL)))"
+    return (
+        _flatten_place(places)
+        .repartition("doc_id", "text_hash")
+        .groupBy("doc_id", "text_hash")
+        .agg(F.expr(f"{staying} AS staying"))
+        .selectExpr("struct(doc_id, text_hash) AS document", "staying")
+    )
+
+
 def _with_staying_text(judged: DataFrame) -> DataFrame:
     """Reduce each ``text`` to the lines whose numbers are listed in ``staying``."""
     picked = "transform(sort_array(coalesce(staying, array())), line_no -> lines[line_no])"

@@ -30,13 +30,17 @@ class SlotOrder:
     def table(self, tokens: DataFrame) -> DataFrame:
         """For each slot, the bits to flip so that its number becomes its rank."""
         least_count = f"slots[{2 ** (self.bits - 1)}].count + {self.frequent_from}"
-        flip = f"shiftleft(bigint(slot ^ (rank - n_rare)), {63 - self.bits}) AS flip"
+        flip = f"shiftleft(slot ^ (rank - n_rare), {63 - self.bits}) AS flip"
         flips = f"transform(slots.slot, (slot, rank) -> struct(slot, {flip}))"
         return (
             tokens.select(_slot(F.col("token"), self.bits).alias("slot"))
-            .union(tokens.sparkSession.range(2**self.bits).selectExpr("int(id)"))
             .groupBy("slot")
             .count()
+            # Empty slots are added after counting, as a union would copy every token into a row.
+            .union(tokens.sparkSession.range(2**self.bits).selectExpr("id", "0L"))
+            .repartition("slot")
+            .groupBy("slot")
+            .agg(F.sum("count").alias("count"))
             .selectExpr("sort_array(collect_list(struct(count, slot))) AS slots")
             .selectExpr("slots", f"size(filter(slots, s -> s.count < {least_count})) AS n_rare")
             # This keeps ``n_rare`` out of the lambda, where it would be counted for every slot.
@@ -73,7 +77,7 @@ class ExactOrder:
             .count()
             .where("count > 1")
             .select(_slot(F.col("token"), self.bits).alias("slot"), "token", "count")
-            .union(tokens.sparkSession.range(2**self.bits).selectExpr("int(id)", "0L", "0L"))
+            .union(tokens.sparkSession.range(2**self.bits).selectExpr("id", "0L", "0L"))
             .repartition("slot")
             .selectExpr("*", f"{seat} AS seat")
             .where(f"seat <= {2**_SEAT_BITS}")
@@ -91,4 +95,4 @@ TokenOrder = SlotOrder | ExactOrder
 
 
 def _slot(token: Column, bits: int) -> Column:
-    return F.shiftrightunsigned(token, 64 - bits).cast("int")
+    return F.shiftrightunsigned(token, 64 - bits)
