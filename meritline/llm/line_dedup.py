@@ -2,7 +2,7 @@
 
 Everything here is built-in DataFrame functions.
 
-1. Count all tokens, to order them by rarity.
+1. Hash the tokens of every line once, and count them all, to order them by rarity.
 2. Reduce the lines to their distinct token sets, each with its first place and its rarest tokens.
 3. Compare all sets with a few *pivots* from each large family of look-alike lines. A set that
    matches an earlier pivot is settled; otherwise a family would be joined with itself.
@@ -22,7 +22,8 @@ from meritline.llm.columns import document_key, quoted
 from meritline.llm.key_filter import probably_among
 from meritline.llm.prefix_filter import Jaccard, Postings
 from meritline.llm.token_order import SlotOrder, TokenOrder
-from meritline.llm.workspace import working_tables
+from meritline.llm.unrolled import transform_first, xor_all
+from meritline.llm.workspace import disk_cache, working_tables
 from meritline.operators.ranking import top_k
 from meritline.operators.relational import lookup, never_broadcast
 from meritline.sources.scratch import Materialize, materialize, materialize_and_measure
@@ -66,7 +67,9 @@ def remove_similar_lines(
     rows = docs.select(document_key(), *map(quoted, docs.columns)).toDF("document", *slots)
     with working_tables(docs.sparkSession) as tables:
         keep = partial(tables, options=_PLAIN_ENCODING)
-        firsts = _nest_place(keep(_flatten_place(_distinct_sets(rows, order, min_tokens, jaccard))))
+        with disk_cache() as hold:
+            merged = _distinct_sets(_ranked_lines(rows, order, hold), order, min_tokens, jaccard)
+            firsts = _nest_place(keep(_flatten_place(merged)))
         sets = firsts.where(f"size >= {min_tokens}")
         near_pivots = _pivot_pairs(sets, large_family, jaccard, keep)
         settled = _later_matches(near_pivots, sets, rows, jaccard, keep)
@@ -112,23 +115,28 @@ def _nest_place(table: DataFrame) -> DataFrame:
     return table.selectExpr("* EXCEPT (doc_id, text_hash, line_no)", place)
 
 
-def _ranked_lines(rows: DataFrame, order: TokenOrder) -> DataFrame:
-    """The ``place`` of each line and the codes of its distinct ``tokens``, rarest first."""
+def _ranked_lines(
+    rows: DataFrame, order: TokenOrder, hold: Materialize = lambda lines: lines
+) -> DataFrame:
+    """The ``place`` of each line and the codes of its distinct ``tokens``, rarest first.
+
+    The hashed lines are read twice, to count and to rank. ``hold`` can spare hashing them again.
+    """
     numbered = F.posexplode(_lines(_spaced(F.col("text"))))
     lines = rows.select("document", numbered.alias("line_no", "line"))
-    words = lines.select(F.explode(_words(F.col("line"))).alias("word"))
-    table = order.table(words.select(F.xxhash64("word").alias("token")))
-    coded = F.transform(_hashes(F.col("line")), lambda token: order.code(F.col("codes"), token))
+    hashed = _hashes if order.counts_repeats else _token_set
+    lines = hold(lines.select("document", "line_no", hashed(F.col("line")).alias("tokens")))
+    table = order.table(lines.selectExpr("explode(tokens) AS token"))
+    coded = F.transform("tokens", lambda token: order.code(F.col("codes"), token))
     # Used only once, the table becomes a constant of the expression and is not copied into rows.
-    # Spark interprets whatever feeds a lambda, so the set is formed last, in generated code.
     return lines.withColumn("codes", table.scalar()).select(
         F.struct("document", "line_no").alias("place"),
-        F.sort_array(F.array_distinct(coded)).alias("tokens"),
+        F.sort_array(F.array_distinct(coded) if order.counts_repeats else coded).alias("tokens"),
     )
 
 
 def _distinct_sets(
-    rows: DataFrame, order: TokenOrder, min_tokens: int, jaccard: Jaccard
+    ranked: DataFrame, order: TokenOrder, min_tokens: int, jaccard: Jaccard
 ) -> DataFrame:
     """Each set's ``set_id``, first ``place``, ``copies``, ``size``, bitmaps, prefix and family.
 
@@ -144,30 +152,23 @@ def _distinct_sets(
     tail = f"slice(tokens, {length} + 1, {jaccard.tail_length('size(tokens)')})"
     least_code = f"{order.least_frequent_code}L"
     paired = f"get(tokens, {length} - 1) >= {least_code}"
-    bit_or_none = ", ".join(f"shiftleft({n >> 6}L, {n & 63})" for n in range(128))
-    all_flips, half_the_flips = (
-        f"aggregate(tokens, 0L, (bits, token) -> bits ^ {flip})"
-        for flip in ("shiftleft(1L, int(token & 63))", f"array({bit_or_none})[token & 127]")
-    )
+    all_flips = xor_all("tokens", "shiftleft(1L, int({} & 63))".format)
+    half_the_flips = xor_all("tokens", "shiftleft(shiftright({0}, 6) & 1, int({0} & 63))".format)
     return (
-        _ranked_lines(rows, order)
-        .selectExpr(
+        ranked.selectExpr(
             "place",
             "size(tokens) AS size",
             "xxhash64(tokens) AS digest",
             f"{all_flips} AS bitmap",
             f"if(size(tokens) >= {_WIDE_BITMAP_FROM}, {half_the_flips}, NULL) AS half",
-            f"transform({prefix}, token -> hash(token)) AS prefix",
+            f"{transform_first('tokens', length, 'hash({})'.format)} AS prefix",
             f"if({paired}, size(filter({prefix}, token -> token < {least_code})), NULL) AS n_rare",
             f"if({paired}, transform({tail}, token -> hash(token)), NULL) AS tail",
             f"if(size(tokens) < {min_tokens}, place, NULL) AS apart",
         )
-        .groupBy("digest", "size", "bitmap", "half", "apart")
-        .agg(
-            F.expr("min(place) AS place"),
-            F.expr("count(*) AS copies"),
-            *[F.first(name).alias(name) for name in ("prefix", "n_rare", "tail")],
-        )
+        # As keys, the arrays stay packed; an aggregate would copy them element by element.
+        .groupBy("digest", "size", "bitmap", "half", "apart", "prefix", "n_rare", "tail")
+        .agg(F.expr("min(place) AS place"), F.expr("count(*) AS copies"))
         .selectExpr(
             "monotonically_increasing_id() AS set_id",
             "place",
@@ -237,7 +238,8 @@ def _pivot_pairs(
 
 def _candidates(sets: DataFrame, settled: DataFrame, jaccard: Jaccard) -> DataFrame:
     flagged = sets.join(settled.selectExpr("set_id", "true AS settled"), "set_id", "left")
-    described = flagged.fillna({"settled": False}).selectExpr(
+    # Read from Parquet, every column counts as nullable, which the join would test for each pair.
+    described = flagged.fillna({"settled": False, "set_id": 0, "size": 0, "bitmap": 0}).selectExpr(
         "*", "place.document.doc_id", "if(settled, place.document.doc_id, NULL) AS settled_at"
     )
     halves = ["x.half ^ y.half", "x.half ^ y.half ^ x.bitmap ^ y.bitmap"]
@@ -288,12 +290,20 @@ def _later_matches(
 def _staying_lines(firsts: DataFrame, dropped: DataFrame) -> DataFrame:
     """For each ``document``, the numbers of its ``staying`` lines, found in one shuffle."""
     places = firsts.selectExpr("place", "false AS goes").union(dropped.selectExpr("place", "true"))
-    staying = "array_except(collect_list(line_no), collect_list(if(goes, line_no, NULL)))"
+    bit = "shiftleft(1L, line_no & 63)"
+    offsets = "filter(sequence(0, last & 63), offset -> bit_get(bits, offset) = 1)"
     return (
         _flatten_place(places)
         .repartition("doc_id", "text_hash")
+        # Spark sorts the rows that it collects, so 64 lines are first folded into one.
+        .groupBy("doc_id", "text_hash", F.expr("line_no & -64 AS start"))
+        .agg(
+            F.expr(f"bit_or({bit}) & ~bit_or(if(goes, {bit}, 0L)) AS bits"),
+            F.expr("max(line_no) AS last"),
+        )
+        .withColumn("numbers", F.expr(f"transform({offsets}, offset -> start + offset)"))
         .groupBy("doc_id", "text_hash")
-        .agg(F.expr(f"{staying} AS staying"))
+        .agg(F.expr("flatten(collect_list(numbers)) AS staying"))
         .selectExpr("struct(doc_id, text_hash) AS document", "staying")
     )
 

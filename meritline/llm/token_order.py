@@ -2,7 +2,8 @@
 
 An order counts a column ``token`` of 64-bit hashes into a ``table``: one row with one array of
 bounded size, which every task gets. ``code`` looks a token up in it. The tokens that occur
-``frequent_from`` times or more have the codes from ``least_frequent_code`` on.
+``frequent_from`` times or more have the codes from ``least_frequent_code`` on. ``counts_repeats``
+says whether the column is to list a token as often as its line has it, or once for each line.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ _SEAT_BITS = 2
 
 @dataclass(frozen=True)
 class SlotOrder:
-    """Counts tokens by the first ``bits`` of their hash, their slot.
+    """Counts tokens, once for each line, by the first ``bits`` of their hash, their slot.
 
     That is cheap, but a token hides among the others of its slot unless it outnumbers them. Its
     count is taken to be what its slot has above the median slot.
@@ -26,6 +27,7 @@ class SlotOrder:
     frequent_from: int = 10_000
     bits: int = 16
     least_frequent_code = 0
+    counts_repeats = False
 
     def table(self, tokens: DataFrame) -> DataFrame:
         """For each slot, the bits to flip so that its number becomes its rank."""
@@ -63,6 +65,7 @@ class ExactOrder:
 
     frequent_from: int = 10_000
     bits: int = 16
+    counts_repeats = True
 
     @property
     def least_frequent_code(self) -> int:

@@ -4,11 +4,14 @@ from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from meritline.llm.columns import document_key
 from meritline.llm.line_dedup import _later_matches, remove_similar_lines
 from meritline.llm.prefix_filter import Jaccard, Postings
-from meritline.llm.token_order import SlotOrder
+from meritline.llm.token_order import ExactOrder, SlotOrder
+from meritline.llm.workspace import disk_cache
 from meritline.sources.scratch import materialize
 from tests.llm.corpus import documents
 from tests.support import final_plan, rows, settings
@@ -20,6 +23,42 @@ def records_shuffled_so_far(spark):
     return registry.getCounters()["shuffleRecordsWritten"].getCount()
 
 
+def cached_tables(spark):
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
+@pytest.mark.parametrize("order", [SlotOrder(), ExactOrder()], ids=["slots", "exact"])
+def test_counting_and_ranking_share_one_reading_of_the_texts(spark, order):
+    readings = spark.sparkContext.accumulator(0)
+
+    def read(doc_id):
+        readings.add(1)
+        return doc_id, f"entry{doc_id} entry{doc_id}\nfooter"
+
+    docs = spark.sparkContext.parallelize(range(10), 2).map(read).toDF("doc_id long, text string")
+    before = cached_tables(spark)
+    found = remove_similar_lines(docs, order=order)
+    assert readings.value == 10
+    assert cached_tables(spark) <= before
+    assert rows(found) == [(n, f"entry{n} entry{n}" + "\nfooter" * (n == 0)) for n in range(10)]
+
+
+def test_the_disk_cache_is_released_when_its_block_fails(spark):
+    before = cached_tables(spark)
+    with pytest.raises(RuntimeError, match="stop"), disk_cache() as hold:
+        table = hold(spark.range(10).select(F.array("id")))
+        assert table.count() == 10 and cached_tables(spark) - before
+        assert table.storageLevel.useDisk and not table.storageLevel.useMemory
+        raise RuntimeError("stop")
+    assert cached_tables(spark) <= before
+
+
+def test_near_copies_go_at_any_line_number(spark):
+    lines = [f"a{n} b{n} c{n} d{n}{more}" for n in range(70) for more in ("", " e", " x y z")]
+    found = rows(remove_similar_lines(documents(spark, [(1, "\n".join(lines))])))
+    assert found == [(1, "\n".join(line for line in lines if not line.endswith(" e")))]
+
+
 def test_tokens_are_counted_before_they_meet_the_empty_slots(spark):
     tokens = spark.range(1000).selectExpr("xxhash64(id % 10) AS token")
     table = SlotOrder().table(tokens)
